@@ -4,16 +4,18 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from yearfit.operators.blocks import as_matrix, sample_matrix, sum_blocks
+from yearfit.operators.blocks import as_matrix, sum_blocks
 from yearfit.operators.centroids import member_sums, nearest_centre, refine_centres, spread_out_centres
-from yearfit.operators.moments import Moments, moments_of
+from yearfit.operators.moments import Moments
+from yearfit.operators.sampling import Reservoir
 
 _SAMPLE_ROWS = 4096
 _RESTARTS = 4
 _MAX_SCANS = 20
 # Scanning stops once moving the centres gains less than this share of the summed squared distances.
-_TOLERANCE = 2e-3
+_TOLERANCE = 5e-3
 
 
 @dataclass(frozen=True)
@@ -33,13 +35,18 @@ class Clustering:
         return clusters, np.linalg.norm(points - self.centres[clusters], axis=1)
 
 
-def fit_clusters(rows: DataFrame, k: int, seed: int = 0) -> Clustering:
+def fit_clusters(rows: DataFrame, row_id: str, k: int, seed: int = 0) -> Clustering:
     """Divide labelled rows into ``k`` non-empty clusters. Raises if they have fewer different vectors."""
-    stats = moments_of(rows)
+
+    def summarize(draws: np.ndarray, features: np.ndarray, labels: np.ndarray) -> tuple[Moments, Reservoir]:
+        return Moments.of(features, labels), Reservoir.of(_SAMPLE_ROWS, draws, features)
+
+    drawn = rows.select(F.xxhash64(F.lit(seed), row_id), "features", "label")
+    stats, sample = sum_blocks(drawn, summarize) or (None, None)
     if stats is None:
         raise ValueError(f"cannot form {k} clusters without rows")
     total_squares = (np.diag(stats.scatter)[:-1] / stats.deviations**2).sum()
-    clustering = _lloyd_scan(rows, stats, _seed_anchors(rows, stats, k, seed))
+    clustering = _lloyd_scan(rows, stats, _seed_anchors(rows, stats, sample.vectors, k, seed))
     if clustering is None:
         raise ValueError(f"the vectors are too alike to form {k} clusters")
     for _ in range(_MAX_SCANS - 1):
@@ -51,9 +58,8 @@ def fit_clusters(rows: DataFrame, k: int, seed: int = 0) -> Clustering:
     return clustering
 
 
-def _seed_anchors(rows: DataFrame, stats: Moments, k: int, seed: int) -> np.ndarray:
+def _seed_anchors(rows: DataFrame, stats: Moments, sample: np.ndarray, k: int, seed: int) -> np.ndarray:
     """The best of a few clusterings of a sample. Each anchor is the nearest one to some row."""
-    sample = sample_matrix(rows, "features", stats.n, _SAMPLE_ROWS, seed)
     if len(np.unique(sample, axis=0)) < k:
         # Copies of a few vectors crowd out the rest, so look for different ones in the whole table.
         different = as_matrix(rows.select("features").distinct().limit(k).toArrow()["features"])

@@ -13,7 +13,8 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -43,21 +44,12 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def to_numpy(block: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
     """The columns of a block as arrays, vector columns as matrices."""
-    return [
-        as_matrix(column) if pa.types.is_list(column.type) else column.to_numpy(zero_copy_only=False)
-        for column in block.columns
-    ]
+    return [_from_arrow(column) for column in block.columns]
 
 
 def to_block(columns: Sequence[np.ndarray], schema: pa.Schema) -> pa.RecordBatch:
     """The reverse of ``to_numpy``. NaN in a scalar column becomes null."""
-    arrays = []
-    for values, field in zip(map(np.asarray, columns), schema, strict=True):
-        if values.ndim == 2:
-            offsets = np.arange(len(values) + 1) * values.shape[1]
-            arrays.append(pa.ListArray.from_arrays(offsets, values.ravel(), field.type))
-        else:
-            arrays.append(pa.array(values, field.type, from_pandas=True))
+    arrays = [_to_arrow(np.asarray(values), field.type) for values, field in zip(columns, schema, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
@@ -66,6 +58,20 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def block_udf(compute: Callable[..., np.ndarray], return_type: str) -> Callable[..., Column]:
+    """A column function that computes one value or vector per row, a block at a time.
+
+    Only its arguments and its result cross to Python; the row's other columns stay in the JVM.
+    """
+    result_type = arrow_schema(f"result {return_type}").field(0).type
+
+    def compute_block(*columns: pa.Array) -> pa.Array:
+        return _to_arrow(compute(*map(_from_arrow, columns)), result_type)
+
+    ship_package(SparkSession.active())
+    return F.arrow_udf(compute_block, return_type)
+
+
 def map_blocks(df: DataFrame, transform: Callable[..., Sequence[np.ndarray]], schema: str) -> DataFrame:
     """Lazily replace each block by ``transform(*columns)``, which returns the columns of ``schema``."""
     fields = arrow_schema(schema)
@@ -129,9 +135,15 @@ def tally(values: np.ndarray) -> dict:
     return dict(zip(distinct.tolist(), counts.tolist()))
 
 
-def sample_matrix(df: DataFrame, column: str, n_rows: int, size: int, seed: int) -> np.ndarray:
-    """About ``size`` random vectors out of the ``n_rows`` in ``df``, to seed a search over all of them."""
-    return as_matrix(df.select(column).sample(min(1.0, size / n_rows), seed=seed).toArrow()[column])
+def _from_arrow(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return as_matrix(column) if pa.types.is_list(column.type) else column.to_numpy(zero_copy_only=False)
+
+
+def _to_arrow(values: np.ndarray, kind: pa.DataType) -> pa.Array:
+    if values.ndim == 1:
+        return pa.array(values, kind, from_pandas=True)
+    offsets = np.arange(len(values) + 1) * values.shape[1]
+    return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), kind.value_type), kind)
 
 
 def _pack_sum(summaries: Iterable) -> Iterator[pa.RecordBatch]:

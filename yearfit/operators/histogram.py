@@ -11,7 +11,7 @@ from yearfit.operators.summary import feature_values
 from yearfit.session import checkpoint
 
 # Empty bins are generated in runs of this length, spread over the cluster, so one far outlier is harmless.
-_BINS_PER_RUN = 65_536
+BINS_PER_RUN = 65_536
 
 
 def value_counts(df: DataFrame, value: Column | str) -> DataFrame:
@@ -24,8 +24,8 @@ def value_counts(df: DataFrame, value: Column | str) -> DataFrame:
 def fill_gaps(counts: DataFrame) -> DataFrame:
     """Extend positive ``bin, n`` counts to every integer from the least bin to the greatest."""
     bounds = counts.agg(F.min("bin").alias("lo"), F.max("bin").alias("hi"))
-    runs = bounds.select(F.explode(F.sequence("lo", "hi", F.lit(_BINS_PER_RUN))).alias("start"), "hi")
-    run = F.sequence("start", F.least("hi", F.col("start") + (_BINS_PER_RUN - 1)))
+    runs = bounds.select(F.explode(F.sequence("lo", "hi", F.lit(BINS_PER_RUN))).alias("start"), "hi")
+    run = F.sequence("start", F.least("hi", F.col("start") + (BINS_PER_RUN - 1)))
     zeros = runs.repartition("start").select(F.explode(run).alias("bin"), F.lit(0).alias("n"))
     return counts.unionByName(zeros).groupBy("bin").agg(F.sum("n").alias("n"))
 
@@ -38,7 +38,7 @@ def dense_histogram(df: DataFrame, value: Column | str, tick_every: int = 10) ->
 def cumulative_histogram(df: DataFrame, value: Column | str) -> DataFrame:
     """``bin, n, cumulative_share`` for every integer in the range of a column."""
     counts = checkpoint(value_counts(df, value))
-    run = F.floor(F.col("bin") / _BINS_PER_RUN)
+    run = F.floor(F.col("bin") / BINS_PER_RUN)
     cumulative = running_totals(fill_gaps(counts), {"at_or_below": "n"}, bucket=run, order=["bin"])
     share = F.col("at_or_below") / counts.agg(F.sum("n")).scalar()
     return cumulative.select("bin", "n", share.alias("cumulative_share"))

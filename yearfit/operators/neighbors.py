@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by recursive partitioning, without comparing all pairs.
 
-The stored points are divided into cells around sampled centres, and each query is sent to its few
-nearest cells. How few is measured on the sample, for a target recall, rather than assumed. A cell that
-is still too large for one task is divided again in the same way, so the work per task stays bounded as
-the table grows. Inside a cell the search is exact.
+The stored rows are divided into cells around sampled centres, and each query visits its few nearest
+cells. How few is measured on trial queries, for a target recall, rather than assumed. A cell that is
+still too large for one task is divided again in the same way, so the work per task stays bounded as the
+table grows. Inside a cell the search is exact.
 """
 
 import math
@@ -13,160 +13,202 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from yearfit.operators.blocks import arrow_schema, as_matrix, map_blocks, sample_matrix, to_block, to_numpy
+from yearfit.operators.blocks import arrow_schema, as_matrix, block_udf, sum_blocks, to_block, to_numpy
 from yearfit.operators.centroids import nearest_centre, nearest_few, refine_centres
 from yearfit.operators.moments import Moments
 from yearfit.operators.ordering import top_per_group
+from yearfit.operators.sampling import Reservoir, sample_matrix
 from yearfit.operators.skew import split_heavy_keys
+from yearfit.operators.small import table_from_columns
 from yearfit.session import checkpoint
 
-# The most stored points, and the most queries, that one task holds.
+# The most stored rows, and the most queries, that one task holds.
 MAX_CELL_ROWS = 32_768
+MAX_VISITORS = 8_192
 
 # The share of true neighbours that each level of division should keep within reach.
 _RECALL_PER_LEVEL = 0.95
 _TRIAL_QUERIES = 256
-# n points are divided into about sqrt(n) / 2 cells, and into 1,024 at most, learnt from 64 samples a cell.
+# n rows are divided into about sqrt(n) / 2 cells, and into 1,024 at most, learnt from 64 samples a cell.
 _SAMPLES_PER_CELL = 64
 _MAX_SAMPLE = 1024 * _SAMPLES_PER_CELL
 # A cell's number is its parent's followed by 11 more bits, so five levels fit a bigint.
-_ROOT_CELL = 1
 _BITS_PER_LEVEL = 11
+_FIRST_CELL = 1 << _BITS_PER_LEVEL
 _MAX_LEVELS = 5
 
-_POINT_COLUMNS = ("id", "label", "point")
-_ROUTED_SCHEMA = "id bigint, label int, point array<double>, cells array<bigint>"
-_SPLIT_SCHEMA = "cell bigint, centre array<double>, place int, probes int"
-_FOUND_SCHEMA = "id bigint, distance array<double>, neighbor_id array<bigint>, neighbor_label array<int>"
+_LIST_COLUMNS = ("distance", "neighbor_id", "neighbor_label")
+_LISTS_SCHEMA = "distance array<double>, neighbor_id array<bigint>, neighbor_label array<int>"
 
 
 @dataclass(frozen=True)
-class _Split:
-    """How one cell is divided: the centres of its parts, and how many of the parts a query must visit."""
-
-    cell: int
-    centres: np.ndarray
-    probes: int
-
-    @classmethod
-    def learn(cls, cell: int, sample: np.ndarray, k: int, seed: int) -> Self:
-        random = np.random.default_rng(seed)
-        starts = random.choice(sample, max(len(sample) // _SAMPLES_PER_CELL, 1), replace=False)
-        centres = refine_centres(sample, np.unique(starts, axis=0), steps=4)
-        # Dropping a centre only adds to the other parts, so every part that remains can fill a list of k.
-        sizes = np.bincount(nearest_centre(sample, centres), minlength=len(centres))
-        centres = centres[sizes >= min(2 * k, sizes.max())]
-        return cls(cell, centres, _probes_needed(random.permutation(sample), centres, k))
-
-    def route(self, ids: np.ndarray, labels: np.ndarray, points: np.ndarray, as_queries: bool) -> tuple:
-        """Columns of ``_ROUTED_SCHEMA``: a stored point has its nearest part, a query all that it must visit."""
-        if as_queries:
-            parts = nearest_few(points, self.centres, self.probes)
-        else:
-            parts = nearest_centre(points, self.centres)[:, None]
-        return ids, labels, points, (self.cell << _BITS_PER_LEVEL) + parts
-
-
-def nearest_neighbors(stored: DataFrame, queries: DataFrame, stats: Moments, k: int, seed: int = 0) -> DataFrame:
-    """``id, neighbors``: for each query, ``k`` stored rows that are near it in z-scores, or all if there are fewer.
-
-    Both inputs have a unique ``id``, an integer ``label`` and ``features``; ``stats`` are the stored rows'
-    moments. ``neighbors`` holds ``distance, neighbor_id, neighbor_label`` structs in ascending order.
-    """
-    size = min(_SAMPLES_PER_CELL * math.sqrt(stats.n) / 2, _MAX_SAMPLE)
-    root = _Split.learn(_ROOT_CELL, stats.z_scores(sample_matrix(stored, "features", stats.n, size, seed)), k, seed)
-
-    def enter(rows: DataFrame, as_queries: bool) -> DataFrame:
-        def route(ids: np.ndarray, labels: np.ndarray, features: np.ndarray) -> tuple:
-            return root.route(ids, labels, stats.z_scores(features), as_queries)
-
-        return _one_row_per_cell(map_blocks(rows.select("id", "label", "features"), route, _ROUTED_SCHEMA))
-
-    points, visits, found = enter(stored, False), enter(queries, True), []
-    for _ in range(_MAX_LEVELS - 1 if stats.n > MAX_CELL_ROWS else 0):
-        crowded = checkpoint(points.groupBy("cell").count().where(F.col("count") > MAX_CELL_ROWS))
-        if crowded.isEmpty():
-            break
-        found.append(_search(*(side.join(crowded, "cell", "left_anti") for side in (points, visits)), k))
-        points, visits = _divide(*(side.join(crowded, "cell", "left_semi") for side in (points, visits)), k, seed)
-    candidates = reduce(DataFrame.unionByName, found, _search(points, visits, k))
-    lists = F.collect_list(F.arrays_zip("distance", "neighbor_id", "neighbor_label"))
-    return candidates.groupBy("id").agg(F.slice(F.sort_array(F.flatten(lists)), 1, k).alias("neighbors"))
-
-
-def _divide(points: DataFrame, visits: DataFrame, k: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Move the points and queries of some cells into the parts of those cells."""
-    # No centre can separate copies of a vector, but only the k with the lowest ids can ever be listed.
-    points = checkpoint(top_per_group(points, "point", ["id"], k).drop("rank"))
-    size = F.count("*")
-    rates = points.groupBy("cell").agg(
-        (F.least(_SAMPLES_PER_CELL * F.sqrt(size) / 2, F.lit(_MAX_SAMPLE)) / size).alias("rate")
-    )
-    draw = F.xxhash64(F.lit(seed), "cell", "id") / 2.0**64 + 0.5
-    split_fields, routed_fields = arrow_schema(_SPLIT_SCHEMA), arrow_schema(_ROUTED_SCHEMA)
-
-    def learn(key: tuple[pa.Scalar, ...], sample: pa.Table) -> pa.Table:
-        split = _Split.learn(key[0].as_py(), as_matrix(sample.sort_by("id")["point"]), k, seed)
-        parts = len(split.centres)
-        columns = [[split.cell] * parts, split.centres, range(parts), [split.probes] * parts]
-        return pa.table(to_block(columns, split_fields))
-
-    samples = points.join(rates, "cell").where(draw <= F.col("rate"))
-    splits = checkpoint(samples.groupBy("cell").applyInArrow(learn, _SPLIT_SCHEMA))
-
-    def descend(side: DataFrame, as_queries: bool) -> DataFrame:
-        def route(rows: pa.Table, parts: pa.Table) -> pa.Table:
-            if not rows.num_rows:
-                return routed_fields.empty_table()
-            cells, centres, probes = to_numpy(parts.sort_by("place").select(["cell", "centre", "probes"]))
-            split = _Split(cells[0], centres, probes[0])
-            return pa.table(to_block(split.route(*to_numpy(rows.select(_POINT_COLUMNS)), as_queries), routed_fields))
-
-        return checkpoint(_one_row_per_cell(_by_cell(side, splits).applyInArrow(route, _ROUTED_SCHEMA)))
-
-    return descend(points, False), descend(visits, True)
-
-
-def _search(points: DataFrame, visits: DataFrame, k: int) -> DataFrame:
-    """For every visit of a query to a cell, the cell's ``k`` nearest points."""
-    fields = arrow_schema(_FOUND_SCHEMA)
-
-    def search_cell(visitors: pa.Table, members: pa.Table) -> pa.Table:
-        if not visitors.num_rows or not members.num_rows:
-            return fields.empty_table()
-        query_ids, _, asked = to_numpy(visitors.select(_POINT_COLUMNS))
-        ids, labels, held = to_numpy(members.sort_by("id").select(_POINT_COLUMNS))
-        nearest = nearest_few(asked, held, k)
-        distances = np.column_stack([np.linalg.norm(asked - held[column], axis=1) for column in nearest.T])
-        return pa.table(to_block([query_ids, distances, ids[nearest], labels[nearest]], fields))
-
-    return _by_cell(visits, points).applyInArrow(search_cell, _FOUND_SCHEMA)
-
-
-def _by_cell(rows: DataFrame, partners: DataFrame):
-    """Cogroup bounded shards of each cell's ``rows`` with all of the cell's ``partners``."""
-    rows, partners = split_heavy_keys(rows, partners, "cell", F.xxhash64("id"), MAX_CELL_ROWS)
-    return rows.groupBy("cell", "shard").cogroup(partners.groupBy("cell", "shard"))
-
+class _Shortlists:
+    """Each trial query's ``k`` nearest rows so far: matrices of their distances, ids, labels and cells."""
 
-def _one_row_per_cell(routed: DataFrame) -> DataFrame:
-    return routed.select(F.explode("cells").alias("cell"), *_POINT_COLUMNS)
+    k: int
+    columns: tuple[np.ndarray, ...]
 
+    def __add__(self, other: Self) -> Self:
+        distances, ids, *rest = map(np.hstack, zip(self.columns, other.columns))
+        best = np.lexsort((ids, distances))[:, : self.k]
+        return _Shortlists(self.k, tuple(np.take_along_axis(c, best, axis=1) for c in (distances, ids, *rest)))
 
-def _probes_needed(shuffled: np.ndarray, centres: np.ndarray, k: int) -> int:
-    """How many cells trial queries must visit to reach enough of their true neighbours in the sample.
 
-    Neighbours lie farther apart in a sample than in the table, so this errs on the safe side.
-    """
-    # Copies would flatter the result, since they always share a cell.
-    sample = shuffled[np.sort(np.unique(shuffled.sum(axis=1), return_index=True)[1])]
-    if len(sample) <= k:
-        return len(centres)
-    trials = sample[:_TRIAL_QUERIES]
-    neighbors = nearest_few(trials, sample, k + 1)[:, 1:]
-    place_of_cell = np.argsort(nearest_few(trials, centres, len(centres)), axis=1)
-    places = np.take_along_axis(place_of_cell, nearest_centre(sample, centres)[neighbors], axis=1)
-    return int(np.quantile(places, _RECALL_PER_LEVEL, method="higher")) + 1
+@dataclass(frozen=True)
+class NeighborSearch:
+    """Finds ``k`` neighbours by Euclidean distance between z-scores; ``stats`` are the stored rows' moments."""
+
+    stats: Moments
+    k: int
+    seed: int = 0
+
+    def run(self, stored: DataFrame, queries: DataFrame) -> DataFrame:
+        """``id, neighbors`` for each query: ``k`` stored rows, or all if there are fewer.
+
+        Both inputs have a unique ``id`` and ``features``, and the stored rows an integer ``label``.
+        ``neighbors`` holds ``distance, neighbor_id, neighbor_label`` structs in ascending order.
+        """
+        candidates = self._candidates(stored.select("id", "label", "features"), queries.select("id", "features"))
+        lists = F.collect_list(F.arrays_zip(*_LIST_COLUMNS))
+        return candidates.groupBy("id").agg(F.slice(F.sort_array(F.flatten(lists)), 1, self.k).alias("neighbors"))
+
+    def _candidates(self, stored: DataFrame, queries: DataFrame) -> DataFrame:
+        """Lists of nearby stored rows, one for each query and cell that it visits."""
+        spark = stored.sparkSession
+        drawn = queries.select(F.xxhash64(F.lit(self.seed), "id"), "features")
+        trials = sum_blocks(drawn, lambda draws, features: Reservoir.of(_TRIAL_QUERIES, draws, features))
+        if trials is None:
+            return table_from_columns(spark, f"id bigint, {_LISTS_SCHEMA}", [], [], [], [])
+        size = min(_SAMPLES_PER_CELL * math.sqrt(self.stats.n) / 2, _MAX_SAMPLE)
+        centres = self._learn_centres(sample_matrix(stored, "features", self.stats.n, size, self.seed))
+        sizes, truth = self._measure(stored, centres, trials.vectors)
+        probes = self._probes_needed(trials.vectors, centres, truth.columns[-1])
+
+        found, queries = self._answer_repeated(queries, trials.vectors, truth)
+        members = stored.withColumn("cell", self._first_cells(centres, None))
+        visits = queries.withColumn("cell", self._first_cells(centres, probes))
+        for _ in range(_MAX_LEVELS - 1 if sizes.max() > MAX_CELL_ROWS else 0):
+            crowded = checkpoint(members.groupBy("cell").count().where(F.col("count") > MAX_CELL_ROWS))
+            if crowded.isEmpty():
+                break
+            found.append(self._search(*(side.join(crowded, "cell", "left_anti") for side in (members, visits))))
+            members, visits = self._divide(*(side.join(crowded, "cell", "left_semi") for side in (members, visits)))
+        return reduce(DataFrame.unionByName, found, self._search(members, visits))
+
+    def _learn_centres(self, sample: np.ndarray) -> np.ndarray:
+        points, random = self.stats.z_scores(sample), np.random.default_rng(self.seed)
+        starts = random.choice(points, max(len(points) // _SAMPLES_PER_CELL, 1), replace=False)
+        centres = refine_centres(points, np.unique(starts, axis=0), steps=4)
+        # Dropping a centre only adds to the other cells, so every cell that remains can fill a list of k.
+        sizes = np.bincount(nearest_centre(points, centres), minlength=len(centres))
+        return centres[sizes >= min(2 * self.k, sizes.max())]
+
+    def _measure(self, stored: DataFrame, centres: np.ndarray, trials: np.ndarray) -> tuple[np.ndarray, _Shortlists]:
+        """One scan of the stored rows for the cells' sizes and the trial queries' true neighbours."""
+
+        def summarize(ids: np.ndarray, labels: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, _Shortlists]:
+            cells = self._route(features, centres, None).ravel()
+            distances, nearest = self._nearest(trials, features)
+            lists = _Shortlists(self.k, (distances, ids[nearest], labels[nearest], cells[nearest]))
+            return np.bincount(cells, minlength=len(centres)), lists
+
+        return sum_blocks(stored, summarize)
+
+    def _probes_needed(self, trials: np.ndarray, centres: np.ndarray, true_cells: np.ndarray) -> int:
+        """How many cells the trial queries must visit to reach enough of the cells of their true neighbours."""
+        place_of_cell = np.argsort(self._route(trials, centres, len(centres)), axis=1)
+        places = np.take_along_axis(place_of_cell, true_cells, axis=1)
+        return int(np.quantile(places, _RECALL_PER_LEVEL, method="higher")) + 1
+
+    @staticmethod
+    def _answer_repeated(queries: DataFrame, trials: np.ndarray, truth: _Shortlists) -> tuple[list, DataFrame]:
+        """Exact lists for the copies of vectors that recur among the trials, and the other queries.
+
+        Such a vector stands for a large share of the queries, and a miss would count for all of them.
+        """
+        _, firsts, counts = np.unique(trials, axis=0, return_index=True, return_counts=True)
+        if counts.max() == 1:
+            return [], queries
+        columns = [list(column[firsts[counts > 1]]) for column in (trials, *truth.columns[:-1])]
+        known = F.broadcast(table_from_columns(queries.sparkSession, f"features array<double>, {_LISTS_SCHEMA}", *columns))
+        return [queries.join(known, "features").drop("features")], queries.join(known, "features", "left_anti")
+
+    def _first_cells(self, centres: np.ndarray, probes: int | None) -> Column:
+        route = block_udf(lambda features: _FIRST_CELL + self._route(features, centres, probes), "array<smallint>")
+        return F.explode(route("features").cast("array<bigint>"))
+
+    def _divide(self, members: DataFrame, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Move the members and the visitors of some cells into the parts of those cells."""
+        # No centre can separate copies of a vector, but only the k with the lowest ids need ever be listed.
+        members = checkpoint(top_per_group(members, "features", ["id"], self.k).drop("rank"))
+        size = F.count("*")
+        rate = F.least(_SAMPLES_PER_CELL * F.sqrt(size) / 2, F.lit(_MAX_SAMPLE)) / size
+        draw = F.xxhash64(F.lit(self.seed), "cell", "id") / 2.0**64 + 0.5
+        samples = members.join(members.groupBy("cell").agg(rate.alias("rate")), "cell").where(draw <= F.col("rate"))
+        schema = "cell bigint, centres array<double>, probes int"
+        fields = arrow_schema(schema)
+
+        def learn(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+            sample = as_matrix(rows.sort_by("id")["features"])
+            centres, probes = self._learn_centres(sample), 1
+            if len(centres) > 1:
+                # Neighbours lie farther apart in a sample than in the cell, so this errs on the safe side.
+                trials = np.random.default_rng(self.seed).permutation(sample)[:_TRIAL_QUERIES]
+                others = nearest_few(self.stats.z_scores(trials), self.stats.z_scores(sample), self.k + 1)[:, 1:]
+                probes = self._probes_needed(trials, centres, self._route(sample, centres, None).ravel()[others])
+            return pa.table(to_block([[key[0].as_py()], [centres.ravel()], [probes]], fields))
+
+        splits = checkpoint(samples.groupBy("cell").applyInArrow(learn, schema))
+        return self._descend(members, splits.withColumn("probes", F.lit(0))), self._descend(visits, splits)
+
+    def _descend(self, rows: DataFrame, splits: DataFrame) -> DataFrame:
+        """Replace each row's cell by the nearest part of it or, where the split has ``probes``, by that many."""
+        schema = "cell bigint, id bigint, parts array<smallint>"
+        fields = arrow_schema(schema)
+
+        def route(shard: pa.Table, split: pa.Table) -> pa.Table:
+            if not shard.num_rows:
+                return fields.empty_table()
+            cells, ids, features = to_numpy(shard.select(["cell", "id", "features"]))
+            centres, (probes,) = to_numpy(split.select(["centres", "probes"]))
+            parts = self._route(features, centres.reshape(-1, self.stats.width), probes)
+            return pa.table(to_block([cells, ids, parts], fields))
+
+        routes = _by_cell(rows, splits).applyInArrow(route, schema)
+        moved = rows.join(routes, ["cell", "id"]).withColumn("part", F.explode("parts"))
+        return checkpoint(moved.withColumn("cell", F.shiftleft("cell", _BITS_PER_LEVEL) + F.col("part"))[rows.columns])
+
+    def _search(self, members: DataFrame, visits: DataFrame) -> DataFrame:
+        """For every visit of a query to a cell, the cell's ``k`` nearest members."""
+        schema = f"id bigint, {_LISTS_SCHEMA}"
+        fields = arrow_schema(schema)
+
+        def search_cell(visitors: pa.Table, held: pa.Table) -> pa.Table:
+            if not visitors.num_rows or not held.num_rows:
+                return fields.empty_table()
+            query_ids, asked = to_numpy(visitors.select(["id", "features"]))
+            ids, labels, features = to_numpy(held.sort_by("id").select(["id", "label", "features"]))
+            distances, nearest = self._nearest(asked, features)
+            return pa.table(to_block([query_ids, distances, ids[nearest], labels[nearest]], fields))
+
+        return _by_cell(visits, members).applyInArrow(search_cell, schema)
+
+    def _route(self, features: np.ndarray, centres: np.ndarray, probes: int | None) -> np.ndarray:
+        """A matrix of centre indexes: the ``probes`` that each query visits or, without any, each row's own."""
+        points = self.stats.z_scores(features)
+        return nearest_few(points, centres, probes) if probes else nearest_centre(points, centres)[:, None]
+
+    def _nearest(self, asked: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each asked vector, the true distances and the indexes of the ``k`` nearest held ones."""
+        asked, held = self.stats.z_scores(asked), self.stats.z_scores(held)
+        nearest = nearest_few(asked, held, self.k)
+        return np.column_stack([np.linalg.norm(asked - held[column], axis=1) for column in nearest.T]), nearest
+
+
+def _by_cell(rows: DataFrame, partners: DataFrame) -> PandasCogroupedOps:
+    """Cogroup bounded shards of each cell's ``rows`` with all of the cell's ``partners``."""
+    rows, partners = split_heavy_keys(rows, partners, "cell", F.xxhash64("id"), MAX_VISITORS)
+    return rows.groupBy("cell", "shard").cogroup(partners.groupBy("cell", "shard"))

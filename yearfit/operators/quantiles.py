@@ -1,12 +1,12 @@
-"""Exact quantiles of every position of a vector column, without sorting or shuffling the rows.
+"""Quantiles of every position of a vector column, without sorting or shuffling the rows.
 
 Spark's exact ``percentile`` gathers a group's values in one task. This is radix selection instead:
-doubles are read as integers that sort the same way, and each scan counts the next few bits of just
-those values that share the bits found so far. It takes two scans for thousands of rows and about four
-for a hundred billion. Repeated values only raise a count.
+doubles are read as integer keys that sort the same way, and each scan counts the next few bits of just
+those values that share the bits found so far. It takes two scans for a million rows and about four for
+a hundred billion. Repeated values only raise a count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -15,43 +15,44 @@ from pyspark.sql import Column, DataFrame
 
 from yearfit.operators.blocks import sum_blocks
 
-# The first scan reads the sign, the exponent and four more bits, and leaves this many open.
-_OPEN_AFTER_FIRST_SCAN = 48
+# The first scan reads the sign, the exponent and eight more bits, and leaves this many open.
+_OPEN_AFTER_FIRST_SCAN = 44
 _BITS_PER_SCAN = 11
 # A bracket with no more values than this is resolved in one last scan.
-FINISH_AT = 4096
+FINISH_AT = 8192
 
 _SIGN = np.uint64(1 << 63)
 
 
 class _Bracket(NamedTuple):
-    """The ``size`` values of one position whose keys equal ``low`` in all but the last ``open_bits`` bits."""
+    """The keys ``low..high`` of one position. A scan groups them by all but their last ``open_bits`` bits."""
 
     pos: int
-    low: int
-    open_bits: int
-    size: int | None
-
-    @property
-    def open_bits_after_scan(self) -> int:
-        if self.size is None:
-            return _OPEN_AFTER_FIRST_SCAN
-        return 0 if self.size <= FINISH_AT else max(self.open_bits - _BITS_PER_SCAN, 0)
+    low: int = 0
+    high: int = 2**64 - 1
+    open_bits: int = _OPEN_AFTER_FIRST_SCAN
 
 
 @dataclass(frozen=True)
-class _DigitCounts:
-    """How many values of a bracket continue with each digit that occurs, in ascending order."""
+class _Groups:
+    """The least key, the greatest key and the size of each group found in a bracket, in ascending order."""
 
-    digits: np.ndarray
-    counts: np.ndarray
+    open_bits: int
+    lows: np.ndarray
+    highs: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def merged(cls, open_bits: int, lows: np.ndarray, highs: np.ndarray, sizes: np.ndarray) -> Self:
+        """Unite the entries, sorted by ``lows``, that belong to the same group."""
+        prefixes = lows >> np.uint64(open_bits)
+        starts = np.flatnonzero(np.append(True, prefixes[1:] != prefixes[:-1]))
+        return cls(open_bits, lows[starts], np.maximum.reduceat(highs, starts), np.add.reduceat(sizes, starts))
 
     def __add__(self, other: Self) -> Self:
-        digits = np.concatenate([self.digits, other.digits])
-        order = np.argsort(digits, kind="stable")
-        digits, counts = digits[order], np.concatenate([self.counts, other.counts])[order]
-        starts = np.flatnonzero(np.append(True, digits[1:] != digits[:-1]))
-        return _DigitCounts(digits[starts], np.add.reduceat(counts, starts))
+        lows, highs = np.append(self.lows, other.lows), np.append(self.highs, other.highs)
+        order = np.argsort(lows, kind="stable")
+        return self.merged(self.open_bits, lows[order], highs[order], np.append(self.sizes, other.sizes)[order])
 
 
 def exact_quantiles(
@@ -62,23 +63,25 @@ def exact_quantiles(
     The p-quantile of n sorted values lies at place ``p * (n - 1)``, interpolated linearly. Values must be
     finite. With ``around``, quantiles are taken of the absolute distances from these centres.
     """
-    vectors = df.select(vector)
-    counts = _count_digits(vectors, around, None)
-    if counts is None:
+
+    def places(n: int) -> np.ndarray:
+        return np.asarray(fractions) * (n - 1)
+
+    n, values = _select(df.select(vector), lambda n: [*np.floor(places(n)), *np.ceil(places(n))], 0.0, around)
+    if not n:
         return None
-    columns = sorted(counts)
-    places = np.asarray(fractions) * (counts[columns[0]].counts.sum() - 1)
-    ranks = np.concatenate([np.floor(places), np.ceil(places)]).astype(int)
-    targets = [(bracket, rank) for rank in ranks.tolist() for bracket in columns]
-    while True:
-        targets = [_narrow(bracket, rank, counts) for bracket, rank in targets]
-        unresolved = {bracket for bracket, _ in targets if bracket.open_bits}
-        if not unresolved:
-            break
-        counts = _count_digits(vectors, around, unresolved)
-    keys = np.array([bracket.low for bracket, _ in targets], dtype=np.uint64)
-    below, above = _from_keys(keys).reshape(2, len(places), len(columns))
-    return below + (above - below) * (places - np.floor(places))[:, None]
+    below, above = np.split(values, 2)
+    return below + (above - below) * (places(n) % 1)[:, None]
+
+
+def approximate_quantiles(
+    df: DataFrame, vector: Column | str, fractions: Sequence[float], rank_error: float
+) -> tuple[int, np.ndarray]:
+    """The row count ``n``, and quantiles laid out as above that are values of the data.
+
+    Each is at most ``rank_error * n + 1`` places from the true one, which usually takes two scans at any size.
+    """
+    return _select(df.select(vector), lambda n: np.round(np.asarray(fractions) * (n - 1)), rank_error, None)
 
 
 def median_of_counts(counts: dict) -> float:
@@ -89,34 +92,56 @@ def median_of_counts(counts: dict) -> float:
     return (values[lower] + values[upper]) / 2
 
 
-def _count_digits(vectors: DataFrame, around: np.ndarray | None, brackets: set[_Bracket] | None) -> dict | None:
-    """One scan: the digit counts of the given brackets or, without any, of every whole position."""
+def _select(
+    vectors: DataFrame, ranks_of: Callable[[int], Sequence[float]], rank_error: float, around: np.ndarray | None
+) -> tuple[int, np.ndarray]:
+    """The row count ``n``, and each position's values of the 0-based ranks ``ranks_of(n)``."""
+    groups = _scan(vectors, around, None)
+    if groups is None:
+        return 0, np.empty((0, 0))
+    positions = sorted(groups)
+    n = int(groups[positions[0]].sizes.sum())
+    targets = [(bracket, int(rank)) for rank in ranks_of(n) for bracket in positions]
+    while True:
+        targets = [_narrow(bracket, rank, groups, rank_error * n) for bracket, rank in targets]
+        unresolved = {bracket for bracket, _ in targets if bracket.low < bracket.high}
+        if not unresolved:
+            keys = np.array([bracket.low for bracket, _ in targets], dtype=np.uint64)
+            return n, _from_keys(keys).reshape(-1, len(positions))
+        groups = _scan(vectors, around, unresolved)
 
-    def summarize(values: np.ndarray) -> dict[_Bracket, _DigitCounts]:
+
+def _scan(vectors: DataFrame, around: np.ndarray | None, brackets: set[_Bracket] | None) -> dict | None:
+    """The groups within the given brackets or, without any, within every whole position."""
+
+    def summarize(values: np.ndarray) -> dict[_Bracket, _Groups]:
         keys = _to_keys((values if around is None else np.abs(values - around)).T)
         keys.sort(axis=1)
         found = {}
-        for bracket in brackets or [_Bracket(pos, 0, 64, None) for pos in range(len(keys))]:
-            column, low = keys[bracket.pos], np.uint64(bracket.low)
-            high = np.uint64(bracket.low + 2**bracket.open_bits - 1)
+        for bracket in brackets or map(_Bracket, range(len(keys))):
+            column, low, high = keys[bracket.pos], np.uint64(bracket.low), np.uint64(bracket.high)
             inside = column[column.searchsorted(low) : column.searchsorted(high, side="right")]
             if len(inside):
-                digits = (inside - low) >> np.uint64(bracket.open_bits_after_scan)
-                found[bracket] = _DigitCounts(*np.unique(digits, return_counts=True))
+                found[bracket] = _Groups.merged(bracket.open_bits, inside, inside, np.ones(len(inside), dtype=int))
         return found
 
     return sum_blocks(vectors, summarize)
 
 
-def _narrow(bracket: _Bracket, rank: int, counts: dict[_Bracket, _DigitCounts]) -> tuple[_Bracket, int]:
-    """The part of a bracket that holds its value of this rank, and the value's rank within that part."""
-    if not bracket.open_bits:
+def _narrow(bracket: _Bracket, rank: int, groups: dict[_Bracket, _Groups], slack: float) -> tuple[_Bracket, int]:
+    """The group of a bracket that holds its value of this rank, and the value's rank within that group.
+
+    If that is at most ``slack``, the group's least value is close enough and the bracket closes on it.
+    """
+    if bracket.low == bracket.high:
         return bracket, rank
-    found, open_bits = counts[bracket], bracket.open_bits_after_scan
-    ends = np.cumsum(found.counts)
+    found = groups[bracket]
+    ends = np.cumsum(found.sizes)
     index = ends.searchsorted(rank, side="right")
-    size, low = int(found.counts[index]), bracket.low + (int(found.digits[index]) << open_bits)
-    return _Bracket(bracket.pos, low, open_bits, size), rank - (int(ends[index]) - size)
+    low, high, size = (int(column[index]) for column in (found.lows, found.highs, found.sizes))
+    rank -= int(ends[index]) - size
+    open_bits = 0 if size <= FINISH_AT else max((low ^ high).bit_length() - _BITS_PER_SCAN, 0)
+    return _Bracket(bracket.pos, low, low if rank <= slack else high, open_bits), rank
 
 
 def _to_keys(values: np.ndarray) -> np.ndarray:

@@ -23,6 +23,8 @@ ROWS_PER_RANGE = 2_000_000
 _MAX_RANGES = 65_536
 _SAMPLES_PER_RANGE = 32
 _MAX_DISTINCT_LABELS = 1_000_000
+# A map task sorts this much at once. Long runs merge more equal values and shuffle fewer, larger rows.
+_RUN_BYTES = 512 * 2**20
 
 # An entry is three doubles: a distinct value, the rows that have it and the sum of their marks.
 _ENTRY_FIELDS = 3
@@ -89,11 +91,11 @@ def _summarize_ranges(marked: DataFrame, n_rows: int, summarize: Callable, names
     fields = arrow_schema(schema)
 
     def cut_into_ranges(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            features, marks = to_numpy(block)
-            ones = np.ones(len(marks))
-            for pos, values in enumerate(np.ascontiguousarray(features.T)):
-                yield _pack(pos, _merge_equal(values, ones, marks), cuts.value.get(pos, ()))
+        while run := _next_run(blocks):
+            by_position, marks = zip(*run)
+            marks = np.concatenate(marks)
+            for pos, parts in enumerate(zip(*by_position)):
+                yield _pack(pos, _merge_equal(np.concatenate(parts), None, marks), cuts.value.get(pos, ()))
 
     def summarize_range(key: tuple[pa.Scalar, ...], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, ties, marks = _gather(blocks).T
@@ -116,12 +118,23 @@ def _cut_points(marked: DataFrame, n_rows: int) -> dict[int, np.ndarray]:
     return dict(zip(positions.tolist(), map(np.unique, points)))
 
 
-def _merge_equal(values: np.ndarray, ties: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """Entries for the distinct values, in ascending order."""
+def _next_run(blocks: Iterator[pa.RecordBatch]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The transposed features and the marks of the next blocks, usually all that a task has."""
+    run, size = [], 0
+    while size < _RUN_BYTES and (block := next(blocks, None)) is not None:
+        features, marks = to_numpy(block)
+        run.append((np.ascontiguousarray(features.T), marks.copy()))
+        size += features.nbytes
+    return run
+
+
+def _merge_equal(values: np.ndarray, ties: np.ndarray | None, marks: np.ndarray) -> np.ndarray:
+    """Entries for the distinct values, in ascending order. Without ``ties``, each value stands for one row."""
     order = np.argsort(values)
     values = values[order]
     starts = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-    return np.column_stack([values[starts], *(np.add.reduceat(column[order], starts) for column in (ties, marks))])
+    counts = np.diff(starts, append=len(values)) if ties is None else np.add.reduceat(ties[order], starts)
+    return np.column_stack([values[starts], counts, np.add.reduceat(marks[order], starts)])
 
 
 def _pack(pos: int, entries: np.ndarray, cuts: Sequence[float]) -> pa.RecordBatch:

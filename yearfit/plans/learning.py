@@ -8,9 +8,9 @@ from yearfit.functions.years import clamp, decade
 from yearfit.models.clusters import fit_clusters
 from yearfit.models.discriminant import DiscriminantModel, fit_discriminant
 from yearfit.models.nonlinear import SplineModel, fit_spline_model
-from yearfit.operators.blocks import map_blocks
+from yearfit.operators.blocks import block_udf, map_blocks
 from yearfit.operators.moments import moments_of
-from yearfit.operators.neighbors import nearest_neighbors
+from yearfit.operators.neighbors import NeighborSearch
 from yearfit.operators.small import table_from_columns, table_from_rows
 from yearfit.plans.search import ChosenModel
 from yearfit.session import work_dir
@@ -30,11 +30,8 @@ def nonlinear_year_model(spark: SparkSession, data_dir: str, output: str | None
 
 def predict_years(songs: DataFrame, model: SplineModel | ChosenModel) -> DataFrame:
     """``song_id, release_year, prediction`` for songs with complete vectors; their ``label`` may be null."""
-    return map_blocks(
-        songs.select("song_id", "label", "features"),
-        lambda song_ids, years, features: (song_ids, years, model.predict(features)),
-        "song_id bigint, release_year int, prediction double",
-    )
+    prediction = block_udf(model.predict, "double")("features")
+    return songs.select("song_id", F.col("label").alias("release_year"), prediction.alias("prediction"))
 
 
 def decade_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,16 +45,10 @@ def decade_classifier(spark: SparkSession, data_dir: str, output: str | None = N
 
 def predict_decades(songs: DataFrame, model: DiscriminantModel) -> DataFrame:
     """A row per song with a complete vector and decade the model knows; a null ``label`` is true for none."""
-
-    def classify(song_ids: np.ndarray, true_decades: np.ndarray, features: np.ndarray) -> tuple:
-        return (
-            np.repeat(song_ids, len(model.classes)),
-            np.tile(model.classes, len(song_ids)),
-            model.probabilities(features).ravel(),
-            np.equal.outer(true_decades, model.classes).ravel(),
-        )
-
-    return map_blocks(songs.select("song_id", decade(F.col("label")), "features"), classify, _DECADES_SCHEMA)
+    probabilities = block_udf(model.probabilities, "array<double>")("features")
+    per_decade = F.arrays_zip(F.lit(model.classes.tolist()).alias("decade"), probabilities.alias("probability"))
+    is_true = decade(F.col("label")).eqNullSafe(F.col("decade"))
+    return songs.select("song_id", "label", F.inline(per_decade)).withColumn("is_true", is_true).drop("label")
 
 
 def song_clusters(
@@ -65,7 +56,7 @@ def song_clusters(
 ) -> DataFrame:
     """Group the training songs by sound, with each cluster's mean year. Writes the centres to ``output``."""
     songs = training_songs(spark, data_dir)
-    clustering = fit_clusters(songs, clusters, seed)
+    clustering = fit_clusters(songs, "song_id", clusters, seed)
     stats = clustering.stats
     table_from_columns(
         spark,
@@ -94,7 +85,7 @@ def nearest_songs_year(spark: SparkSession, data_dir: str, neighbors: int = 10,
         return table_from_rows(spark, _NEIGHBORS_SCHEMA, [])
     total_years = F.aggregate("neighbors", F.lit(0.0), lambda total, neighbor: total + neighbor.neighbor_label)
     return (
-        nearest_neighbors(train, test, stats, neighbors, seed)
+        NeighborSearch(stats, neighbors, seed).run(train, test)
         .withColumn("prediction", total_years / F.size("neighbors"))
         .select("id", "prediction", F.posexplode("neighbors").alias("place", "neighbor"))
         .select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from yearfit.operators import histogram, summary
 from yearfit.operators.blocks import map_blocks
 from yearfit.operators.moments import moments_of
-from yearfit.operators.quantiles import exact_quantiles
+from yearfit.operators.quantiles import approximate_quantiles, exact_quantiles
 from yearfit.operators.ranks import compare_distributions, spearman_with_label
 from yearfit.operators.small import table_from_columns, table_from_rows
 from yearfit.sources.tables import MEASURES, held_out_songs, read_table, training_songs
@@ -78,16 +78,11 @@ def feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
-    """Seven percentiles of every training feature from one scan, each off by at most ``rank_error`` in rank."""
-    # Half the allowed error leaves room for what merging many tasks' sketches adds.
-    estimates = F.percentile_approx("value", [percent / 100 for percent in _PERCENTS], round(2 / rank_error))
-    return (
-        summary.feature_values(training_songs(spark, data_dir))
-        .groupBy("pos")
-        .agg(F.count("*").alias("n"), F.lit(list(_PERCENTS)).alias("percent"), estimates.alias("value"))
-        .select("pos", "n", F.inline(F.arrays_zip("percent", "value")))
-        .select("pos", "percent", "n", "value")
-    )
+    """Seven percentiles of every training feature, tails included, each off by at most ``rank_error`` in rank."""
+    fractions = [percent / 100 for percent in _PERCENTS]
+    n, values = approximate_quantiles(training_songs(spark, data_dir), "features", fractions, rank_error)
+    rows = [(pos, _PERCENTS[index], n, value) for (index, pos), value in np.ndenumerate(values)]
+    return table_from_rows(spark, "pos int, percent int, n bigint, value double", rows)
 
 
 def approx_artists_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,24 +64,22 @@ def parse_lines(lines: DataFrame, fmt: LineFormat = SONG_LINES, column: str = "r
     line, fields = F.col(column), F.col("fields")
     first = F.get(fields, 0)
     decimal_only = line.rlike(rf"\A[{re.escape(_NUMBER_CHARACTERS + fmt.sep)}]*+\z")
-    right_width = F.size(fields) == fmt.width + 1
-    converted = F.struct(
-        right_width.alias("right_width"),
+    numbers = F.slice(fields, 2, fmt.width).try_cast("array<double>")
+    converted = lines.withColumn("fields", F.split(line, re.escape(fmt.sep))).select(
+        *lines.columns,
+        F.size(fields).alias("n_fields"),
         F.when(first.rlike(_INTEGER), first.try_cast("int")).alias("label"),
-        F.when(right_width & decimal_only, F.slice(fields, 2, fmt.width).try_cast("array<double>")).alias("features"),
+        F.when((F.size(fields) == fmt.width + 1) & decimal_only, numbers).alias("features"),
     )
     error = (
         F.when(line.isNull() | line.rlike(_BLANK), "blank")
-        .when(~F.col("right_width"), "width")
+        .when(F.col("n_fields") != fmt.width + 1, "width")
         .when(F.col("label").isNull(), "year")
         .when(~is_complete(F.col("features"), fmt.width), "feature")
     )
-    # Filters are not pushed through a generator, so each line is split and converted exactly once.
-    parsed = (
-        lines.withColumn("fields", F.split(line, re.escape(fmt.sep)))
-        .select(*lines.columns, F.inline(F.array(converted)))
-        .withColumn("error", error)
-    )
+    # Catalyst would push a filter on a plain column down, and repeat the parsing inside it. It cannot push
+    # one through a generator, so each line is split and converted exactly once.
+    parsed = converted.withColumn("error", F.explode(F.array(error)))
     valid = F.col("error").isNull()
     if fmt.strict:
         message = F.format_string("invalid line (%s): %s", "error", line)

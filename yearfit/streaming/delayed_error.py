@@ -30,15 +30,14 @@ def start_delayed_error(
     """Count every pair of an event and a report once, in the micro-batch that brings the later of the two."""
 
     def update(rows: DataFrame, stored: BatchFolder, batch: PendingBatch) -> None:
-        new = batch.write("arrivals", rows.drop("id"))
+        new = batch.write("arrivals", rows.drop("event_id", "report_id"))
         songs = new.select("song_id").distinct()
         earlier = stored.read_all("arrivals", _ARRIVALS_SCHEMA).join(songs, "song_id", "left_semi")
         pairs = _new_pairs(new, earlier).select(F.col("time").cast("date").alias("sent_on"), "n_pairs", "total_error")
         days = stored.read_latest("days", _DAYS_SCHEMA).unionByName(pairs).groupBy("sent_on")
         batch.write("days", days.agg(F.sum("n_pairs").alias("n_pairs"), F.sum("total_error").alias("total_error")))
 
-    arrivals = first_deliveries(_arrivals(feed, reports, model), ["is_event", "id"])
-    return start_publishing(arrivals, output, update, interval)
+    return start_publishing(_arrivals(feed, reports, model), output, update, interval)
 
 
 def read_delayed_error(spark: SparkSession, output: str) -> DataFrame:
@@ -60,23 +59,23 @@ def stream_delayed_error(
 
 
 def _arrivals(feed: DataFrame, reports: DataFrame, model: LinearModel) -> DataFrame:
-    """The events and the reports that can be part of a pair, as one stream."""
+    """The events and the reports that can be part of a pair, each once, as one stream."""
     complete = feed.dropna(subset=["song_id", "sent_at"]).where(is_complete(F.col("features"), WIDTH))
     events = predict(complete, model).select(
-        F.col("event_id").alias("id"),
+        "event_id",
         "song_id",
         F.col("sent_at").alias("time"),
         F.lit(True).alias("is_event"),
         clamp(F.col("prediction")).alias("prediction"),
     )
     years = reports.dropna(subset=["song_id", "reported_at", "release_year"]).select(
-        F.col("report_id").alias("id"),
+        "report_id",
         "song_id",
         F.col("reported_at").alias("time"),
         F.lit(False).alias("is_event"),
         F.col("release_year").alias("label"),
     )
-    return events.unionByName(years, allowMissingColumns=True)
+    return first_deliveries(event_id=events, report_id=years)
 
 
 def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def start_drift_watch(
 
     events = feed.where(F.col("sent_at").isNotNull() & is_complete(F.col("features"), WIDTH))
     dated = events.select("event_id", F.col("sent_at").cast("date").alias("day"), "features")
-    return start_publishing(first_deliveries(dated, ["event_id"]), output, update, interval)
+    return start_publishing(first_deliveries(event_id=dated), output, update, interval)
 
 
 def read_drift(spark: SparkSession, output: str) -> DataFrame:

@@ -49,7 +49,7 @@ def start_scoring(feed: DataFrame, saved_models: DataFrame, output: str, interva
     def update(rows: DataFrame, _: BatchFolder, batch: PendingBatch) -> None:
         batch.write("predictions", rows)
 
-    return start_publishing(first_deliveries(score_as_of(feed, saved_models), ["event_id"]), output, update, interval)
+    return start_publishing(first_deliveries(event_id=score_as_of(feed, saved_models)), output, update, interval)
 
 
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:

@@ -81,8 +81,7 @@ def start_retraining(
                 check = _Check(number, month, last.model_version + last.retrained, n_events)
                 last = _run_check(check, last, arrivals.where(F.col("month") == month), catalogue, folder, policy)
 
-    both = feed.unionByName(reports, allowMissingColumns=True)
-    return start_stream(first_deliveries(both, ["event_id", "report_id"]), output, on_batch, interval)
+    return start_stream(first_deliveries(event_id=feed, report_id=reports), output, on_batch, interval)
 
 
 def read_checks(spark: SparkSession, output: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Running a stream so that every row takes effect exactly once, across stops and repeated deliveries."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from yearfit.session import ship_package
+from yearfit.operators.blocks import block_udf
 from yearfit.sources.batches import BatchFolder, PendingBatch
 
 
@@ -46,18 +46,18 @@ def start_publishing(
     return start_stream(stream, output, on_batch, interval)
 
 
-def first_deliveries(stream: DataFrame, ids: Sequence[str]) -> DataFrame:
-    """The stream without rows whose ``ids`` have been seen before, however long ago.
+def first_deliveries(**streams: DataFrame) -> DataFrame:
+    """The union of streams, each named after its id column, without rows whose id was ever seen before.
 
     Streaming deduplication shuffles every row, so repeats are first dropped inside each block: a storm of
     redeliveries of one event then cannot flood the task that owns it.
     """
 
-    def drop_local_repeats(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            places = pa.table(block.select(ids)).append_column("place", [np.arange(len(block))])
-            firsts = places.group_by(ids, use_threads=False).aggregate([("place", "min")])["place_min"]
-            yield block.take(firsts.combine_chunks())
+    def is_first_in_block(ids: np.ndarray) -> np.ndarray:
+        firsts = np.zeros(len(ids), dtype=bool)
+        firsts[np.unique(ids, return_index=True)[1]] = True
+        return firsts
 
-    ship_package(stream.sparkSession)
-    return stream.mapInArrow(drop_local_repeats, stream.schema).dropDuplicates(list(ids))
+    is_first = block_udf(is_first_in_block, "boolean").asNondeterministic()
+    thinned = (stream.where(is_first(id_column)) for id_column, stream in streams.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), thinned).dropDuplicates(list(streams))
