@@ -1,8 +1,13 @@
 """Comparing a Spark result with expected rows, whatever their order."""
 
+from pathlib import Path
+
+import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
 
+_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "DOUBLE[]": "array<double>"}
+
 
 def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
@@ -23,6 +28,17 @@ def assert_rows(actual: DataFrame | list[tuple], expected: list[tuple], rtol: fl
             assert found == wanted, f"column {index}"
 
 
+def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
+    """Column names, types and rows must be those that DuckDB gets from the Parquet files in ``folder``."""
+    with duckdb.connect() as connection:
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
+        expected = connection.sql(sql)
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        assert actual.dtypes == list(zip(expected.columns, types))
+        assert_rows(actual, expected.fetchall())
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding cannot reorder rows that have a key."""
     inexact = float | list | np.ndarray

@@ -1,0 +1,23 @@
+"""Jobs against their reference SQL, run by DuckDB. A job's SQL is the constant with its name in capitals."""
+
+import importlib
+import pkgutil
+
+import pytest
+
+import yearfit
+from tests.compare import assert_matches_sql
+from yearfit.cli import JOBS
+
+SQL = {
+    name.lower(): text
+    for module in pkgutil.walk_packages(yearfit.__path__, "yearfit.")
+    if module.name.endswith("_sql")
+    for name, text in vars(importlib.import_module(module.name)).items()
+    if name.isupper() and name.lower() in JOBS
+}
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_job_matches_its_sql(spark, sample_dir, name):
+    assert_matches_sql(JOBS[name](spark, sample_dir), SQL[name], sample_dir)

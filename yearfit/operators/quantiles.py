@@ -2,8 +2,8 @@
 
 Spark's exact ``percentile`` gathers a group's values in one task. This is radix selection instead:
 doubles are read as integer keys that sort the same way, and each scan counts the next few bits of just
-those values that share the bits found so far. It takes two scans for a million rows and about four for
-a hundred billion. Repeated values only raise a count.
+those values that share the bits found so far. It takes two scans for a small table and about four for
+a hundred billion rows. Repeated values only raise a count.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 
 from yearfit.operators.blocks import sum_blocks
 
-# The first scan reads the sign, the exponent and eight more bits, and leaves this many open.
-_OPEN_AFTER_FIRST_SCAN = 44
+# The first scan reads the sign, the exponent and six more bits, and leaves this many open.
+_OPEN_AFTER_FIRST_SCAN = 46
 _BITS_PER_SCAN = 11
 # A bracket with no more values than this is resolved in one last scan.
-FINISH_AT = 8192
+FINISH_AT = 16_384
 
 _SIGN = np.uint64(1 << 63)
 
