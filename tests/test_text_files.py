@@ -1,6 +1,9 @@
 """The text jobs on real files with two features, small enough to solve by hand. The lines are made up."""
 
 import gzip
+import os
+from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +13,10 @@ from yearfit import cli
 from yearfit.models.linear import SingularFitError
 from yearfit.plans import ingest, text_files
 from yearfit.sources.batches import PendingBatch
-from yearfit.sources.lines import LineFormat, read_labeled, read_lines
+from yearfit.sources.lines import LineFormat, read_labeled, read_lines, stream_lines
+from yearfit.sources.model_store import read_weights
+from yearfit.streaming.landing import read_landing_profile, start_landing
+from yearfit.streaming.live_fit import start_fitting
 
 TRAIN = ["1988,1,2", "1990,2,1", "1990,3,4", "1993,4,3", "1995,5,7", "2000,6,5"]
 TEST = ["1992,3,3", "1999,6,6", "1931,-40,0", "2009,20,1", "2011,30,0"]
@@ -104,7 +110,7 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, setting
     numbers = [str(number) for number in range(3000)]
     path = write(tmp_path / "lines", a=numbers[:7], b=numbers[7:2500], c=numbers[2500:])
     settings({"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 1})
-    assert_rows(read_lines(spark, path, numbered=True).drop("file_name"), list(enumerate(numbers)))
+    assert_rows(read_lines(spark, path, numbered=True).select("line_id", "raw_line"), list(enumerate(numbers)))
 
 
 def ingested(spark, output):
@@ -143,8 +149,18 @@ def test_ingest_survives_a_stop_and_a_rerun_and_takes_new_files(spark, tmp_path,
     assert len(ingested(spark, output)["train"]) == len(TRAIN) + 1
 
 
+def test_text_files_as_a_stream(spark, tmp_path, paths):
+    for file in Path(paths[0]).iterdir():
+        os.utime(file, (0, datetime(2024, 3, 10, 2, 30, tzinfo=UTC).timestamp()))
+    start_landing(stream_lines(spark, paths[0]), f"{tmp_path}/landed", LENIENT).awaitTermination()
+    day = (date(2024, 3, 10), 6, 4, 11956 / 6, 4.3665394, 1988, 2000)
+    assert_rows(read_landing_profile(spark, f"{tmp_path}/landed"), [day])
+    start_fitting(stream_lines(spark, paths[0]), f"{tmp_path}/model", LENIENT).awaitTermination()
+    assert_rows(read_weights(spark, f"{tmp_path}/model"), [(pos, weight, 6) for pos, weight in enumerate(WEIGHTS)])
+
+
 def test_command_line(spark, tmp_path, paths, sample_dir, capsys):
-    cli.main(["evaluate_files_scaled", *paths, "--width", "2", "--lo", "1800", "--hi", "2100"])
+    cli.main(["evaluate_files_scaled", *paths, "--lo", "1800", "--hi", "2100"])
     assert "27.63501" in capsys.readouterr().out
     cli.main(["forward_selection", sample_dir, "--steps", "3", "--result", f"{tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 3

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearfit import plans, streaming
 from yearfit.plans import ingest, text_files
-from yearfit.sources.lines import SONG_LINES, LineFormat
+from yearfit.sources.lines import SONG_LINES, LineFormat, common_width
 
 Job = Callable[..., DataFrame]
 
@@ -46,16 +46,18 @@ def _table_jobs() -> Iterator[Job]:
                     yield function
 
 
-JOBS: dict[str, Job] = {job.__name__: job for job in (*_FILE_JOBS, *_table_jobs())}
+TABLE_JOBS = {job.__name__: job for job in _table_jobs()}
+JOBS = {job.__name__: job for job in _FILE_JOBS} | TABLE_JOBS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then print its result or write it as Parquet."""
     options = vars(_parser().parse_args(argv))
     name, result_path, rows = options.pop("job"), options.pop("result"), options.pop("show")
-    if "width" in options:
-        options["fmt"] = LineFormat(options.pop("width"), options.pop("sep"), options.pop("strict"))
     spark = SparkSession.builder.appName(f"yearfit {name}").getOrCreate()
+    if "width" in options:
+        width, sep, strict = options.pop("width"), options.pop("sep"), options.pop("strict")
+        options["fmt"] = LineFormat(width or common_width(spark, options["train_path"], sep), sep, strict)
     result = JOBS[name](spark, **options)
     if result_path:
         result.write.parquet(result_path)
@@ -79,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, default = parameter.name, parameter.default
     if isinstance(default, LineFormat):
-        command.add_argument("--width", type=int, default=SONG_LINES.width, help="features per line (default: %(default)s)")
+        command.add_argument("--width", type=int, help="features per line (default: as in most training lines)")
         command.add_argument("--sep", default=SONG_LINES.sep, help="field separator (default: '%(default)s')")
         command.add_argument("--strict", action="store_true", help="fail on any invalid line")
     elif default is parameter.empty:

@@ -27,9 +27,14 @@ def is_complete(vector: Column, width: int) -> Column:
     return F.coalesce(sound, F.lit(False))
 
 
+def extend(vector: Column, value: Column) -> Column:
+    """A vector with one more value at its end. Unlike ``array_append``, this does not box the elements."""
+    return F.concat(vector, F.array(value.cast("double")))
+
+
 def add_intercept(features: Column) -> Column:
     """The features followed by the constant 1."""
-    return F.array_append(features, 1.0)
+    return extend(features, F.lit(1.0))
 
 
 def scale_columns(features: Column, norms: Iterable[float]) -> Column:

@@ -22,12 +22,18 @@ def value_counts(df: DataFrame, value: Column | str) -> DataFrame:
 
 
 def fill_gaps(counts: DataFrame) -> DataFrame:
-    """Extend positive ``bin, n`` counts to every integer from the least bin to the greatest."""
-    bounds = counts.agg(F.min("bin").alias("lo"), F.max("bin").alias("hi"))
-    runs = bounds.select(F.explode(F.sequence("lo", "hi", F.lit(BINS_PER_RUN))).alias("start"), "hi")
-    run = F.sequence("start", F.least("hi", F.col("start") + (BINS_PER_RUN - 1)))
-    zeros = runs.repartition("start").select(F.explode(run).alias("bin"), F.lit(0).alias("n"))
-    return counts.unionByName(zeros).groupBy("bin").agg(F.sum("n").alias("n"))
+    """Extend ``bin, n`` counts to every integer from the least bin to the greatest."""
+    # Each bin becomes a span of its own, and the rollup's grand total one span of zeros under them all.
+    spans = (
+        counts.withColumn("own", F.col("bin"))
+        .rollup("own")
+        .agg(F.min("bin").alias("lo"), F.max("bin").alias("hi"), (F.sum("n") * (1 - F.grouping("own"))).alias("n"))
+    )
+    lo, hi, start = F.col("lo"), F.col("hi"), F.col("start")
+    runs = spans.withColumn("start", F.explode(F.sequence(lo - F.pmod(lo, BINS_PER_RUN), hi, F.lit(BINS_PER_RUN))))
+    bins = F.explode(F.sequence(F.greatest(lo, start), F.least(hi, start + (BINS_PER_RUN - 1))))
+    filled = runs.repartition("start").withColumn("bin", bins)
+    return filled.groupBy("start", "bin").agg(F.sum("n").alias("n")).drop("start")
 
 
 def dense_histogram(df: DataFrame, value: Column | str, tick_every: int = 10) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Salting for joins and cogroups in which one key may hold a large share of the rows."""
+"""Evening out work that a heavy key, or an input in few files, would leave to a few tasks."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,3 +27,15 @@ def split_heavy_keys(
 
     shards = F.coalesce("shards", F.lit(1))
     return with_shard(rows, F.pmod(salt, shards)), with_shard(partners, F.explode(F.sequence(F.lit(0), shards - 1)))
+
+
+def spread_few_files(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a few files out to all cores, ahead of work that costs far more than the shuffle.
+
+    A compressed text file, or a Parquet row group, is read by one task however large it is. An input that
+    can already keep the cores busy is left alone.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() <= cores and 2 * len(scan.inputFiles()) <= cores:
+        return scan.repartition(cores)
+    return scan

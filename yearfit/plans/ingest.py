@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from yearfit.session import work_dir
 from yearfit.sources.batches import BatchFolder
 from yearfit.sources.lines import SONG_LINES, LineFormat, parse_lines, read_lines
-from yearfit.sources.tables import both_sides, read_table, table_path
+from yearfit.sources.tables import both_sides, table_path
 
 INGESTED_SCHEMAS = {
     "train": "file_name string, release_year int, features array<double>",
@@ -60,7 +60,7 @@ def ingest_song_files(spark: SparkSession, data_dir: str, output: str | None = N
 
 def parse_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training line as a year and a feature vector, or with the reason why it fails."""
-    parsed = parse_lines(read_table(spark, data_dir, "train_lines"))
+    parsed = parse_lines(read_lines(spark, table_path(data_dir, "train_lines"), numbered=True))
     return parsed.select("line_id", F.col("label").alias("release_year"), "features", "error")
 
 

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yearfit.functions.vectors import extend
 from yearfit.operators import histogram, summary
 from yearfit.operators.blocks import map_blocks
 from yearfit.operators.moments import moments_of
@@ -98,7 +99,7 @@ def approx_artists_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Means and the exact Kolmogorov-Smirnov distance of training and held-out songs; the last position is the year."""
-    with_year = F.array_append("features", F.col("label").cast("double")).alias("features")
+    with_year = extend(F.col("features"), F.col("label")).alias("features")
     train, test = training_songs(spark, data_dir).select(with_year), held_out_songs(spark, data_dir).select(with_year)
     return compare_distributions(train, test).toDF("pos", "train_mean", "test_mean", "ks")
 

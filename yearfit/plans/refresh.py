@@ -51,21 +51,24 @@ def apply_changes(
     catalogue: DataFrame, feed: DataFrame, reports: DataFrame, folder: BatchFolder, batch: PendingBatch
 ) -> tuple[Moments | None, Moments | None]:
     """Write the next state into ``batch``. Returns the moments of all songs, and of those that just entered."""
-    known = _catalogue_versions(catalogue).unionByName(folder.read_all("changes", _VERSIONS_SCHEMA))
-    incoming = _feed_versions(feed).unionByName(ranked_reports(reports), allowMissingColumns=True)
-    changes = batch.write("changes", _changed_songs(known, incoming))
-
-    entering = _as_labelled(changes, F.col("analysis"), F.col("report"))
-    leaving = _as_labelled(changes, F.col("old_analysis"), F.col("old_report"))
-    moving = entering.withColumn("enters", F.lit(True)).unionByName(leaving.withColumn("enters", F.lit(False)))
-    moved = moments_by(moving, F.col("enters"))
-    stats = grown = add(read_moments(folder), moved.get(True))
-    if False in moved:
-        stats = grown - moved[False]
+    logged = folder.read_all("changes", _VERSIONS_SCHEMA)
+    incoming = _analyses(feed).unionByName(ranked_reports(reports), allowMissingColumns=True)
+    changes = batch.write("changes", _changed_songs(logged, incoming))
+
+    # The size of the written changes is known, so a small set is broadcast and the catalogue is only scanned.
+    songs = changes.join(catalogue.join(changes, "song_id", "left_semi"), "song_id", "left")
+    versions = F.array(_labelled("old_analysis", "old_report"), _labelled("analysis", "report"))
+    moving = songs.select(F.posexplode(versions).alias("direction", "version")).select("direction", "version.*")
+    moved = moments_by(usable(moving), F.col("direction"))
+    leaving, entering = moved.get(0), moved.get(1)
+
+    stats = grown = add(read_moments(folder), entering)
+    if leaving:
+        stats = grown - leaving
         if stats and not (np.diag(stats.scatter) >= _LEAST_SHARE_LEFT * np.diag(grown.scatter)).all():
-            stats = _recompute(known.unionByName(changes.select(*known.columns)))
+            stats = _recompute(catalogue, logged.unionByName(changes.select(logged.columns)))
     store_moments(batch, stats)
-    return stats, moved.get(True)
+    return stats, entering
 
 
 def refresh_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -77,24 +80,14 @@ def refresh_model(spark: SparkSession, data_dir: str, output: str | None = None)
     return read_weights(spark, output)
 
 
-def _catalogue_versions(catalogue: DataFrame) -> DataFrame:
-    """The catalogue as versions without a time, which every event and report outranks."""
-    no_time, no_id = F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("bigint")
-    return catalogue.select(
-        "song_id",
-        F.struct(no_time, no_id, "features").cast(_ANALYSIS_TYPE).alias("analysis"),
-        F.struct(no_time, no_id, "release_year").cast(REPORT_TYPE).alias("report"),
-    )
-
-
-def _feed_versions(feed: DataFrame) -> DataFrame:
+def _analyses(feed: DataFrame) -> DataFrame:
     events = feed.dropna(subset=["song_id", "sent_at"]).where(is_complete(F.col("features"), WIDTH))
     return events.select("song_id", F.struct("sent_at", "event_id", "features").alias("analysis"))
 
 
-def _changed_songs(known: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The songs for which an incoming version outranks the known one, with both."""
-    before = known.join(incoming.select("song_id").distinct(), "song_id", "left_semi").withColumn("old", F.lit(True))
+def _changed_songs(logged: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The songs for which an incoming analysis or report outranks the logged one, with both versions."""
+    before = logged.join(incoming.select("song_id").distinct(), "song_id", "left_semi").withColumn("old", F.lit(True))
     songs = (
         before.unionByName(incoming, allowMissingColumns=True)
         .groupBy("song_id")
@@ -110,11 +103,14 @@ def _changed_songs(known: DataFrame, incoming: DataFrame) -> DataFrame:
     return songs.where(~(same_event & same_report))
 
 
-def _as_labelled(songs: DataFrame, analysis: Column, report: Column) -> DataFrame:
-    return usable(songs.select(report["release_year"].alias("label"), analysis["features"].alias("features")))
+def _labelled(analysis: str, report: str) -> Column:
+    """A song's ``label, features`` under this analysis and report; where it has none, the catalogue's."""
+    year = F.when(F.col(report).isNull(), F.col("release_year")).otherwise(F.col(f"{report}.release_year"))
+    return F.struct(year.alias("label"), F.coalesce(f"{analysis}.features", "features").alias("features"))
 
 
-def _recompute(versions: DataFrame) -> Moments | None:
+def _recompute(catalogue: DataFrame, versions: DataFrame) -> Moments | None:
     """The moments from scratch, for when a song that dominated a column has left."""
     latest = versions.groupBy("song_id").agg(F.max("analysis").alias("analysis"), F.max("report").alias("report"))
-    return moments_of(_as_labelled(latest, F.col("analysis"), F.col("report")))
+    songs = catalogue.join(latest, "song_id", "full").select(_labelled("analysis", "report").alias("song"))
+    return moments_of(usable(songs.select("song.*")))

@@ -16,8 +16,8 @@ from yearfit.models.linear import solve_if_unique
 from yearfit.operators.blocks import add, sum_blocks_by_key
 from yearfit.operators.moments import Moments, moments_by
 from yearfit.operators.small import table_from_rows
-from yearfit.sources.lines import valid_lines
-from yearfit.sources.tables import read_table, training_songs
+from yearfit.sources.lines import read_lines, valid_lines
+from yearfit.sources.tables import table_path, training_songs
 
 _EPOCH = date(1970, 1, 1)
 
@@ -45,7 +45,7 @@ def cross_validate_ols(spark: SparkSession, data_dir: str, folds: int = 5) -> Da
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, min_rows: int = 100) -> DataFrame:
     """Replay weekly retraining: the error of each week's lines under the model of all that landed before it."""
-    lines = valid_lines(read_table(spark, data_dir, "train_lines"))
+    lines = valid_lines(read_lines(spark, table_path(data_dir, "train_lines")))
     monday = F.unix_date(F.trunc(F.col("landed_at").cast("date"), "week"))
     own = moments_by(lines, monday)
     earlier = dict(zip(own, accumulate([None, *own.values()], add)))

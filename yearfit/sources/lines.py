@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from yearfit.functions.vectors import is_complete
 from yearfit.operators.ordering import running_totals
-from yearfit.sources.tables import LINES_SCHEMA, WIDTH
+from yearfit.operators.skew import spread_few_files
+from yearfit.sources.tables import FILES_PER_BATCH, LINES_SCHEMA, WIDTH
+
+_LINE_COLUMNS = ["file_name", "landed_at", "raw_line"]
 
 _BLANK = r"\A\s*+\z"
 _INTEGER = r"\A\s*+[+-]?[0-9]++\s*+\z"
@@ -37,22 +40,33 @@ SONG_LINES = LineFormat()
 
 
 def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """The lines at ``path`` as ``file_name, raw_line``.
+    """The lines at ``path`` as ``file_name, landed_at, raw_line``.
 
     ``path`` is a text file, a folder of text files or, if it ends in ``.parquet``, a table of lines that
     have already landed. ``numbered`` adds a ``line_id`` that rises in file order, which costs text files
     a second, counting scan. Spark drops a byte-order mark from the very start of a text file.
     """
-    columns = ["line_id", "file_name", "raw_line"] if numbered else ["file_name", "raw_line"]
+    columns = ["line_id", *_LINE_COLUMNS] if numbered else _LINE_COLUMNS
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(LINES_SCHEMA).parquet(path).select(*columns)
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("raw_line"),
-    )
-    return (_number_lines(lines) if numbered else lines).select(*columns)
+        return spread_few_files(spark.read.schema(LINES_SCHEMA).parquet(path).select(columns))
+    lines = _with_origin(spark.read.text(path, lineSep="\n"))
+    return _number_lines(lines).select(columns) if numbered else spread_few_files(lines.select(columns))
+
+
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The lines of the text files that land in a folder, as a stream of ``file_name, landed_at, raw_line``."""
+    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, lineSep="\n")
+    return _with_origin(text).select(_LINE_COLUMNS)
+
+
+def common_width(spark: SparkSession, path: str, sep: str = SONG_LINES.sep) -> int:
+    """The number of features that most lines at ``path`` have. Unlike the first line's, a header cannot mislead it."""
+    width = (F.array_size(F.split("raw_line", re.escape(sep))) - 1).alias("width")
+    counts = read_lines(spark, path).groupBy(width).count().where(F.col("width") > 0)
+    most_common = counts.orderBy(F.desc("count"), "width").first()
+    if most_common is None:
+        raise ValueError(f"no line at {path} has fields separated by {sep!r}")
+    return most_common.width
 
 
 def parse_lines(lines: DataFrame, fmt: LineFormat = SONG_LINES, column: str = "raw_line") -> DataFrame:
@@ -98,6 +112,19 @@ def read_labeled(spark: SparkSession, path: str, fmt: LineFormat = SONG_LINES) -
     return valid_lines(read_lines(spark, path), fmt).select("label", "features")
 
 
+def _with_origin(text: DataFrame) -> DataFrame:
+    """Each line with its file's name and time of landing in UTC, and the split that it was read from."""
+    return text.select(
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.expr(
+            "TIMESTAMP_NTZ '1970-01-01' + unix_seconds(_metadata.file_modification_time) * INTERVAL 1 SECOND"
+        ).alias("landed_at"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("raw_line"),
+    )
+
+
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Number lines from 0: a line's place in its split, plus the lines of all earlier splits and files."""
     split = ["file_path", "split_start"]

@@ -13,6 +13,9 @@ WIDTH = 90
 # The plain measures of ``song_summaries``, in the order in which models use them.
 MEASURES = ("duration_ms", "tempo_bpm", "loudness_db", "hiss_ratio")
 
+# A stream works off a backlog in micro-batches of at most this many files.
+FILES_PER_BATCH = 10_000
+
 # Timestamps carry no zone and mean UTC, so no result depends on the session's time zone.
 LINES_SCHEMA = "line_id bigint, file_name string, landed_at timestamp_ntz, raw_line string"
 SONGS_SCHEMA = "song_id bigint, artist_id bigint, release_year int, features array<double>"
@@ -45,8 +48,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A table as a stream of its files, oldest first. A backlog is worked off in batches of bounded size."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A table as a stream of its files, oldest first."""
     # The file source refuses the path of a single file, but accepts a pattern that matches only that path.
     pattern = table_path(data_dir, "{" + name + "}")
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

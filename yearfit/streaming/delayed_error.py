@@ -31,8 +31,7 @@ def start_delayed_error(
 
     def update(rows: DataFrame, stored: BatchFolder, batch: PendingBatch) -> None:
         new = batch.write("arrivals", rows.drop("event_id", "report_id"))
-        songs = new.select("song_id").distinct()
-        earlier = stored.read_all("arrivals", _ARRIVALS_SCHEMA).join(songs, "song_id", "left_semi")
+        earlier = _within_reach(stored.read_all("arrivals", _ARRIVALS_SCHEMA), new) if stored.has(0) else new.limit(0)
         pairs = _new_pairs(new, earlier).select(F.col("time").cast("date").alias("sent_on"), "n_pairs", "total_error")
         days = stored.read_latest("days", _DAYS_SCHEMA).unionByName(pairs).groupBy("sent_on")
         batch.write("days", days.agg(F.sum("n_pairs").alias("n_pairs"), F.sum("total_error").alias("total_error")))
@@ -78,6 +77,15 @@ def _arrivals(feed: DataFrame, reports: DataFrame, model: LinearModel) -> DataFr
     return first_deliveries(event_id=events, report_id=years)
 
 
+def _within_reach(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The earlier arrivals that could pair with a new one. The bounds let the scan skip most of the history."""
+    first, last = new.agg(F.min("time"), F.max("time")).first()
+    if first is None:
+        return earlier.limit(0)
+    bounds = (F.lit(time.isoformat()).cast("timestamp_ntz") for time in (first - HORIZON, last + HORIZON))
+    return earlier.where(F.col("time").between(*bounds)).join(new.select("song_id").distinct(), "song_id", "left_semi")
+
+
 def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """New events meet all reports, and earlier events meet the new reports."""
     is_event = F.col("is_event")

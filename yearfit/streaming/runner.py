@@ -1,15 +1,24 @@
 """Running a stream so that every row takes effect exactly once, across stops and repeated deliveries."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from yearfit.operators.blocks import block_udf
 from yearfit.sources.batches import BatchFolder, PendingBatch
 
+# Without a watermark the ids seen so far are kept for ever, so they must not live on the executors' heaps.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_stream(
     stream: DataFrame, output: str, on_batch: Callable[[DataFrame, int], None], interval: str | None
@@ -20,7 +29,8 @@ def start_stream(
     has caught up.
     """
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{output}/checkpoint")
-    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+    with _state_on_disk(stream.sparkSession):
+        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
 def start_publishing(
@@ -61,3 +71,16 @@ def first_deliveries(**streams: DataFrame) -> DataFrame:
     is_first = block_udf(is_first_in_block, "boolean").asNondeterministic()
     thinned = (stream.where(is_first(id_column)) for id_column, stream in streams.items())
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), thinned).dropDuplicates(list(streams))
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Supply the state settings that the session leaves open, while a starting query copies its configuration."""
+    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_DEFAULTS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
