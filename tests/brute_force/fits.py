@@ -50,7 +50,8 @@ def fit_ols_scaled(folder):
 
 def compare_prediction_rules(folder):
     train, test, p = _held_out(folder)
-    rules = {"mean": train.y.mean(), "median": np.median(train.y), "ols": p, "rounded": rounded(p), "clamped": limited(p)}
+    rules = {"mean": train.y.mean(), "median": np.median(train.y)}
+    rules |= {"ols": p, "rounded": rounded(p), "clamped": limited(p)}
     for rule, guess in rules.items():
         median = np.median(abs(guess - test.y)) if test.rows else None
         yield rule, len(test.y), mae(guess, test.y), rmse(guess, test.y), median

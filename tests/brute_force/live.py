@@ -41,7 +41,7 @@ def refresh_model(folder):
     events = [row for row in table(folder, "song_feed") if complete(row["features"])]
     analysed, dated = catalogue | _latest(events, "sent_at", "event_id"), catalogue | _winning_reports(folder)
     both = analysed.keys() & dated.keys()
-    _, x, y = data.Songs.of([{"features": analysed[s]["features"], "release_year": dated[s]["release_year"]} for s in both])
+    _, x, y = data.Songs.of([dated[song] | {"features": analysed[song]["features"]} for song in both])
     return [(pos, weight, len(y)) for pos, weight in enumerate(data.least_squares(x, y))]
 
 

@@ -107,13 +107,14 @@ def _lines(sound: list[tuple]) -> list[tuple]:
     _, _, year, features = sound[0]
     good, rest = line_of(year, features), features[1:]
     texts = [None, "", " \t\r", good[:200], good + ",", good * 60, good.replace(",", ";"), "\ufeff" + good, good]
-    texts += [line_of(bad, features) for bad in ("2001.0", '"2001"', "1990s", "", "2e3", "2147483648", "+", "\u0661\u0669\u0669\u0660")]
+    bad_years = ("2001.0", '"2001"', "1990s", "", "2e3", "2147483648", "+", "\u0661\u0669\u0669\u0660")
+    texts += [line_of(bad, features) for bad in bad_years]
     bad_features = ("", "NA", "nan", "inf", "-Infinity", "1e999", "\u22121", "1.5f", "2d", "0x1p3", "1e", ".", "1 2")
     texts += [line_of(year, [bad, *rest]) for bad in (*bad_features, "1_0", "\x011", "\u00a01", "--1", "1.2.3")]
     texts += [line_of(f" +0{year}\t", [fine, *rest]) + "\r" for fine in ("+.5", "5.", "-1E+1", "\f3e-999\v")]
     texts += [line_of(song[2], song[3]) for song in sound[1:]]
-    files = ["big.txt", "a.txt", "A.txt", "big.txt", "_odd name/%20.txt", "007", "big.txt", "", "late.txt"]
-    hours = {"big.txt": 168, "a.txt": 0, "A.txt": 167.99, "_odd name/%20.txt": 482.5, "007": 340, "": 5, "late.txt": 900}
+    hours = {"big.txt": 168, "a.txt": 0, "A.txt": 167.99, "_odd name/%20.txt": 482.5, "007": 340, "": 5, "late": 900}
+    files = [*hours, "big.txt", "big.txt"]
     rows = [(files[index % len(files)], text) for index, text in enumerate(texts)]
     landed = [(name, START + timedelta(hours=hours[name]), text) for name, text in rows]
     landed += [("junk.txt", START + timedelta(days=60), "junk"), ("one.txt", START + timedelta(days=70), good)]
@@ -156,7 +157,7 @@ def _reports() -> list[tuple]:
         year = None if index % 17 == 3 else int(random.integers(1950, 2015))
         at = START + timedelta(hours=12 * int(random.integers(0, 80)), microseconds=int(random.integers(-1, 2)))
         rows.append((index, None if index % 41 == 5 else song_id, year, None if index % 37 == 4 else at, at))
-    rows += [(900 + index, 5000 + index, year, START, START) for index in range(12) for year in [(None, 1990)[index % 2]]]
+    rows += [(900 + index, 5000 + index, 1990 if index % 2 else None, START, START) for index in range(12)]
     return rows + rows[:25]
 
 

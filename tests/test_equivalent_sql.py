@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, run by DuckDB. A job's SQL is the constant with its name in capitals."""
+"""Jobs against their equivalent SQL, run by DuckDB. A job's SQL is the constant with its name in capitals."""
 
 import importlib
 import pkgutil

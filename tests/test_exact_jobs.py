@@ -30,6 +30,7 @@ TOLERANT_FITS = [
 ]
 STRICT_FITS = sorted({*FITS, "refresh_model"} - {*TOLERANT_FITS})
 PER_FEATURE = [name for name in PROFILES if name.startswith("feature_")] + ["scale_columns", "standardize"]
+ON_Z_SCORES = ["outlier_songs", "ridge_path", "gradient_descent_fit"]
 
 
 def check(spark, name: str, folder: str) -> None:
@@ -74,13 +75,11 @@ def test_fitting_no_rows_fails(spark, empty_dir, name):
         JOBS[name](spark, empty_dir)
 
 
-@pytest.mark.parametrize(
-    "name", [*PER_FEATURE, *TOLERANT_FITS, "outlier_songs", "ridge_path", "gradient_descent_fit", "stream_feature_drift"]
-)
+@pytest.mark.parametrize("name", [*PER_FEATURE, *TOLERANT_FITS, *ON_Z_SCORES, "stream_feature_drift"])
 def test_constant_and_repeated_features(spark, degenerate_dir, name):
     check(spark, name, degenerate_dir)
 
 
-@pytest.mark.parametrize("name", [*PER_FEATURE, "train_test_drift", "ridge_path", "gradient_descent_fit"])
+@pytest.mark.parametrize("name", [*PER_FEATURE, *ON_Z_SCORES, "train_test_drift"])
 def test_one_training_song(spark, tmp_path, name):
     check(spark, name, made_up.write_tables(tmp_path, train_songs=made_up.songs(1, 1), test_songs=made_up.songs(5, 2)))

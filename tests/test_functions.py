@@ -46,9 +46,9 @@ def test_vector_literals_are_exact(spark):
 
 
 def test_zero_and_undefined_divisors_count_as_one(spark):
-    row = [[6.0, 6.0, 6.0]]
-    assert evaluate(spark, lambda v: vectors.scale_columns(v, [2, 0, 3]), row, "array<double>") == [[3, 6, 2]]
-    assert evaluate(spark, lambda v: vectors.standardize(v, [2, 1, 0], [2, 0, nan]), row, "array<double>") == [[2, 5, 6]]
+    sixes = vectors.vector_literal([6, 6, 6])
+    scaled, z_scores = vectors.scale_columns(sixes, [2, 0, 3]), vectors.standardize(sixes, [2, 1, 0], [2, 0, nan])
+    assert spark.range(1).select(scaled, z_scores).first() == ([3, 6, 2], [2, 5, 6])
 
 
 def test_scoring_a_vector_of_the_wrong_width_fails(spark):

@@ -145,7 +145,7 @@ def test_a_running_query_retrains_when_songs_change_and_recovers(spark, tmp_path
             query.processAllAvailable()
     finally:
         query.stop()
-    calm, drifted, recovered = retraining.read_checks(spark, output).where("n_judged > 0").orderBy("micro_batch").collect()
+    calm, drifted, recovered = sorted(retraining.read_checks(spark, output).where("n_measured > 0").collect())
     assert [check.retrained for check in (calm, drifted, recovered)] == [False, True, False]
     assert max(calm.live_rmse, recovered.live_rmse) < drifted.live_rmse / 2
     versions = retraining.read_versioned_predictions(spark, output).dropna().groupBy("model_version").count()
@@ -159,7 +159,8 @@ def test_retraining_resumes_in_the_middle_of_a_backlog(spark, awkward_dir, tmp_p
 
     checks, predictions = run("undisturbed")
     assert len(checks) == 2 and any(check[-1] for check in checks)
-    assert sorted(row[0] for row in predictions) == sorted({row["event_id"] for row in data.table(awkward_dir, "song_feed")})
+    event_ids = {row["event_id"] for row in data.table(awkward_dir, "song_feed")}
+    assert sorted(row[0] for row in predictions) == sorted(event_ids)
     for _ in ("once the state exists", "after the first check"):
         with stopping(monkeypatch, after_publishing=True):
             run("stopped")

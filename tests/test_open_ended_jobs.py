@@ -9,7 +9,7 @@ from tests.compare import assert_rows, rows_of
 from yearfit.cli import JOBS
 from yearfit.models.discriminant import DiscriminantModel
 from yearfit.models.linear import SingularFitError
-from yearfit.models.nonlinear import SplineModel
+from yearfit.models.nonlinear import QuadraticModel, SplineModel
 from yearfit.operators import neighbors
 from yearfit.plans import errors, fitting, learning, profiling, search
 from yearfit.sources.model_store import load_model
@@ -153,7 +153,9 @@ def test_classifier_beats_the_training_shares_and_scores_again(spark, sample_dir
     assert_rows(learning.predict_decades(held_out_songs(spark, sample_dir), model), rows_of(result))
 
 
-@pytest.mark.parametrize(("name", "column"), [("nonlinear_year_model", "prediction"), ("decade_classifier", "probability")])
+@pytest.mark.parametrize(
+    ("name", "column"), [("nonlinear_year_model", "prediction"), ("decade_classifier", "probability")]
+)
 def test_copies_of_a_song_get_identical_results(spark, awkward_dir, name, column):
     test = data.usable(awkward_dir, "test_songs")
     found = JOBS[name](spark, awkward_dir).toPandas()
@@ -198,7 +200,7 @@ def test_search_tests_and_saves_only_its_winner(spark, folder, tmp_path):
     board = search.model_search(spark, folder, f"{tmp_path}/model").toPandas().sort_values("rank")
     assert board.validation_mae.is_monotonic_increasing and board.kind.nunique() >= 4 and board.scaling.nunique() == 3
     assert board.chosen.tolist() == board.test_mae.notna().tolist() == [True] + [False] * (len(board) - 1)
-    model = load_model(spark, search.ChosenModel, f"{tmp_path}/model")
+    model = load_model(spark, QuadraticModel, f"{tmp_path}/model")
     assert board.test_mae.iloc[0] == pytest.approx(data.mae(model.predict(test.x), test.y))
     assert board.test_mae.iloc[0] < 0.75 * data.mae(train.y.mean(), test.y)
 

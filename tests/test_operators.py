@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException, PythonException
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
@@ -70,6 +70,14 @@ def test_moments_refuse_unusable_rows(spark, vectors, reason):
             compute(rows)
 
 
+def test_moments_refuse_partitions_of_different_widths(spark):
+    rows = labelled(spark, [[1.0, 2.0]], partitions=1).union(labelled(spark, [[1.0]], partitions=2))
+    with pytest.raises(ValueError, match="differ in width"):
+        moments_of(rows)
+    with pytest.raises(PySparkException, match="differ in width"):
+        gram_matrix(rows).collect()
+
+
 @pytest.mark.parametrize("finish_at", [1, quantiles.FINISH_AT])
 def test_exact_quantiles_of_hostile_columns(spark, monkeypatch, finish_at):
     monkeypatch.setattr(quantiles, "FINISH_AT", finish_at)

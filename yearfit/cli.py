@@ -8,7 +8,9 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from yearfit import plans, streaming
@@ -51,26 +53,37 @@ JOBS = {job.__name__: job for job in _FILE_JOBS} | TABLE_JOBS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, then print its result or write it as Parquet."""
+    """Run one job, then print its result or write it as Parquet. Bad input ends in a message, not a traceback."""
     options = vars(_parser().parse_args(argv))
     name, result_path, rows = options.pop("job"), options.pop("result"), options.pop("show")
     spark = SparkSession.builder.appName(f"yearfit {name}").getOrCreate()
+    try:
+        result = JOBS[name](spark, **_with_line_format(spark, **options))
+        if result_path:
+            result.write.parquet(result_path)
+        else:
+            result.orderBy(result.columns[:3]).show(rows, truncate=60)
+    except (ValueError, ArithmeticError, PySparkException) as error:
+        raise SystemExit(f"yearfit {name}: {error}") from error
+
+
+def _with_line_format(spark: SparkSession, **options) -> dict:
+    """The options with ``width``, ``sep`` and ``strict``, if the job has them, folded into its ``fmt``."""
     if "width" in options:
-        width, sep, strict = options.pop("width"), options.pop("sep"), options.pop("strict")
-        options["fmt"] = LineFormat(width or common_width(spark, options["train_path"], sep), sep, strict)
-    result = JOBS[name](spark, **options)
-    if result_path:
-        result.write.parquet(result_path)
-    else:
-        result.orderBy(result.columns[:3]).show(rows, truncate=60)
+        width, fmt = options.pop("width"), LineFormat(sep=options.pop("sep"), strict=options.pop("strict"))
+        if width is None:
+            width = common_width(spark, options["train_path"], fmt.sep)
+        options["fmt"] = replace(fmt, width=width)
+    return options
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="yearfit", description="Profile songs and model their release years.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        description = inspect.getdoc(job).replace("``", "")
+        headline = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=headline, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--result", metavar="PATH", help="write the result here as Parquet instead of printing it")

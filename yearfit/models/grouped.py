@@ -29,8 +29,9 @@ def fit_per_group(rows: DataFrame, key: str, width: int, min_rows: int) -> DataF
     )
     names = [f"c{pos}" for pos in range(width + 1)]
     coefficients = [F.when(F.col("fitted"), F.col("coefficients")[pos]).alias(name) for pos, name in enumerate(names)]
+    models = models.select(key, *coefficients)
     # Salting by scan partition also spreads rows that are exact copies of each other.
-    rows, models = split_heavy_keys(rows, models.select(key, *coefficients), key, F.spark_partition_id(), ROWS_PER_SHARD)
+    rows, models = split_heavy_keys(rows, models, key, F.spark_partition_id(), ROWS_PER_SHARD)
     prediction = sum((F.col("features")[pos] * F.col(names[pos]) for pos in range(width)), F.col(names[-1]))
     return (
         rows.join(models, [key, "shard"])

@@ -16,7 +16,7 @@ _EXACT_FIT = 1e-13
 
 @dataclass(frozen=True)
 class OlsFit:
-    """A least-squares model with what is needed to judge it. Below, ``G`` is the Gram matrix ``X'X``."""
+    """A least-squares model with what is needed to assess it. Below, ``G`` is the Gram matrix ``X'X``."""
 
     stats: Moments
     model: LinearModel

@@ -35,6 +35,21 @@ class SplineModel:
         return _row_dots(_spline_terms(features, self.index_weights, self.knots), self.weights) + self.intercept
 
 
+@dataclass(frozen=True)
+class QuadraticModel:
+    """A linear function of ``quadratic_terms``, with the intercept last, limited to ``lo..hi``."""
+
+    centres: np.ndarray
+    coefficients: np.ndarray
+    lo: float = -np.inf
+    hi: float = np.inf
+
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        """Predictions for a block of features; a column of them per column of coefficients, if there are several."""
+        linear = quadratic_terms(features, self.centres) @ self.coefficients[:-1] + self.coefficients[-1]
+        return linear.clip(self.lo, self.hi)
+
+
 def fit_spline_model(train: DataFrame) -> SplineModel:
     """Fit labelled rows in two scans: one finds the index, the other all weights given the index."""
     stats = require_rows(moments_of(train))

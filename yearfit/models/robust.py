@@ -95,7 +95,7 @@ def fit_least_absolute(train: DataFrame, tolerance: float = 4e-4) -> tuple[Linea
 def trimmed_fits(train: DataFrame, refits: int, cutoff: float) -> Iterator[tuple[LinearModel, Moments]]:
     """The least-squares model with its moments, then ``refits`` more.
 
-    Each refit judges all rows anew and keeps those that the previous model misses by at most ``cutoff``
+    Each refit considers all rows anew and keeps those that the previous model misses by at most ``cutoff``
     times its root mean squared error.
     """
     stats = moments_of(train)

@@ -13,7 +13,6 @@ from yearfit.models.linear import LinearModel, checked_correlation, inverse_scat
 from yearfit.operators.moments import Moments
 
 _LASSO_GAP = 1e-8
-_LASSO_MAX_STEPS = 500_000
 
 # Gains in squared error that agree to this relative precision count as tied.
 _TIE = 1e-12
@@ -30,7 +29,7 @@ def ridge(stats: Moments, penalty: float, scales: np.ndarray | None = None) -> L
     return LinearModel.through_means(weights / scales, stats)
 
 
-def lasso(stats: Moments, penalty: float) -> LinearModel:
+def lasso(stats: Moments, penalty: float, max_steps: int = 500_000) -> LinearModel:
     """Minimise ``lasso_objective``; dropped features get a weight of exactly 0.
 
     Accelerated proximal gradient steps (Beck and Teboulle, 2009), restarted whenever momentum points
@@ -41,14 +40,14 @@ def lasso(stats: Moments, penalty: float) -> LinearModel:
     step = 1 / max(np.linalg.eigvalsh(products)[-1], 1.0)
     weights = ahead = np.zeros(stats.width)
     streak = 0
-    for _ in range(_LASSO_MAX_STEPS):
+    for _ in range(max_steps):
         if _lasso_is_optimal(weights, products, targets, variance, penalty):
             return LinearModel.through_means(weights / stats.deviations, stats)
         moved = ahead + step * (targets - products @ ahead)
         shrunk = moved - moved.clip(-step * penalty, step * penalty)
         streak = 0 if (ahead - shrunk) @ (shrunk - weights) > 0 else streak + 1
         weights, ahead = shrunk, shrunk + streak / (streak + 3) * (shrunk - weights)
-    raise ArithmeticError(f"the lasso did not converge in {_LASSO_MAX_STEPS:,} steps")
+    raise ArithmeticError(f"the lasso did not converge in {max_steps:,} steps")
 
 
 def lasso_objective(model: LinearModel, stats: Moments, penalty: float) -> float:

@@ -29,7 +29,7 @@ def mean_absolute_error(scored: DataFrame) -> DataFrame:
 def mean_absolute_errors(
     rows: DataFrame, predict: Callable[[np.ndarray], np.ndarray], n_rules: int
 ) -> tuple[int, np.ndarray]:
-    """Judge many prediction rules in one scan of labelled rows.
+    """Score many prediction rules in one scan of labelled rows.
 
     ``predict`` maps a block of features to a column of predictions per rule. Returns the number of rows
     and each rule's mean absolute error, which is NaN if there are no rows.

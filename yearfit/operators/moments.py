@@ -13,7 +13,7 @@ from yearfit.functions.vectors import add_intercept
 from yearfit.operators.blocks import arrow_schema, as_matrix, sum_blocks, sum_blocks_by_key, to_block
 from yearfit.session import ship_package
 
-_CELLS_SCHEMA = "i int, j int, value double"
+_CELLS_SCHEMA = "i int, j int, value double, width int"
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,8 @@ class Moments:
         return cls(len(labels) if weights is None else weights.sum(), origin + offset, columns.T @ columns)
 
     def __add__(self, other: Self) -> Self:
+        if self.width != other.width:
+            raise ValueError(f"vectors differ in width: found {self.width} and {other.width}")
         n = self.n + other.n
         gap = other.mean - self.mean
         between = np.outer(gap, gap) * (self.n * other.n / n)
@@ -143,11 +145,12 @@ def _cross_products(rows: DataFrame, vector: Column) -> DataFrame:
         matrices = (_require_finite(as_matrix(block["vector"])) for block in blocks)
         total = sum(matrix.T @ matrix for matrix in matrices)
         if np.ndim(total):
-            yield to_block([*np.indices(total.shape).reshape(2, -1), total.ravel()], fields)
+            yield to_block([*np.indices(total.shape).reshape(2, -1), total.ravel(), [len(total)] * total.size], fields)
 
     ship_package(rows.sparkSession)
     partials = rows.select(vector.alias("vector")).mapInArrow(multiply, _CELLS_SCHEMA)
-    return partials.groupBy("i", "j").agg(F.sum("value").alias("value"))
+    total = F.when(F.min("width") == F.max("width"), F.sum("value")).otherwise(F.raise_error("vectors differ in width"))
+    return partials.groupBy("i", "j").agg(total.alias("value"))
 
 
 def _require_finite(matrix: np.ndarray) -> np.ndarray:

@@ -133,7 +133,8 @@ class NeighborSearch:
         if counts.max() == 1:
             return [], queries
         columns = [list(column[firsts[counts > 1]]) for column in (trials, *truth.columns[:-1])]
-        known = F.broadcast(table_from_columns(queries.sparkSession, f"features array<double>, {_LISTS_SCHEMA}", *columns))
+        schema = f"features array<double>, {_LISTS_SCHEMA}"
+        known = F.broadcast(table_from_columns(queries.sparkSession, schema, *columns))
         return [queries.join(known, "features").drop("features")], queries.join(known, "features", "left_anti")
 
     def _first_cells(self, centres: np.ndarray, probes: int | None) -> Column:

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in ``basics``."""
+"""Equivalent DuckDB SQL for the jobs in ``basics``."""
 
 from yearfit.plans.design_sql import GRAM_MATRIX
 from yearfit.sources.tables_sql import SCORED, SONGS, dense_counts, limited

@@ -1,10 +1,11 @@
-"""Reference SQL for the jobs in ``design``."""
+"""Equivalent DuckDB SQL for the jobs in ``design``."""
 
 from yearfit.sources.tables_sql import SONGS, Z_SCALES, cells, complete
 
 SELECT_LABELED = """
 SELECT song_id, release_year AS label,
-    list_transform([duration_ms, tempo_bpm, loudness_db, hiss_ratio, 1], lambda v: if(isfinite(v), v, NULL)) AS features,
+    list_transform([duration_ms, tempo_bpm, loudness_db, hiss_ratio, 1], lambda v: if(isfinite(v), v, NULL))
+        AS features,
     label IS NOT NULL AND list_count(features) = 5 AS complete
 FROM song_summaries"""
 

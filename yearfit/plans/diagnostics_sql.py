@@ -1,4 +1,4 @@
-"""Reference SQL for the explanations in ``diagnostics``."""
+"""Equivalent DuckDB SQL for the explanations in ``diagnostics``."""
 
 from yearfit.sources.tables_sql import MODEL, SONGS, Z_SCALES, cells
 

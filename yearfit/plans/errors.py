@@ -113,9 +113,10 @@ def worst_predictions(spark: SparkSession, data_dir: str, per_decade: int = 10)
 
 def calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against true years across ten equal-sized groups of the held-out predictions."""
-    order = [F.round("prediction", 6), "song_id"]
+    # Sorting reads its input twice, first for a sample, so it gets three stored numbers per song.
+    scored = checkpoint(_scored_songs(spark, data_dir).drop("artist_id"))
     return (
-        equal_sized_groups(_scored_songs(spark, data_dir).drop("artist_id"), order, 10, "decile")
+        equal_sized_groups(scored, [F.round("prediction", 6), "song_id"], 10, "decile")
         .groupBy("decile")
         .agg(
             F.count("*").alias("n"),

@@ -1,4 +1,4 @@
-"""Reference SQL for the exact jobs in ``errors``."""
+"""Equivalent DuckDB SQL for the exact jobs in ``errors``."""
 
 from yearfit.sources.tables_sql import SCORED, SONGS, dense_counts, limited
 

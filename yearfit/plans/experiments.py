@@ -18,10 +18,7 @@ from yearfit.operators.blocks import add, sum_blocks
 from yearfit.operators.metrics import absolute_error
 from yearfit.operators.moments import Moments, moments_by, moments_of
 from yearfit.operators.small import table_from_columns, table_from_rows
-from yearfit.sources.tables import MEASURES, WIDTH, held_out_songs, read_table, training_songs
-
-# The leading features, whose squares and products are worth trying.
-LEADING_FEATURES = 12
+from yearfit.sources.tables import LEADING_FEATURES, MEASURES, WIDTH, held_out_songs, read_table, training_songs
 
 _RIDGE_EXPONENTS = range(-4, 3)
 

@@ -31,7 +31,7 @@ def fit_lasso(spark: SparkSession, data_dir: str, penalty: float = 0.1) -> DataF
 
 
 def fit_least_absolute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights that minimise the mean absolute error, the measure by which models are judged."""
+    """The weights that minimise the mean absolute error, the measure by which models are compared."""
     model, train_mae = robust.fit_least_absolute(training_songs(spark, data_dir))
     return model.to_table(spark).withColumn("train_mae", F.lit(train_mae))
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the plain fits in ``fitting``."""
+"""Equivalent DuckDB SQL for the plain fits in ``fitting``."""
 
 from yearfit.sources.tables_sql import MODEL, SONGS
 

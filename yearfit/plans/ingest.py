@@ -31,7 +31,7 @@ def ingest_files(
     new_lines = lines.join(read_ingested(spark, output, "ledger"), ["side", "file_name"], "left_anti")
     if not folder.has(0) or not new_lines.isEmpty():
         with folder.new_batch() as batch:
-            written = batch.route(sort_lines(new_lines, fmt, valid_table=F.col("side")))
+            written = batch.route(route_lines(new_lines, fmt, valid_table=F.col("side")))
             batch.write("ledger", _ledger(written))
     return read_ingested(spark, output, "ledger")
 
@@ -41,7 +41,7 @@ def read_ingested(spark: SparkSession, output: str, table: str) -> DataFrame:
     return BatchFolder(spark, output).read_all(table, INGESTED_SCHEMAS[table])
 
 
-def sort_lines(lines: DataFrame, fmt: LineFormat, valid_table: Column) -> DataFrame:
+def route_lines(lines: DataFrame, fmt: LineFormat, valid_table: Column) -> DataFrame:
     """Parse lines and name the ``table`` of each. Only those bound for the quarantine keep their text."""
     rejected = F.col("error").isNotNull()
     return (

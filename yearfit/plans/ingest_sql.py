@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in ``ingest``."""
+"""Equivalent DuckDB SQL for the jobs in ``ingest``."""
 
 from yearfit.sources.tables_sql import LINES
 

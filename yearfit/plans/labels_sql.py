@@ -1,4 +1,4 @@
-"""Reference SQL for the merge in ``labels``."""
+"""Equivalent DuckDB SQL for the merge in ``labels``."""
 
 from yearfit.sources.tables_sql import WINNERS
 

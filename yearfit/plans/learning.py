@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 from yearfit.functions.years import clamp, decade
 from yearfit.models.clusters import fit_clusters
 from yearfit.models.discriminant import DiscriminantModel, fit_discriminant
-from yearfit.models.nonlinear import SplineModel, fit_spline_model
+from yearfit.models.nonlinear import QuadraticModel, SplineModel, fit_spline_model
 from yearfit.operators.blocks import block_udf, map_blocks
 from yearfit.operators.moments import moments_of
 from yearfit.operators.neighbors import NeighborSearch
 from yearfit.operators.small import table_from_columns, table_from_rows
-from yearfit.plans.search import ChosenModel
 from yearfit.session import work_dir
 from yearfit.sources.model_store import save_model
 from yearfit.sources.tables import held_out_songs, training_songs
 
 _DECADES_SCHEMA = "song_id bigint, decade int, probability double, is_true boolean"
-_NEIGHBORS_SCHEMA = "song_id bigint, rank int, neighbor_id bigint, neighbor_year int, distance double, prediction double"
+_NEIGHBORS_SCHEMA = (
+    "song_id bigint, rank int, neighbor_id bigint, neighbor_year int, distance double, prediction double"
+)
 
 
 def nonlinear_year_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,7 +29,7 @@ def nonlinear_year_model(spark: SparkSession, data_dir: str, output: str | None
     return predict_years(held_out_songs(spark, data_dir), model).withColumn("prediction", clamp(F.col("prediction")))
 
 
-def predict_years(songs: DataFrame, model: SplineModel | ChosenModel) -> DataFrame:
+def predict_years(songs: DataFrame, model: SplineModel | QuadraticModel) -> DataFrame:
     """``song_id, release_year, prediction`` for songs with complete vectors; their ``label`` may be null."""
     prediction = block_udf(model.predict, "double")("features")
     return songs.select("song_id", F.col("label").alias("release_year"), prediction.alias("prediction"))
@@ -85,7 +86,8 @@ def nearest_songs_year(spark: SparkSession, data_dir: str, neighbors: int = 10,
         return table_from_rows(spark, _NEIGHBORS_SCHEMA, [])
     total_years = F.aggregate("neighbors", F.lit(0.0), lambda total, neighbor: total + neighbor.neighbor_label)
     return (
-        NeighborSearch(stats, neighbors, seed).run(train, test)
+        NeighborSearch(stats, neighbors, seed)
+        .run(train, test)
         .withColumn("prediction", total_years / F.size("neighbors"))
         .select("id", "prediction", F.posexplode("neighbors").alias("place", "neighbor"))
         .select(

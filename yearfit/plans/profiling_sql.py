@@ -1,4 +1,4 @@
-"""Reference SQL for the exact jobs in ``profiling``."""
+"""Equivalent DuckDB SQL for the exact jobs in ``profiling``."""
 
 from yearfit.sources.tables_sql import SONGS, Z_SCALES, cells
 

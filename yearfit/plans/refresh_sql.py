@@ -1,4 +1,4 @@
-"""Reference SQL for ``refresh``: the same model, fitted from scratch."""
+"""Equivalent DuckDB SQL for ``refresh``: the same model, fitted from scratch."""
 
 from yearfit.sources.tables_sql import MODEL, WINNERS, complete
 

@@ -24,8 +24,8 @@ def predict_with_saved_model(spark: SparkSession, data_dir: str, output: str | N
     prediction = F.when(is_complete(features, WIDTH), model.prediction(features)) if model else F.lit(None)
     predictions = (
         read_table(spark, data_dir, "test_songs")
-        .select("song_id", F.lit(model_id).cast("bigint").alias("model_id"), prediction.cast("double").alias("prediction"))
-        .withColumn("predicted_year", _as_year(F.col("prediction")))
+        .withColumns({"model_id": F.lit(model_id).cast("bigint"), "prediction": prediction.cast("double")})
+        .select("song_id", "model_id", "prediction", _as_year(F.col("prediction")).alias("predicted_year"))
     )
     return write_table(predictions, output or work_dir(spark, "predictions"))
 
@@ -33,7 +33,7 @@ def predict_with_saved_model(spark: SparkSession, data_dir: str, output: str | N
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw and limited held-out error of every saved model; an unsound one scores no songs."""
     saved, test = read_table(spark, data_dir, "saved_models"), held_out_songs(spark, data_dir)
-    rows = [row for model_ids, weights in sound_model_pages(saved) for row in _judge(test, model_ids, weights)]
+    rows = [row for model_ids, weights in sound_model_pages(saved) for row in _score_page(test, model_ids, weights)]
     errors = table_from_rows(spark, "model_id bigint, n bigint, mae double, mae_clamped double", rows)
     return saved.select("model_id", is_sound().alias("sound")).join(errors, "model_id", "left").fillna({"n": 0})
 
@@ -55,7 +55,7 @@ def _as_year(prediction: Column) -> Column:
     return round_prediction(clamp(prediction)).cast("int")
 
 
-def _judge(test: DataFrame, model_ids: np.ndarray, weights: np.ndarray) -> list[tuple]:
+def _score_page(test: DataFrame, model_ids: np.ndarray, weights: np.ndarray) -> list[tuple]:
     """Score a page of models in one scan."""
 
     def raw_and_limited(features: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in ``scoring``."""
+"""Equivalent DuckDB SQL for the jobs in ``scoring``."""
 
 from yearfit.sources.tables_sql import DEPLOYED, MODEL, SONGS, complete, limited, prediction
 

@@ -15,19 +15,20 @@ from pyspark.sql import functions as F
 from yearfit.functions.years import EARLIEST_YEAR, LATEST_YEAR
 from yearfit.models import shrinkage
 from yearfit.models.linear import LinearModel, SingularFitError, require_rows, solve_ols
-from yearfit.models.nonlinear import quadratic_terms
+from yearfit.models.nonlinear import QuadraticModel, quadratic_terms
 from yearfit.operators.blocks import add, sum_blocks_by_key
+from yearfit.operators.folds import all_but, fold_of
 from yearfit.operators.metrics import mean_absolute_errors
 from yearfit.operators.moments import Moments, moments_of
 from yearfit.operators.small import table_from_rows
-from yearfit.plans.experiments import LEADING_FEATURES
-from yearfit.plans.validation import all_but
 from yearfit.session import work_dir
 from yearfit.sources.model_store import save_model
-from yearfit.sources.tables import WIDTH, held_out_songs, training_songs
+from yearfit.sources.tables import LEADING_FEATURES, WIDTH, held_out_songs, training_songs
 
 # Predictions are either left alone or limited to the plausible years.
 _LIMITS = {False: (-np.inf, np.inf), True: (float(EARLIEST_YEAR), float(LATEST_YEAR))}
+# A well-posed lasso needs a few hundred steps; one that needs this many is not worth waiting for.
+_LASSO_STEPS = 10_000
 
 _LEADERBOARD_SCHEMA = (
     "rank int, terms string, kind string, scaling string, setting double, limited boolean, "
@@ -45,11 +46,11 @@ class Candidate:
     setting: float
 
     def coefficients(self, stats: Moments | None) -> np.ndarray:
-        """A weight for every quadratic term and then the intercept; all NaN if the fit is not unique."""
+        """A weight for every quadratic term and then the intercept; all NaN if there is no sound fit."""
         stats = require_rows(stats)
         try:
             model = self._fit(stats if self.terms == "quadratic" else stats.select(range(WIDTH)))
-        except SingularFitError:
+        except (SingularFitError, ArithmeticError):
             return np.full(stats.width + 1, np.nan)
         return np.append(np.pad(model.weights, (0, stats.width - len(model.weights))), model.intercept)
 
@@ -60,7 +61,7 @@ class Candidate:
             case "ridge":
                 return shrinkage.ridge(stats, self.setting, self._scales(stats))
             case "lasso":
-                return shrinkage.lasso(stats, self.setting)
+                return shrinkage.lasso(stats, self.setting, _LASSO_STEPS)
             case "components":
                 return shrinkage.component_regressions(stats)[1][round(self.setting * stats.width) - 1]
         raise ValueError(f"unknown kind of model: {self.kind}")
@@ -84,20 +85,6 @@ CANDIDATES = tuple(
 )
 
 
-@dataclass(frozen=True)
-class ChosenModel:
-    """The winner of a search: a linear function of quadratic terms, limited to ``lo..hi``."""
-
-    centres: np.ndarray
-    coefficients: np.ndarray
-    lo: float
-    hi: float
-
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        """Predictions for a block of raw features."""
-        return _predict(features, self.centres, self.coefficients).clip(self.lo, self.hi)
-
-
 def model_search(spark: SparkSession, data_dir: str, output: str | None = None, folds: int = 5) -> DataFrame:
     """Rank candidate models by cross-validated error; refit the winner, test it and save it to ``output``.
 
@@ -106,13 +93,13 @@ def model_search(spark: SparkSession, data_dir: str, output: str | None = None,
     train = training_songs(spark, data_dir)
     centres = require_rows(moments_of(train)).feature_means[:LEADING_FEATURES]
     # Folds follow the features, so that copies of a song cannot vouch for each other.
-    folded = train.select(F.pmod(F.xxhash64("features"), folds), "features", "label")
-    by_fold = sum_blocks_by_key(folded, lambda _, features, years: Moments.of(quadratic_terms(features, centres), years))
+    folded = train.select(fold_of(F.xxhash64("features"), folds), "features", "label")
+    by_fold = sum_blocks_by_key(folded, lambda _, raw, years: Moments.of(quadratic_terms(raw, centres), years))
     overall = reduce(add, by_fold.values())
     ranking = _rank_candidates(folded, by_fold, centres)
 
     _, winner, limited = ranking[0]
-    model = ChosenModel(centres, winner.coefficients(overall), *_LIMITS[limited])
+    model = QuadraticModel(centres, winner.coefficients(overall), *_LIMITS[limited])
     save_model(spark, model, output or work_dir(spark, "chosen-model"))
     test = held_out_songs(spark, data_dir)
     _, (test_mae,) = mean_absolute_errors(test, lambda features: model.predict(features)[:, None], 1)
@@ -133,7 +120,7 @@ def _rank_candidates(
         fitted[fold] = np.column_stack([candidate.coefficients(others) for candidate in CANDIDATES])
 
     def errors(fold: int, features: np.ndarray, years: np.ndarray) -> np.ndarray:
-        predictions = _predict(features, centres, fitted[fold])
+        predictions = QuadraticModel(centres, fitted[fold]).predict(features)
         return np.hstack([np.abs(predictions.clip(*pair) - years[:, None]).sum(axis=0) for pair in _LIMITS.values()])
 
     totals = sum(sum_blocks_by_key(folded, errors).values())
@@ -143,7 +130,3 @@ def _rank_candidates(
         if not np.isnan(total)
     ]
     return sorted(entries, key=lambda entry: entry[0])
-
-
-def _predict(features: np.ndarray, centres: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
-    return quadratic_terms(features, centres) @ coefficients[:-1] + coefficients[-1]

@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in ``text_files``."""
+"""Equivalent DuckDB SQL for the jobs in ``text_files``."""
 
 from yearfit.sources.tables_sql import LINES, SCORED, cells, dense_counts, limited
 

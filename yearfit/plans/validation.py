@@ -4,7 +4,6 @@ Moments add up, so one scan yields the models of all folds or weeks, and a secon
 """
 
 from datetime import date, timedelta
-from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from yearfit.functions.years import EARLIEST_YEAR, LATEST_YEAR
 from yearfit.models.linear import solve_if_unique
 from yearfit.operators.blocks import add, sum_blocks_by_key
+from yearfit.operators.folds import all_but, fold_of
 from yearfit.operators.moments import Moments, moments_by
 from yearfit.operators.small import table_from_rows
 from yearfit.sources.lines import read_lines, valid_lines
@@ -24,7 +24,7 @@ _EPOCH = date(1970, 1, 1)
 
 def cross_validate_ols(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Each fold's raw and limited error under the model of the other folds; null if that fit is not unique."""
-    train, fold_of_song = training_songs(spark, data_dir), F.pmod("song_id", folds)
+    train, fold_of_song = training_songs(spark, data_dir), fold_of(F.col("song_id"), folds)
     own = moments_by(train, fold_of_song)
     others = [all_but(own, fold) for fold in range(folds)]
     models = [solve_if_unique(stats) for stats in others]
@@ -59,10 +59,5 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, min_rows: int = 10
     return table_from_rows(spark, "week_start date, n_train bigint, n_test bigint, mae double", rows)
 
 
-def all_but(by_fold: dict[int, Moments], fold: int) -> Moments | None:
-    """The moments of all folds except one."""
-    return reduce(add, (stats for other, stats in by_fold.items() if other != fold), None)
-
-
 def _count(stats: Moments | None) -> int:
     return stats.n if stats else 0

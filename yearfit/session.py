@@ -1,6 +1,7 @@
 """What the library needs from a Spark session: a shared working folder and its own code on the workers."""
 
 import tempfile
+import threading
 import uuid
 import zipfile
 from pathlib import Path
@@ -9,6 +10,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE = Path(__file__).parent
+_SHIPPING = threading.Lock()
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
@@ -36,13 +38,14 @@ def ship_package(spark: SparkSession) -> None:
     Nothing is left to do if it was itself imported from an archive, as with ``--py-files``.
     """
     archive = Path(SparkFiles.getRootDirectory()) / "outgoing" / f"{_PACKAGE.name}.zip"
-    if archive.exists() or not _PACKAGE.is_dir():
-        return
-    archive.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(archive, "w") as bundle:
-        for module in _PACKAGE.rglob("*.py"):
-            bundle.write(module, module.relative_to(_PACKAGE.parent))
-    spark.sparkContext.addPyFile(str(archive))
+    with _SHIPPING:
+        if archive.exists() or not _PACKAGE.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as bundle:
+            for module in _PACKAGE.rglob("*.py"):
+                bundle.write(module, module.relative_to(_PACKAGE.parent))
+        spark.sparkContext.addPyFile(str(archive))
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

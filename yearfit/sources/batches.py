@@ -18,8 +18,10 @@ class PendingBatch:
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Write one table and return a scan of it, so that later steps need not recompute ``df``."""
-        df.write.parquet(f"{self.path}/table={table}")
-        return self.spark.read.schema(df.schema).parquet(f"{self.path}/table={table}")
+        path = f"{self.path}/table={table}"
+        df.write.parquet(path)
+        # A micro-batch's own session has adaptive execution turned off, so the scan belongs to the folder's.
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def route(self, df: DataFrame) -> DataFrame:
         """In one pass, write each row to the table its ``table`` column names; return a scan of them all."""

@@ -96,7 +96,8 @@ def parse_lines(lines: DataFrame, fmt: LineFormat = SONG_LINES, column: str = "r
     parsed = converted.withColumn("error", F.explode(F.array(error)))
     valid = F.col("error").isNull()
     if fmt.strict:
-        message = F.format_string("invalid line (%s): %s", "error", line)
+        origin = F.col("file_name") if "file_name" in lines.columns else F.lit("the input")
+        message = F.format_string("invalid line (%s): %.120s [in %s]", "error", line, origin)
         parsed = parsed.where(F.assert_true(valid, message).isNull())
     typed = [F.when(valid, F.col(name)).alias(name) for name in ("label", "features")]
     return parsed.select(*lines.columns, *typed, "error")

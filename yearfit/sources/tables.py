@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from yearfit.functions.vectors import is_complete, is_finite
 
-# Audio features per song.
+# Audio features per song, and how many of the first ones are worth squaring and multiplying.
 WIDTH = 90
+LEADING_FEATURES = 12
 
 # The plain measures of ``song_summaries``, in the order in which models use them.
 MEASURES = ("duration_ms", "tempo_bpm", "loudness_db", "hiss_ratio")

@@ -1,6 +1,6 @@
-"""Common table expressions, in DuckDB's dialect, from which the jobs' reference SQL is put together.
+"""Common table expressions, in DuckDB's dialect, from which the jobs' equivalent SQL is put together.
 
-The reference SQL states what a job returns as plainly as it can. The tests compare each job with it.
+The equivalent SQL states what a job returns as plainly as it can. The tests compare each job with it.
 """
 
 

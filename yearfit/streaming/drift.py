@@ -26,7 +26,8 @@ def start_drift_watch(
 
     def update(rows: DataFrame, stored: BatchFolder, batch: PendingBatch) -> None:
         # Summing by day first means that only the daily sums, not the events, are copied into seven windows.
-        daily = feature_values(rows, "day").groupBy("day", "pos").agg(F.count("*").alias("n"), F.sum("value").alias("total"))
+        values = feature_values(rows, "day")
+        daily = values.groupBy("day", "pos").agg(F.count("*").alias("n"), F.sum("value").alias("total"))
         starts = F.transform(F.lit(list(range(WINDOW_DAYS))), lambda back: F.date_sub("day", back))
         additions = daily.select(F.explode(starts).alias("window_start"), "pos", "n", "total")
         windows = (

@@ -1,4 +1,4 @@
-"""Reference SQL for what the streaming jobs have stored once they have caught up."""
+"""Equivalent DuckDB SQL for what the streaming jobs have stored once they have caught up."""
 
 from yearfit.sources.tables_sql import (
     DEPLOYED,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yearfit.plans.ingest import sort_lines
+from yearfit.plans.ingest import route_lines
 from yearfit.session import work_dir
 from yearfit.sources.batches import BatchFolder, PendingBatch
 from yearfit.sources.lines import SONG_LINES, LineFormat
@@ -29,7 +29,7 @@ def start_landing(
     """Append valid lines to a typed table and the others to a quarantine, and keep the daily profile current."""
 
     def update(rows: DataFrame, stored: BatchFolder, batch: PendingBatch) -> None:
-        written = batch.route(sort_lines(rows, fmt, valid_table=F.lit("songs")))
+        written = batch.route(route_lines(rows, fmt, valid_table=F.lit("songs")))
         year = F.col("release_year")
         additions = written.select(
             F.col("landed_at").cast("date").alias("landed_on"),

@@ -28,7 +28,7 @@ from yearfit.streaming.runner import first_deliveries, start_stream
 
 _PREDICTIONS_SCHEMA = "event_id bigint, song_id bigint, model_version int, prediction double"
 _CHECKS_SCHEMA = (
-    "micro_batch bigint, month date, model_version int, n_events bigint, n_judged bigint, "
+    "micro_batch bigint, month date, model_version int, n_events bigint, n_measured bigint, "
     "live_rmse double, expected_rmse double, retrained boolean, next_weights array<double>"
 )
 
@@ -49,7 +49,7 @@ class _Check:
     month: date = date.min
     model_version: int = 0
     n_events: int = 0
-    n_judged: int = 0
+    n_measured: int = 0
     live_rmse: float | None = None
     expected_rmse: float | None = None
     retrained: bool = False
@@ -117,8 +117,10 @@ def _run_check(
 ) -> _Check:
     model, features = LinearModel.from_coefficients(last.next_weights), F.col("features")
     events, reports = (arrivals.where(F.col(key).isNotNull()) for key in ("event_id", "report_id"))
-    predictions = events.withColumn("raw", F.when(is_complete(features, WIDTH), model.prediction(features))).select(
-        "event_id", "song_id", F.lit(check.model_version).alias("model_version"), clamp(F.col("raw")).alias("prediction")
+    predictions = (
+        events.withColumn("raw", F.when(is_complete(features, WIDTH), model.prediction(features)))
+        .withColumn("model_version", F.lit(check.model_version))
+        .select("event_id", "song_id", "model_version", clamp(F.col("raw")).alias("prediction"))
     )
     with folder.new_batch() as batch:
         batch.write("predictions", predictions)
@@ -130,14 +132,14 @@ def _run_check(
 
 def _measure(check: _Check, last: _Check, newly_dated: Moments | None, policy: RetrainPolicy) -> _Check:
     """Enter the live error. Songs that were too few for a verdict last time count again."""
-    n_judged, squared_error = 0, 0.0
-    if 0 < last.n_judged < policy.min_songs:
-        n_judged, squared_error = last.n_judged, last.n_judged * last.live_rmse**2
+    n_measured, squared_error = 0, 0.0
+    if 0 < last.n_measured < policy.min_songs:
+        n_measured, squared_error = last.n_measured, last.n_measured * last.live_rmse**2
     if newly_dated:
-        n_judged += newly_dated.n
+        n_measured += newly_dated.n
         squared_error += LinearModel.from_coefficients(last.next_weights).squared_error(newly_dated)
-    live_rmse = math.sqrt(squared_error / n_judged) if n_judged else None
-    return replace(check, n_judged=n_judged, live_rmse=live_rmse, next_weights=last.next_weights)
+    live_rmse = math.sqrt(squared_error / n_measured) if n_measured else None
+    return replace(check, n_measured=n_measured, live_rmse=live_rmse, next_weights=last.next_weights)
 
 
 def _decide(check: _Check, known: Moments | None, policy: RetrainPolicy) -> _Check:
@@ -147,6 +149,6 @@ def _decide(check: _Check, known: Moments | None, policy: RetrainPolicy) -> _Che
         return check
     # Akaike's final prediction error: the training error, corrected for having been fitted to.
     expected = refitted.rmse(known) * math.sqrt((known.n + known.width + 1) / (known.n - known.width - 1))
-    if check.n_judged >= max(policy.min_songs, 1) and check.live_rmse > policy.tolerance * expected:
+    if check.n_measured >= max(policy.min_songs, 1) and check.live_rmse > policy.tolerance * expected:
         return replace(check, expected_rmse=expected, retrained=True, next_weights=refitted.coefficients.tolist())
     return replace(check, expected_rmse=expected)
