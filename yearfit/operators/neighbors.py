@@ -148,7 +148,8 @@ class NeighborSearch:
         size = F.count("*")
         rate = F.least(_SAMPLES_PER_CELL * F.sqrt(size) / 2, F.lit(_MAX_SAMPLE)) / size
         draw = F.xxhash64(F.lit(self.seed), "cell", "id") / 2.0**64 + 0.5
-        samples = members.join(members.groupBy("cell").agg(rate.alias("rate")), "cell").where(draw <= F.col("rate"))
+        rates = checkpoint(members.groupBy("cell").agg(rate.alias("rate")))
+        samples = members.join(rates, "cell").where(draw <= F.col("rate"))
         schema = "cell bigint, centres array<double>, probes int"
         fields = arrow_schema(schema)
 

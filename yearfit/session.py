@@ -32,6 +32,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return write_table(df, work_dir(df.sparkSession, "checkpoint"))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers, once per application.
 
@@ -53,7 +58,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix=f"{_PACKAGE.name}-"))
     return context.getCheckpointDir()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from yearfit.functions.vectors import is_complete
 from yearfit.operators.ordering import running_totals
 from yearfit.operators.skew import spread_few_files
+from yearfit.session import checkpoint
 from yearfit.sources.tables import FILES_PER_BATCH, LINES_SCHEMA, WIDTH
 
 _LINE_COLUMNS = ["file_name", "landed_at", "raw_line"]
@@ -43,8 +44,8 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
     """The lines at ``path`` as ``file_name, landed_at, raw_line``.
 
     ``path`` is a text file, a folder of text files or, if it ends in ``.parquet``, a table of lines that
-    have already landed. ``numbered`` adds a ``line_id`` that rises in file order, which costs text files
-    a second, counting scan. Spark drops a byte-order mark from the very start of a text file.
+    have already landed. ``numbered`` adds a ``line_id`` that rises in file order, for which text files
+    are checkpointed. Spark drops a byte-order mark from the very start of a text file.
     """
     columns = ["line_id", *_LINE_COLUMNS] if numbered else _LINE_COLUMNS
     if path.rstrip("/").endswith(".parquet"):
@@ -129,8 +130,9 @@ def _with_origin(text: DataFrame) -> DataFrame:
 def _number_lines(lines: DataFrame) -> DataFrame:
     """Number lines from 0: a line's place in its split, plus the lines of all earlier splits and files."""
     split = ["file_path", "split_start"]
-    scanned = lines.withColumn("scan_id", F.monotonically_increasing_id())
+    # A second scan might cut the files into other splits, so the first one is kept.
+    scanned = checkpoint(lines.withColumn("scan_id", F.monotonically_increasing_id()))
     sizes = scanned.groupBy(*split).agg(F.count("*").alias("n"), F.min("scan_id").alias("first_id"))
     ends = running_totals(sizes, {"end": "n"}, bucket=F.col("file_path"), order=["split_start"])
-    shifts = ends.select(*split, (F.col("end") - F.col("n") - F.col("first_id")).alias("shift"))
+    shifts = checkpoint(ends.select(*split, (F.col("end") - F.col("n") - F.col("first_id")).alias("shift")))
     return scanned.join(shifts, split).withColumn("line_id", F.col("scan_id") + F.col("shift"))

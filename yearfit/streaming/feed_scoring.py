@@ -13,8 +13,8 @@ from yearfit.sources.model_store import deployments
 from yearfit.sources.tables import SCHEMAS, WIDTH, read_table, stream_table
 from yearfit.streaming.runner import first_deliveries, start_publishing
 
-# The history of deployments is broadcast; this many take 75 MB.
-_MAX_DEPLOYMENTS = 100_000
+# The history of deployments is broadcast; this many take under 8 MB.
+_MAX_DEPLOYMENTS = 10_000
 _PREDICTIONS_SCHEMA = "event_id bigint, song_id bigint, model_id bigint, prediction double"
 
 

@@ -9,15 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from yearfit.operators.blocks import block_udf
+from yearfit.session import is_local
 from yearfit.sources.batches import BatchFolder, PendingBatch
 
-# Without a watermark the ids seen so far are kept for ever, so they must not live on the executors' heaps.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_stream(
@@ -29,7 +24,7 @@ def start_stream(
     has caught up.
     """
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{output}/checkpoint")
-    with _state_on_disk(stream.sparkSession):
+    with _state_defaults(stream.sparkSession):
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
 
@@ -74,11 +69,19 @@ def first_deliveries(**streams: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session leaves open, while a starting query copies its configuration."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    # Without a watermark the ids seen so far are kept for ever, so they must not live on the executors' heaps.
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        # Every state partition is opened and committed in every micro-batch, however little it holds.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
