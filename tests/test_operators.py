@@ -107,10 +107,12 @@ def test_median_of_counts(values):
         (fits.fit_ols_per_artist, grouped, "ROWS_PER_SHARD", 30),
         (fits.residual_histogram, histogram, "BINS_PER_RUN", 16),
         (live.stream_delayed_error, intervals, "ROWS_PER_SHARD", 5),
+        (live.stream_delayed_error, intervals, "BUSY_ROWS", 0),
+        (live.stream_delayed_error, intervals, "BUSY_ROWS", 10**6),
         (live.compare_saved_models, model_store, "MODELS_PER_PAGE", 2),
     ],
 )
-def test_splitting_work_finely_changes_nothing(spark, awkward_dir, monkeypatch, expected, module, limit, value):
+def test_how_work_is_split_changes_nothing(spark, awkward_dir, monkeypatch, expected, module, limit, value):
     monkeypatch.setattr(module, limit, value)
     assert_rows(JOBS[expected.__name__](spark, awkward_dir), list(expected(awkward_dir)))
 

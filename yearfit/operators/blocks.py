@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from yearfit.session import ship_package
 
 # At most this many partial sums are collected; more are first added up on the executors.
-MAX_COLLECTED_PARTIALS = 32
+MAX_COLLECTED_PARTIALS = 16
 
 # Keyed sums are for small domains such as years or folds. A larger one is refused before it fills memory.
 MAX_SUMMARY_BYTES = 256 * 2**20

@@ -8,7 +8,6 @@ from yearfit.functions.years import tick_labels
 from yearfit.operators.ordering import running_totals
 from yearfit.operators.small import table_from_rows
 from yearfit.operators.summary import feature_values
-from yearfit.session import checkpoint
 
 # Empty bins are generated in runs of this length, spread over the cluster, so one far outlier is harmless.
 BINS_PER_RUN = 65_536
@@ -23,17 +22,7 @@ def value_counts(df: DataFrame, value: Column | str) -> DataFrame:
 
 def fill_gaps(counts: DataFrame) -> DataFrame:
     """Extend ``bin, n`` counts to every integer from the least bin to the greatest."""
-    # Each bin becomes a span of its own, and the rollup's grand total one span of zeros under them all.
-    spans = (
-        counts.withColumn("own", F.col("bin"))
-        .rollup("own")
-        .agg(F.min("bin").alias("lo"), F.max("bin").alias("hi"), (F.sum("n") * (1 - F.grouping("own"))).alias("n"))
-    )
-    lo, hi, start = F.col("lo"), F.col("hi"), F.col("start")
-    runs = spans.withColumn("start", F.explode(F.sequence(lo - F.pmod(lo, BINS_PER_RUN), hi, F.lit(BINS_PER_RUN))))
-    bins = F.explode(F.sequence(F.greatest(lo, start), F.least(hi, start + (BINS_PER_RUN - 1))))
-    filled = runs.repartition("start").withColumn("bin", bins)
-    return filled.groupBy("start", "bin").agg(F.sum("n").alias("n")).drop("start")
+    return _filled_runs(counts).select("bin", "n")
 
 
 def dense_histogram(df: DataFrame, value: Column | str, tick_every: int = 10) -> DataFrame:
@@ -43,11 +32,9 @@ def dense_histogram(df: DataFrame, value: Column | str, tick_every: int = 10) ->
 
 def cumulative_histogram(df: DataFrame, value: Column | str) -> DataFrame:
     """``bin, n, cumulative_share`` for every integer in the range of a column."""
-    counts = checkpoint(value_counts(df, value))
-    run = F.floor(F.col("bin") / BINS_PER_RUN)
-    cumulative = running_totals(fill_gaps(counts), {"at_or_below": "n"}, bucket=run, order=["bin"])
-    share = F.col("at_or_below") / counts.agg(F.sum("n")).scalar()
-    return cumulative.select("bin", "n", share.alias("cumulative_share"))
+    filled = _filled_runs(value_counts(df, value))
+    cumulative = running_totals(filled, {"at_or_below": "n"}, bucket=F.col("start"), order=["bin"])
+    return cumulative.select("bin", "n", (F.col("at_or_below") / F.col("total")).alias("cumulative_share"))
 
 
 def feature_histograms(rows: DataFrame, bins: int) -> DataFrame:
@@ -62,3 +49,19 @@ def feature_histograms(rows: DataFrame, bins: int) -> DataFrame:
     zeros = table_from_rows(rows.sparkSession, "pos int, bin int, n int", grid)
     counts = ones.unionByName(zeros).groupBy("pos", "bin").agg(F.sum("n").alias("n"))
     return counts.select("pos", "bin", lo.alias("lo"), hi.alias("hi"), "n")
+
+
+def _filled_runs(counts: DataFrame) -> DataFrame:
+    """``start, bin, n, total`` for every bin in the range, partitioned by the ``start`` of its run."""
+    # Each bin becomes a span of its own, and the rollup's grand total one span of zeros under them all.
+    spans = (
+        counts.withColumn("own", F.col("bin"))
+        .rollup("own")
+        .agg(F.min("bin").alias("lo"), F.max("bin").alias("hi"), F.sum("n").alias("total"))
+        .withColumn("n", F.when(F.col("own").isNull(), 0).otherwise(F.col("total")))
+    )
+    lo, hi, start = F.col("lo"), F.col("hi"), F.col("start")
+    runs = spans.withColumn("start", F.explode(F.sequence(lo - F.pmod(lo, BINS_PER_RUN), hi, F.lit(BINS_PER_RUN))))
+    bins = F.explode(F.sequence(F.greatest(lo, start), F.least(hi, start + (BINS_PER_RUN - 1))))
+    filled = runs.repartition("start").withColumn("bin", bins)
+    return filled.groupBy("start", "bin").agg(F.sum("n").alias("n"), F.max("total").alias("total"))

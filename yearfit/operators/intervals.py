@@ -1,4 +1,4 @@
-"""Errors over all pairs of a prediction and a label that follows it in time, without forming the pairs."""
+"""Errors over all pairs of a prediction and a label that follows it in time, in work linear in the rows."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from yearfit.operators.metrics import absolute_error
 from yearfit.operators.ordering import running_totals
 from yearfit.operators.skew import split_heavy_keys
+from yearfit.session import checkpoint
 
+# A key with more rows than this is swept instead of joined.
+BUSY_ROWS = 128
 ROWS_PER_SHARD = 100_000
 
 # At one instant, intervals open first and close last, so both of their ends are included.
@@ -22,9 +25,30 @@ def pair_errors(predictions: DataFrame, labels: DataFrame, keys: Sequence[str],
     discrete ``label``; none may be null. A label pairs with each prediction of equal keys made at most
     ``horizon`` before it.
 
-    An interval join would be quadratic in a busy key. Instead each label opens and closes an interval,
-    a running total counts the open ones per label value, and a prediction reads off one count per value.
+    An interval join is the cheapest way for the usual key with a handful of rows, but is quadratic in a
+    busy one. Busy keys are therefore swept, which gives the same sums without forming their pairs.
     """
+    keys = list(keys)
+    sides = predictions.select(*keys, "time", "prediction"), labels.select(*keys, "time", "label")
+    sizes = predictions.select(keys).union(labels.select(keys)).groupBy(keys).count()
+    busy = checkpoint(sizes.where(F.col("count") > BUSY_ROWS))
+    if busy.isEmpty():
+        return _join(*sides, keys, horizon)
+    joined = _join(*(side.join(busy, keys, "left_anti") for side in sides), keys, horizon)
+    return joined.unionByName(_sweep(*(side.join(busy, keys, "left_semi") for side in sides), keys, horizon))
+
+
+def _join(predictions: DataFrame, labels: DataFrame, keys: list[str], horizon: Column) -> DataFrame:
+    time = F.col("time")
+    return (
+        predictions.join(labels.withColumnRenamed("time", "labelled_at"), keys)
+        .where(F.col("labelled_at").between(time, time + horizon))
+        .select(time, F.lit(1).alias("n_pairs"), absolute_error().alias("total_error"))
+    )
+
+
+def _sweep(predictions: DataFrame, labels: DataFrame, keys: list[str], horizon: Column) -> DataFrame:
+    """Each label opens and closes an interval, and a prediction reads off how many are open per label value."""
     values = labels.select(*keys, "label").distinct()
     predictions, values = split_heavy_keys(predictions, values, keys[0], F.spark_partition_id(), ROWS_PER_SHARD)
     asks = predictions.join(values, [*keys, "shard"]).select(

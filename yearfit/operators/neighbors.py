@@ -90,12 +90,13 @@ class NeighborSearch:
         found, queries = self._answer_repeated(queries, trials.vectors, truth)
         members = stored.withColumn("cell", self._first_cells(centres, None))
         visits = queries.withColumn("cell", self._first_cells(centres, probes))
-        for _ in range(_MAX_LEVELS - 1 if sizes.max() > MAX_CELL_ROWS else 0):
-            crowded = checkpoint(members.groupBy("cell").count().where(F.col("count") > MAX_CELL_ROWS))
+        crowded = table_from_columns(spark, "cell bigint", _FIRST_CELL + np.flatnonzero(sizes > MAX_CELL_ROWS))
+        for _ in range(_MAX_LEVELS - 1):
             if crowded.isEmpty():
                 break
             found.append(self._search(*(side.join(crowded, "cell", "left_anti") for side in (members, visits))))
             members, visits = self._divide(*(side.join(crowded, "cell", "left_semi") for side in (members, visits)))
+            crowded = checkpoint(members.groupBy("cell").count().where(F.col("count") > MAX_CELL_ROWS))
         return reduce(DataFrame.unionByName, found, self._search(members, visits))
 
     def _learn_centres(self, sample: np.ndarray) -> np.ndarray:

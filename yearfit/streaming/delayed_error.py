@@ -92,6 +92,4 @@ def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
     # ``event_is_new`` is part of the key, so a new report is entered under both of its values.
     of_new = F.explode(F.when(is_event, F.lit([True])).otherwise(F.lit([True, False])))
     keyed = new.withColumn("event_is_new", of_new).unionByName(earlier.withColumn("event_is_new", ~is_event))
-    return pair_errors(
-        keyed.where(is_event).drop("label"), keyed.where(~is_event), ["song_id", "event_is_new"], F.lit(HORIZON)
-    )
+    return pair_errors(keyed.where(is_event), keyed.where(~is_event), ["song_id", "event_is_new"], F.lit(HORIZON))
