@@ -143,13 +143,30 @@ def coefficient_report(folder):
 
 def cross_validate_ols(folder):
     train = usable(folder, "train_songs")
-    for fold in range(5):
-        own = train.ids % 5 == fold
-        weights, errors = least_squares(train.x[~own], train.y[~own]), (None, None)
-        if weights is not None:
-            p = design(train.x[own]) @ weights
-            errors = mae(p, train.y[own]), mae(limited(p), train.y[own])
-        yield fold, (~own).sum(), own.sum(), *errors
+    return _cross_validate(train, train.ids)
+
+
+def cross_validate_by_artist(folder):
+    train = usable(folder, "train_songs")
+    keys = [row["song_id"] if row["artist_id"] is None else row["artist_id"] for row in train.rows]
+    return _cross_validate(train, np.array(keys))
+
+
+def predict_with_artist_offsets(folder):
+    train, test, p = _held_out(folder)
+    by_artist = data.grouped(zip(train.rows, _inference(train)[0]), lambda pair: pair[0]["artist_id"]) | {None: []}
+    for row, prediction in zip(test.rows, p):
+        residuals = [residual for _, residual in by_artist.get(row["artist_id"], [])]
+        yield row["song_id"], row["artist_id"], row["release_year"], prediction, prediction + np.mean([0, *residuals])
+
+
+def empirical_intervals(folder):
+    train, test, p = _held_out(folder)
+    x, y = design(data.z_scores(train.x, train.x)), train.y - train.y.mean()
+    gram, targets = x.T @ x, x.T @ y
+    misses = [year - row @ np.linalg.solve(gram - np.outer(row, row), targets - row * year) for row, year in zip(x, y)]
+    low, high = p + np.quantile(misses, 0.025), p + np.quantile(misses, 0.975)
+    return zip(test.ids, p, low, high, (low <= test.y) & (test.y <= high))
 
 
 def walk_forward_backtest(folder):
@@ -293,6 +310,16 @@ def _held_out(folder, kind="songs"):
     return train, test, design(test.x) @ least_squares(train.x, train.y)
 
 
+def _cross_validate(train, keys):
+    for fold in range(5):
+        own = keys % 5 == fold
+        weights, errors = least_squares(train.x[~own], train.y[~own]), (None, None)
+        if weights is not None:
+            p = design(train.x[own]) @ weights
+            errors = mae(p, train.y[own]), mae(limited(p), train.y[own])
+        yield fold, (~own).sum(), own.sum(), *errors
+
+
 def _errors(x, y, x_test, y_test):
     weights = least_squares(x, y)
     return (None, None) if weights is None else (rmse(design(x) @ weights, y), mae(design(x_test) @ weights, y_test))

@@ -21,6 +21,7 @@ EXPECTED = PROFILES | FITS | LIVE
 
 # These report a fit that is not unique as nulls, or by leaving it out, instead of failing.
 TOLERANT_FITS = [
+    "cross_validate_by_artist",
     "cross_validate_ols",
     "evaluate_ols_quadratic",
     "evaluate_ols_with_summaries",
@@ -83,3 +84,24 @@ def test_constant_and_repeated_features(spark, degenerate_dir, name):
 @pytest.mark.parametrize("name", [*PER_FEATURE, *ON_Z_SCORES, "train_test_drift"])
 def test_one_training_song(spark, tmp_path, name):
     check(spark, name, made_up.write_tables(tmp_path, train_songs=made_up.songs(1, 1), test_songs=made_up.songs(5, 2)))
+
+
+@pytest.mark.parametrize("name", ["prediction_intervals", "influential_songs", "coefficient_report"])
+def test_uncertainty_needs_more_songs_than_coefficients(spark, tmp_path, name):
+    folder = made_up.write_tables(tmp_path, train_songs=made_up.songs(91, 1))
+    assert JOBS["fit_ols"](spark, folder).count() == 91
+    with pytest.raises(ValueError, match="as many rows as coefficients"):
+        JOBS[name](spark, folder)
+
+
+def test_a_song_that_alone_fixes_a_weight_has_no_cooks_distance(spark, tmp_path):
+    songs = [(*song[:3], [float(song[0] == 5), *song[3][1:]]) for song in made_up.songs(200, 1)]
+    folder = made_up.write_tables(tmp_path, train_songs=songs)
+    check(spark, "influential_songs", folder)
+    assert JOBS["influential_songs"](spark, folder).where("cooks_distance IS NULL").first().song_id == 5
+
+
+def test_influence_on_a_perfect_fit_is_undefined(spark, tmp_path):
+    songs = [(*song[:3], [float(song[2]), *song[3][1:]]) for song in made_up.songs(200, 1)]
+    with pytest.raises(ValueError, match="fits every song exactly"):
+        JOBS["influential_songs"](spark, made_up.write_tables(tmp_path, train_songs=songs))

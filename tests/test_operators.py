@@ -23,6 +23,7 @@ from yearfit.operators.metrics import bootstrap_mean
 from yearfit.operators.moments import Moments, gram_matrix, moments_of
 from yearfit.operators.skew import split_heavy_keys
 from yearfit.operators.small import collect_checked
+from yearfit.plans import artists
 from yearfit.sources import model_store
 from yearfit.sources.tables import training_songs
 
@@ -105,6 +106,7 @@ def test_median_of_counts(values):
         (profiles.feature_rank_correlations, ranks, "ROWS_PER_RANGE", 150),
         (profiles.train_test_drift, ranks, "ROWS_PER_RANGE", 150),
         (fits.fit_ols_per_artist, grouped, "ROWS_PER_SHARD", 30),
+        (fits.predict_with_artist_offsets, artists, "SONGS_PER_SHARD", 8),
         (fits.residual_histogram, histogram, "BINS_PER_RUN", 16),
         (live.stream_delayed_error, intervals, "ROWS_PER_SHARD", 5),
         (live.stream_delayed_error, intervals, "BUSY_ROWS", 0),

@@ -14,19 +14,21 @@ def split_heavy_keys(
     """Give both sides a ``shard`` column; matching on ``key, shard`` then equals matching on ``key``.
 
     The ``rows`` of a heavy key are dealt into shards of about ``rows_per_shard`` by the integer ``salt``,
-    and its ``partners`` are repeated in each of them. Other keys stay whole, in shard 0.
+    and its ``partners`` are repeated in each of them. Other keys stay whole, in shard 0. Rows with a null
+    key match nothing, so they are simply scattered.
     """
-    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_shard).alias("shards"))
+    sizes = rows.groupBy(key).agg(F.ceil(F.count(key) / rows_per_shard).alias("shards"))
     heavy = sizes.where(F.col("shards") > 1).orderBy(F.desc("shards")).limit(MAX_HEAVY_KEYS).toArrow()
-    if not heavy.num_rows:
-        return rows.withColumn("shard", F.lit(0)), partners.withColumn("shard", F.lit(0))
+    shards = F.coalesce("shards", F.lit(1)) if heavy.num_rows else F.lit(1).cast("bigint")
 
     def with_shard(side: DataFrame, shard: Column) -> DataFrame:
-        heavy_keys = F.broadcast(side.sparkSession.createDataFrame(heavy))
-        return side.join(heavy_keys, key, "left").select(*side.columns, shard.alias("shard"))
+        columns = side.columns
+        if heavy.num_rows:
+            side = side.join(F.broadcast(side.sparkSession.createDataFrame(heavy)), key, "left")
+        return side.select(*columns, shard.alias("shard"))
 
-    shards = F.coalesce("shards", F.lit(1))
-    return with_shard(rows, F.pmod(salt, shards)), with_shard(partners, F.explode(F.sequence(F.lit(0), shards - 1)))
+    own_shard = F.when(F.col(key).isNull(), salt).otherwise(F.pmod(salt, shards))
+    return with_shard(rows, own_shard), with_shard(partners, F.explode(F.sequence(F.lit(0), shards - 1)))
 
 
 def spread_few_files(scan: DataFrame) -> DataFrame:

@@ -2,12 +2,15 @@
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from yearfit.models.inference import OlsFit
-from yearfit.models.linear import solve_ols
+from yearfit.models.linear import predict, solve_ols
 from yearfit.operators.blocks import map_blocks
 from yearfit.operators.moments import moments_of
+from yearfit.operators.quantiles import exact_quantiles
 from yearfit.operators.small import table_from_columns
+from yearfit.session import checkpoint
 from yearfit.sources.tables import held_out_songs, training_songs
 
 # Standard errors on either side of a prediction that make a 95% interval.
@@ -64,6 +67,29 @@ def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_blocks(held_out_songs(spark, data_dir).select("song_id", "features", "label"), intervals, schema)
 
 
+def empirical_intervals(spark: SparkSession, data_dir: str, coverage: float = 0.95) -> DataFrame:
+    """Held-out intervals from the quantiles of the leave-one-out errors, which need not be normal or symmetric.
+
+    A training song's error under the fit of all other songs is its residual divided by ``1 - leverage``.
+    """
+    if not 0 < coverage < 1:
+        raise ValueError("coverage must lie between 0 and 1")
+    train = training_songs(spark, data_dir)
+    fit = OlsFit.of(train)
+
+    def left_out_errors(features: np.ndarray, years: np.ndarray) -> tuple:
+        residual, leverage = years - fit.model.predict(features), fit.leverage(features)
+        defined = leverage <= _FULL_LEVERAGE
+        return (residual[defined] / (1 - leverage[defined]),)
+
+    errors = checkpoint(map_blocks(train.select("features", "label"), left_out_errors, "error double"))
+    below, above = exact_quantiles(errors, F.array("error"), [(1 - coverage) / 2, (1 + coverage) / 2]).ravel().tolist()
+    low, high = F.col("prediction") + below, F.col("prediction") + above
+    covered = F.col("label").between(low, high)
+    scored = predict(held_out_songs(spark, data_dir), fit.model)
+    return scored.select("song_id", "prediction", low.alias("low"), high.alias("high"), covered.alias("covered"))
+
+
 def influential_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training songs that sway the fit most: those whose Cook's distance exceeds 4 / n or is undefined."""
     train = training_songs(spark, data_dir)

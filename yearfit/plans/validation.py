@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearfit.functions.years import EARLIEST_YEAR, LATEST_YEAR
@@ -24,23 +24,12 @@ _EPOCH = date(1970, 1, 1)
 
 def cross_validate_ols(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
     """Each fold's raw and limited error under the model of the other folds; null if that fit is not unique."""
-    train, fold_of_song = training_songs(spark, data_dir), fold_of(F.col("song_id"), folds)
-    own = moments_by(train, fold_of_song)
-    others = [all_but(own, fold) for fold in range(folds)]
-    models = [solve_if_unique(stats) for stats in others]
+    return _cross_validate(training_songs(spark, data_dir), F.col("song_id"), folds)
 
-    def errors(fold: int, features: np.ndarray, years: np.ndarray) -> tuple | None:
-        if models[fold] is None:
-            return None
-        raw = models[fold].predict(features)
-        limited = raw.clip(EARLIEST_YEAR, LATEST_YEAR)
-        return np.abs(raw - years).sum() / own[fold].n, np.abs(limited - years).sum() / own[fold].n
 
-    maes = sum_blocks_by_key(train.select(fold_of_song, "features", "label"), errors)
-    rows = [
-        (fold, _count(others[fold]), _count(own.get(fold)), *(maes.get(fold) or (None, None))) for fold in range(folds)
-    ]
-    return table_from_rows(spark, "fold int, n_train bigint, n_test bigint, mae double, mae_clamped double", rows)
+def cross_validate_by_artist(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Cross-validation that keeps each artist's songs in one fold, which estimates the error on unheard artists."""
+    return _cross_validate(training_songs(spark, data_dir), F.coalesce("artist_id", "song_id"), folds)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, min_rows: int = 100) -> DataFrame:
@@ -59,5 +48,26 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, min_rows: int = 10
     return table_from_rows(spark, "week_start date, n_train bigint, n_test bigint, mae double", rows)
 
 
+def _cross_validate(train: DataFrame, key: Column, folds: int) -> DataFrame:
+    fold_of_song = fold_of(key, folds)
+    own = moments_by(train, fold_of_song)
+    others = [all_but(own, fold) for fold in range(folds)]
+    models = [solve_if_unique(stats) for stats in others]
+
+    def errors(fold: int, features: np.ndarray, years: np.ndarray) -> tuple | None:
+        if models[fold] is None:
+            return None
+        raw = models[fold].predict(features)
+        limited = raw.clip(EARLIEST_YEAR, LATEST_YEAR)
+        return np.abs(raw - years).sum() / own[fold].n, np.abs(limited - years).sum() / own[fold].n
+
+    maes = sum_blocks_by_key(train.select(fold_of_song, "features", "label"), errors)
+    rows = [
+        (fold, _count(others[fold]), _count(own.get(fold)), *(maes.get(fold) or (None, None))) for fold in range(folds)
+    ]
+    schema = "fold int, n_train bigint, n_test bigint, mae double, mae_clamped double"
+    return table_from_rows(train.sparkSession, schema, rows)
+
+
 def _count(stats: Moments | None) -> int:
     return stats.n if stats else 0
