@@ -17,6 +17,7 @@ from yearfit.sources.batches import BatchFolder
 from yearfit.sources.model_store import read_weights
 from yearfit.sources.tables import read_table, stream_table
 from yearfit.streaming import retraining
+from yearfit.streaming.feed_scoring import read_predictions, start_scoring
 from yearfit.streaming.landing import read_landed
 
 ARRIVING = ("train_lines", "song_feed", "year_reports")
@@ -45,6 +46,12 @@ def stopping(monkeypatch, after_publishing: bool):
         yield
 
 
+def catch_up(query) -> None:
+    """Wait for the files written so far. The first wait can end on a listing that began before they were."""
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 @pytest.fixture
 def deliver(tmp_path):
     """Delivers a shuffled tenth, then half, then the rest of the arriving tables; returns their folder."""
@@ -132,6 +139,21 @@ def test_batch_numbers_and_abandoned_batches(spark, tmp_path):
     assert_rows(folder.read_latest("ids", "id bigint"), [(3,)])
 
 
+def test_a_running_query_picks_up_a_new_deployment(spark, tmp_path):
+    folder, output = made_up.write_tables(tmp_path / "in"), f"{tmp_path}/out"
+    feed = stream_table(spark, folder, "song_feed")
+    query = start_scoring(feed, lambda: read_table(spark, folder, "saved_models"), output, interval="0 seconds")
+    try:
+        for day in (1, 2):
+            at = made_up.START + timedelta(days=day)
+            made_up.write_file(folder, "saved_models", [(day, at, [0.0] * 90 + [1990.0 + day])], day)
+            made_up.write_file(folder, "song_feed", [(day, 7, at, at, [1.0] * 90)], day)
+            catch_up(query)
+    finally:
+        query.stop()
+    assert_rows(read_predictions(spark, output), [(1, 7, 1, 1991.0), (2, 7, 2, 1992.0)])
+
+
 def test_a_running_query_retrains_when_songs_change_and_recovers(spark, tmp_path):
     folder, output = made_up.write_tables(tmp_path / "in", train_songs=made_up.songs(300, 1)), f"{tmp_path}/out"
     feed, reports = stream_table(spark, folder, "song_feed"), stream_table(spark, folder, "year_reports")
@@ -142,7 +164,7 @@ def test_a_running_query_retrains_when_songs_change_and_recovers(spark, tmp_path
             songs, at = made_up.songs(count, 10 + wave, first_id=10_000 * wave), made_up.START + timedelta(days=wave)
             made_up.write_file(folder, "song_feed", [(i, i, at, at, features) for i, _, _, features in songs], wave)
             made_up.write_file(folder, "year_reports", [(i, i, y + years_later, at, at) for i, _, y, _ in songs], wave)
-            query.processAllAvailable()
+            catch_up(query)
     finally:
         query.stop()
     calm, drifted, recovered = sorted(retraining.read_checks(spark, output).where("n_measured > 0").collect())

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from yearfit.operators.blocks import arrow_schema, sum_blocks_by_key, to_block, to_numpy
+from yearfit.operators.blocks import arrow_schema, to_block, to_numpy
 from yearfit.operators.small import collect_checked, table_from_columns, table_from_rows
 from yearfit.session import ship_package
 
@@ -39,7 +39,7 @@ def spearman_with_label(rows: DataFrame) -> DataFrame:
     marks = table_from_columns(spark, "label double, mark double", labels.astype(float), label_ranks)
     marked = rows.join(F.broadcast(marks), "label").select("features", "mark")
 
-    def summarize(ties: np.ndarray, marks: np.ndarray) -> tuple:
+    def summarize(_: np.ndarray, ties: np.ndarray, marks: np.ndarray) -> tuple:
         ranks = _centred_ranks(ties)
         return ties.sum(), marks.sum(), ranks @ marks, ranks**2 @ ties
 
@@ -60,30 +60,34 @@ def compare_distributions(first: DataFrame, second: DataFrame) -> DataFrame:
     ``ks`` is the two-sample Kolmogorov-Smirnov distance: the widest gap between the two tables' shares
     of rows at or below a value.
     """
-    spark, means_schema = first.sparkSession, "pos int, first_mean double, second_mean double"
-    both = first.select(F.lit(True).alias("is_first"), "features").union(second.select(F.lit(False), "features"))
-    totals = sum_blocks_by_key(both, lambda _, features: (len(features), features.sum(axis=0)))
-    if len(totals) < 2:
-        return table_from_rows(spark, f"{means_schema}, ks double", [])
-    (n_first, sum_first), (n_second, sum_second) = totals[True], totals[False]
-    means = table_from_columns(spark, means_schema, range(len(sum_first)), sum_first / n_first, sum_second / n_second)
-
-    def summarize(ties: np.ndarray, from_first: np.ndarray) -> tuple:
-        gap = np.cumsum(from_first) / n_first - np.cumsum(ties - from_first) / n_second
-        return gap[-1], gap.min(), gap.max()
-
-    marked = both.select("features", F.col("is_first").cast("double").alias("mark"))
-    ranges = _summarize_ranges(marked, n_first + n_second, summarize, ["change", "least", "greatest"])
+    marked = first.select("features", F.lit(1.0).alias("mark")).union(second.select("features", F.lit(0.0)))
+    n_first, n_second = marked.agg(F.count_if(F.col("mark") == 1), F.count_if(F.col("mark") == 0)).first()
+    if not (n_first and n_second):
+        return table_from_rows(first.sparkSession, "pos int, first_mean double, second_mean double, ks double", [])
+
+    def summarize(values: np.ndarray, ties: np.ndarray, in_first: np.ndarray) -> tuple:
+        in_second = ties - in_first
+        gap = np.cumsum(in_first) / n_first - np.cumsum(in_second) / n_second
+        return values @ in_first, values @ in_second, gap[-1], gap.min(), gap.max()
+
+    names = ["first_total", "second_total", "change", "least", "greatest"]
     start = _below("change")
-    widest = F.greatest(F.abs(start + F.col("least")), F.abs(start + F.col("greatest")))
-    distances = ranges.withColumn("gap", widest).groupBy("pos").agg(F.least(F.max("gap"), F.lit(1.0)).alias("ks"))
-    return means.join(distances, "pos")
+    return (
+        _summarize_ranges(marked, n_first + n_second, summarize, names)
+        .withColumn("gap", F.greatest(F.abs(start + F.col("least")), F.abs(start + F.col("greatest"))))
+        .groupBy("pos")
+        .agg(
+            (F.sum("first_total") / n_first).alias("first_mean"),
+            (F.sum("second_total") / n_second).alias("second_mean"),
+            F.least(F.max("gap"), F.lit(1.0)).alias("ks"),
+        )
+    )
 
 
 def _summarize_ranges(marked: DataFrame, n_rows: int, summarize: Callable, names: Sequence[str]) -> DataFrame:
     """One row per position and value range of ``features, mark`` rows: ``pos``, ``range`` and ``names``.
 
-    ``summarize`` gets, for the range's distinct values in ascending order, their row counts and summed marks.
+    ``summarize`` gets the range's distinct values in ascending order, their row counts and their summed marks.
     """
     spark = marked.sparkSession
     cuts = spark.sparkContext.broadcast(_cut_points(marked, n_rows))
@@ -98,8 +102,8 @@ def _summarize_ranges(marked: DataFrame, n_rows: int, summarize: Callable, names
                 yield _pack(pos, _merge_equal(np.concatenate(parts), None, marks), cuts.value.get(pos, ()))
 
     def summarize_range(key: tuple[pa.Scalar, ...], blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, ties, marks = _gather(blocks).T
-        yield to_block([[value] for value in (key[0].as_py(), key[1].as_py(), *summarize(ties, marks))], fields)
+        row = key[0].as_py(), key[1].as_py(), *summarize(*_gather(blocks).T)
+        yield to_block([[value] for value in row], fields)
 
     ship_package(spark)
     pieces = marked.mapInArrow(cut_into_ranges, "pos int, range int, entries binary")

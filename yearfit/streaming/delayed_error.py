@@ -48,7 +48,7 @@ def read_delayed_error(spark: SparkSession, output: str) -> DataFrame:
 def stream_delayed_error(
     spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Follow the feed and the reports as streams, and return the deployed model's error per day."""
+    """Follow the feed and the reports as streams, and return the daily error of the model deployed at the start."""
     output = output or work_dir(spark, "delayed-error")
     _, model = deployed_model(read_table(spark, data_dir, "saved_models"))
     if model:

@@ -1,5 +1,8 @@
 """Dating each arriving song with the saved model that was in force when the song was sent."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +22,7 @@ _PREDICTIONS_SCHEMA = "event_id bigint, song_id bigint, model_id bigint, predict
 
 
 def score_as_of(events: DataFrame, saved_models: DataFrame) -> DataFrame:
-    """``event_id, song_id, model_id, prediction`` for a batch or stream of feed events.
+    """``event_id, song_id, model_id, prediction`` for feed events.
 
     An event's time is when it was sent or, failing that, when it arrived. Its prediction is limited to
     plausible years, and is null without a model or a complete vector.
@@ -40,16 +43,15 @@ def score_as_of(events: DataFrame, saved_models: DataFrame) -> DataFrame:
     )
 
 
-def start_scoring(feed: DataFrame, saved_models: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Append each event's prediction once. The models are read when the query starts.
-
-    Events are scored before repeats are dropped, so their features never cross the network.
-    """
+def start_scoring(
+    feed: DataFrame, read_models: Callable[[], DataFrame], output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append each event's prediction once. Each micro-batch reads the models anew, so a deployment needs no restart."""
 
-    def update(rows: DataFrame, _: BatchFolder, batch: PendingBatch) -> None:
-        batch.write("predictions", rows)
+    def update(events: DataFrame, _: BatchFolder, batch: PendingBatch) -> None:
+        batch.write("predictions", score_as_of(events, read_models()))
 
-    return start_publishing(first_deliveries(event_id=score_as_of(feed, saved_models)), output, update, interval)
+    return start_publishing(first_deliveries(event_id=feed), output, update, interval)
 
 
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:
@@ -62,6 +64,6 @@ def stream_score_feed(
 ) -> DataFrame:
     """Score the feed as a stream, and return one prediction per event."""
     output = output or work_dir(spark, "feed-predictions")
-    feed, saved_models = stream_table(spark, data_dir, "song_feed"), read_table(spark, data_dir, "saved_models")
-    start_scoring(feed, saved_models, output, interval).awaitTermination()
+    read_models = partial(read_table, spark, data_dir, "saved_models")
+    start_scoring(stream_table(spark, data_dir, "song_feed"), read_models, output, interval).awaitTermination()
     return read_predictions(spark, output)
