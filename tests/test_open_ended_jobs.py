@@ -172,7 +172,8 @@ def check_clusters(spark, folder, output):
     assert found.song_id.tolist() == sorted(train.ids) and set(found.cluster) == set(range(10))
     centres = np.array([z[found.cluster == cluster].mean(axis=0) for cluster in range(10)])
     assert found.distance.to_numpy() == pytest.approx(np.linalg.norm(z - centres[found.cluster], axis=1), abs=1e-8)
-    assert found.cluster_year.tolist() == pytest.approx([years[found.cluster == own].mean() for own in found.cluster])
+    mean_years = np.array([years[found.cluster == cluster].mean() for cluster in range(10)])
+    assert found.cluster_year.to_numpy() == pytest.approx(mean_years[found.cluster])
     assert_rows(spark.read.parquet(output).select("cluster", "z"), list(enumerate(centres)))
 
     lloyd = z[np.sort(np.unique(z, axis=0, return_index=True)[1])[:10]]
@@ -186,6 +187,19 @@ def test_clusters_are_as_tight_as_lloyds(spark, folder, tmp_path):
     check_clusters(spark, folder, f"{tmp_path}/centres")
 
 
+@pytest.mark.parametrize("shape", ["a few far songs", "unequal groups"])
+def test_clusters_of_shapes_that_a_plain_sample_misses(spark, tmp_path, shape):
+    random, count = np.random.default_rng(2), 20_000
+    features = random.normal(size=(count, 90))
+    if shape == "a few far songs":
+        features[[700, 9000, 15_000]] *= 300
+    else:
+        groups = np.append(np.arange(10), random.choice(10, count - 10, p=random.dirichlet(np.ones(10))))
+        features = features / 5 + random.normal(size=(10, 90))[groups]
+    songs = [(song_id, 1, 2000, vector) for song_id, vector in enumerate(features.tolist())]
+    check_clusters(spark, made_up.write_tables(tmp_path, train_songs=songs), f"{tmp_path}/centres")
+
+
 def test_clusters_find_rare_vectors_among_copies(spark, tmp_path):
     different = made_up.songs(10, 1)
     copies = [(100 + index, *different[0][1:]) for index in range(9000)]

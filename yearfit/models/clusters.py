@@ -1,18 +1,19 @@
-"""K-means on z-scores: seeded on a sample of fixed size, finished by Lloyd steps over all rows."""
+"""K-means on z-scores: seeded on a weighted sample of fixed size, finished by Lloyd steps over all rows."""
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from yearfit.operators.blocks import as_matrix, sum_blocks
-from yearfit.operators.centroids import member_sums, nearest_centre, refine_centres, spread_out_centres
-from yearfit.operators.moments import Moments
-from yearfit.operators.sampling import Reservoir
+from yearfit.operators.centroids import member_sums, nearest_centre, refine_centres
+from yearfit.operators.moments import Moments, moments_of
+from yearfit.operators.sampling import Reservoir, uniform_draw
 
 _SAMPLE_ROWS = 4096
-_RESTARTS = 4
+_RESTARTS = 2
+# Starting with too many clusters and merging them finds small, distinct groups that k seeds would miss.
+_SEEDS_PER_CLUSTER = 5
 _MAX_SCANS = 20
 # Scanning stops once moving the centres gains less than this share of the summed squared distances.
 _TOLERANCE = 5e-3
@@ -37,16 +38,11 @@ class Clustering:
 
 def fit_clusters(rows: DataFrame, row_id: str, k: int, seed: int = 0) -> Clustering:
     """Divide labelled rows into ``k`` non-empty clusters. Raises if they have fewer different vectors."""
-
-    def summarize(draws: np.ndarray, features: np.ndarray, labels: np.ndarray) -> tuple[Moments, Reservoir]:
-        return Moments.of(features, labels), Reservoir.of(_SAMPLE_ROWS, draws, features)
-
-    drawn = rows.select(F.xxhash64(F.lit(seed), row_id), "features", "label")
-    stats, sample = sum_blocks(drawn, summarize) or (None, None)
+    stats = moments_of(rows)
     if stats is None:
         raise ValueError(f"cannot form {k} clusters without rows")
     total_squares = (np.diag(stats.scatter)[:-1] / stats.deviations**2).sum()
-    clustering = _lloyd_scan(rows, stats, _seed_anchors(rows, stats, sample.vectors, k, seed))
+    clustering = _lloyd_scan(rows, stats, _seed_anchors(rows, row_id, stats, k, seed))
     if clustering is None:
         raise ValueError(f"the vectors are too alike to form {k} clusters")
     for _ in range(_MAX_SCANS - 1):
@@ -58,17 +54,67 @@ def fit_clusters(rows: DataFrame, row_id: str, k: int, seed: int = 0) -> Cluster
     return clustering
 
 
-def _seed_anchors(rows: DataFrame, stats: Moments, sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+def _weighted_sample(rows: DataFrame, draw: Column, stats: Moments) -> tuple[np.ndarray, np.ndarray]:
+    """Z-scores of a few rows, and how many rows each stands for: a lightweight coreset (Bachem et al., 2018).
+
+    A row's chance grows with its distance from the mean, because a handful of far rows can hold most of
+    the squared distance and would escape a uniform sample.
+    """
+
+    def importance(points: np.ndarray) -> np.ndarray:
+        return 1 + (points**2).mean(axis=1)
+
+    def summarize(draws: np.ndarray, features: np.ndarray) -> Reservoir:
+        points = stats.z_scores(features)
+        return Reservoir.of(_SAMPLE_ROWS, draws / importance(points), points)
+
+    sample = sum_blocks(rows.select(draw, "features"), summarize)
+    cutoff = sample.draws.max() if stats.n > _SAMPLE_ROWS else 1.0
+    return sample.vectors, 1 / np.minimum(importance(sample.vectors) * cutoff, 1)
+
+
+def _seed_anchors(rows: DataFrame, row_id: str, stats: Moments, k: int, seed: int) -> np.ndarray:
     """The best of a few clusterings of a sample. Each anchor is the nearest one to some row."""
-    if len(np.unique(sample, axis=0)) < k:
+    points, weights = _weighted_sample(rows, uniform_draw(seed, row_id), stats)
+    if len(np.unique(points, axis=0)) < k:
         # Copies of a few vectors crowd out the rest, so look for different ones in the whole table.
         different = as_matrix(rows.select("features").distinct().limit(k).toArrow()["features"])
         if len(different) < k:
             raise ValueError(f"cannot form {k} clusters from {len(different)} different vectors")
-        sample = np.vstack([sample, different])
-    points, random = stats.z_scores(sample), np.random.default_rng(seed)
-    attempts = [refine_centres(points, spread_out_centres(points, k, random), steps=10) for _ in range(_RESTARTS)]
-    return min(attempts, key=lambda centres: ((points - centres[nearest_centre(points, centres)]) ** 2).sum())
+        points, weights = np.vstack([points, stats.z_scores(different)]), np.append(weights, np.ones(k))
+
+    def cost(centres: np.ndarray) -> float:
+        clusters = nearest_centre(points, centres)
+        return weights @ ((points - centres[clusters]) ** 2).sum(axis=1) if len(set(clusters)) == k else np.inf
+
+    random, starts = np.random.default_rng(seed), []
+    for _ in range(_RESTARTS):
+        seeds = _spread_out(points, weights, _SEEDS_PER_CLUSTER * k, random)
+        starts.append(_merge_down(*member_sums(points, nearest_centre(points, seeds), len(seeds), weights), k))
+    return min((refine_centres(points, start, 10, weights) for start in [*starts, seeds[:k]]), key=cost)
+
+
+def _spread_out(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """Up to ``count`` different points, each drawn by its weighted squared distance from those before (k-means++)."""
+    seeds, gaps, chances = [], np.inf, weights
+    while len(seeds) < count and chances.any():
+        seeds.append(points[random.choice(len(points), p=chances / chances.sum())])
+        offsets = points - seeds[-1]
+        gaps = np.minimum(gaps, np.einsum("ij,ij->i", offsets, offsets))
+        chances = weights * gaps
+    return np.array(seeds)
+
+
+def _merge_down(sizes: np.ndarray, sums: np.ndarray, k: int) -> np.ndarray:
+    """The centres left after repeatedly uniting the two clusters whose union costs least (Ward's rule)."""
+    sizes, sums = sizes[sizes > 0], sums[sizes > 0]
+    while len(sizes) > k:
+        centres, (i, j) = sums / sizes[:, None], np.triu_indices(len(sizes), k=1)
+        best = np.argmin(((centres[i] - centres[j]) ** 2).sum(axis=1) / (1 / sizes[i] + 1 / sizes[j]))
+        sizes[i[best]] += sizes[j[best]]
+        sums[i[best]] += sums[j[best]]
+        sizes, sums = np.delete(sizes, j[best]), np.delete(sums, j[best], axis=0)
+    return sums / sizes[:, None]
 
 
 def _lloyd_scan(rows: DataFrame, stats: Moments, anchors: np.ndarray) -> Clustering | None:

@@ -15,7 +15,7 @@ from yearfit.operators.moments import Moments
 _LASSO_GAP = 1e-8
 
 # Gains in squared error that agree to this relative precision count as tied.
-_TIE = 1e-12
+_TIE = 1e-10
 
 
 def ridge(stats: Moments, penalty: float, scales: np.ndarray | None = None) -> LinearModel:

@@ -79,8 +79,7 @@ def map_blocks(df: DataFrame, transform: Callable[..., Sequence[np.ndarray]], sc
     def transform_all(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (to_block(transform(*to_numpy(block)), fields) for block in blocks)
 
-    ship_package(df.sparkSession)
-    return df.mapInArrow(transform_all, schema)
+    return _map_in_arrow(df, transform_all, schema)
 
 
 def sum_blocks(df: DataFrame, summarize: Callable[..., Any]) -> Any:
@@ -96,8 +95,7 @@ def sum_blocks(df: DataFrame, summarize: Callable[..., Any]) -> Any:
     def add_partials(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack_sum(pickle.loads(partial.as_py()) for block in blocks for partial in block["partial"])
 
-    ship_package(df.sparkSession)
-    partials = df.mapInArrow(summarize_all, "partial binary")
+    partials = _map_in_arrow(df, summarize_all, "partial binary")
     tasks = partials.rdd.getNumPartitions()
     while tasks > MAX_COLLECTED_PARTIALS:
         tasks = math.isqrt(tasks)
@@ -135,6 +133,12 @@ def tally(values: np.ndarray) -> dict:
     return dict(zip(distinct.tolist(), counts.tolist()))
 
 
+def _map_in_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` looks its input up by name, which fails on the generated names of unaliased expressions."""
+    ship_package(df.sparkSession)
+    return df.toDF(*(f"c{index}" for index in range(len(df.columns)))).mapInArrow(function, schema)
+
+
 def _from_arrow(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return as_matrix(column) if pa.types.is_list(column.type) else column.to_numpy(zero_copy_only=False)
 

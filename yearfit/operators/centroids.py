@@ -27,26 +27,22 @@ def nearest_few(points: np.ndarray, centres: np.ndarray, k: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def member_sums(points: np.ndarray, clusters: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The size of each of ``k`` clusters and the sum of its members."""
-    sums = [np.bincount(clusters, column, minlength=k) for column in np.ascontiguousarray(points.T)]
-    return np.bincount(clusters, minlength=k), np.column_stack(sums)
-
-
-def spread_out_centres(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """``k`` different points, each drawn in proportion to its squared distance from those before (k-means++)."""
-    centres, gaps = [points[random.integers(len(points))]], np.inf
-    while len(centres) < k:
-        gaps = np.minimum(gaps, ((points - centres[-1]) ** 2).sum(axis=1))
-        centres.append(points[random.choice(len(points), p=gaps / gaps.sum())])
-    return np.array(centres)
-
-
-def refine_centres(points: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:
-    """Up to ``steps`` Lloyd steps from centres that all have members, stopping before one would lose them all."""
+def member_sums(
+    points: np.ndarray, clusters: np.ndarray, k: int, weights: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each of ``k`` clusters and the sum of its members, each counted by its weight."""
+    columns = np.ascontiguousarray(points.T if weights is None else points.T * weights)
+    sums = [np.bincount(clusters, column, minlength=k) for column in columns]
+    return np.bincount(clusters, weights, minlength=k), np.column_stack(sums)
+
+
+def refine_centres(
+    points: np.ndarray, centres: np.ndarray, steps: int, weights: np.ndarray | None = None
+) -> np.ndarray:
+    """Up to ``steps`` Lloyd steps, stopping before one would leave a centre without members."""
     settled = centres
     for _ in range(steps + 1):
-        sizes, sums = member_sums(points, nearest_centre(points, centres), len(centres))
+        sizes, sums = member_sums(points, nearest_centre(points, centres), len(centres), weights)
         if not sizes.all():
             break
         settled, centres = centres, sums / sizes[:, None]

@@ -20,7 +20,7 @@ from yearfit.operators.blocks import arrow_schema, as_matrix, block_udf, sum_blo
 from yearfit.operators.centroids import nearest_centre, nearest_few, refine_centres
 from yearfit.operators.moments import Moments
 from yearfit.operators.ordering import top_per_group
-from yearfit.operators.sampling import Reservoir, sample_matrix
+from yearfit.operators.sampling import Reservoir, sample_matrix, uniform_draw
 from yearfit.operators.skew import split_heavy_keys
 from yearfit.operators.small import table_from_columns
 from yearfit.session import checkpoint
@@ -78,7 +78,7 @@ class NeighborSearch:
     def _candidates(self, stored: DataFrame, queries: DataFrame) -> DataFrame:
         """Lists of nearby stored rows, one for each query and cell that it visits."""
         spark = stored.sparkSession
-        drawn = queries.select(F.xxhash64(F.lit(self.seed), "id"), "features")
+        drawn = queries.select(uniform_draw(self.seed, "id"), "features")
         trials = sum_blocks(drawn, lambda draws, features: Reservoir.of(_TRIAL_QUERIES, draws, features))
         if trials is None:
             return table_from_columns(spark, f"id bigint, {_LISTS_SCHEMA}", [], [], [], [])
@@ -148,9 +148,8 @@ class NeighborSearch:
         members = checkpoint(top_per_group(members, "features", ["id"], self.k).drop("rank"))
         size = F.count("*")
         rate = F.least(_SAMPLES_PER_CELL * F.sqrt(size) / 2, F.lit(_MAX_SAMPLE)) / size
-        draw = F.xxhash64(F.lit(self.seed), "cell", "id") / 2.0**64 + 0.5
         rates = checkpoint(members.groupBy("cell").agg(rate.alias("rate")))
-        samples = members.join(rates, "cell").where(draw <= F.col("rate"))
+        samples = members.join(rates, "cell").where(uniform_draw(self.seed, "cell", "id") <= F.col("rate"))
         schema = "cell bigint, centres array<double>, probes int"
         fields = arrow_schema(schema)
 

@@ -4,7 +4,8 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from yearfit.operators.blocks import as_matrix
 
@@ -26,6 +27,11 @@ class Reservoir:
         return self.of(self.size, np.append(self.draws, other.draws), np.vstack([self.vectors, other.vectors]))
 
 
+def uniform_draw(seed: int, *ids: str) -> Column:
+    """A number in 0..1 that depends only on the seed and the row's ids, not on partitioning or retries."""
+    return F.xxhash64(F.lit(seed), *ids) / 2.0**64 + 0.5
+
+
 def sample_matrix(df: DataFrame, column: str, n_rows: int, size: float, seed: int) -> np.ndarray:
     """About ``size`` of the ``n_rows`` vectors in ``df``. For samples too large for each task to carry one."""
     return as_matrix(df.select(column).sample(min(1.0, size / n_rows), seed=seed).toArrow()[column])
