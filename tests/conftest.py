@@ -1,9 +1,11 @@
 import os
+from functools import cache
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
+from yearfit.cli import JOBS
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +34,18 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sample_result(spark, sample_dir):
+    """A job's result on the sample tables, computed once for all the tests that compare it."""
+
+    @cache
+    def result(name: str):
+        df = JOBS[name](spark, sample_dir)
+        return spark.createDataFrame(df.toArrow(), df.schema)
+
+    return result
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """Made-up tables in several files each, with hot keys, copies, ties and every kind of broken row."""

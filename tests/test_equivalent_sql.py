@@ -19,5 +19,5 @@ SQL = {
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), SQL[name], sample_dir)
+def test_job_matches_its_sql(sample_result, sample_dir, name):
+    assert_matches_sql(sample_result(name), SQL[name], sample_dir)

@@ -51,8 +51,8 @@ def degenerate_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+def test_sample_tables(sample_result, sample_dir, name):
+    assert_rows(sample_result(name), list(EXPECTED[name](sample_dir)))
 
 
 @pytest.mark.parametrize("name", EXPECTED)
