@@ -92,15 +92,13 @@ def sum_blocks(df: DataFrame, summarize: Callable[..., Any]) -> Any:
     def summarize_all(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack_sum(summarize(*to_numpy(block)) for block in blocks)
 
-    def add_partials(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack_sum(pickle.loads(partial.as_py()) for block in blocks for partial in block["partial"])
-
-    partials = _map_in_arrow(df, summarize_all, "partial binary")
-    tasks = partials.rdd.getNumPartitions()
-    while tasks > MAX_COLLECTED_PARTIALS:
-        tasks = math.isqrt(tasks)
-        partials = partials.repartition(tasks).mapInArrow(add_partials, "partial binary")
-    return reduce(add, (pickle.loads(row.partial) for row in partials.collect()), None)
+    # Asking for the partition count already runs the shuffles beneath, so the rest must build on the same RDD.
+    partials = _map_in_arrow(df, summarize_all, "partial binary").rdd
+    tasks = partials.getNumPartitions()
+    if tasks <= MAX_COLLECTED_PARTIALS:
+        return reduce(add, (pickle.loads(row.partial) for row in partials.collect()), None)
+    depth = math.ceil(math.log(tasks, MAX_COLLECTED_PARTIALS))
+    return partials.map(lambda row: pickle.loads(row.partial)).treeAggregate(None, add, add, depth)
 
 
 def sum_blocks_by_key(df: DataFrame, summarize: Callable[..., Any]) -> dict:

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,3 +32,8 @@ def collect_checked(df: DataFrame, most: int, what: str) -> pa.Table:
     if table.num_rows > most:
         raise ValueError(f"found more than {most:,} {what}")
     return table
+
+
+def broadcast_if_small(stored: DataFrame, most: int) -> DataFrame:
+    """A stored table, marked for broadcast if it has at most ``most`` rows; beyond that a join shuffles it."""
+    return F.broadcast(stored) if stored.count() <= most else stored

@@ -4,6 +4,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark import SparkFiles
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE = Path(__file__).parent
 _SHIPPING = threading.Lock()
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
@@ -28,8 +32,32 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives the loss of any executor.
 
     It is written as a table, so later steps read only the columns they need and Catalyst knows its size.
+    Inside ``scratch_space`` the table lasts until that block ends.
     """
-    return write_table(df, work_dir(df.sparkSession, "checkpoint"))
+    scratch = _SCRATCH.get()
+    return write_table(df, f"{scratch}/{uuid.uuid4().hex}" if scratch else work_dir(df.sparkSession, "checkpoint"))
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[str]:
+    """Gather the checkpoints of a block in a new folder, and remove that folder when the block ends.
+
+    Yields an unused path outside it, for the one result that must outlast the block.
+    """
+    outer, folder = _SCRATCH.get(), work_dir(spark, "scratch")
+    token = _SCRATCH.set(folder)
+    try:
+        yield f"{outer}/{uuid.uuid4().hex}" if outer else work_dir(spark, "result")
+    finally:
+        _SCRATCH.reset(token)
+        files, path = _on_file_system(spark, folder)
+        files.delete(path, True)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would assume for it."""
+    files, location = _on_file_system(spark, path)
+    return files.makeQualified(location).toUri().toString()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -53,6 +81,11 @@ def ship_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(str(archive))
 
 
+def _on_file_system(spark: SparkSession, path: str) -> tuple:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
