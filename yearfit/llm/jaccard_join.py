@@ -152,16 +152,17 @@ def _groups(nodes: DataFrame, share: Fraction) -> DataFrame:
     """Partition the nodes into groups. Range partitioning spreads a huge family over many tasks."""
     order = ("family", "branch", "profile")
     ordered = nodes.repartitionByRange(*order).sortWithinPartitions(*order)
-    return map_batches(ordered.withColumn("row", F.monotonically_increasing_id()), partial(_pack, share), _GROUPS)
+    numbered = ordered.withColumn("row", F.monotonically_increasing_id())
+    return map_batches(numbered, partial(_pack, share, GROUP_MEMBERS), _GROUPS)
 
 
-def _pack(share: Fraction, batches: Batches) -> Iterator[Columns]:
+def _pack(share: Fraction, most: int, batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         nodes, sizes, copies = (batch[name].to_numpy() for name in ("node", "n_shingles", "copies"))
         tokens, offsets = list_parts(batch["shared"])
         sets = np.split(tokens, offsets[1:-1])
         names, rows = [], []
-        for members in _cut_families(batch["family"].to_pylist(), sets):
+        for members in _cut_families(batch["family"].to_pylist(), sets, most):
             bounds = offsets[members.start : members.stop + 1]
             union, places = np.unique(tokens[bounds[0] : bounds[-1]], return_inverse=True)
             holds = np.zeros((len(bounds) - 1, len(union)), bool)
@@ -173,11 +174,11 @@ def _pack(share: Fraction, batches: Batches) -> Iterator[Columns]:
         yield batch["row"].take(names), *map(_as_lists, zip(*rows))
 
 
-def _cut_families(families: list[int], sets: list[np.ndarray]) -> Iterator[slice]:
+def _cut_families(families: list[int], sets: list[np.ndarray], most: int) -> Iterator[slice]:
     start, union = 0, set()
     for row, tokens in enumerate(sets):
         members = row - start + 1
-        is_full = members > GROUP_MEMBERS or members * (len(union) + len(tokens)) > GROUP_CELLS
+        is_full = members > most or members * (len(union) + len(tokens)) > GROUP_CELLS
         if row > start and (is_full or families[row] != families[start]):
             yield slice(start, row)
             start, union = row, set()

@@ -121,11 +121,12 @@ def starter_samples(
     """Labelled samples for a corpus that has none: ``size`` made-up keys and as many made-up identifiers.
 
     The plain words of about ``sample_docs`` random documents are added as ordinary, in three spellings, so that
-    the long words of the corpus's own languages raise no alarm.
+    the long words of the corpus's own languages raise no alarm. So are runs of one character.
     """
     draw = random.Random(seed)
     keys = ["".join(draw.choices(draw.choice(_KEY_ALPHABETS), k=draw.randint(16, 64))) for _ in range(size)]
     rows = [(key, True) for key in keys] + [(_identifier(draw), False) for _ in range(size)]
+    rows += [(placeholder * 256, False) for placeholder in ALPHABET]
     text = text_or_empty(text_column)
     chosen = docs.select(text.alias("text")).where(uniform_draw(seed, "text") < sample_docs / max(docs.count(), 1))
     plain_words = F.regexp_extract_all("text", F.lit(r"(?<![\w+/-])[A-Za-z][a-z]{3,14}(?![\w+/-])"), 0)
