@@ -1,6 +1,7 @@
 """Jobs that fit models. Every model is fitted anew from the rows."""
 
 from datetime import timedelta
+from functools import cache
 from itertools import combinations_with_replacement, product
 
 import numpy as np
@@ -25,6 +26,22 @@ def pair_predictions(folder):
     return zip([row["line_id"] for row in test.rows], test.y, p, rounded(p), limited(p), abs(p - test.y))
 
 
+def predict_incomplete_songs(folder):
+    _, x, y = usable(folder, "train_songs")
+
+    @cache
+    def model(present):
+        weights = least_squares(x[:, present], y)
+        return weights, rmse(design(x[:, present]) @ weights, y)
+
+    for row in table(folder, "test_songs"):
+        values = row["features"] if len(row["features"] or ()) == WIDTH else []
+        present = tuple(pos for pos, value in enumerate(values) if data.finite(value))
+        weights, error = model(present)
+        prediction = np.dot(weights, [*(values[pos] for pos in present), 1])
+        yield row["song_id"], len(present), *((prediction, error) if present else (None, None))
+
+
 def full_report(folder):
     train, test, p = _held_out(folder, "lines")
     _, x, y = train

@@ -27,6 +27,17 @@ def compare_saved_models(folder):
             yield model["model_id"], False, 0, None, None
 
 
+def promote_model(folder):
+    train, (_, x, y) = usable(folder, "train_lines"), usable(folder, "test_lines")
+    new = limited(data.design(x) @ data.least_squares(train.x, train.y))
+    if not (incumbent := _model_at(folder, datetime.max)):
+        return [(len(train.y), len(y), None, None, mae(new, y), None, True)]
+    old = limited(data.design(x) @ incumbent["weights"])
+    error = np.std(abs(old - y) - abs(new - y), ddof=1) / np.sqrt(len(y)) if len(y) > 1 else None
+    promoted = error is not None and mae(old, y) - mae(new, y) > 1.96 * error
+    return [(len(train.y), len(y), incumbent["model_id"], mae(old, y), mae(new, y), error, promoted)]
+
+
 def merge_year_reports(folder):
     start = {row["song_id"]: row["release_year"] for row in table(folder, "train_songs")}
     winners = _winning_reports(folder)

@@ -2,6 +2,7 @@
 
 from itertools import accumulate, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -64,13 +65,18 @@ def test_unknown_ids_are_refused(codec, ids):
         codec.decode(pa.array([ids]))
 
 
-def test_the_cache_keeps_what_is_in_use_and_forgets_the_rest():
-    asked = []
-    cache = PieceCache(lambda pieces: asked.extend(pieces) or [piece * 4 for piece in pieces], size=2)
-    for letters in ("abc", "ade", "afg", "ab"):
-        ids, _ = cache.ids(pa.array(list(letters)), pa.array([1, 0, 1]))
-        assert ids.tobytes().decode()[::4] == letters[1] + "a" + letters[1]
-    assert b"".join(asked) == b"abcdefgb"
+@pytest.mark.parametrize("slot_bits", [1, 16])
+def test_the_cache_is_exact_and_asks_again_only_for_what_it_cannot_hold(slot_bits):
+    def spell(pieces):
+        asked.append(pieces)
+        return [byte for piece in pieces for byte in piece.strip()], [len(piece.strip()) for piece in pieces]
+
+    asked, cache = [], PieceCache(spell, 256, slot_bits)
+    held, too_long = [b"", b"\0", b"a", b"a\0", b"b" * 12, b" " * 22 + b"c"], [b"b" * 13, b" " * 23 + b"c", b" " * 23 + b"d"]
+    for pieces in (held + too_long, too_long + held):
+        ids, offsets = cache.ids(pa.array(pieces), np.arange(18) % 9)
+        assert [ids[start:stop].tobytes() for start, stop in pairwise(offsets)] == [piece.strip() for piece in pieces] * 2
+    assert asked[1] == too_long or slot_bits == 1
 
 
 def test_sample_documents(spark, sample_dir):

@@ -29,7 +29,7 @@ TOLERANT_FITS = [
     "forward_selection",
     "walk_forward_backtest",
 ]
-STRICT_FITS = sorted({*FITS, "refresh_model"} - {*TOLERANT_FITS})
+STRICT_FITS = sorted({*FITS, "refresh_model", "promote_model"} - {*TOLERANT_FITS})
 PER_FEATURE = [name for name in PROFILES if name.startswith("feature_")] + ["scale_columns", "standardize"]
 ON_Z_SCORES = ["outlier_songs", "ridge_path", "gradient_descent_fit"]
 
@@ -60,7 +60,7 @@ def test_awkward_tables(spark, awkward_dir, name):
     check(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", [*FITS, "train_test_drift", "refresh_model", "predict_with_saved_model"])
+@pytest.mark.parametrize("name", [*TOLERANT_FITS, *STRICT_FITS, "train_test_drift", "predict_with_saved_model"])
 def test_nothing_held_out(spark, untested_dir, name):
     check(spark, name, untested_dir)
 

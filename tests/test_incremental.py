@@ -1,7 +1,7 @@
 """Jobs with stored state end in the same result however the input is batched, ordered or interrupted."""
 
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -12,9 +12,11 @@ from tests.brute_force import data, live
 from tests.compare import assert_rows, rows_of
 from yearfit.cli import JOBS
 from yearfit.models.linear import SingularFitError
+from yearfit.plans import release
 from yearfit.plans.labels import read_labels
 from yearfit.sources.batches import BatchFolder
-from yearfit.sources.model_store import read_weights
+from yearfit.sources.model_store import deployed_model, read_weights
+from yearfit.sources.slices import KeyedTable
 from yearfit.sources.tables import read_table, stream_table
 from yearfit.streaming import retraining
 from yearfit.streaming.feed_scoring import read_predictions, start_scoring
@@ -139,6 +141,38 @@ def test_batch_numbers_and_abandoned_batches(spark, tmp_path):
     assert_rows(folder.read_latest("ids", "id bigint"), [(3,)])
 
 
+def test_a_keyed_table_grows_and_opens_only_the_buckets_it_needs(spark, tmp_path):
+    def table():
+        return KeyedTable(folder, "values", "song_id bigint, value bigint")
+
+    folder, expected = BatchFolder(spark, str(tmp_path)), {}
+    for value, (start, stop) in enumerate([(0, 50), (25, 5000), (7, 8), (0, 0), (4990, 5010)]):
+        with folder.new_batch() as batch:
+            table().upsert(batch, spark.range(start, stop).selectExpr("id AS song_id", f"{value}L AS value"))
+        expected |= dict.fromkeys(range(start, stop), value)
+    assert_rows(table().read(), list(expected.items()))
+    found = table().look_up(spark.range(7, 8).toDF("song_id"))
+    assert rows_of(found) == [(7, 2)] and len(found.inputFiles()) == 1 < len(table().read().inputFiles())
+
+
+@pytest.mark.parametrize(("model_id", "offset", "promoted"), [(2**63 - 1, 9.0, True), (3, 0.0, False)])
+def test_a_challenger_is_registered_once_and_deployed_if_better(spark, tmp_path, monkeypatch, model_id, offset, promoted):
+    tables = {name: made_up.awkward_tables()[name] for name in ("train_lines", "test_lines")}
+    folder, output = made_up.write_tables(tmp_path / "in", **tables), f"{tmp_path}/out"
+    weights = data.least_squares(*data.usable(folder, "train_lines")[1:])
+    far_ahead = made_up.START + timedelta(days=50_000)
+    made_up.write_file(folder, "saved_models", [(model_id, far_ahead, [*weights[:-1], weights[-1] + offset])], part=1)
+    for after_publishing in (False, True):
+        with stopping(monkeypatch, after_publishing):
+            release.promote_model(spark, folder, output)
+    registry = rows_of(release.read_registry(spark, output))
+    assert release.promote_model(spark, folder, output).first().promoted == promoted
+    assert_rows(release.read_registry(spark, output), registry)
+    (challenger,) = (row for row in registry if row[0] != model_id)
+    assert len(registry) == 2 and challenger[2] == pytest.approx(weights)
+    assert deployed_model(release.read_registry(spark, output))[0] == (challenger[0] if promoted else model_id)
+
+
 def test_a_running_query_picks_up_a_new_deployment(spark, tmp_path):
     folder, output = made_up.write_tables(tmp_path / "in"), f"{tmp_path}/out"
     feed = stream_table(spark, folder, "song_feed")
@@ -174,6 +208,32 @@ def test_a_running_query_retrains_when_songs_change_and_recovers(spark, tmp_path
     assert_rows(versions, [(0, 1700), (1, 200)])
 
 
+def test_the_live_error_is_that_of_the_served_predictions(spark, tmp_path, settings):
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, "spark.checkpoint.dir": tmp_path / "shared"})
+    catalogue, songs = made_up.songs(2000, 1), made_up.songs(240, 2, first_id=10_000)
+    january, february, march, april = (datetime(2024, month, 9) for month in (1, 2, 3, 4))
+    sent = {song[0]: [february, march, april][song[0] % 3] for song in songs}
+    dated = {song[0]: [february, march, march, april][song[0] % 4] for song in songs}
+    years = {song_id: year + 20 for song_id, _, year, _ in songs}
+    reports = [(song_id, year, at) for song_id, _, year, _ in catalogue for at in (january, march)]
+    reports += [(song_id, years[song_id], at) for song_id in years for at in (dated[song_id], april)]
+    folder = made_up.write_tables(
+        tmp_path / "in",
+        train_songs=catalogue,
+        song_feed=[(song_id, song_id, sent[song_id], sent[song_id], features) for song_id, _, _, features in songs],
+        year_reports=[(number, song_id, year, at, at) for number, (song_id, year, at) in enumerate(reports)],
+    )
+    checks = sorted(retraining.stream_retrain_on_drift(spark, folder, f"{tmp_path}/out").collect())
+    served = retraining.read_versioned_predictions(spark, f"{tmp_path}/out").collect()
+    assert [(check.model_version, check.retrained) for check in checks[:3]] == [(0, False), (0, False), (0, True)]
+    # February's songs are too few for a verdict, so they count again in March.
+    for check, months in zip(checks, ([], [february], [february, march], [april]), strict=True):
+        own = [row for row in served if row.model_version == check.model_version]
+        errors = [row.prediction - years[row.song_id] for row in own if max(sent[row.song_id], dated[row.song_id]) in months]
+        assert (check.n_measured, check.live_rmse) == (len(errors), pytest.approx(data.rmse(0, np.array(errors))))
+    assert not any((tmp_path / "shared" / "yearfit").iterdir())
+
+
 def test_retraining_resumes_in_the_middle_of_a_backlog(spark, awkward_dir, tmp_path, monkeypatch):
     def run(name):
         checks = retraining.stream_retrain_on_drift(spark, awkward_dir, f"{tmp_path}/{name}")

@@ -2,18 +2,21 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.brute_force import data
+from tests.brute_force import data, fits
 from tests.compare import assert_rows, rows_of
 from yearfit.cli import JOBS
+from yearfit.models import clusters
 from yearfit.models.discriminant import DiscriminantModel
 from yearfit.models.linear import SingularFitError
-from yearfit.models.nonlinear import QuadraticModel, SplineModel
+from yearfit.models.nonlinear import SplineModel
 from yearfit.operators import neighbors
+from yearfit.operators.moments import moments_of
 from yearfit.plans import errors, fitting, learning, profiling, search
 from yearfit.sources.model_store import load_model
-from yearfit.sources.tables import held_out_songs
+from yearfit.sources.tables import held_out_songs, training_songs
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -92,8 +95,9 @@ def test_distinct_estimates_are_within_five_percent(spark, folder):
             assert abs(estimate - exact) <= (max(0.05 * exact, 2) if exact else 0)
 
 
-@pytest.mark.parametrize("cell_rows", [neighbors.MAX_CELL_ROWS, 130])
-def test_nearest_songs_are_mostly_the_true_ones(spark, folder, monkeypatch, cell_rows):
+@pytest.mark.parametrize(("cell_rows", "levels"), [(neighbors.MAX_CELL_ROWS, 4), (130, 4), (40, 1)])
+def test_nearest_songs_are_mostly_the_true_ones(spark, folder, monkeypatch, cell_rows, levels):
+    monkeypatch.setattr(neighbors, "_MAX_LEVELS", levels)
     monkeypatch.setattr(neighbors, "MAX_CELL_ROWS", cell_rows)
     train, test = sides(folder)
     stored, place = data.z_scores(train.x, train.x), {song: index for index, song in enumerate(train.ids)}
@@ -111,6 +115,18 @@ def test_nearest_songs_are_mostly_the_true_ones(spark, folder, monkeypatch, cell
     assert hits >= 0.8 * 10 * len(test.ids)
 
 
+def test_queries_visit_bounded_cells_as_codes(spark, sample_dir, monkeypatch):
+    searched, search_cells = [], neighbors.NeighborSearch._search
+    monkeypatch.setattr(neighbors, "MAX_CELL_ROWS", 50)
+    monkeypatch.setattr(neighbors, "_MAX_LEVELS", 1)
+    monkeypatch.setattr(neighbors.NeighborSearch, "_search", lambda *call: searched.append(call) or search_cells(*call))
+    learning.nearest_songs_year(spark, sample_dir)
+    assert len(searched) == 2
+    for _, members, visits in searched:
+        assert dict(visits.dtypes) == {"id": "bigint", "code": "array<smallint>", "cell": "bigint"}
+        assert members.groupBy("cell").count().where("count > 75").isEmpty()
+
+
 def test_fewer_than_ten_songs_are_all_neighbours(spark, tmp_path):
     folder = made_up.write_tables(tmp_path, train_songs=made_up.songs(7, 1), test_songs=made_up.songs(3, 2))
     pairs = learning.nearest_songs_year(spark, folder).select("song_id", "neighbor_id")
@@ -164,6 +180,14 @@ def test_copies_of_a_song_get_identical_results(spark, awkward_dir, name, column
     assert copies.groupby("song_id")[column].apply(tuple).nunique() == 1
 
 
+def test_five_thousand_decades(spark, tmp_path):
+    songs = [(song_id, artist, song_id % 5000 * 10, features) for song_id, artist, _, features in made_up.songs(6000, 1)]
+    folder = made_up.write_tables(tmp_path, train_songs=songs, test_songs=songs[:3])
+    assert_rows(JOBS["evaluate_ols_balanced"](spark, folder), list(fits.evaluate_ols_balanced(folder)))
+    totals = learning.decade_classifier(spark, folder).groupBy("song_id").agg(F.count("*"), F.sum("probability"))
+    assert_rows(totals, [(song_id, 5000, 1.0) for song_id in range(3)])
+
+
 def check_clusters(spark, folder, output):
     train = data.usable(folder, "train_songs")
     order = np.argsort(train.ids)
@@ -200,6 +224,22 @@ def test_clusters_of_shapes_that_a_plain_sample_misses(spark, tmp_path, shape):
     check_clusters(spark, made_up.write_tables(tmp_path, train_songs=songs), f"{tmp_path}/centres")
 
 
+def test_all_rows_move_the_anchors_until_they_rest(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(clusters, "_SAMPLE_ROWS", 60)
+    songs = training_songs(spark, sample_dir)
+    found = clusters.fit_clusters(songs, "song_id", 10)
+    start = clusters._seed_anchors(songs, "song_id", found.stats, 10, seed=0)
+    z = found.stats.z_scores(data.usable(sample_dir, "train_songs").x)
+    first, last, following = (((z[:, None] - c) ** 2).sum(axis=2).min(axis=1).sum() for c in (start, found.anchors, found.centres))
+    assert 0.999 * last < following <= last < 0.95 * first
+
+
+def test_an_anchor_without_members_is_moved(spark, sample_dir):
+    songs = training_songs(spark, sample_dir)
+    anchors = np.outer([0, 1e3, 2e3], np.ones(90))
+    assert clusters._lloyd_step(songs, moments_of(songs), anchors).sizes.all()
+
+
 def test_clusters_find_rare_vectors_among_copies(spark, tmp_path):
     different = made_up.songs(10, 1)
     copies = [(100 + index, *different[0][1:]) for index in range(9000)]
@@ -212,13 +252,28 @@ def test_clusters_find_rare_vectors_among_copies(spark, tmp_path):
 def test_search_tests_and_saves_only_its_winner(spark, folder, tmp_path):
     train, test = sides(folder)
     board = search.model_search(spark, folder, f"{tmp_path}/model").toPandas().sort_values("rank")
-    assert board.validation_mae.is_monotonic_increasing and board.kind.nunique() >= 4 and board.scaling.nunique() == 3
+    assert board.validation_mae.is_monotonic_increasing and board.kind.nunique() == 6 and board.scaling.nunique() == 3
     assert board.chosen.tolist() == board.test_mae.notna().tolist() == [True] + [False] * (len(board) - 1)
-    model = load_model(spark, QuadraticModel, f"{tmp_path}/model")
+    model = search.load_chosen_model(spark, f"{tmp_path}/model")
     assert board.test_mae.iloc[0] == pytest.approx(data.mae(model.predict(test.x), test.y))
     assert board.test_mae.iloc[0] < 0.75 * data.mae(train.y.mean(), test.y)
 
 
+def test_search_lists_every_candidate_with_its_out_of_fold_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(search, "_LASSO_STEPS", 2)
+    board = search.model_search(spark, sample_dir, folds=2).toPandas()
+    assert len(board) == 2 * len(search.CANDIDATES) and board[board.chosen].kind.item() == "spline"
+    assert board["rank"].isna().equals(board.kind == "lasso") and board.problem.notna().equals(board.kind == "lasso")
+    assert set(board.problem.dropna()) == {"the lasso did not converge in 2 steps"}
+
+    songs = training_songs(spark, sample_dir).selectExpr("pmod(xxhash64(features), 2)", "features", "label")
+    folds, x, y = map(np.array, zip(*rows_of(songs)))
+    models = np.array([data.least_squares(x[folds != fold], y[folds != fold]) for fold in range(2)])
+    predictions = (data.design(x) * models[folds]).sum(axis=1)
+    listed = board[(board.kind == "ols") & (board.terms == "linear")].sort_values("limited").validation_mae
+    assert listed.tolist() == pytest.approx([data.mae(predictions, y), data.mae(data.limited(predictions), y)])
+
+
 def test_held_out_songs_do_not_steer_the_search(spark, awkward_dir, untested_dir):
     boards = [search.model_search(spark, folder).drop("rank", "test_mae") for folder in (awkward_dir, untested_dir)]
     assert_rows(boards[0], rows_of(boards[1]), rtol=1e-5)

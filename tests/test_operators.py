@@ -18,7 +18,7 @@ from tests.compare import assert_rows, rows_of
 from yearfit.cli import JOBS
 from yearfit.models import grouped
 from yearfit.models.linear import fit_ols
-from yearfit.operators import blocks, histogram, intervals, quantiles, ranks
+from yearfit.operators import blocks, histogram, intervals, quantiles, ranks, skew
 from yearfit.operators.metrics import bootstrap_mean
 from yearfit.operators.moments import Moments, gram_matrix, moments_of
 from yearfit.operators.skew import split_heavy_keys
@@ -130,7 +130,9 @@ def test_a_far_outlier_is_gap_filled_in_full(spark):
     assert_rows(totals, [(300_004, 300_004, 3)])
 
 
-def test_heavy_keys_are_split_without_changing_the_join(spark):
+@pytest.mark.parametrize("broadcast_keys", [skew.MAX_BROADCAST_KEYS, 0])
+def test_heavy_keys_are_split_without_changing_the_join(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_keys)
     rows = spark.range(3000).withColumn("key", F.when(F.col("id") < 1000, -1).otherwise(F.col("id")))
     partners = spark.range(-1, 2500).select(F.col("id").alias("key"))
     left, right = split_heavy_keys(rows, partners, "key", F.col("id"), rows_per_shard=100)
@@ -139,6 +141,18 @@ def test_heavy_keys_are_split_without_changing_the_join(spark):
     assert right.count() == partners.count() + 9
 
 
+def test_a_burst_for_one_song_is_swept_in_several_ranges(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    swept, sweep = [], intervals.running_totals
+    monkeypatch.setattr(intervals, "running_totals", lambda *call: swept.append(call) or sweep(*call))
+    burst = spark.range(3000).selectExpr("1L AS song", "TIMESTAMP_NTZ '2024-03-01' + id * INTERVAL 1 SECOND AS time")
+    predictions, labels = burst.withColumn("prediction", F.lit(1990.5)), burst.withColumn("label", F.lit(1990))
+    pairs = intervals.pair_errors(predictions, labels, ["song"], F.expr("INTERVAL 1 DAY"))
+    assert_rows(pairs.agg(F.sum("n_pairs"), F.sum("total_error")), [(3000 * 3001 // 2, 3000 * 3001 / 4)])
+    ((points, _, bucket, *_),) = swept
+    assert points.groupBy(bucket).count().agg(F.max("count")).first()[0] < points.count() / 2
+
+
 def test_resamples_do_not_depend_on_partitioning(spark):
     one, many = (bootstrap_mean(spark.range(0, 900, 1, parts), F.sqrt("id"), "id", 200, seed=4) for parts in (1, 7))
     assert_rows(one, rows_of(many), rtol=1e-10)

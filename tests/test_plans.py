@@ -1,11 +1,13 @@
 """The shape of the work: how often a job reads its input, and what its plan shuffles."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
 from tests import made_up
 from yearfit.cli import JOBS
+from yearfit.operators import blocks
 
 
 def final_plan(df) -> str:
@@ -17,6 +19,12 @@ def bytes_read(spark) -> int:
     return sum(files.getBytesRead() for files in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
 
 
+def bytes_of(spark, name: str, *paths) -> int:
+    before = bytes_read(spark)
+    JOBS[name](spark, *map(str, paths)).collect()
+    return bytes_read(spark) - before
+
+
 @pytest.fixture(scope="module")
 def bulky_dir(tmp_path_factory):
     """Training tables so much larger than the rest that the bytes a job reads count its scans of them."""
@@ -24,6 +32,8 @@ def bulky_dir(tmp_path_factory):
     lines = [(song[0], "a.txt", made_up.START, made_up.line_of(*song[2:])) for song in songs]
     folder = tmp_path_factory.mktemp("bulky")
     made_up.write_tables(folder, train_songs=songs, test_songs=songs[:20], train_lines=lines, test_lines=lines[:20])
+    made_up.write_file(folder, "song_summaries", [(*song[:3], 1, 1.0, 1.0, 1.0) for song in songs[:20]], part=1)
+    made_up.write_file(folder, "year_reports", [(i, i, 1950, made_up.START, made_up.START) for i in range(20)], part=1)
     return folder
 
 
@@ -45,7 +55,6 @@ def bulky_dir(tmp_path_factory):
         ("decade_classifier", "train_songs", 1),
         ("cross_validate_ols", "train_songs", 2),
         ("train_test_drift", "train_songs", 2),
-        ("model_search", "train_songs", 3),
         ("feature_quartiles", "train_songs", 4),
     ],
 )
@@ -53,9 +62,45 @@ def test_scans_of_the_training_table(spark, settings, bulky_dir, name, table, sc
     # Vectored reads bypass the file system's byte counter.
     settings({"parquet.hadoop.vectored.io.enabled": False})
     size = sum(file.stat().st_size for file in (bulky_dir / f"{table}.parquet").iterdir())
-    before = bytes_read(spark)
-    JOBS[name](spark, str(bulky_dir)).collect()
-    assert round((bytes_read(spark) - before) / size) == scans
+    assert round(bytes_of(spark, name, bulky_dir) / size) == scans
+
+
+def test_a_search_shares_its_scans_among_folds_and_candidates(spark, settings, bulky_dir):
+    settings({"parquet.hadoop.vectored.io.enabled": False})
+    alone, searching = (bytes_of(spark, name, bulky_dir) for name in ("fit_least_absolute", "model_search"))
+    assert searching < 2 * alone
+
+
+@pytest.mark.parametrize("name", ["evaluate_ols", "evaluate_ols_with_summaries", "refresh_model"])
+def test_many_partitions_cost_no_more_scans(spark, settings, monkeypatch, bulky_dir, name):
+    settings({"parquet.hadoop.vectored.io.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    few = bytes_of(spark, name, bulky_dir)
+    settings({"spark.sql.shuffle.partitions": 64})
+    monkeypatch.setattr(blocks, "MAX_COLLECTED_PARTIALS", 4)
+    assert bytes_of(spark, name, bulky_dir) == pytest.approx(few, rel=0.1)
+
+
+@pytest.mark.parametrize("name", ["refresh_model", "stream_retrain_on_drift"])
+def test_one_late_report_does_not_scan_the_catalogue(spark, settings, tmp_path, name):
+    settings({"parquet.hadoop.vectored.io.enabled": False})
+    folder, output = made_up.write_tables(tmp_path / "in", train_songs=made_up.songs(6000, 1)), f"{tmp_path}/out"
+    JOBS[name](spark, folder, output)
+    made_up.write_file(folder, "year_reports", [(1, 5, 1950, made_up.START, made_up.START)], part=1)
+    catalogue = (tmp_path / "in" / "train_songs.parquet" / "part-0.parquet").stat().st_size
+    assert bytes_of(spark, name, folder, output) < catalogue / 4
+
+
+@pytest.mark.parametrize("name", ["stream_year_counts", "stream_delayed_error"])
+def test_a_late_small_batch_reads_no_more_than_an_early_one(spark, settings, tmp_path, name):
+    settings({"parquet.hadoop.vectored.io.enabled": False})
+    folder, read = made_up.write_tables(tmp_path / "in", saved_models=[(1, made_up.START, [0.0] * 91)]), []
+    for week in range(1, 8):
+        at, ids = made_up.START + timedelta(weeks=week), range(5 * week, 5 * week + 5)
+        made_up.write_file(folder, "song_feed", [(i, i, at, at, [1.0] * 90) for i in ids], week)
+        made_up.write_file(folder, "year_reports", [(i, i, 1990, at, at) for i in ids], week)
+        read.append(bytes_of(spark, name, folder, f"{tmp_path}/out"))
+    assert read[-1] < 1.15 * read[2]
 
 
 @pytest.mark.parametrize("name", ["profile_training_file", "year_histogram", "pair_predictions", "normal_equations"])

@@ -13,6 +13,17 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark, settings, tm
     assert files and all(file.startswith(tmp_path.as_uri()) for file in files)
 
 
+def test_a_scratch_space_is_released_and_its_result_stays(spark, settings, tmp_path):
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, "spark.checkpoint.dir": tmp_path})
+    earlier = session.checkpoint(spark.range(2))
+    with session.scratch_space(spark) as path:
+        with session.scratch_space(spark) as inner_path:
+            inner = session.write_table(session.checkpoint(spark.range(3)), inner_path)
+        result = session.write_table(inner, path)
+    assert (earlier.count(), result.count()) == (2, 3)
+    assert len(list((tmp_path / "yearfit").iterdir())) == 2
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

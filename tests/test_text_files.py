@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from tests import made_up
 from tests.compare import assert_rows, rows_of
 from yearfit import cli
 from yearfit.models.linear import SingularFitError
@@ -149,6 +150,55 @@ def test_ingest_survives_a_stop_and_a_rerun_and_takes_new_files(spark, tmp_path,
     assert len(ingested(spark, output)["train"]) == len(TRAIN) + 1
 
 
+def test_files_of_one_name_in_two_folders_are_two_files(spark, tmp_path):
+    folders = write(tmp_path / "d1", part=TRAIN[:2]), write(tmp_path / "d2", part=TRAIN[2:5])
+    test = write(tmp_path / "test", a=TEST)
+    for folder in folders:
+        ingest.ingest_files(spark, folder, test, f"{tmp_path}/in turn", LENIENT)
+    ledger = ingest.ingest_files(spark, f"{tmp_path}/d?", test, f"{tmp_path}/at once", LENIENT)
+    names = [(f"file:{folder}/part.txt", n) for folder, n in zip(folders, (2, 3))]
+    assert_rows(ledger.select("file_name", "n_lines"), [*names, ("a.txt", 5)])
+    assert ingested(spark, f"{tmp_path}/in turn") == ingested(spark, f"{tmp_path}/at once")
+
+
+def test_a_file_that_grew_is_loaded_on_and_one_that_changed_is_refused(spark, tmp_path):
+    def load(lines, output):
+        ingest.ingest_files(spark, write(tmp_path / "train", a=lines), test, f"{tmp_path}/{output}", LENIENT)
+        return ingested(spark, f"{tmp_path}/{output}")
+
+    test, lines = write(tmp_path / "test", a=TEST), [*TRAIN[:3], "junk", *TRAIN, "junk"]
+    load(lines[:4], "grown")
+    assert load(lines, "grown") == load(lines, "whole")
+    with pytest.raises(ValueError, match="a.txt have changed"):
+        load(["1900,1,1", *lines], "grown")
+
+
+def test_a_table_delivered_in_two_parts_loses_no_line(spark, tmp_path, awkward_dir):
+    tables = made_up.awkward_tables()
+    first, rest = tables["train_lines"][:100], tables["train_lines"][100:]
+    folder = made_up.write_tables(tmp_path / "in", train_lines=first, test_lines=tables["test_lines"])
+    ingest.ingest_song_files(spark, folder, f"{tmp_path}/parts")
+    made_up.write_file(folder, "train_lines", rest, part=1)
+    ingest.ingest_song_files(spark, folder, f"{tmp_path}/parts")
+    ingest.ingest_song_files(spark, awkward_dir, f"{tmp_path}/whole")
+    for table in ingest.INGESTED_SCHEMAS:
+        parts, whole = (ingest.read_ingested(spark, f"{tmp_path}/{name}", table) for name in ("parts", "whole"))
+        assert_rows(parts, rows_of(whole))
+
+
+def test_a_byte_order_mark_spoils_a_first_line_as_it_does_any_other(spark, tmp_path):
+    lines = ["\ufeff" + TRAIN[0], *TRAIN, "\ufeff" + TRAIN[1]]
+    text = write(tmp_path / "text 1%", a=lines, b=TRAIN)
+    (Path(text) / "c.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    landed = [(name, line) for name, own in {"a.txt": lines, "b.txt": TRAIN, "c.gz": lines}.items() for line in own]
+    made_up.write_file(tmp_path, "train_lines", [(n, name, made_up.START, line) for n, (name, line) in enumerate(landed)])
+    for form, path in {"from text": text, "from table": f"{tmp_path}/train_lines.parquet"}.items():
+        ingest.ingest_files(spark, path, path, f"{tmp_path}/{form}", LENIENT)
+    assert ingested(spark, f"{tmp_path}/from text") == ingested(spark, f"{tmp_path}/from table")
+    with pytest.raises(PySparkException, match=r"invalid line \(year\)"):
+        read_labeled(spark, write(tmp_path / "first", a=lines[:2]), STRICT).collect()
+
+
 def test_text_files_as_a_stream(spark, tmp_path, paths):
     for file in Path(paths[0]).iterdir():
         os.utime(file, (0, datetime(2024, 3, 10, 2, 30, tzinfo=UTC).timestamp()))

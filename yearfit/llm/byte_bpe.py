@@ -3,7 +3,6 @@
 import base64
 import hashlib
 import heapq
-import struct
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -39,15 +38,23 @@ class BytePairCodec:
 
     def new_cache(self) -> PieceCache:
         """A cache of merged pieces, for one task's calls of ``encode``."""
-        return PieceCache(lambda pieces: [struct.pack(f"<{len(ids)}i", *ids) for ids in map(self.merge, pieces)])
+
+        def merge_all(pieces: list[bytes]) -> tuple[list[int], list[int]]:
+            ids, counts = [], []
+            for merged in map(self.merge, pieces):
+                ids += merged
+                counts.append(len(merged))
+            return ids, counts
+
+        return PieceCache(merge_all, len(self._tokens), slot_bits=20)
 
     def encode(self, texts: pa.Array, cache: PieceCache) -> pa.Array:
         """The list of ids of each text."""
         data, offsets = raw_bytes(texts)
         cuts = piece_offsets(data, offsets, self.classes)
         pieces = binary_array(data, cuts).dictionary_encode()
-        ids, starts = cache.ids(pieces.dictionary, pieces.indices)
-        return list_array(ids, starts[np.searchsorted(cuts, offsets)])
+        ids, starts = cache.ids(pieces.dictionary, pieces.indices.to_numpy())
+        return list_array(ids.astype(np.int32), starts[np.searchsorted(cuts, offsets)])
 
     def decode(self, id_lists: pa.Array) -> tuple[pa.Array, pa.Array]:
         """The bytes of each list of ids, and where in them each token starts."""

@@ -5,37 +5,60 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from yearfit.llm.batches import raw_bytes
+from yearfit.llm.batches import binary_array, offsets_of, raw_bytes
 
-ID_TYPE = np.dtype("<i4")
+# A slot holds a piece of fewer bytes than this, with its length in the last byte, and at most this many ids.
+_KEY_BYTES = 24
+_MAX_IDS = 12
 
-# Longer pieces are not remembered, which bounds the cache's memory.
-_LONGEST_PIECE = 64
+# For each length, the 64-bit words that keep that many bytes of a key.
+_KEY_MASKS = (255 * np.tri(_KEY_BYTES, k=-1, dtype=np.uint8)).view("<u8")
+_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
 class PieceCache:
-    """Remembers the ids of recently used pieces, in two generations of about ``size`` entries.
+    """A hash table of fixed size from pieces to their ids, in arrays. A new piece evicts the one in its slot.
 
-    ``encode`` turns a list of unknown pieces into one string of ``ID_TYPE`` bytes for each.
+    ``encode`` turns a list of unknown pieces into their ids, end to end, and the number of ids of each.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], size: int = 300_000):
-        self._encode, self._size = encode, size
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+    def __init__(self, encode: Callable[[list[bytes]], tuple], n_ids: int, slot_bits: int = 21):
+        self._encode, self._slot_bits = encode, slot_bits
+        self._keys = np.zeros((2**slot_bits, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((2**slot_bits, _MAX_IDS), np.min_scalar_type(n_ids - 1))
+        self._counts = np.zeros(2**slot_bits, np.uint8)
 
-    def ids(self, distinct: pa.Array, sequence: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def ids(self, distinct: pa.Array, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``distinct[sequence]`` end to end, and the offsets of those pieces among the ids."""
-        pieces = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
-        data, offsets = raw_bytes(pa.array(self._look_up(pieces), pa.large_binary()).take(sequence))
-        return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
-
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._recent) > self._size:
-            self._recent, self._older = {}, self._recent
-        found = list(map(self._recent.get, pieces))
-        absent = {piece: self._older.get(piece) for piece, ids in zip(pieces, found) if ids is None}
-        unknown = [piece for piece, ids in absent.items() if ids is None]
-        absent.update(zip(unknown, self._encode(unknown), strict=True))
-        self._recent.update(item for item in absent.items() if len(item[0]) <= _LONGEST_PIECE)
-        return [absent[piece] if ids is None else ids for piece, ids in zip(pieces, found)]
+        keys, fits = _keys_of(distinct)
+        slots = ((keys ^ keys >> 29) @ _MULTIPLIERS >> 64 - self._slot_bits).astype(np.intp)
+        is_known = fits & (self._keys[slots] == keys).all(axis=1)
+        known, unknown = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        old_counts = self._counts[slots[known]]
+        old_ids = self._ids[slots[known]][np.arange(_MAX_IDS) < old_counts[:, None]]
+        new_ids, new_counts = self._encode(distinct.take(unknown).cast(pa.large_binary()).to_numpy(False).tolist())
+        new_ids, new_counts = np.asarray(new_ids, self._ids.dtype), np.asarray(new_counts, np.int64)
+        self._remember(slots[unknown], keys[unknown], fits[unknown], new_ids, new_counts)
+
+        places = np.empty(len(distinct), np.int32)
+        places[np.append(known, unknown)] = np.arange(len(distinct))
+        bounds = offsets_of(np.append(old_counts, new_counts)) * self._ids.itemsize
+        data, offsets = raw_bytes(binary_array(np.append(old_ids, new_ids), bounds).take(places[sequence]))
+        return data.view(self._ids.dtype), offsets // self._ids.itemsize
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, fits: np.ndarray, ids: np.ndarray, counts: np.ndarray):
+        chosen = np.flatnonzero(fits & (counts <= _MAX_IDS))
+        slots, firsts = np.unique(slots[chosen], return_index=True)
+        chosen = chosen[firsts]
+        self._keys[slots], self._counts[slots] = keys[chosen], counts[chosen]
+        self._ids[slots] = np.pad(ids, (0, _MAX_IDS))[offsets_of(counts)[chosen, None] + np.arange(_MAX_IDS)]
+
+
+def _keys_of(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each piece as a row of 64-bit words, and whether that row holds all of it."""
+    data, offsets = raw_bytes(pieces)
+    lengths = np.minimum(np.diff(offsets), _KEY_BYTES - 1)
+    windows = np.ndarray((len(data) + 1, _KEY_BYTES // 8), "<u8", np.pad(data, (0, _KEY_BYTES)), strides=(1, 8))
+    keys = windows[offsets[:-1]] & _KEY_MASKS[lengths]
+    keys[:, -1] |= (lengths + 1).astype(np.uint64) << 56
+    return keys, lengths == np.diff(offsets)

@@ -13,6 +13,7 @@ so the files of a lost attempt are never read. A shard is a sequence of little-e
 """
 
 import json
+import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -42,7 +43,7 @@ from yearfit.llm.batches import (
     text_chunks,
     text_or_empty,
 )
-from yearfit.llm.piece_cache import ID_TYPE, PieceCache
+from yearfit.llm.piece_cache import PieceCache
 from yearfit.operators.ordering import running_totals
 from yearfit.session import checkpoint, full_uri, scratch_space, write_table
 
@@ -52,7 +53,8 @@ MAGIC = int.from_bytes(b"S8BIDS01", "little")
 SHARD_TOKENS = 2**26
 
 _TOKENS_PER_READ = 2**19
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 128
+_SEPARATOR = "^"
 _MANIFEST = "file string, start bigint, n_docs bigint, n_tokens bigint"
 
 # Encoding these words one by one gives the same ids only if the tokenizer discards the white space between them.
@@ -139,10 +141,11 @@ class _TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = PieceCache(self._encode_words, size=400_000)
+        self._cache = PieceCache(self._encode_words, max(self._tokenizer.get_vocab().values()) + 1)
+        self._separator = self._encode_text(_SEPARATOR)
         spaced_tokens = any(len(token["content"].split()) != 1 for token in json.loads(definition)["added_tokens"])
-        by_words = np.frombuffer(b"".join(self._encode_words(_SPACING_PROBE.encode().split())), ID_TYPE)
-        self._ignores_spacing = not spaced_tokens and by_words.tolist() == self._encode_text(_SPACING_PROBE)
+        by_words = self._encode_each(_SPACING_PROBE.split())[0].tolist()
+        self._ignores_spacing = not spaced_tokens and by_words == self._encode_text(_SPACING_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and each text's offsets."""
@@ -150,26 +153,34 @@ class _TextEncoder:
             words, tokens, offsets = split_words(texts)
             ids, starts = self._cache.ids(words, tokens)
             return ids, starts[offsets]
-        lists = [self._encode_text(text) for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of([len(ids) for ids in lists])
+        ids, counts = self._encode_each(texts.to_pylist())
+        return ids, offsets_of(counts)
 
     def _encode_text(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        packed = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(encoding.ids, ID_TYPE).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-            packed += [data[start:stop] for start, stop in pairwise(cuts.tolist())]
-        return packed
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lists = list(map(self._encode_text, texts))
+        return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
+
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        calls = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words) or 1, _WORDS_PER_CALL))
+        return tuple(map(np.concatenate, zip(*map(self._encode_together, calls))))
+
+    def _encode_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode the words as one text with separators, unless the separator's id would be ambiguous."""
+        ids = np.array(self._encode_text(f" {_SEPARATOR} ".encode().join(words).decode()), np.uint32)
+        cuts = np.flatnonzero(ids == self._separator) if len(self._separator) == 1 else []
+        if not 0 < len(cuts) == len(words) - 1:
+            return self._encode_each([word.decode() for word in words])
+        return np.delete(ids, cuts), np.diff(cuts, prepend=-1, append=len(ids)) - 1
 
 
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> _TextEncoder:
     """One encoder per Python worker, so that its cache serves all of the worker's tasks."""
+    # Spark already runs a task per core, so the library's own threads would only compete with them.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _TextEncoder(definition)
 
 
@@ -182,7 +193,7 @@ def _write_partition(
     def encoded_chunks() -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         for chunk in text_chunks(batches):
             ids, offsets = _worker_encoder(definition.value).encode(chunk["text"])
-            yield chunk["id"], np.insert(ids.view("<u4"), offsets[1:], end_id), np.diff(offsets) + 1
+            yield chunk["id"], np.insert(ids.astype(np.uint32), offsets[1:], end_id), np.diff(offsets) + 1
 
     remaining = encoded_chunks()
     for number, first in enumerate(remaining):

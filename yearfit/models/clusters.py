@@ -1,4 +1,4 @@
-"""K-means on z-scores: seeded on a weighted sample of fixed size, finished by Lloyd steps over all rows."""
+"""K-means on z-scores: a sample only proposes the start, and Lloyd steps over all rows run until they converge."""
 
 from dataclasses import dataclass
 
@@ -14,9 +14,8 @@ _SAMPLE_ROWS = 4096
 _RESTARTS = 2
 # Starting with too many clusters and merging them finds small, distinct groups that k seeds would miss.
 _SEEDS_PER_CLUSTER = 5
-_MAX_SCANS = 20
-# Scanning stops once moving the centres gains less than this share of the summed squared distances.
-_TOLERANCE = 5e-3
+# The steps have converged once another would gain less than this share of the summed squared distances.
+_TOLERANCE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -29,6 +28,11 @@ class Clustering:
     sizes: np.ndarray
     label_means: np.ndarray
 
+    @property
+    def explained(self) -> float:
+        """By how much the clusters lower the summed squared distances."""
+        return self.sizes @ (self.centres**2).sum(axis=1)
+
     def assign(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For a block of raw features, each row's cluster and its distance to that cluster's centre."""
         points = self.stats.z_scores(features)
@@ -42,16 +46,12 @@ def fit_clusters(rows: DataFrame, row_id: str, k: int, seed: int = 0) -> Cluster
     if stats is None:
         raise ValueError(f"cannot form {k} clusters without rows")
     total_squares = (np.diag(stats.scatter)[:-1] / stats.deviations**2).sum()
-    clustering = _lloyd_scan(rows, stats, _seed_anchors(rows, row_id, stats, k, seed))
-    if clustering is None:
-        raise ValueError(f"the vectors are too alike to form {k} clusters")
-    for _ in range(_MAX_SCANS - 1):
-        remaining = total_squares - clustering.sizes @ (clustering.centres**2).sum(axis=1)
-        gained = clustering.sizes @ ((clustering.centres - clustering.anchors) ** 2).sum(axis=1)
-        if gained <= _TOLERANCE * abs(remaining) or not (moved := _lloyd_scan(rows, stats, clustering.centres)):
-            break
-        clustering = moved
-    return clustering
+    clustering = _lloyd_step(rows, stats, _seed_anchors(rows, row_id, stats, k, seed))
+    while True:
+        before, clustering = clustering.explained, _lloyd_step(rows, stats, clustering.centres)
+        next_gain = clustering.sizes @ ((clustering.centres - clustering.anchors) ** 2).sum(axis=1)
+        if next_gain <= _TOLERANCE * (total_squares - clustering.explained) or clustering.explained <= before:
+            return clustering
 
 
 def _weighted_sample(rows: DataFrame, draw: Column, stats: Moments) -> tuple[np.ndarray, np.ndarray]:
@@ -117,15 +117,19 @@ def _merge_down(sizes: np.ndarray, sums: np.ndarray, k: int) -> np.ndarray:
     return sums / sizes[:, None]
 
 
-def _lloyd_scan(rows: DataFrame, stats: Moments, anchors: np.ndarray) -> Clustering | None:
-    """Assign every row to an anchor and average the members; None if an anchor gets none."""
+def _lloyd_step(rows: DataFrame, stats: Moments, anchors: np.ndarray) -> Clustering:
+    """Assign every row to an anchor and average the members. An anchor without any moves to the farthest row."""
 
-    def summarize(features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def summarize(features: np.ndarray, labels: np.ndarray) -> tuple:
         points = stats.z_scores(features)
-        return member_sums(np.column_stack([points, labels]), nearest_centre(points, anchors), len(anchors))
-
-    sizes, sums = sum_blocks(rows.select("features", "label"), summarize)
-    if not sizes.all():
-        return None
-    means = sums / sizes[:, None]
-    return Clustering(stats, anchors, means[:, :-1], sizes, means[:, -1])
+        clusters = nearest_centre(points, anchors)
+        farthest = Reservoir.of(1, -np.linalg.norm(points - anchors[clusters], axis=1), points)
+        return *member_sums(np.column_stack([points, labels]), clusters, len(anchors)), farthest
+
+    for _ in range(2 * len(anchors)):
+        sizes, sums, farthest = sum_blocks(rows.select("features", "label"), summarize)
+        if sizes.all():
+            means = sums / sizes[:, None]
+            return Clustering(stats, anchors, means[:, :-1], sizes, means[:, -1])
+        anchors = np.vstack([np.delete(anchors, sizes.argmin(), axis=0), farthest.vectors])
+    raise ValueError(f"the vectors are too alike to form {len(anchors)} clusters")

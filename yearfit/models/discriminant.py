@@ -1,14 +1,14 @@
-"""Class probabilities by linear discriminant analysis, which needs only each class's moments."""
+"""Class probabilities by linear discriminant analysis, which needs one scatter matrix and each class's mean."""
 
 import math
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from yearfit.operators.moments import moments_by
+from yearfit.operators.blocks import sum_blocks
+from yearfit.operators.centroids import member_sums
+from yearfit.operators.moments import Moments
 
 
 @dataclass(frozen=True)
@@ -28,17 +28,22 @@ class DiscriminantModel:
 
 
 def fit_discriminant(train: DataFrame, class_of: Column) -> DiscriminantModel | None:
-    """Fit labelled rows in one scan, however unequal the classes are; None if there are no rows."""
-    by_class = moments_by(train, class_of)
-    if not by_class:
+    """Fit labelled rows in one scan; None if there are none. A task holds no more per class than the model does."""
+
+    def summarize(classes: np.ndarray, features: np.ndarray, labels: np.ndarray) -> tuple[Moments, dict]:
+        distinct, which = np.unique(classes, return_inverse=True)
+        sums = np.column_stack(member_sums(features, which, len(distinct)))
+        return Moments.of(features, labels), dict(zip(distinct.tolist(), sums))
+
+    overall, by_class = sum_blocks(train.select(class_of, "features", "label"), summarize) or (None, None)
+    if overall is None:
         return None
-    overall = reduce(operator.add, by_class.values())
-    scales = overall.deviations
-    centres = overall.z_scores(np.array([stats.feature_means for stats in by_class.values()]))
-    within = sum(stats.scatter[:-1, :-1] for stats in by_class.values()) / overall.n / np.outer(scales, scales)
+    classes, scales = sorted(by_class), overall.deviations
+    sizes, sums = np.split(np.array([by_class[name] for name in classes]), [1], axis=1)
+    centres, priors = overall.z_scores(sums / sizes), sizes.ravel() / overall.n
+    within = overall.scatter[:-1, :-1] / overall.n / np.outer(scales, scales) - centres.T * priors @ centres
     # The eigenvalues of a sample correlation matrix are off by about this much; adding it curbs overconfidence.
     shrinkage = 2 * math.sqrt(overall.width / overall.n)
     weights = np.linalg.solve(within + shrinkage * np.eye(overall.width), centres.T).T
-    priors = np.array([stats.n for stats in by_class.values()]) / overall.n
     offsets = np.log(priors) - (weights * centres).sum(axis=1) / 2
-    return DiscriminantModel(np.array(list(by_class)), overall.feature_means, weights / scales, offsets)
+    return DiscriminantModel(np.array(classes), overall.feature_means, weights / scales, offsets)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from yearfit.operators.blocks import map_blocks
 from yearfit.operators.metrics import absolute_error
 from yearfit.operators.skew import split_heavy_keys
+from yearfit.session import checkpoint
 
 ROWS_PER_SHARD = 1_000_000
 # A group is not fitted if the determinant of its features' correlation matrix is smaller than this.
@@ -22,16 +23,13 @@ def fit_per_group(rows: DataFrame, key: str, width: int, min_rows: int) -> DataF
     the features are nearly dependent. No group's rows are ever gathered: moments are aggregated map-side,
     and the join that scores the rows splits heavy keys. Meant for a handful of features.
     """
-    models = map_blocks(
-        _group_moments(rows, key, width).where(F.col("n") >= min_rows),
-        _solve_groups,
-        f"{key} bigint, fitted boolean, coefficients array<double>",
-    )
+    moments = checkpoint(_group_moments(rows, key, width).where(F.col("n") >= min_rows))
+    models = map_blocks(moments, _solve_groups, f"{key} bigint, fitted boolean, coefficients array<double>")
     names = [f"c{pos}" for pos in range(width + 1)]
     coefficients = [F.when(F.col("fitted"), F.col("coefficients")[pos]).alias(name) for pos, name in enumerate(names)]
     models = models.select(key, *coefficients)
     # Salting by scan partition also spreads rows that are exact copies of each other.
-    rows, models = split_heavy_keys(rows, models, key, F.spark_partition_id(), ROWS_PER_SHARD)
+    rows, models = split_heavy_keys(rows, models, key, F.spark_partition_id(), ROWS_PER_SHARD, sizes=moments)
     prediction = sum((F.col("features")[pos] * F.col(names[pos]) for pos in range(width)), F.col(names[-1]))
     return (
         rows.join(models, [key, "shard"])

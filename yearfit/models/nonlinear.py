@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from yearfit.models.linear import require_rows
 from yearfit.models.shrinkage import ridge
-from yearfit.operators.blocks import sum_blocks
 from yearfit.operators.moments import Moments, moments_of
+from yearfit.operators.scans import Steps, run_steps
 
 # Where the spline may bend, in standard deviations of the index from its mean.
 _KNOTS = np.array([-3.0, -2.0, -1.25, -0.5, 0.0, 0.5, 1.0, 1.5])
@@ -29,10 +29,13 @@ class SplineModel:
     knots: np.ndarray
     weights: np.ndarray
     intercept: float
+    lo: float = -np.inf
+    hi: float = np.inf
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        """Predictions for a block of features."""
-        return _row_dots(_spline_terms(features, self.index_weights, self.knots), self.weights) + self.intercept
+        """Predictions for a block of features, limited to ``lo..hi``."""
+        raw = _row_dots(_spline_terms(features, self.index_weights, self.knots), self.weights) + self.intercept
+        return raw.clip(self.lo, self.hi)
 
 
 @dataclass(frozen=True)
@@ -45,14 +48,21 @@ class QuadraticModel:
     hi: float = np.inf
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        """Predictions for a block of features; a column of them per column of coefficients, if there are several."""
-        linear = quadratic_terms(features, self.centres) @ self.coefficients[:-1] + self.coefficients[-1]
-        return linear.clip(self.lo, self.hi)
+        """Predictions for a block of features. The products are summed as a quadratic form, not spelled out."""
+        width, leading = features.shape[1], features[:, : len(self.centres)] - self.centres
+        form = np.zeros((len(self.centres),) * 2)
+        form[np.triu_indices(len(form))] = self.coefficients[width:-1]
+        raw = features @ self.coefficients[:width] + (leading @ form * leading).sum(axis=1) + self.coefficients[-1]
+        return raw.clip(self.lo, self.hi)
 
 
 def fit_spline_model(train: DataFrame) -> SplineModel:
     """Fit labelled rows in two scans: one finds the index, the other all weights given the index."""
-    stats = require_rows(moments_of(train))
+    return run_steps(train, spline_steps(require_rows(moments_of(train))))
+
+
+def spline_steps(stats: Moments) -> Steps:
+    """The second scan of ``fit_spline_model``, given the rows' moments."""
     penalty = _PRIOR_ROWS / stats.n
     index_weights = ridge(stats, penalty).weights
     spread = np.sqrt(max(index_weights @ stats.scatter[:-1, :-1] @ index_weights, 0.0) / stats.n)
@@ -61,7 +71,7 @@ def fit_spline_model(train: DataFrame) -> SplineModel:
     def summarize(features: np.ndarray, labels: np.ndarray) -> Moments:
         return Moments.of(_spline_terms(features, index_weights, knots), labels)
 
-    outer = ridge(sum_blocks(train.select("features", "label"), summarize), penalty)
+    outer = ridge((yield summarize), penalty)
     return SplineModel(index_weights, knots, outer.weights, outer.intercept)
 
 

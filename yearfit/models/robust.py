@@ -6,6 +6,7 @@ table: no lineage builds up, and a lost executor costs only its running tasks.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from yearfit.models.linear import LinearModel, solve_ols
 from yearfit.operators.blocks import sum_blocks
 from yearfit.operators.moments import Moments, moments_of
+from yearfit.operators.scans import Steps, run_steps
 
 # Fractions of a Newton step that one scan tries side by side, which saves a separate line search.
 _STEP_LENGTHS = np.array([1.0, 0.6, 0.3, 0.12, 0.04])
@@ -21,6 +23,7 @@ _STEP_LENGTHS = np.array([1.0, 0.6, 0.3, 0.12, 0.04])
 _SHARPEN = 0.3
 _BACK_OFF = 0.02
 _MAX_SCANS = 200
+_TOLERANCE = 4e-4
 # An error this small relative to the labels' spread is a perfect fit.
 _NEGLIGIBLE = 1e-9
 
@@ -63,20 +66,24 @@ class _SmoothedLoss:
         return abs(self.absolute - dual) + self.descent @ step
 
 
-def fit_least_absolute(train: DataFrame, tolerance: float = 4e-4) -> tuple[LinearModel, float]:
+def fit_least_absolute(train: DataFrame, tolerance: float = _TOLERANCE) -> tuple[LinearModel, float]:
     """The linear model of least mean absolute error, to a relative ``tolerance``, and that error.
 
     Starting from least squares, Newton's method minimises a smoothed absolute value that is sharpened
     as it goes. Large tables need about six scans.
     """
-    stats = moments_of(train)
+    return run_steps(train, least_absolute_steps(moments_of(train), tolerance))
+
+
+def least_absolute_steps(stats: Moments | None, tolerance: float = _TOLERANCE) -> Steps:
+    """The scans of ``fit_least_absolute`` after the first, given the rows' moments."""
     start = solve_ols(stats)
     negligible = _NEGLIGIBLE * stats.stddev[-1]
     point = np.append(start.weights * stats.deviations, 0.0)
     smoothing = max(start.rmse(stats) / 8, negligible) or 1.0
     candidates, step, best = [point], None, None
     for _ in range(_MAX_SCANS):
-        losses = _smoothed_losses(train, stats, candidates, smoothing)
+        losses = yield partial(_smoothed_losses, stats, candidates, smoothing)
         index = min(range(len(losses)), key=lambda i: losses[i].smoothed)
         if best is not None and losses[index].smoothed > best.smoothed:
             step = step * _BACK_OFF
@@ -116,12 +123,8 @@ def _moments_within(train: DataFrame, model: LinearModel, limit: float) -> Momen
 
 
 def _smoothed_losses(
-    train: DataFrame, stats: Moments, points: Sequence[np.ndarray], smoothing: float
+    stats: Moments, points: Sequence[np.ndarray], smoothing: float, features: np.ndarray, labels: np.ndarray
 ) -> tuple[_SmoothedLoss, ...]:
-    """One scan. A point holds weights on the z-scores and, last, an offset from the mean label."""
-
-    def summarize(features: np.ndarray, labels: np.ndarray) -> tuple[_SmoothedLoss, ...]:
-        design = np.column_stack([stats.z_scores(features), np.ones(len(labels))])
-        return tuple(_SmoothedLoss.of(design, labels - stats.label_mean - design @ p, smoothing) for p in points)
-
-    return sum_blocks(train.select("features", "label"), summarize)
+    """One block's losses. A point holds weights on the z-scores and, last, an offset from the mean label."""
+    design = np.column_stack([stats.z_scores(features), np.ones(len(labels))])
+    return tuple(_SmoothedLoss.of(design, labels - stats.label_mean - design @ point, smoothing) for point in points)

@@ -23,7 +23,7 @@ from yearfit.session import ship_package
 # At most this many partial sums are collected; more are first added up on the executors.
 MAX_COLLECTED_PARTIALS = 16
 
-# Keyed sums are for small domains such as years or folds. A larger one is refused before it fills memory.
+# Keyed sums are for small domains such as weeks or folds. A larger one is refused before it is collected.
 MAX_SUMMARY_BYTES = 256 * 2**20
 
 
@@ -72,12 +72,15 @@ def block_udf(compute: Callable[..., np.ndarray], return_type: str) -> Callable[
     return F.arrow_udf(compute_block, return_type)
 
 
-def map_blocks(df: DataFrame, transform: Callable[..., Sequence[np.ndarray]], schema: str) -> DataFrame:
-    """Lazily replace each block by ``transform(*columns)``, which returns the columns of ``schema``."""
+def map_blocks(
+    df: DataFrame, transform: Callable[..., Sequence[np.ndarray]], schema: str, max_rows: int = 2**31
+) -> DataFrame:
+    """Lazily replace each block of at most ``max_rows`` by ``transform(*columns)``, the columns of ``schema``."""
     fields = arrow_schema(schema)
 
     def transform_all(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (to_block(transform(*to_numpy(block)), fields) for block in blocks)
+        parts = (block.slice(start, max_rows) for block in blocks for start in range(0, len(block), max_rows))
+        return (to_block(transform(*to_numpy(part)), fields) for part in parts)
 
     return _map_in_arrow(df, transform_all, schema)
 

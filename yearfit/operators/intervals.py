@@ -48,20 +48,27 @@ def _join(predictions: DataFrame, labels: DataFrame, keys: list[str], horizon: C
 
 
 def _sweep(predictions: DataFrame, labels: DataFrame, keys: list[str], horizon: Column) -> DataFrame:
-    """Each label opens and closes an interval, and a prediction reads off how many are open per label value."""
+    """Each label opens and closes an interval, and a prediction reads off how many are open per label value.
+
+    Equal rows are counted first, and the rest is cut into ranges of equal size, so no burst stays in one task.
+    """
     values = labels.select(*keys, "label").distinct()
-    predictions, values = split_heavy_keys(predictions, values, keys[0], F.spark_partition_id(), ROWS_PER_SHARD)
+    predictions, labels = (side.groupBy(side.columns).agg(F.count("*").alias("n")) for side in (predictions, labels))
+    salt = F.xxhash64("time", "prediction")
+    predictions, values = split_heavy_keys(checkpoint(predictions), values, keys[0], salt, ROWS_PER_SHARD)
     asks = predictions.join(values, [*keys, "shard"]).select(
-        *keys, "label", "prediction", F.inline(F.array(_point(F.col("time"), _ASKS, 0)))
+        *keys, "label", "prediction", "n", F.inline(F.array(_point(F.col("time"), _ASKS, 0)))
     )
     ends = F.array(_point(F.col("time") - horizon, _OPENS, 1), _point(F.col("time"), _CLOSES, -1))
     points = asks.unionByName(labels.select(*keys, "label", F.inline(ends)), allowMissingColumns=True)
-    hour = F.unix_date(F.col("time").cast("date")).cast("bigint") * 24 + F.hour("time")
-    swept = running_totals(points, {"n_pairs": "change"}, hour, ["time", "kind"], [*keys, "label"])
-    return swept.where((F.col("kind") == _ASKS) & (F.col("n_pairs") > 0)).select(
-        "time", "n_pairs", (F.col("n_pairs") * absolute_error()).alias("total_error")
+    ranged = points.repartitionByRange(*keys, "label", "time", "kind", "prediction")
+    stored = checkpoint(ranged.withColumn("range", F.spark_partition_id()))
+    swept = running_totals(stored, {"open": "change"}, F.col("range"), ["time", "kind"], [*keys, "label"])
+    n_pairs = F.col("open") * F.col("n")
+    return swept.where((F.col("kind") == _ASKS) & (n_pairs > 0)).select(
+        "time", n_pairs.alias("n_pairs"), (n_pairs * absolute_error()).alias("total_error")
     )
 
 
 def _point(time: Column, kind: int, change: int) -> Column:
-    return F.struct(time.alias("time"), F.lit(kind).alias("kind"), F.lit(change).alias("change"))
+    return F.struct(time.alias("time"), F.lit(kind).alias("kind"), (change * F.col("n")).alias("change"))

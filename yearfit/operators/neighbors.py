@@ -1,9 +1,11 @@
-"""Approximate nearest neighbours by recursive partitioning, without comparing all pairs.
+"""Approximate nearest neighbours by recursive partitioning.
 
-The stored rows are divided into cells around sampled centres, and each query visits its few nearest
-cells. How few is measured on trial queries, for a target recall, rather than assumed. A cell that is
-still too large for one task is divided again in the same way, so the work per task stays bounded as the
-table grows. Inside a cell the search is exact.
+The stored rows are divided into cells around sampled centres, and each query visits its few nearest cells. How few
+is measured on trial queries, for a target recall, rather than assumed: a few percent of the pairs are compared
+where the rows form clusters, and up to half where they are spread evenly over many dimensions. A cell that is too
+large for one task is divided again in the same way, and in the end dealt at random, so no task's work is unbounded.
+
+A query travels to its cells as a half-precision code. Full vectors are joined only to rank its final shortlist.
 """
 
 import math
@@ -29,24 +31,26 @@ from yearfit.session import checkpoint
 MAX_CELL_ROWS = 32_768
 MAX_VISITORS = 8_192
 
-# The share of true neighbours that each level of division should keep within reach.
-_RECALL_PER_LEVEL = 0.95
+# The share of true neighbours that may be missed. A level of division that is not the last takes half of what is left.
+_MISS_RATE = 0.13
+# A shortlist has this many rows to spare, for those that rounding the query puts in the wrong order.
+_SPARE = 2
 _TRIAL_QUERIES = 256
-# n rows are divided into about sqrt(n) / 2 cells, and into 1,024 at most, learnt from 64 samples a cell.
+# n rows are divided into about sqrt(n) cells, and into 1,024 at most, learnt from 64 samples a cell.
 _SAMPLES_PER_CELL = 64
 _MAX_SAMPLE = 1024 * _SAMPLES_PER_CELL
-# A cell's number is its parent's followed by 11 more bits, so five levels fit a bigint.
+# A cell's number is its parent's followed by 11 more bits, so four levels and a random deal fit a bigint.
 _BITS_PER_LEVEL = 11
 _FIRST_CELL = 1 << _BITS_PER_LEVEL
-_MAX_LEVELS = 5
+_MAX_LEVELS = 4
+_DEAL_BITS = 18
 
-_LIST_COLUMNS = ("distance", "neighbor_id", "neighbor_label")
-_LISTS_SCHEMA = "distance array<double>, neighbor_id array<bigint>, neighbor_label array<int>"
+_LISTS_SCHEMA = "distance array<float>, neighbor_id array<bigint>"
 
 
 @dataclass(frozen=True)
 class _Shortlists:
-    """Each trial query's ``k`` nearest rows so far: matrices of their distances, ids, labels and cells."""
+    """Each trial query's ``k`` nearest rows so far: matrices of their distances, ids and cells."""
 
     k: int
     columns: tuple[np.ndarray, ...]
@@ -71,9 +75,16 @@ class NeighborSearch:
         Both inputs have a unique ``id`` and ``features``, and the stored rows an integer ``label``.
         ``neighbors`` holds ``distance, neighbor_id, neighbor_label`` structs in ascending order.
         """
-        candidates = self._candidates(stored.select("id", "label", "features"), queries.select("id", "features"))
-        lists = F.collect_list(F.arrays_zip(*_LIST_COLUMNS))
-        return candidates.groupBy("id").agg(F.slice(F.sort_array(F.flatten(lists)), 1, self.k).alias("neighbors"))
+        stored, queries = stored.select("id", "label", "features"), queries.select("id", "features")
+        lists = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("distance", "neighbor_id"))))
+        best = F.explode(F.slice(lists, 1, self.k + _SPARE)["neighbor_id"]).alias("neighbor_id")
+        shortlists = checkpoint(self._candidates(stored.drop("label"), queries).groupBy("id").agg(best))
+        named = stored.toDF("neighbor_id", "neighbor_label", "neighbor")
+        shortlists, named = split_heavy_keys(shortlists, named, "neighbor_id", F.xxhash64("id"), MAX_VISITORS)
+        measure = block_udf(lambda one, other: np.linalg.norm((one - other) / self.stats.deviations, axis=1), "double")
+        pairs = shortlists.join(named, ["neighbor_id", "shard"]).join(queries, "id")
+        ranked = F.sort_array(F.collect_list(F.struct("distance", "neighbor_id", "neighbor_label")))
+        return pairs.withColumn("distance", measure("features", "neighbor")).groupBy("id").agg(ranked.alias("neighbors"))
 
     def _candidates(self, stored: DataFrame, queries: DataFrame) -> DataFrame:
         """Lists of nearby stored rows, one for each query and cell that it visits."""
@@ -81,21 +92,28 @@ class NeighborSearch:
         drawn = queries.select(uniform_draw(self.seed, "id"), "features")
         trials = sum_blocks(drawn, lambda draws, features: Reservoir.of(_TRIAL_QUERIES, draws, features))
         if trials is None:
-            return table_from_columns(spark, f"id bigint, {_LISTS_SCHEMA}", [], [], [], [])
-        size = min(_SAMPLES_PER_CELL * math.sqrt(self.stats.n) / 2, _MAX_SAMPLE)
+            return table_from_columns(spark, f"id bigint, {_LISTS_SCHEMA}", [], [], [])
+        size = min(_SAMPLES_PER_CELL * math.sqrt(self.stats.n), _MAX_SAMPLE)
         centres = self._learn_centres(sample_matrix(stored, "features", self.stats.n, size, self.seed))
         sizes, truth = self._measure(stored, centres, trials.vectors)
-        probes = self._probes_needed(trials.vectors, centres, truth.columns[-1])
+        crowded = table_from_columns(spark, "cell bigint, count bigint", _FIRST_CELL + np.arange(len(sizes)), sizes)
+        crowded = crowded.where(F.col("count") > MAX_CELL_ROWS)
+        miss_rate = _MISS_RATE / 2 if sizes.max() > MAX_CELL_ROWS else _MISS_RATE
+        probes = self._probes_needed(trials.vectors, centres, truth.columns[-1], miss_rate)
 
         found, queries = self._answer_repeated(queries, trials.vectors, truth)
         members = stored.withColumn("cell", self._first_cells(centres, None))
-        visits = queries.withColumn("cell", self._first_cells(centres, probes))
-        crowded = table_from_columns(spark, "cell bigint", _FIRST_CELL + np.flatnonzero(sizes > MAX_CELL_ROWS))
-        for _ in range(_MAX_LEVELS - 1):
+        coded = queries.withColumn("code", block_udf(self._encode, "array<smallint>")("features"))
+        visits = coded.withColumn("cell", self._first_cells(centres, probes)).drop("features")
+        for level in range(1, _MAX_LEVELS + 1):
             if crowded.isEmpty():
                 break
             found.append(self._search(*(side.join(crowded, "cell", "left_anti") for side in (members, visits))))
-            members, visits = self._divide(*(side.join(crowded, "cell", "left_semi") for side in (members, visits)))
+            if level == _MAX_LEVELS:
+                members, visits = _deal(members, visits, crowded)
+                break
+            sides = (side.join(crowded, "cell", "left_semi") for side in (members, visits))
+            members, visits = self._divide(*sides, miss_rate / 2**level)
             crowded = checkpoint(members.groupBy("cell").count().where(F.col("count") > MAX_CELL_ROWS))
         return reduce(DataFrame.unionByName, found, self._search(members, visits))
 
@@ -110,19 +128,19 @@ class NeighborSearch:
     def _measure(self, stored: DataFrame, centres: np.ndarray, trials: np.ndarray) -> tuple[np.ndarray, _Shortlists]:
         """One scan of the stored rows for the cells' sizes and the trial queries' true neighbours."""
 
-        def summarize(ids: np.ndarray, labels: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, _Shortlists]:
+        def summarize(ids: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, _Shortlists]:
             cells = self._route(features, centres, None).ravel()
             distances, nearest = self._nearest(trials, features)
-            lists = _Shortlists(self.k, (distances, ids[nearest], labels[nearest], cells[nearest]))
+            lists = _Shortlists(self.k, (distances, ids[nearest], cells[nearest]))
             return np.bincount(cells, minlength=len(centres)), lists
 
         return sum_blocks(stored, summarize)
 
-    def _probes_needed(self, trials: np.ndarray, centres: np.ndarray, true_cells: np.ndarray) -> int:
+    def _probes_needed(self, trials: np.ndarray, centres: np.ndarray, true_cells: np.ndarray, miss_rate: float) -> int:
         """How many cells the trial queries must visit to reach enough of the cells of their true neighbours."""
         place_of_cell = np.argsort(self._route(trials, centres, len(centres)), axis=1)
         places = np.take_along_axis(place_of_cell, true_cells, axis=1)
-        return int(np.quantile(places, _RECALL_PER_LEVEL, method="higher")) + 1
+        return int(np.quantile(places, 1 - miss_rate, method="higher")) + 1
 
     @staticmethod
     def _answer_repeated(queries: DataFrame, trials: np.ndarray, truth: _Shortlists) -> tuple[list, DataFrame]:
@@ -133,7 +151,8 @@ class NeighborSearch:
         _, firsts, counts = np.unique(trials, axis=0, return_index=True, return_counts=True)
         if counts.max() == 1:
             return [], queries
-        columns = [list(column[firsts[counts > 1]]) for column in (trials, *truth.columns[:-1])]
+        distances, ids, _ = truth.columns
+        columns = [list(column[firsts[counts > 1]]) for column in (trials, distances.astype(np.float32), ids)]
         schema = f"features array<double>, {_LISTS_SCHEMA}"
         known = F.broadcast(table_from_columns(queries.sparkSession, schema, *columns))
         return [queries.join(known, "features").drop("features")], queries.join(known, "features", "left_anti")
@@ -142,12 +161,12 @@ class NeighborSearch:
         route = block_udf(lambda features: _FIRST_CELL + self._route(features, centres, probes), "array<smallint>")
         return F.explode(route("features").cast("array<bigint>"))
 
-    def _divide(self, members: DataFrame, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _divide(self, members: DataFrame, visits: DataFrame, miss_rate: float) -> tuple[DataFrame, DataFrame]:
         """Move the members and the visitors of some cells into the parts of those cells."""
         # No centre can separate copies of a vector, but only the k with the lowest ids need ever be listed.
         members = checkpoint(top_per_group(members, "features", ["id"], self.k).drop("rank"))
         size = F.count("*")
-        rate = F.least(_SAMPLES_PER_CELL * F.sqrt(size) / 2, F.lit(_MAX_SAMPLE)) / size
+        rate = F.least(_SAMPLES_PER_CELL * F.sqrt(size), F.lit(_MAX_SAMPLE)) / size
         rates = checkpoint(members.groupBy("cell").agg(rate.alias("rate")))
         samples = members.join(rates, "cell").where(uniform_draw(self.seed, "cell", "id") <= F.col("rate"))
         schema = "cell bigint, centres array<double>, probes int"
@@ -160,7 +179,8 @@ class NeighborSearch:
                 # Neighbours lie farther apart in a sample than in the cell, so this errs on the safe side.
                 trials = np.random.default_rng(self.seed).permutation(sample)[:_TRIAL_QUERIES]
                 others = nearest_few(self.stats.z_scores(trials), self.stats.z_scores(sample), self.k + 1)[:, 1:]
-                probes = self._probes_needed(trials, centres, self._route(sample, centres, None).ravel()[others])
+                true_cells = self._route(sample, centres, None).ravel()[others]
+                probes = self._probes_needed(trials, centres, true_cells, miss_rate)
             return pa.table(to_block([[key[0].as_py()], [centres.ravel()], [probes]], fields))
 
         splits = checkpoint(samples.groupBy("cell").applyInArrow(learn, schema))
@@ -174,9 +194,9 @@ class NeighborSearch:
         def route(shard: pa.Table, split: pa.Table) -> pa.Table:
             if not shard.num_rows:
                 return fields.empty_table()
-            cells, ids, features = to_numpy(shard.select(["cell", "id", "features"]))
+            cells, ids = to_numpy(shard.select(["cell", "id"]))
             centres, (probes,) = to_numpy(split.select(["centres", "probes"]))
-            parts = self._route(features, centres.reshape(-1, self.stats.width), probes)
+            parts = self._route(self._vectors(shard), centres.reshape(-1, self.stats.width), probes)
             return pa.table(to_block([cells, ids, parts], fields))
 
         routes = _by_cell(rows, splits).applyInArrow(route, schema)
@@ -184,20 +204,30 @@ class NeighborSearch:
         return checkpoint(moved.withColumn("cell", F.shiftleft("cell", _BITS_PER_LEVEL) + F.col("part"))[rows.columns])
 
     def _search(self, members: DataFrame, visits: DataFrame) -> DataFrame:
-        """For every visit of a query to a cell, the cell's ``k`` nearest members."""
+        """For every visit of a query to a cell, the cell's ``k`` nearest members and their approximate distances."""
         schema = f"id bigint, {_LISTS_SCHEMA}"
         fields = arrow_schema(schema)
 
         def search_cell(visitors: pa.Table, held: pa.Table) -> pa.Table:
             if not visitors.num_rows or not held.num_rows:
                 return fields.empty_table()
-            query_ids, asked = to_numpy(visitors.select(["id", "features"]))
-            ids, labels, features = to_numpy(held.sort_by("id").select(["id", "label", "features"]))
-            distances, nearest = self._nearest(asked, features)
-            return pa.table(to_block([query_ids, distances, ids[nearest], labels[nearest]], fields))
+            ids, features = to_numpy(held.sort_by("id").select(["id", "features"]))
+            distances, nearest = self._nearest(self._vectors(visitors), features)
+            return pa.table(to_block([visitors["id"].to_numpy(), distances.astype(np.float32), ids[nearest]], fields))
 
         return _by_cell(visits, members).applyInArrow(search_cell, schema)
 
+    def _encode(self, features: np.ndarray) -> np.ndarray:
+        """Half-precision z-scores as integers. One too far out to fit is drawn in along its direction."""
+        points = self.stats.z_scores(features)
+        excess = np.maximum(np.abs(points).max(axis=1, keepdims=True) / 2**15, 1)
+        return (points / excess).astype(np.float16).view(np.int16)
+
+    def _vectors(self, rows: pa.Table) -> np.ndarray:
+        if "features" in rows.column_names:
+            return as_matrix(rows["features"])
+        return as_matrix(rows["code"]).view(np.float16) * self.stats.deviations + self.stats.feature_means
+
     def _route(self, features: np.ndarray, centres: np.ndarray, probes: int | None) -> np.ndarray:
         """A matrix of centre indexes: the ``probes`` that each query visits or, without any, each row's own."""
         points = self.stats.z_scores(features)
@@ -210,6 +240,17 @@ class NeighborSearch:
         return np.column_stack([np.linalg.norm(asked - held[column], axis=1) for column in nearest.T]), nearest
 
 
+def _deal(members: DataFrame, visits: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal the members of cells that division left crowded into random parts, all of which their visitors visit."""
+    parts = F.ceil(F.col("count") / MAX_CELL_ROWS)
+
+    def moved(side: DataFrame, part: Column) -> DataFrame:
+        dealt = side.join(crowded, "cell").withColumn("part", part)
+        return dealt.withColumn("cell", F.shiftleft("cell", _DEAL_BITS) + F.col("part"))[side.columns]
+
+    return moved(members, F.pmod(F.xxhash64("id"), parts)), moved(visits, F.explode(F.sequence(F.lit(0), parts - 1)))
+
+
 def _by_cell(rows: DataFrame, partners: DataFrame) -> PandasCogroupedOps:
     """Cogroup bounded shards of each cell's ``rows`` with all of the cell's ``partners``."""
     rows, partners = split_heavy_keys(rows, partners, "cell", F.xxhash64("id"), MAX_VISITORS)

@@ -3,29 +3,30 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The list of heavy keys is broadcast, so it has a fixed length. A key that misses it has at most
-# 1 / MAX_HEAVY_KEYS of the rows, and is joined whole.
-MAX_HEAVY_KEYS = 100_000
+from yearfit.session import checkpoint
+
+# A list of heavy keys is broadcast up to this length. A longer one is stored and joined by a shuffle.
+MAX_BROADCAST_KEYS = 100_000
 
 
 def split_heavy_keys(
-    rows: DataFrame, partners: DataFrame, key: str, salt: Column, rows_per_shard: int
+    rows: DataFrame, partners: DataFrame, key: str, salt: Column, rows_per_shard: int, sizes: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides a ``shard`` column; matching on ``key, shard`` then equals matching on ``key``.
 
     The ``rows`` of a heavy key are dealt into shards of about ``rows_per_shard`` by the integer ``salt``,
     and its ``partners`` are repeated in each of them. Other keys stay whole, in shard 0. Rows with a null
-    key match nothing, so they are simply scattered.
+    key match nothing, so they are simply scattered. Known ``sizes``, as ``key, n``, save a scan of the rows.
     """
-    sizes = rows.groupBy(key).agg(F.ceil(F.count(key) / rows_per_shard).alias("shards"))
-    heavy = sizes.where(F.col("shards") > 1).orderBy(F.desc("shards")).limit(MAX_HEAVY_KEYS).toArrow()
-    shards = F.coalesce("shards", F.lit(1)) if heavy.num_rows else F.lit(1).cast("bigint")
+    sizes = rows.groupBy(key).agg(F.count(key).alias("n")) if sizes is None else sizes
+    heavy = sizes.where(F.col("n") > rows_per_shard).select(key, F.ceil(F.col("n") / rows_per_shard).alias("shards"))
+    listed = heavy.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    is_whole = listed.num_rows <= MAX_BROADCAST_KEYS
+    heavy = F.broadcast(rows.sparkSession.createDataFrame(listed)) if is_whole else checkpoint(heavy)
+    shards = F.coalesce("shards", F.lit(1)) if listed.num_rows else F.lit(1).cast("bigint")
 
     def with_shard(side: DataFrame, shard: Column) -> DataFrame:
-        columns = side.columns
-        if heavy.num_rows:
-            side = side.join(F.broadcast(side.sparkSession.createDataFrame(heavy)), key, "left")
-        return side.select(*columns, shard.alias("shard"))
+        return (side.join(heavy, key, "left") if listed.num_rows else side).select(*side.columns, shard.alias("shard"))
 
     own_shard = F.when(F.col(key).isNull(), salt).otherwise(F.pmod(salt, shards))
     return with_shard(rows, own_shard), with_shard(partners, F.explode(F.sequence(F.lit(0), shards - 1)))

@@ -3,7 +3,7 @@
 Every experiment solves all of its models from shared moments and scores them in one scan of the test songs.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +14,15 @@ from yearfit.functions.years import decade
 from yearfit.models import shrinkage
 from yearfit.models.linear import evaluate_models, require_rows, solve_if_unique, solve_ols
 from yearfit.models.nonlinear import quadratic_terms
-from yearfit.operators.blocks import add, sum_blocks
+from yearfit.operators.blocks import sum_blocks
 from yearfit.operators.metrics import absolute_error
-from yearfit.operators.moments import Moments, moments_by, moments_of
-from yearfit.operators.small import table_from_columns, table_from_rows
+from yearfit.operators.moments import Moments, moments_of
+from yearfit.operators.small import broadcast_if_small, table_from_columns, table_from_rows
+from yearfit.session import checkpoint, scratch_space
 from yearfit.sources.tables import LEADING_FEATURES, MEASURES, WIDTH, held_out_songs, read_table, training_songs
 
 _RIDGE_EXPONENTS = range(-4, 3)
+_MAX_BROADCAST_DECADES = 1_000_000
 
 
 def ridge_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +68,17 @@ def principal_component_regression(spark: SparkSession, data_dir: str) -> DataFr
 def evaluate_ols_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out error per decade of the plain model and of one in which every decade weighs the same."""
     song_decade = decade(F.col("label")).alias("decade")
-    by_decade = moments_by(training_songs(spark, data_dir), song_decade)
-    models = {
-        "mae_plain": solve_ols(reduce(add, by_decade.values(), None)),
-        "mae_balanced": solve_ols(_equally_weighted(list(by_decade.values()))),
-    }
+    train = training_songs(spark, data_dir).select(song_decade, "features", "label")
+    sizes = checkpoint(train.groupBy("decade").agg(F.count("*").alias("n_train")))
+    weighted = train.join(broadcast_if_small(sizes, _MAX_BROADCAST_DECADES), "decade").drop("decade")
+
+    def summarize(features: np.ndarray, years: np.ndarray, n_train: np.ndarray) -> tuple[Moments, Moments]:
+        return Moments.of(features, years), Moments.of(features, years, 1 / n_train)
+
+    plain, balanced = sum_blocks(weighted, summarize) or (None, None)
+    # The weights are scaled to sum to the row count, which the check for a unique fit reads.
+    models = {"mae_plain": solve_ols(plain), "mae_balanced": solve_ols(balanced.weighted(plain.n / balanced.n))}
     errors = [F.avg(absolute_error(model.prediction(F.col("features")))).alias(name) for name, model in models.items()]
-    sizes = table_from_rows(spark, "decade int, n_train bigint", [(key, stats.n) for key, stats in by_decade.items()])
     return (
         held_out_songs(spark, data_dir)
         .groupBy(song_decade)
@@ -98,30 +104,25 @@ def evaluate_ols_quadratic(spark: SparkSession, data_dir: str, leading: int = LE
 
 def evaluate_ols_with_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out error with the features, the plain measures or both, over the songs that have both."""
-    measures = (
+    averages = (
         read_table(spark, data_dir, "song_summaries")
         .where(is_complete(F.array(*MEASURES), len(MEASURES)))
         .groupBy("song_id")
         .agg(F.array(*map(F.avg, MEASURES)).alias("measures"))
     )
-
-    def extended(songs: DataFrame) -> DataFrame:
-        return songs.join(measures, "song_id").withColumn("features", F.concat("features", "measures"))
-
-    stats = moments_of(extended(training_songs(spark, data_dir)))
     everything = range(WIDTH + len(MEASURES))
     inputs = {"features": everything[:WIDTH], "measures": everything[WIDTH:], "both": everything}
-    models = [solve_if_unique(stats, positions) for positions in inputs.values()]
-    n_test, maes = evaluate_models(extended(held_out_songs(spark, data_dir)), models)
+    with scratch_space(spark):
+        measures = checkpoint(averages)
+        train, test = (
+            songs.join(measures, "song_id").withColumn("features", F.concat("features", "measures"))
+            for songs in (training_songs(spark, data_dir), held_out_songs(spark, data_dir))
+        )
+        stats = moments_of(train)
+        n_test, maes = evaluate_models(test, [solve_if_unique(stats, positions) for positions in inputs.values()])
     rows = [(name, stats.n if stats else 0, n_test, mae) for name, mae in zip(inputs, maes)]
     return table_from_rows(spark, "model string, n_train bigint, n_test bigint, mae double", rows)
 
 
 def _training_moments(spark: SparkSession, data_dir: str) -> Moments:
     return require_rows(moments_of(training_songs(spark, data_dir)))
-
-
-def _equally_weighted(groups: list[Moments]) -> Moments:
-    """The groups pooled with equal weights. These sum to the row count, which the check for a unique fit reads."""
-    share = sum(group.n for group in groups) / len(groups)
-    return reduce(add, (group.weighted(share / group.n) for group in groups))

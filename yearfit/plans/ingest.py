@@ -1,11 +1,21 @@
 """Loading text files of songs into typed tables, with a quarantine for the lines that fail."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yearfit.session import work_dir
+from yearfit.operators.skew import spread_few_files
+from yearfit.session import checkpoint, scratch_space, work_dir
 from yearfit.sources.batches import BatchFolder
-from yearfit.sources.lines import SONG_LINES, LineFormat, parse_lines, read_lines
+from yearfit.sources.lines import (
+    SONG_LINES,
+    LineFormat,
+    is_line_table,
+    list_text_files,
+    number_lines,
+    parse_lines,
+    read_lines,
+    scan_text,
+)
 from yearfit.sources.tables import both_sides, table_path
 
 INGESTED_SCHEMAS = {
@@ -17,28 +27,48 @@ INGESTED_SCHEMAS = {
     ),
 }
 
+# What tells a later run that a line is loaded: the version of its text file, or its id in a table of lines.
+_DELIVERIES_SCHEMA = f"{INGESTED_SCHEMAS['ledger']}, file_path string, file_version bigint, checksum bigint"
+_LINE_KEY_SCHEMA = "side string, file_name string, line_id bigint, checksum bigint"
+
 
 def ingest_files(
     spark: SparkSession, train_path: str, test_path: str, output: str, fmt: LineFormat = SONG_LINES
 ) -> DataFrame:
     """Load training and test text files into typed tables, and return the ledger of all files loaded so far.
 
-    The typed rows, the quarantine and the ledger appear together or not at all, and files already in the
-    ledger are skipped. So the job can be run again after a stop, or whenever more files have landed.
+    The typed rows, the quarantine and the ledger appear together or not at all, and each line is loaded or
+    quarantined once. So the job can be run again after a stop, or whenever more lines have landed. A text file is
+    known by its full path. If it has grown, the new lines are loaded; if loaded lines have changed, the job raises.
     """
     folder = BatchFolder(spark, output)
-    lines = both_sides(read_lines(spark, train_path), read_lines(spark, test_path))
-    new_lines = lines.join(read_ingested(spark, output, "ledger"), ["side", "file_name"], "left_anti")
-    if not folder.has(0) or not new_lines.isEmpty():
-        with folder.new_batch() as batch:
-            written = batch.route(route_lines(new_lines, fmt, valid_table=F.col("side")))
-            batch.write("ledger", _ledger(written))
+    with scratch_space(spark):
+        new_lines = both_sides(_new_lines(folder, train_path, "train"), _new_lines(folder, test_path, "test"))
+        if not folder.has(0) or not new_lines.isEmpty():
+            with folder.new_batch() as batch:
+                written = batch.route(route_lines(new_lines, fmt, valid_table=F.col("side")))
+                batch.write("ledger", _deliveries(written))
     return read_ingested(spark, output, "ledger")
 
 
 def read_ingested(spark: SparkSession, output: str, table: str) -> DataFrame:
-    """One of the tables that ``ingest_files`` keeps: ``train``, ``test``, ``quarantine`` or ``ledger``."""
-    return BatchFolder(spark, output).read_all(table, INGESTED_SCHEMAS[table])
+    """One of the tables that ``ingest_files`` keeps: ``train``, ``test``, ``quarantine`` or ``ledger``.
+
+    The ledger has one row per file. Files of one side that share a name appear under their full paths.
+    """
+    folder = BatchFolder(spark, output)
+    if table != "ledger":
+        return folder.read_all(table, INGESTED_SCHEMAS[table])
+    counts = [F.sum(name).alias(name) for name in ("n_lines", "n_loaded", "n_rejected")]
+    has_namesake = F.count("*").over(Window.partitionBy("side", "file_name")) > 1
+    return (
+        folder.read_all("ledger", _DELIVERIES_SCHEMA)
+        .repartition("side", "file_name")
+        .groupBy("side", "file_name", "file_path")
+        .agg(*counts, F.min("min_year").alias("min_year"), F.max("max_year").alias("max_year"))
+        .withColumn("file_name", F.coalesce(F.when(has_namesake, F.col("file_path")), "file_name"))
+        .drop("file_path")
+    )
 
 
 def route_lines(lines: DataFrame, fmt: LineFormat, valid_table: Column) -> DataFrame:
@@ -64,12 +94,54 @@ def parse_labeled(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("line_id", F.col("label").alias("release_year"), "features", "error")
 
 
-def _ledger(written: DataFrame) -> DataFrame:
+def _new_lines(folder: BatchFolder, path: str, side: str) -> DataFrame:
+    """The lines at ``path`` that no earlier run has taken, with what will identify them to the next."""
+    spark, own_side = folder.spark, F.col("side") == side
+    if is_line_table(path):
+        lines = read_lines(spark, path, numbered=True).withColumn("checksum", _checksum())
+        if folder.has(0):
+            loaded, rejected = (folder.read_all(table, _LINE_KEY_SCHEMA) for table in (side, "quarantine"))
+            lines = lines.join(loaded.union(rejected).where(own_side), ["file_name", "line_id", "checksum"], "left_anti")
+        lines = lines.withColumns({"file_path": F.lit(None).cast("string"), "file_version": F.lit(None).cast("bigint")})
+    else:
+        lines = scan_text(spark, path)
+        if folder.has(0):
+            known = folder.read_all("ledger", _DELIVERIES_SCHEMA).where(own_side)
+            lines = _without_loaded(lines, list_text_files(spark, path), known)
+        else:
+            lines = spread_few_files(lines)
+        lines = lines.withColumns({"checksum": _checksum(), "line_id": F.lit(None).cast("bigint")})
+    return lines.select("file_name", "landed_at", "raw_line", "line_id", "checksum", "file_path", "file_version")
+
+
+def _checksum() -> Column:
+    """Short enough for the sum over any file to fit a bigint."""
+    return F.pmod(F.xxhash64("raw_line"), 2**28)
+
+
+def _without_loaded(lines: DataFrame, files: DataFrame, known: DataFrame) -> DataFrame:
+    """The lines of new text files, and those appended to the files in the ledger."""
+    fresh = spread_few_files(lines).join(known, "file_path", "left_anti")
+    so_far = known.groupBy("file_path").agg(F.sum("n_lines").alias("n_taken"), F.sum("checksum").alias("expected"))
+    changed = checkpoint(files.join(known, ["file_path", "file_version"], "left_anti").join(so_far, "file_path"))
+    if changed.isEmpty():
+        return fresh
+    numbered = number_lines(lines, changed).join(changed.select("file_path", "n_taken"), "file_path")
+    starts = numbered.groupBy("file_path").agg(F.min("line_id").alias("start"))
+    placed, was_taken = numbered.join(starts, "file_path"), F.col("line_id") - F.col("start") < F.col("n_taken")
+    found = placed.where(was_taken).groupBy("file_path").agg(F.sum(_checksum()).alias("expected"))
+    if rewritten := changed.join(found, ["file_path", "expected"], "left_anti").first():
+        raise ValueError(f"lines of {rewritten.file_path} have changed since they were loaded")
+    return fresh.unionByName(placed.where(~was_taken).select(lines.columns))
+
+
+def _deliveries(written: DataFrame) -> DataFrame:
     rejected = F.col("table") == "quarantine"
-    return written.groupBy("side", "file_name").agg(
+    return written.groupBy("side", "file_name", "file_path", "file_version").agg(
         F.count("*").alias("n_lines"),
         F.count_if(~rejected).alias("n_loaded"),
         F.count_if(rejected).alias("n_rejected"),
         F.min("release_year").alias("min_year"),
         F.max("release_year").alias("max_year"),
+        F.sum("checksum").alias("checksum"),
     )

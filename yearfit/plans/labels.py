@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearfit.session import work_dir
+from yearfit.session import checkpoint, scratch_space, work_dir
 from yearfit.sources.batches import BatchFolder
+from yearfit.sources.slices import KeyedTable
 from yearfit.sources.tables import read_table
 
 # Structs compare field by field, so a song's greatest report is the one that counts. A null year withdraws it.
@@ -28,25 +29,24 @@ def create_labels(songs: DataFrame, path: str) -> None:
     with folder.new_batch() as batch:
         starting_year = F.col("release_year").alias("starting_year")
         no_report = F.lit(None).cast(REPORT_TYPE).alias("report")
-        batch.write("labels", songs.select("song_id", F.lit(True).alias("in_catalogue"), starting_year, no_report))
+        rows = songs.select("song_id", F.lit(True).alias("in_catalogue"), starting_year, no_report)
+        _labels(folder).upsert(batch, rows)
 
 
 def merge_reports(reports: DataFrame, path: str) -> None:
     """Publish a new version of the label table with these reports applied.
 
     Each song keeps the greater of its stored and its incoming report, so neither the order nor the
-    batching of reports matters, and merging them twice changes nothing.
+    batching of reports matters, and merging them twice changes nothing. Only the buckets of songs that
+    changed are written again.
     """
     folder = BatchFolder(reports.sparkSession, path)
-    incoming = ranked_reports(reports).groupBy("song_id").agg(F.max("report").alias("incoming"))
-    merged = (
-        folder.read_latest("labels", _LABELS_SCHEMA)
-        .join(incoming, "song_id", "full")
-        .withColumn("report", F.greatest("report", "incoming"))
-        .drop("incoming")
-    )
-    with folder.new_batch() as batch:
-        batch.write("labels", merged)
+    labels = _labels(folder)
+    with scratch_space(folder.spark), folder.new_batch() as batch:
+        incoming = checkpoint(ranked_reports(reports).groupBy("song_id").agg(F.max("report").alias("incoming")))
+        outranks = F.col("report").isNull() | (F.col("incoming") > F.col("report"))
+        changed = incoming.join(labels.look_up(incoming), "song_id", "left").where(outranks)
+        labels.upsert(batch, checkpoint(changed.withColumn("report", F.col("incoming"))))
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:
@@ -57,7 +57,7 @@ def read_labels(spark: SparkSession, path: str) -> DataFrame:
         .when(year.eqNullSafe(F.col("starting_year")), "unchanged")
         .otherwise("updated")
     )
-    labels = BatchFolder(spark, path).read_latest("labels", _LABELS_SCHEMA)
+    labels = _labels(BatchFolder(spark, path)).read()
     return labels.select("song_id", year.alias("release_year"), "report.report_id", action.alias("action"))
 
 
@@ -67,3 +67,7 @@ def merge_year_reports(spark: SparkSession, data_dir: str, output: str | None =
     create_labels(read_table(spark, data_dir, "train_songs"), output)
     merge_reports(read_table(spark, data_dir, "year_reports"), output)
     return read_labels(spark, output)
+
+
+def _labels(folder: BatchFolder) -> KeyedTable:
+    return KeyedTable(folder, "labels", _LABELS_SCHEMA)

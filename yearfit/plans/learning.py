@@ -16,6 +16,8 @@ from yearfit.session import work_dir
 from yearfit.sources.model_store import save_model
 from yearfit.sources.tables import held_out_songs, training_songs
 
+_PROBABILITIES_PER_BLOCK = 2**18
+
 _DECADES_SCHEMA = "song_id bigint, decade int, probability double, is_true boolean"
 _NEIGHBORS_SCHEMA = (
     "song_id bigint, rank int, neighbor_id bigint, neighbor_year int, distance double, prediction double"
@@ -46,10 +48,14 @@ def decade_classifier(spark: SparkSession, data_dir: str, output: str | None = N
 
 def predict_decades(songs: DataFrame, model: DiscriminantModel) -> DataFrame:
     """A row per song with a complete vector and decade the model knows; a null ``label`` is true for none."""
-    probabilities = block_udf(model.probabilities, "array<double>")("features")
-    per_decade = F.arrays_zip(F.lit(model.classes.tolist()).alias("decade"), probabilities.alias("probability"))
-    is_true = decade(F.col("label")).eqNullSafe(F.col("decade"))
-    return songs.select("song_id", "label", F.inline(per_decade)).withColumn("is_true", is_true).drop("label")
+
+    def score(song_ids: np.ndarray, labels: np.ndarray, features: np.ndarray) -> tuple:
+        decades = np.tile(model.classes, len(song_ids))
+        is_true = decades == np.repeat(labels // 10 * 10, len(model.classes))
+        return np.repeat(song_ids, len(model.classes)), decades, model.probabilities(features).ravel(), is_true
+
+    rows_per_block = max(1, _PROBABILITIES_PER_BLOCK // len(model.classes))
+    return map_blocks(songs.select("song_id", "label", "features"), score, _DECADES_SCHEMA, rows_per_block)
 
 
 def song_clusters(

@@ -1,8 +1,8 @@
 """Keeping a stored model current as songs are added, re-analysed, re-dated or withdrawn.
 
-The state is the moments of the songs in the fit, and a log of each changed song's latest analysis and
-report. A refresh subtracts the old version of every changed song from the moments and adds the new one,
-so its arithmetic and its writes grow with the changes, not with the catalogue.
+The state is the moments of the songs in the fit and two tables in buckets by song: the catalogue, and each
+changed song's latest analysis and report. A refresh subtracts the old version of every changed song from the
+moments and adds the new one. It reads only those songs' buckets, so its work follows the changes.
 """
 
 import numpy as np
@@ -14,9 +14,10 @@ from yearfit.models.linear import solve_ols
 from yearfit.operators.blocks import add
 from yearfit.operators.moments import Moments, moments_by, moments_of
 from yearfit.plans.labels import REPORT_TYPE, ranked_reports
-from yearfit.session import work_dir
+from yearfit.session import checkpoint, scratch_space, work_dir
 from yearfit.sources.batches import BatchFolder, PendingBatch
 from yearfit.sources.model_store import publish_weights, read_moments, read_weights, store_moments
+from yearfit.sources.slices import KeyedTable
 from yearfit.sources.tables import WIDTH, read_table, select_labeled, usable
 
 # As with reports, a song's greatest analysis is the one that counts.
@@ -28,35 +29,38 @@ _LEAST_SHARE_LEFT = 1e-4
 
 
 def create_state(catalogue: DataFrame, path: str) -> None:
-    """Store the moments of the catalogue's songs alone, unless there is a state already."""
+    """Store the catalogue's songs and their moments, unless there is a state already."""
     folder = BatchFolder(catalogue.sparkSession, path)
     if not folder.has(0):
         with folder.new_batch() as batch:
+            _catalogue(folder).upsert(batch, catalogue)
             store_moments(batch, moments_of(usable(select_labeled(catalogue, "release_year", "features"))))
 
 
-def refresh(catalogue: DataFrame, feed: DataFrame, reports: DataFrame, path: str) -> None:
+def refresh(feed: DataFrame, reports: DataFrame, path: str) -> None:
     """Apply feed events and reports to the stored state, and publish the refreshed weights with it.
 
-    ``catalogue`` must be the table that the state was created from. If the fit is not unique this raises,
-    and the state stays as it was.
+    If the fit is not unique this raises, and the state stays as it was.
     """
-    folder = BatchFolder(catalogue.sparkSession, path)
-    with folder.new_batch() as batch:
-        stats, _ = apply_changes(catalogue, feed, reports, folder, batch)
+    folder = BatchFolder(feed.sparkSession, path)
+    with scratch_space(folder.spark), folder.new_batch() as batch:
+        stats, _ = apply_changes(feed, reports, folder, batch)
         publish_weights(batch, solve_ols(stats), stats.n)
 
 
 def apply_changes(
-    catalogue: DataFrame, feed: DataFrame, reports: DataFrame, folder: BatchFolder, batch: PendingBatch
-) -> tuple[Moments | None, Moments | None]:
-    """Write the next state into ``batch``. Returns the moments of all songs, and of those that just entered."""
-    logged = folder.read_all("changes", _VERSIONS_SCHEMA)
-    incoming = _analyses(feed).unionByName(ranked_reports(reports), allowMissingColumns=True)
-    changes = batch.write("changes", _changed_songs(logged, incoming))
-
-    # The size of the written changes is known, so a small set is broadcast and the catalogue is only scanned.
-    songs = changes.join(catalogue.join(changes, "song_id", "left_semi"), "song_id", "left")
+    feed: DataFrame, reports: DataFrame, folder: BatchFolder, batch: PendingBatch
+) -> tuple[Moments | None, DataFrame]:
+    """Write the next state into ``batch``. Returns the moments of all songs, and the songs that changed.
+
+    Those have ``song_id``, their ``analysis`` and ``report``, and their ``old_analysis`` and ``old_report``.
+    """
+    catalogue, logged = _catalogue(folder), KeyedTable(folder, "versions", _VERSIONS_SCHEMA)
+    incoming = batch.hold(_latest(_analyses(feed).unionByName(ranked_reports(reports), allowMissingColumns=True)))
+    changes = checkpoint(_changed_songs(logged.look_up(incoming), incoming))
+    logged.upsert(batch, changes)
+
+    songs = changes.join(catalogue.look_up(changes), "song_id", "left")
     versions = F.array(_labelled("old_analysis", "old_report"), _labelled("analysis", "report"))
     moving = songs.select(F.posexplode(versions).alias("direction", "version")).select("direction", "version.*")
     moved = moments_by(usable(moving), F.col("direction"))
@@ -66,37 +70,36 @@ def apply_changes(
     if leaving:
         stats = grown - leaving
         if stats and not (np.diag(stats.scatter) >= _LEAST_SHARE_LEFT * np.diag(grown.scatter)).all():
-            stats = _recompute(catalogue, logged.unionByName(changes.select(logged.columns)))
+            stats = _recompute(catalogue.read(), logged.read().union(changes.select("song_id", "analysis", "report")))
     store_moments(batch, stats)
-    return stats, entering
+    return stats, changes
 
 
 def refresh_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the model stored at ``output`` up to date with the feed and the year reports, and return its weights."""
     output = output or work_dir(spark, "model-state")
-    catalogue = read_table(spark, data_dir, "train_songs")
-    create_state(catalogue, output)
-    refresh(catalogue, read_table(spark, data_dir, "song_feed"), read_table(spark, data_dir, "year_reports"), output)
+    create_state(read_table(spark, data_dir, "train_songs"), output)
+    refresh(read_table(spark, data_dir, "song_feed"), read_table(spark, data_dir, "year_reports"), output)
     return read_weights(spark, output)
 
 
+def _catalogue(folder: BatchFolder) -> KeyedTable:
+    return KeyedTable(folder, "catalogue", "song_id bigint, release_year int, features array<double>")
+
+
 def _analyses(feed: DataFrame) -> DataFrame:
     events = feed.dropna(subset=["song_id", "sent_at"]).where(is_complete(F.col("features"), WIDTH))
     return events.select("song_id", F.struct("sent_at", "event_id", "features").alias("analysis"))
 
 
+def _latest(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("song_id").agg(F.max("analysis").alias("analysis"), F.max("report").alias("report"))
+
+
 def _changed_songs(logged: DataFrame, incoming: DataFrame) -> DataFrame:
     """The songs for which an incoming analysis or report outranks the logged one, with both versions."""
-    before = logged.join(incoming.select("song_id").distinct(), "song_id", "left_semi").withColumn("old", F.lit(True))
-    songs = (
-        before.unionByName(incoming, allowMissingColumns=True)
-        .groupBy("song_id")
-        .agg(
-            F.max("analysis").alias("analysis"),
-            F.max("report").alias("report"),
-            F.max(F.when(F.col("old"), F.col("analysis"))).alias("old_analysis"),
-            F.max(F.when(F.col("old"), F.col("report"))).alias("old_report"),
-        )
+    songs = incoming.join(logged.toDF("song_id", "old_analysis", "old_report"), "song_id", "left").withColumns(
+        {name: F.greatest(name, f"old_{name}") for name in ("analysis", "report")}
     )
     same_event = F.col("analysis.event_id").eqNullSafe(F.col("old_analysis.event_id"))
     same_report = F.col("report.report_id").eqNullSafe(F.col("old_report.report_id"))
@@ -111,6 +114,5 @@ def _labelled(analysis: str, report: str) -> Column:
 
 def _recompute(catalogue: DataFrame, versions: DataFrame) -> Moments | None:
     """The moments from scratch, for when a song that dominated a column has left."""
-    latest = versions.groupBy("song_id").agg(F.max("analysis").alias("analysis"), F.max("report").alias("report"))
-    songs = catalogue.join(latest, "song_id", "full").select(_labelled("analysis", "report").alias("song"))
+    songs = catalogue.join(_latest(versions), "song_id", "full").select(_labelled("analysis", "report").alias("song"))
     return moments_of(usable(songs.select("song.*")))

@@ -1,4 +1,4 @@
-"""Putting models to use: scoring with saved ones, and dating the catalogue's undated songs."""
+"""Putting models to use: scoring with saved ones, and dating undated songs and those with features missing."""
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from yearfit.functions.vectors import is_complete
 from yearfit.functions.years import EARLIEST_YEAR, LATEST_YEAR, clamp, round_prediction
-from yearfit.models.linear import fit_ols
+from yearfit.models.linear import LinearModel, checked_correlation, fit_ols, require_rows
+from yearfit.operators.blocks import map_blocks
 from yearfit.operators.metrics import mean_absolute_errors
+from yearfit.operators.moments import moments_of
 from yearfit.operators.small import table_from_rows
 from yearfit.session import work_dir, write_table
 from yearfit.sources.model_store import deployed_model, is_sound, sound_model_pages
@@ -51,6 +53,32 @@ def fill_missing_years(spark: SparkSession, data_dir: str, output: str | None =
     return write_table(catalogue, output or work_dir(spark, "catalogue"))
 
 
+def predict_incomplete_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date every held-out song by the least-squares model of just the features it has, with that model's error.
+
+    One scan of the training songs gives the moments from which each task solves a model for every pattern of
+    missing features that it meets. A song without any feature, or with a list of the wrong length, gets nulls.
+    """
+    stats = require_rows(moments_of(training_songs(spark, data_dir)))
+    correlation, lengths = checked_correlation(stats)
+    targets = stats.scatter[:-1, -1] / lengths
+
+    def predict(song_ids: np.ndarray, features: np.ndarray) -> tuple:
+        present = np.isfinite(features)
+        patterns, which = np.unique(np.packbits(present, axis=1), axis=0, return_inverse=True)
+        weights, rmses = np.zeros((len(patterns), WIDTH)), np.empty(len(patterns))
+        for row, has in enumerate(np.unpackbits(patterns, axis=1, count=WIDTH).astype(bool)):
+            weights[row, has] = np.linalg.solve(correlation[np.ix_(has, has)], targets[has]) / lengths[has]
+            rmses[row] = LinearModel.through_means(weights[row], stats).rmse(stats) if has.any() else np.nan
+        centred = np.where(present, features - stats.feature_means, 0.0)
+        predictions = stats.label_mean + np.einsum("ij,ij->i", centred, weights[which.ravel()])
+        return song_ids, present.sum(axis=1), np.where(present.any(axis=1), predictions, np.nan), rmses[which.ravel()]
+
+    vector = F.when(F.size("features") == WIDTH, F.col("features")).otherwise(F.array_repeat(F.lit(np.nan), WIDTH))
+    songs = read_table(spark, data_dir, "test_songs").select("song_id", vector)
+    return map_blocks(songs, predict, "song_id bigint, n_present int, prediction double, train_rmse double")
+
+
 def _as_year(prediction: Column) -> Column:
     return round_prediction(clamp(prediction)).cast("int")
 

@@ -1,11 +1,10 @@
 """Choosing among model kinds, scalings and settings by cross-validation.
 
-The whole search reads the training songs three times, whatever the number of candidates: for the means,
-for each fold's moments, and to score every candidate's model for a fold on that fold's songs.
+All candidates and folds share their scans of the training songs: one for the means, one for each fold's moments,
+about six for the fits that moments alone cannot give, and one to score every fold's models on that fold's songs.
 """
 
-from dataclasses import astuple, dataclass
-from functools import reduce
+from dataclasses import astuple, dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -14,25 +13,29 @@ from pyspark.sql import functions as F
 
 from yearfit.functions.years import EARLIEST_YEAR, LATEST_YEAR
 from yearfit.models import shrinkage
-from yearfit.models.linear import LinearModel, SingularFitError, require_rows, solve_ols
-from yearfit.models.nonlinear import QuadraticModel, quadratic_terms
-from yearfit.operators.blocks import add, sum_blocks_by_key
+from yearfit.models.linear import LinearModel, require_rows, solve_ols
+from yearfit.models.nonlinear import QuadraticModel, SplineModel, quadratic_terms, spline_steps
+from yearfit.models.robust import least_absolute_steps
+from yearfit.operators.blocks import sum_blocks_by_key
 from yearfit.operators.folds import all_but, fold_of
 from yearfit.operators.metrics import mean_absolute_errors
 from yearfit.operators.moments import Moments, moments_of
+from yearfit.operators.scans import Steps, run_side_by_side
 from yearfit.operators.small import table_from_rows
 from yearfit.session import work_dir
-from yearfit.sources.model_store import save_model
+from yearfit.sources.model_store import load_model, save_model
 from yearfit.sources.tables import LEADING_FEATURES, WIDTH, held_out_songs, training_songs
 
+# Leaving out this fold leaves all songs in.
+_NO_FOLD = -1
 # Predictions are either left alone or limited to the plausible years.
 _LIMITS = {False: (-np.inf, np.inf), True: (float(EARLIEST_YEAR), float(LATEST_YEAR))}
-# A well-posed lasso needs a few hundred steps; one that needs this many is not worth waiting for.
+# A well-posed lasso needs a few hundred steps; one that needs more than this is reported as not converging.
 _LASSO_STEPS = 10_000
 
 _LEADERBOARD_SCHEMA = (
     "rank int, terms string, kind string, scaling string, setting double, limited boolean, "
-    "validation_mae double, chosen boolean, test_mae double"
+    "validation_mae double, chosen boolean, test_mae double, problem string"
 )
 
 
@@ -45,16 +48,17 @@ class Candidate:
     scaling: str
     setting: float
 
-    def coefficients(self, stats: Moments | None) -> np.ndarray:
-        """A weight for every quadratic term and then the intercept; all NaN if there is no sound fit."""
+    def steps(self, stats: Moments | None, centres: np.ndarray) -> Steps:
+        """The fit of the rows whose quadratic terms around ``centres`` have these moments."""
         stats = require_rows(stats)
-        try:
-            model = self._fit(stats if self.terms == "quadratic" else stats.select(range(WIDTH)))
-        except (SingularFitError, ArithmeticError):
-            return np.full(stats.width + 1, np.nan)
-        return np.append(np.pad(model.weights, (0, stats.width - len(model.weights))), model.intercept)
-
-    def _fit(self, stats: Moments) -> LinearModel:
+        if self.terms == "linear":
+            stats, centres = stats.select(range(WIDTH)), centres[:0]
+        if self.kind == "spline":
+            return (yield from spline_steps(stats))
+        model = (yield from least_absolute_steps(stats))[0] if self.kind == "least_absolute" else self._solve(stats)
+        return QuadraticModel(centres, model.coefficients)
+
+    def _solve(self, stats: Moments) -> LinearModel:
         match self.kind:
             case "ols":
                 return solve_ols(stats)
@@ -82,51 +86,54 @@ CANDIDATES = tuple(
         *product(["lasso"], ["z_score"], [0.03, 0.1, 0.3]),
         *product(["components"], ["z_score"], [0.25, 0.5]),
     )
-)
+) + (Candidate("linear", "spline", "z_score", 0.0), Candidate("linear", "least_absolute", "z_score", 0.0))
 
 
 def model_search(spark: SparkSession, data_dir: str, output: str | None = None, folds: int = 5) -> DataFrame:
     """Rank candidate models by cross-validated error; refit the winner, test it and save it to ``output``.
 
-    Only the winner ever sees the held-out songs. Candidates that cannot be fitted on every fold are left out.
+    Only the winner ever sees the held-out songs. A candidate that cannot be fitted on every fold is listed without
+    a rank, with the ``problem`` that stopped it. ``load_chosen_model`` reads the winner back.
     """
     train = training_songs(spark, data_dir)
     centres = require_rows(moments_of(train)).feature_means[:LEADING_FEATURES]
     # Folds follow the features, so that copies of a song cannot vouch for each other.
     folded = train.select(fold_of(F.xxhash64("features"), folds), "features", "label")
     by_fold = sum_blocks_by_key(folded, lambda _, raw, years: Moments.of(quadratic_terms(raw, centres), years))
-    overall = reduce(add, by_fold.values())
-    ranking = _rank_candidates(folded, by_fold, centres)
+    stats = {fold: all_but(by_fold, fold) for fold in [*by_fold, _NO_FOLD]}
+    fits = {(fold, candidate): candidate.steps(stats[fold], centres) for fold, candidate in product(stats, CANDIDATES)}
+    models = run_side_by_side(folded, fits)
+    problems = {key[1]: models[key] for key in fits if isinstance(models[key], Exception)}
+    if len(problems) == len(CANDIDATES):
+        raise problems[CANDIDATES[0]]
+    ranking = _rank(folded, [candidate for candidate in CANDIDATES if candidate not in problems], models)
 
     _, winner, limited = ranking[0]
-    model = QuadraticModel(centres, winner.coefficients(overall), *_LIMITS[limited])
+    model = replace(models[_NO_FOLD, winner], lo=_LIMITS[limited][0], hi=_LIMITS[limited][1])
     save_model(spark, model, output or work_dir(spark, "chosen-model"))
     test = held_out_songs(spark, data_dir)
     _, (test_mae,) = mean_absolute_errors(test, lambda features: model.predict(features)[:, None], 1)
     rows = [
-        (rank, *astuple(candidate), limited, error / overall.n, rank == 1, test_mae if rank == 1 else None)
+        (rank, *astuple(candidate), limited, error / stats[_NO_FOLD].n, rank == 1, test_mae if rank == 1 else None, None)
         for rank, (error, candidate, limited) in enumerate(ranking, start=1)
     ]
+    for (candidate, problem), limited in product(problems.items(), _LIMITS):
+        rows.append((None, *astuple(candidate), limited, None, False, None, str(problem)))
     return table_from_rows(spark, _LEADERBOARD_SCHEMA, rows)
 
 
-def _rank_candidates(
-    folded: DataFrame, by_fold: dict[int, Moments], centres: np.ndarray
-) -> list[tuple[float, Candidate, bool]]:
+def load_chosen_model(spark: SparkSession, path: str) -> QuadraticModel | SplineModel:
+    """The model that a search saved, whichever kind won."""
+    return load_model(spark, SplineModel if "knots" in spark.read.parquet(path).columns else QuadraticModel, path)
+
+
+def _rank(folded: DataFrame, candidates: list[Candidate], models: dict) -> list[tuple[float, Candidate, bool]]:
     """Summed out-of-fold absolute error, candidate and whether it is limited, from best to worst."""
-    fitted = {}
-    for fold in by_fold:
-        others = all_but(by_fold, fold)
-        fitted[fold] = np.column_stack([candidate.coefficients(others) for candidate in CANDIDATES])
 
     def errors(fold: int, features: np.ndarray, years: np.ndarray) -> np.ndarray:
-        predictions = QuadraticModel(centres, fitted[fold]).predict(features)
+        predictions = np.column_stack([models[fold, candidate].predict(features) for candidate in candidates])
         return np.hstack([np.abs(predictions.clip(*pair) - years[:, None]).sum(axis=0) for pair in _LIMITS.values()])
 
     totals = sum(sum_blocks_by_key(folded, errors).values())
-    entries = [
-        (total, candidate, limited)
-        for total, (limited, candidate) in zip(totals, product(_LIMITS, CANDIDATES))
-        if not np.isnan(total)
-    ]
+    entries = [(total, candidate, limited) for total, (limited, candidate) in zip(totals, product(_LIMITS, candidates))]
     return sorted(entries, key=lambda entry: entry[0])

@@ -22,20 +22,19 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{_checkpoint_root(spark)}/{_PACKAGE.name}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to a path that does not exist yet, and return a scan of what was written."""
+def write_table(df: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a path that does not exist yet; return a scan of it, by default in its own session."""
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
+def checkpoint(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives the loss of any executor.
 
     It is written as a table, so later steps read only the columns they need and Catalyst knows its size.
     Inside ``scratch_space`` the table lasts until that block ends.
     """
-    scratch = _SCRATCH.get()
-    return write_table(df, f"{scratch}/{uuid.uuid4().hex}" if scratch else work_dir(df.sparkSession, "checkpoint"))
+    return write_table(df, _unused_path(reader or df.sparkSession), reader)
 
 
 @contextmanager
@@ -44,10 +43,10 @@ def scratch_space(spark: SparkSession) -> Iterator[str]:
 
     Yields an unused path outside it, for the one result that must outlast the block.
     """
-    outer, folder = _SCRATCH.get(), work_dir(spark, "scratch")
+    result, folder = _unused_path(spark), work_dir(spark, "scratch")
     token = _SCRATCH.set(folder)
     try:
-        yield f"{outer}/{uuid.uuid4().hex}" if outer else work_dir(spark, "result")
+        yield result
     finally:
         _SCRATCH.reset(token)
         files, path = _on_file_system(spark, folder)
@@ -81,6 +80,11 @@ def ship_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(str(archive))
 
 
+def _unused_path(spark: SparkSession) -> str:
+    scratch = _SCRATCH.get()
+    return f"{scratch}/{uuid.uuid4().hex}" if scratch else work_dir(spark, "checkpoint")
+
+
 def _on_file_system(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

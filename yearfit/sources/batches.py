@@ -1,27 +1,42 @@
 """Output folders that grow by whole batches, so that a stopped job leaves the old state or the new one."""
 
+import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yearfit.operators.small import table_from_rows
+from yearfit.session import checkpoint, write_table
+
+_LAYOUTS = "_layouts.json"
 
 
 class PendingBatch:
     """The tables of a batch that is being written and that readers cannot see yet."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    def __init__(self, folder: "BatchFolder"):
+        self.spark = folder.spark
+        self.path = f"{folder.path}/pending-{uuid.uuid4().hex}"
+        self.number = folder.next_number()
+        self.layouts = folder.layouts()
+        self._folder = folder
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Write one table and return a scan of it, so that later steps need not recompute ``df``."""
-        path = f"{self.path}/table={table}"
-        df.write.parquet(path)
         # A micro-batch's own session has adaptive execution turned off, so the scan belongs to the folder's.
-        return self.spark.read.schema(df.schema).parquet(path)
+        return write_table(df, f"{self.path}/table={table}", self.spark)
+
+    def hold(self, df: DataFrame) -> DataFrame:
+        """Like ``write``, for rows that are needed only while the batch is made and are not published with it."""
+        return checkpoint(df, self.spark)
+
+    def write_slices(self, table: str, df: DataFrame) -> list[str]:
+        """Write one table as a folder for each value of its ``slice`` column, and return those values."""
+        path = f"{self.path}/table={table}"
+        df.hint("rebalance", "slice").write.partitionBy("slice").parquet(path)
+        return [name.removeprefix("slice=") for name in self._folder.names_like(f"{path}/slice=*")]
 
     def route(self, df: DataFrame) -> DataFrame:
         """In one pass, write each row to the table its ``table`` column names; return a scan of them all."""
@@ -60,9 +75,12 @@ class BatchFolder:
     @contextmanager
     def new_batch(self) -> Iterator[PendingBatch]:
         """Write the next batch. It is published when the block ends, unless the block raises."""
-        target = f"{self.path}/batch={self.next_number()}"
-        pending = PendingBatch(self.spark, f"{self.path}/pending-{uuid.uuid4().hex}")
+        pending = PendingBatch(self)
         yield pending
+        if pending.layouts:
+            with closing(self._files.create(self._hadoop_path(f"{pending.path}/{_LAYOUTS}"), False)) as file:
+                file.write(json.dumps(pending.layouts).encode())
+        target = f"{self.path}/batch={pending.number}"
         if self._exists(target) or not self._files.rename(self._hadoop_path(pending.path), self._hadoop_path(target)):
             raise OSError(f"could not publish {target}; is another job writing to this folder?")
 
@@ -81,5 +99,17 @@ class BatchFolder:
                 return self.spark.read.schema(schema).parquet(path)
         return table_from_rows(self.spark, schema, [])
 
+    def layouts(self) -> dict[str, dict]:
+        """For each table that is kept in slices, where those lie after the last batch."""
+        path = f"{self.path}/batch={self.next_number() - 1}/{_LAYOUTS}"
+        if not self._exists(path):
+            return {}
+        with closing(self._files.open(self._hadoop_path(path))) as file:
+            return json.loads(file.readAllBytes())
+
+    def names_like(self, pattern: str) -> list[str]:
+        """The last parts of the paths that match a pattern."""
+        return [found.getPath().getName() for found in self._files.globStatus(self._hadoop_path(pattern)) or ()]
+
     def _exists(self, path: str) -> bool:
         return self._files.exists(self._hadoop_path(path))

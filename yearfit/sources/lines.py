@@ -4,13 +4,14 @@ import re
 import string
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearfit.functions.vectors import is_complete
 from yearfit.operators.ordering import running_totals
 from yearfit.operators.skew import spread_few_files
 from yearfit.session import checkpoint
+from yearfit.sources.byte_order import has_marked_file, restore_marks
 from yearfit.sources.tables import FILES_PER_BATCH, LINES_SCHEMA, WIDTH
 
 _LINE_COLUMNS = ["file_name", "landed_at", "raw_line"]
@@ -45,19 +46,35 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = False) -> DataFr
 
     ``path`` is a text file, a folder of text files or, if it ends in ``.parquet``, a table of lines that
     have already landed. ``numbered`` adds a ``line_id`` that rises in file order, for which text files
-    are checkpointed. Spark drops a byte-order mark from the very start of a text file.
+    are checkpointed.
     """
     columns = ["line_id", *_LINE_COLUMNS] if numbered else _LINE_COLUMNS
-    if path.rstrip("/").endswith(".parquet"):
+    if is_line_table(path):
         return spread_few_files(spark.read.schema(LINES_SCHEMA).parquet(path).select(columns))
-    lines = _with_origin(spark.read.text(path, lineSep="\n"))
-    return _number_lines(lines).select(columns) if numbered else spread_few_files(lines.select(columns))
+    lines = scan_text(spark, path)
+    return number_lines(lines).select(columns) if numbered else spread_few_files(lines.select(columns))
+
+
+def is_line_table(path: str) -> bool:
+    """Whether a path names a table of lines rather than text files."""
+    return path.rstrip("/").endswith(".parquet")
+
+
+def scan_text(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files, each with its file's ``file_path`` and ``file_version`` and its ``split_start``."""
+    text = spark.read.text(path, lineSep="\n")
+    return restore_marks(_with_origin(text)) if has_marked_file(text) else _with_origin(text)
+
+
+def list_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path, file_version`` of the files that ``scan_text`` would read, without opening them."""
+    return spark.read.format("binaryFile").load(path).select(*_file_identity())
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The lines of the text files that land in a folder, as a stream of ``file_name, landed_at, raw_line``."""
     text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, lineSep="\n")
-    return _with_origin(text).select(_LINE_COLUMNS)
+    return restore_marks(_with_origin(text)).select(_LINE_COLUMNS)
 
 
 def common_width(spark: SparkSession, path: str, sep: str = SONG_LINES.sep) -> int:
@@ -114,6 +131,23 @@ def read_labeled(spark: SparkSession, path: str, fmt: LineFormat = SONG_LINES) -
     return valid_lines(read_lines(spark, path), fmt).select("label", "features")
 
 
+def number_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Number the scanned lines of all or some ``files`` from 0: the place in the split, plus all earlier splits."""
+    split, placed = ["file_path", "split_start"], lines.withColumn("scan_id", F.monotonically_increasing_id())
+    # A second scan might cut the files into other splits, so the first one is kept.
+    scanned = checkpoint(placed if files is None else placed.join(files, "file_path", "left_semi"))
+    sizes = scanned.groupBy(*split).agg(F.count("*").alias("n"), F.min("scan_id").alias("first_id"))
+    ends = running_totals(sizes, {"end": "n"}, bucket=F.col("file_path"), order=["split_start"])
+    shifts = checkpoint(ends.select(*split, (F.col("end") - F.col("n") - F.col("first_id")).alias("shift")))
+    return scanned.join(shifts, split).withColumn("line_id", F.col("scan_id") + F.col("shift"))
+
+
+def _file_identity() -> list[Column]:
+    """A file's full path, and a version that changes with its size or its time of modification."""
+    version = F.xxhash64("_metadata.file_size", "_metadata.file_modification_time")
+    return [F.col("_metadata.file_path").alias("file_path"), version.alias("file_version")]
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     """Each line with its file's name and time of landing in UTC, and the split that it was read from."""
     return text.select(
@@ -121,18 +155,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
         F.expr(
             "TIMESTAMP_NTZ '1970-01-01' + unix_seconds(_metadata.file_modification_time) * INTERVAL 1 SECOND"
         ).alias("landed_at"),
-        F.col("_metadata.file_path").alias("file_path"),
+        *_file_identity(),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("raw_line"),
     )
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Number lines from 0: a line's place in its split, plus the lines of all earlier splits and files."""
-    split = ["file_path", "split_start"]
-    # A second scan might cut the files into other splits, so the first one is kept.
-    scanned = checkpoint(lines.withColumn("scan_id", F.monotonically_increasing_id()))
-    sizes = scanned.groupBy(*split).agg(F.count("*").alias("n"), F.min("scan_id").alias("first_id"))
-    ends = running_totals(sizes, {"end": "n"}, bucket=F.col("file_path"), order=["split_start"])
-    shifts = checkpoint(ends.select(*split, (F.col("end") - F.col("n") - F.col("first_id")).alias("shift")))
-    return scanned.join(shifts, split).withColumn("line_id", F.col("scan_id") + F.col("shift"))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,7 @@ from yearfit.operators.intervals import pair_errors
 from yearfit.session import work_dir
 from yearfit.sources.batches import BatchFolder, PendingBatch
 from yearfit.sources.model_store import deployed_model
+from yearfit.sources.slices import SlicedTable
 from yearfit.sources.tables import WIDTH, read_table, stream_table
 from yearfit.streaming.runner import first_deliveries, start_publishing
 
@@ -30,8 +31,12 @@ def start_delayed_error(
     """Count every pair of an event and a report once, in the micro-batch that brings the later of the two."""
 
     def update(rows: DataFrame, stored: BatchFolder, batch: PendingBatch) -> None:
-        new = batch.write("arrivals", rows.drop("event_id", "report_id"))
-        earlier = _within_reach(stored.read_all("arrivals", _ARRIVALS_SCHEMA), new) if stored.has(0) else new.limit(0)
+        new, arrivals = batch.hold(rows.drop("event_id", "report_id")), SlicedTable(stored, "arrivals", _ARRIVALS_SCHEMA)
+        periods = new.select(_period(), "is_event").distinct().collect()
+        # An event's reports lie in its own period or the next, and a report's events in its own or the one before.
+        reached = {period + step for period, is_event in periods for step in (0, 1 if is_event else -1)}
+        earlier = arrivals.read(reached).join(new.select("song_id").distinct(), "song_id", "left_semi")
+        arrivals.replace(batch, arrivals.read(period for period, _ in periods).unionByName(new), _period())
         pairs = _new_pairs(new, earlier).select(F.col("time").cast("date").alias("sent_on"), "n_pairs", "total_error")
         days = stored.read_latest("days", _DAYS_SCHEMA).unionByName(pairs).groupBy("sent_on")
         batch.write("days", days.agg(F.sum("n_pairs").alias("n_pairs"), F.sum("total_error").alias("total_error")))
@@ -77,13 +82,9 @@ def _arrivals(feed: DataFrame, reports: DataFrame, model: LinearModel) -> DataFr
     return first_deliveries(event_id=events, report_id=years)
 
 
-def _within_reach(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """The earlier arrivals that could pair with a new one. The bounds let the scan skip most of the history."""
-    first, last = new.agg(F.min("time"), F.max("time")).first()
-    if first is None:
-        return earlier.limit(0)
-    bounds = (F.lit(time.isoformat()).cast("timestamp_ntz") for time in (first - HORIZON, last + HORIZON))
-    return earlier.where(F.col("time").between(*bounds)).join(new.select("song_id").distinct(), "song_id", "left_semi")
+def _period() -> Column:
+    """Arrivals are stored by stretches of their own time as long as the horizon, so a batch reads only a few."""
+    return F.floor(F.unix_date(F.col("time").cast("date")) / HORIZON.days)
 
 
 def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Scoring the feed with a model that is retrained, and swapped in, when its live error worsens.
 
-Arrivals are handled in *checks*. A check scores its events with the model in force, applies its events
-and reports to the stored moments, and measures that model on the songs that just gained a year or new
-features, which it has never been fitted on. If the error is too high, a new model is solved from the
-moments and the next check scores with it. The query never stops, and each check is published atomically.
+Arrivals are handled in *checks*. A check scores its events with the model in force, and applies its events and
+reports to the stored moments. If the live error is too high, a new model is solved from the moments and the next
+check scores with it. The query never stops, and each check is published atomically.
+
+The live error is that of predictions that were served. A song is measured when the prediction for its latest
+analysis and its reported year first meet, whichever came first, and again if either changes. Only predictions of
+the model in force count, so neither songs that never came through the feed nor a retired model sway the verdict.
 """
 
 import math
@@ -20,9 +23,10 @@ from yearfit.models.linear import LinearModel, solve_if_unique, solve_ols
 from yearfit.operators.moments import Moments
 from yearfit.operators.small import table_from_rows
 from yearfit.plans.refresh import apply_changes, create_state
-from yearfit.session import checkpoint, work_dir
-from yearfit.sources.batches import BatchFolder
+from yearfit.session import checkpoint, scratch_space, work_dir
+from yearfit.sources.batches import BatchFolder, PendingBatch
 from yearfit.sources.model_store import deployed_model, read_moments
+from yearfit.sources.slices import KeyedTable
 from yearfit.sources.tables import WIDTH, read_table, stream_table
 from yearfit.streaming.runner import first_deliveries, start_stream
 
@@ -74,12 +78,14 @@ def start_retraining(
     folder = BatchFolder(catalogue.sparkSession, output)
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        arrivals = checkpoint(rows.withColumn("month", F.trunc(F.col("arrived_at").cast("date"), "month")))
-        last = _last_check(folder, first_model)
-        for month, n_events in sorted(arrivals.groupBy("month").agg(F.count("event_id")).collect()):
-            if (number, month) > (last.micro_batch, last.month):
-                check = _Check(number, month, last.model_version + last.retrained, n_events)
-                last = _run_check(check, last, arrivals.where(F.col("month") == month), catalogue, folder, policy)
+        with scratch_space(folder.spark):
+            month_of_arrival = F.trunc(F.col("arrived_at").cast("date"), "month")
+            arrivals = checkpoint(rows.withColumn("month", month_of_arrival), folder.spark)
+            last = _last_check(folder, first_model)
+            for month, n_events in sorted(arrivals.groupBy("month").agg(F.count("event_id")).collect()):
+                if (number, month) > (last.micro_batch, last.month):
+                    check = _Check(number, month, last.model_version + last.retrained, n_events)
+                    last = _run_check(check, last, arrivals.where(F.col("month") == month), folder, policy)
 
     return start_stream(first_deliveries(event_id=feed, report_id=reports), output, on_batch, interval)
 
@@ -112,9 +118,7 @@ def _last_check(folder: BatchFolder, first_model: LinearModel | None) -> _Check:
     return _Check(next_weights=(first_model or solve_ols(read_moments(folder))).coefficients.tolist())
 
 
-def _run_check(
-    check: _Check, last: _Check, arrivals: DataFrame, catalogue: DataFrame, folder: BatchFolder, policy: RetrainPolicy
-) -> _Check:
+def _run_check(check: _Check, last: _Check, arrivals: DataFrame, folder: BatchFolder, policy: RetrainPolicy) -> _Check:
     model, features = LinearModel.from_coefficients(last.next_weights), F.col("features")
     events, reports = (arrivals.where(F.col(key).isNotNull()) for key in ("event_id", "report_id"))
     predictions = (
@@ -123,21 +127,33 @@ def _run_check(
         .select("event_id", "song_id", "model_version", clamp(F.col("raw")).alias("prediction"))
     )
     with folder.new_batch() as batch:
-        batch.write("predictions", predictions)
-        known, newly_dated = apply_changes(catalogue, events, reports, folder, batch)
-        check = _decide(_measure(check, last, newly_dated, policy), known, policy)
+        served = batch.write("predictions", predictions)
+        known, changes = apply_changes(events, reports, folder, batch)
+        errors = _new_errors(served, changes, folder, batch).where(F.col("model_version") == check.model_version)
+        check = _decide(_measure(check, last, errors, policy), known, policy)
         batch.write("checks", table_from_rows(folder.spark, _CHECKS_SCHEMA, [astuple(check)]))
     return check
 
 
-def _measure(check: _Check, last: _Check, newly_dated: Moments | None, policy: RetrainPolicy) -> _Check:
+def _new_errors(served: DataFrame, changes: DataFrame, folder: BatchFolder, batch: PendingBatch) -> DataFrame:
+    """``model_version, error`` of the songs whose prediction or reported year is new. Stores the new predictions."""
+    standing = KeyedTable(folder, "standing_predictions", _PREDICTIONS_SCHEMA)
+    year, event = F.col("report.release_year"), F.col("analysis.event_id")
+    songs = changes.withColumn("event_id", event)
+    fresh = checkpoint(served.join(songs, "event_id", "left_semi"))
+    standing.upsert(batch, fresh)
+    is_known = year.eqNullSafe(F.col("old_report.release_year")) & event.eqNullSafe(F.col("old_analysis.event_id"))
+    dated = songs.where(year.isNotNull() & event.isNotNull() & ~is_known)
+    pairs = dated.join(standing.look_up(dated).unionByName(fresh), ["song_id", "event_id"])
+    return pairs.select("model_version", (F.col("prediction") - year).alias("error"))
+
+
+def _measure(check: _Check, last: _Check, errors: DataFrame, policy: RetrainPolicy) -> _Check:
     """Enter the live error. Songs that were too few for a verdict last time count again."""
-    n_measured, squared_error = 0, 0.0
+    n_measured, squared_error = errors.agg(F.count("*"), F.coalesce(F.sum(F.pow("error", 2)), F.lit(0.0))).first()
     if 0 < last.n_measured < policy.min_songs:
-        n_measured, squared_error = last.n_measured, last.n_measured * last.live_rmse**2
-    if newly_dated:
-        n_measured += newly_dated.n
-        squared_error += LinearModel.from_coefficients(last.next_weights).squared_error(newly_dated)
+        n_measured += last.n_measured
+        squared_error += last.n_measured * last.live_rmse**2
     live_rmse = math.sqrt(squared_error / n_measured) if n_measured else None
     return replace(check, n_measured=n_measured, live_rmse=live_rmse, next_weights=last.next_weights)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from yearfit.operators.blocks import block_udf
-from yearfit.session import is_local
+from yearfit.session import is_local, scratch_space
 from yearfit.sources.batches import BatchFolder, PendingBatch
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,7 +45,7 @@ def start_publishing(
         if folder.has(number):
             rows.write.format("noop").mode("append").save()
             return
-        with folder.new_batch() as batch:
+        with scratch_space(folder.spark), folder.new_batch() as batch:
             update(rows, folder, batch)
 
     return start_stream(stream, output, on_batch, interval)

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yearfit.operators.histogram import fill_gaps
 from yearfit.plans.labels import REPORT_TYPE, ranked_reports
-from yearfit.session import work_dir
+from yearfit.session import checkpoint, work_dir
 from yearfit.sources.batches import BatchFolder, PendingBatch
+from yearfit.sources.slices import KeyedTable
 from yearfit.sources.tables import stream_table
 from yearfit.streaming.runner import start_publishing
 
@@ -19,15 +20,12 @@ def start_year_counts(reports: DataFrame, output: str, interval: str | None = No
     """Keep the histogram current: a report that outranks its song's last one moves the song between years."""
 
     def update(rows: DataFrame, stored: BatchFolder, batch: PendingBatch) -> None:
-        incoming = rows.groupBy("song_id").agg(F.max("report").alias("report"))
-        previous = (
-            stored.read_all("winners", _WINNERS_SCHEMA)
-            .join(incoming, "song_id", "left_semi")
-            .groupBy("song_id")
-            .agg(F.max("report").alias("previous"))
-        )
+        incoming = batch.hold(rows.groupBy("song_id").agg(F.max("report").alias("report")))
+        current = KeyedTable(stored, "winners", _WINNERS_SCHEMA)
+        previous = current.look_up(incoming).withColumnRenamed("report", "previous")
         outranks = F.col("previous").isNull() | (F.col("report") > F.col("previous"))
-        winners = batch.write("winners", incoming.join(previous, "song_id", "left").where(outranks))
+        winners = checkpoint(incoming.join(previous, "song_id", "left").where(outranks))
+        current.upsert(batch, winners)
         moves = winners.selectExpr("stack(2, report.release_year, 1, previous.release_year, -1) AS (bin, n)")
         counts = stored.read_latest("counts", _COUNTS_SCHEMA).unionByName(moves.dropna())
         batch.write("counts", counts.groupBy("bin").agg(F.sum("n").alias("n")).where(F.col("n") > 0))
