@@ -8,8 +8,7 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.llm import brute_force, made_up
-from yearfit.llm import jaccard_join, queries, queries_sql
-from yearfit.llm.links import connected_components
+from yearfit.llm import jaccard_join, links, queries, queries_sql
 from yearfit.llm.shingles import shared_shingles
 
 
@@ -25,8 +24,11 @@ def hard_texts() -> list:
     return [*texts, *[made_up.prose(30, 6)] * 90, *made_up.ODD_TEXTS * 2]
 
 
-@pytest.mark.parametrize(("percent", "width", "members"), [(80, 5, 1024), (80, 5, 3), (50, 2, 16), (100, 5, 16)])
-def test_equals_all_pairs(spark, monkeypatch, percent, width, members):
+@pytest.mark.parametrize(
+    ("percent", "width", "members", "broadcast"), [(80, 5, 1024, 10**5), (80, 5, 3, 10**5), (50, 2, 16, 0), (100, 5, 16, 0)]
+)
+def test_equals_all_pairs(spark, monkeypatch, percent, width, members, broadcast):
+    monkeypatch.setattr(links, "MAX_BROADCAST_NODES", broadcast)
     monkeypatch.setattr(jaccard_join, "GROUP_MEMBERS", members)
     texts = hard_texts()
     ids = random.Random(0).sample(range(-500, 2**40), len(texts))
@@ -60,9 +62,11 @@ def test_boilerplate_comes_last_and_unique_texts_carry_no_tokens(spark):
     assert rows[0][2][-10:] == rows[-1][2]
 
 
-def test_components_of_a_shuffled_chain_and_a_hub(spark, settings):
+@pytest.mark.parametrize("broadcast", [links.MAX_BROADCAST_NODES, 0])
+def test_components_of_a_shuffled_chain_and_a_hub(spark, settings, monkeypatch, broadcast):
+    monkeypatch.setattr(links, "MAX_BROADCAST_NODES", broadcast)
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     chain = np.random.default_rng(0).permutation(60).tolist()
-    edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 400)), (900, 900)]
-    found = connected_components(spark.createDataFrame(edges, "node bigint, partner bigint"))
+    edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 400)), (500, 399), (900, 900)]
+    found = links.connected_components(spark.createDataFrame(edges, "node bigint, partner bigint"))
     assert_rows(found, [(node, 0) for node in range(1, 60)] + [(node, 100) for node in (*range(101, 400), 500)])

@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearfit.llm.batches import Columns
+from yearfit.operators.small import broadcast_if_small
 from yearfit.session import checkpoint
 
 TALLY_SCHEMA = "node bigint, partner bigint, n_links bigint"
 
+# A table of nodes is broadcast up to this many rows, about ten megabytes, and joined by a shuffle beyond.
+MAX_BROADCAST_NODES = 250_000
+
 
 class Tally:
     """The links of one block of host nodes, as guests pass by. Its size does not grow with the guests."""
@@ -53,24 +57,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass hangs every node under its smallest neighbour, shortcuts that edge to the grandparent, and moves the
     other edges up to the parents (Liu and Tarjan, 2019). Edges never multiply and paths halve. A hub is reduced by
-    partial aggregation, and both sides of each join are stored tables, so adaptive execution can split it.
+    partial aggregation, and adaptive execution splits it in the joins. ``edges`` should be a stored table.
     """
     arcs = edges.where(F.col("node") != F.col("partner")).select(
         F.greatest("node", "partner").alias("high"), F.least("node", "partner").alias("low")
     )
-    own, other = F.col("parent"), F.coalesce("above", "low")
+    own, other, n_arcs = F.col("parent"), F.coalesce("above", "low"), arcs.count()
     is_tree_edge = F.col("low") == own
     while True:
-        parents = checkpoint(arcs.groupBy("high").agg(F.min("low").alias("parent")))
+        parents = _join_side(arcs.groupBy("high").agg(F.min("low").alias("parent")), n_arcs)
         lifted = arcs.join(parents, "high").join(parents.toDF("low", "above"), "low", "left")
         moved = lifted.select(
             F.when(is_tree_edge, F.col("high")).otherwise(F.greatest(own, other)).alias("high"),
             F.least(own, other).alias("low"),
             (~is_tree_edge | F.col("above").isNotNull()).alias("moved"),
-        ).where(F.col("high") != F.col("low"))
-        arcs = checkpoint(moved.groupBy("high", "low").agg(F.bool_and("moved").alias("is_new")))
-        if not arcs.where("is_new").count():
-            return arcs.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        )
+        arcs = checkpoint(moved.where(F.col("high") != F.col("low")))
+        n_arcs, n_moved = arcs.agg(F.count("*"), F.count_if("moved")).first()
+        if not n_moved:
+            return parents.toDF("node", "root")
 
 
 def classes_of(members: DataFrame, nodes: DataFrame, tallies: DataFrame) -> DataFrame:
@@ -79,15 +84,19 @@ def classes_of(members: DataFrame, nodes: DataFrame, tallies: DataFrame) -> Data
     ``members`` has ``id`` and ``profile``, which is null for a row that links with nothing. ``nodes`` has
     ``profile``, ``node`` and ``own_links``, the number of rows of its own profile that each member links to.
     """
-    counts = tallies.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    counts = _join_side(tallies.groupBy("node").agg(F.sum("n_links").alias("n_links")), tallies.count())
     settled = nodes.join(counts, "node", "left").join(connected_components(tallies), "node", "left")
-    n_links = F.col("own_links") + F.coalesce("n_links", F.lit(0))
-    linked = checkpoint(
-        settled.where(n_links > 0).select("profile", n_links.alias("n_links"), F.coalesce("root", "node").alias("root"))
-    )
+    n_links, root = F.col("own_links") + F.coalesce("n_links", F.lit(0)), F.coalesce("root", "node")
+    linked = checkpoint(settled.where(n_links > 0).select("profile", n_links.alias("n_links"), root.alias("root")))
+    linked = broadcast_if_small(linked, MAX_BROADCAST_NODES)
     profiled = members.where(F.col("profile").isNotNull()).join(linked, "profile", "left")
     return (
         profiled.unionByName(members.where(F.col("profile").isNull()), allowMissingColumns=True)
         .withColumns({"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("root", "id")})
         .drop("profile", "root")
     )
+
+
+def _join_side(df: DataFrame, most_rows: int) -> DataFrame:
+    """An aggregate of at most so many rows: broadcast if they are few, else stored so that a skewed join can split."""
+    return F.broadcast(df) if most_rows <= MAX_BROADCAST_NODES else checkpoint(df)
