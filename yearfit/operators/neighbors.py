@@ -84,7 +84,8 @@ class NeighborSearch:
         measure = block_udf(lambda one, other: np.linalg.norm((one - other) / self.stats.deviations, axis=1), "double")
         pairs = shortlists.join(named, ["neighbor_id", "shard"]).join(queries, "id")
         ranked = F.sort_array(F.collect_list(F.struct("distance", "neighbor_id", "neighbor_label")))
-        return pairs.withColumn("distance", measure("features", "neighbor")).groupBy("id").agg(ranked.alias("neighbors"))
+        measured = pairs.withColumn("distance", measure("features", "neighbor"))
+        return measured.groupBy("id").agg(F.slice(ranked, 1, self.k).alias("neighbors"))
 
     def _candidates(self, stored: DataFrame, queries: DataFrame) -> DataFrame:
         """Lists of nearby stored rows, one for each query and cell that it visits."""
