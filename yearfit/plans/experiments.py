@@ -3,7 +3,7 @@
 Every experiment solves all of its models from shared moments and scores them in one scan of the test songs.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,9 @@ from yearfit.functions.years import decade
 from yearfit.models import shrinkage
 from yearfit.models.linear import evaluate_models, require_rows, solve_if_unique, solve_ols
 from yearfit.models.nonlinear import quadratic_terms
-from yearfit.operators.blocks import sum_blocks
+from yearfit.operators.blocks import add, sum_blocks
 from yearfit.operators.metrics import absolute_error
-from yearfit.operators.moments import Moments, moments_of
+from yearfit.operators.moments import Moments, moments_by, moments_of
 from yearfit.operators.small import broadcast_if_small, table_from_columns, table_from_rows
 from yearfit.session import checkpoint, scratch_space
 from yearfit.sources.tables import LEADING_FEATURES, MEASURES, WIDTH, held_out_songs, read_table, training_songs
@@ -24,6 +24,10 @@ from yearfit.sources.tables import LEADING_FEATURES, MEASURES, WIDTH, held_out_s
 _RIDGE_EXPONENTS = range(-4, 3)
 _MAX_BROADCAST_DECADES = 1_000_000
 
+# Each decade of these years has moments of its own in every task. Songs of all other years share one key.
+_USUAL_YEARS = (1800, 2099)
+_STRAY = -1
+
 
 def ridge_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and errors of ridge models on z-scores, for penalties from 0.0001 to 100."""
@@ -69,13 +73,7 @@ def evaluate_ols_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out error per decade of the plain model and of one in which every decade weighs the same."""
     song_decade = decade(F.col("label")).alias("decade")
     train = training_songs(spark, data_dir).select(song_decade, "features", "label")
-    sizes = checkpoint(train.groupBy("decade").agg(F.count("*").alias("n_train")))
-    weighted = train.join(broadcast_if_small(sizes, _MAX_BROADCAST_DECADES), "decade").drop("decade")
-
-    def summarize(features: np.ndarray, years: np.ndarray, n_train: np.ndarray) -> tuple[Moments, Moments]:
-        return Moments.of(features, years), Moments.of(features, years, 1 / n_train)
-
-    plain, balanced = sum_blocks(weighted, summarize) or (None, None)
+    plain, balanced, sizes = _balanced_moments(train)
     # The weights are scaled to sum to the row count, which the check for a unique fit reads.
     models = {"mae_plain": solve_ols(plain), "mae_balanced": solve_ols(balanced.weighted(plain.n / balanced.n))}
     errors = [F.avg(absolute_error(model.prediction(F.col("features")))).alias(name) for name, model in models.items()]
@@ -124,5 +122,26 @@ def evaluate_ols_with_summaries(spark: SparkSession, data_dir: str) -> DataFrame
     return table_from_rows(spark, "model string, n_train bigint, n_test bigint, mae double", rows)
 
 
+def _balanced_moments(train: DataFrame) -> tuple[Moments | None, Moments | None, DataFrame]:
+    """The plain moments, those in which each decade has a total weight of 1, and ``decade, n_train``.
+
+    One scan serves the usual years. Stray years can make any number of decades, so their songs, if there are any,
+    are read again and weighted row by row.
+    """
+    is_usual = F.col("label").between(*_USUAL_YEARS)
+    parts = moments_by(train, F.when(is_usual, F.col("decade")).otherwise(_STRAY))
+    usual = {start: part for start, part in parts.items() if start != _STRAY}
+    balanced = reduce(add, (part.weighted(1 / part.n) for part in usual.values()), None)
+    counts = [(start, part.n) for start, part in usual.items()]
+    sizes = table_from_rows(train.sparkSession, "decade int, n_train bigint", counts)
+    if _STRAY in parts:
+        strays = checkpoint(train.where(~is_usual))
+        stray_sizes = checkpoint(strays.groupBy("decade").agg(F.count("*").alias("n_train")))
+        weighted = strays.join(broadcast_if_small(stray_sizes, _MAX_BROADCAST_DECADES), "decade")
+        balanced = add(balanced, sum_blocks(weighted.select("features", "label", 1 / F.col("n_train")), Moments.of))
+        sizes = sizes.union(stray_sizes)
+    return reduce(add, parts.values(), None), balanced, sizes
+
+
 def _training_moments(spark: SparkSession, data_dir: str) -> Moments:
     return require_rows(moments_of(training_songs(spark, data_dir)))
