@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from yearfit.functions.bisection import count_up_to
 from yearfit.functions.vectors import add_intercept, dot, is_complete
 from yearfit.functions.years import clamp
 from yearfit.operators.small import collect_checked, table_from_rows
@@ -32,8 +33,8 @@ def score_as_of(events: DataFrame, saved_models: DataFrame) -> DataFrame:
     in_force = {model["active_from"]: model for model in history.to_pylist()}
     rows = [(model["model_id"], start, model["weights"]) for start, model in in_force.items()]
     timeline = table_from_rows(events.sparkSession, SCHEMAS["saved_models"], rows)
-    starts = F.lit([start.isoformat() for start in in_force]).cast("array<timestamp_ntz>")
-    latest_start = F.array_max(F.filter(starts, lambda start: start <= F.coalesce("sent_at", "arrived_at")))
+    starts = F.lit([start.isoformat() for start in sorted(in_force)]).cast("array<timestamp_ntz>")
+    latest_start = F.get(starts, count_up_to(starts, len(in_force), F.coalesce("sent_at", "arrived_at")) - 1)
     features = F.col("features")
     return (
         events.withColumn("active_from", latest_start)
