@@ -156,7 +156,9 @@ def test_a_keyed_table_grows_and_opens_only_the_buckets_it_needs(spark, tmp_path
 
 
 @pytest.mark.parametrize(("model_id", "offset", "promoted"), [(2**63 - 1, 9.0, True), (3, 0.0, False)])
-def test_a_challenger_is_registered_once_and_deployed_if_better(spark, tmp_path, monkeypatch, model_id, offset, promoted):
+def test_a_challenger_is_registered_once_and_deployed_if_better(
+    spark, tmp_path, monkeypatch, model_id, offset, promoted
+):
     tables = {name: made_up.awkward_tables()[name] for name in ("train_lines", "test_lines")}
     folder, output = made_up.write_tables(tmp_path / "in", **tables), f"{tmp_path}/out"
     weights = data.least_squares(*data.usable(folder, "train_lines")[1:])
@@ -229,7 +231,8 @@ def test_the_live_error_is_that_of_the_served_predictions(spark, tmp_path, setti
     # February's songs are too few for a verdict, so they count again in March.
     for check, months in zip(checks, ([], [february], [february, march], [april]), strict=True):
         own = [row for row in served if row.model_version == check.model_version]
-        errors = [row.prediction - years[row.song_id] for row in own if max(sent[row.song_id], dated[row.song_id]) in months]
+        met = [row for row in own if max(sent[row.song_id], dated[row.song_id]) in months]
+        errors = [row.prediction - years[row.song_id] for row in met]
         assert (check.n_measured, check.live_rmse) == (len(errors), pytest.approx(data.rmse(0, np.array(errors))))
     assert not any((tmp_path / "shared" / "yearfit").iterdir())
 

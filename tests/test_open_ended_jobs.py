@@ -181,7 +181,7 @@ def test_copies_of_a_song_get_identical_results(spark, awkward_dir, name, column
 
 
 def test_five_thousand_decades(spark, tmp_path):
-    songs = [(song_id, artist, song_id % 5000 * 10, features) for song_id, artist, _, features in made_up.songs(6000, 1)]
+    songs = [(song_id, 1, song_id % 5000 * 10, features) for song_id, _, _, features in made_up.songs(6000, 1)]
     folder = made_up.write_tables(tmp_path, train_songs=songs, test_songs=songs[:3])
     assert_rows(JOBS["evaluate_ols_balanced"](spark, folder), list(fits.evaluate_ols_balanced(folder)))
     totals = learning.decade_classifier(spark, folder).groupBy("song_id").agg(F.count("*"), F.sum("probability"))
@@ -230,7 +230,8 @@ def test_all_rows_move_the_anchors_until_they_rest(spark, sample_dir, monkeypatc
     found = clusters.fit_clusters(songs, "song_id", 10)
     start = clusters._seed_anchors(songs, "song_id", found.stats, 10, seed=0)
     z = found.stats.z_scores(data.usable(sample_dir, "train_songs").x)
-    first, last, following = (((z[:, None] - c) ** 2).sum(axis=2).min(axis=1).sum() for c in (start, found.anchors, found.centres))
+    steps = start, found.anchors, found.centres
+    first, last, following = (((z[:, None] - anchors) ** 2).sum(axis=2).min(axis=1).sum() for anchors in steps)
     assert 0.999 * last < following <= last < 0.95 * first
 
 

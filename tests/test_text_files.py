@@ -191,7 +191,8 @@ def test_a_byte_order_mark_spoils_a_first_line_as_it_does_any_other(spark, tmp_p
     text = write(tmp_path / "text 1%", a=lines, b=TRAIN)
     (Path(text) / "c.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     landed = [(name, line) for name, own in {"a.txt": lines, "b.txt": TRAIN, "c.gz": lines}.items() for line in own]
-    made_up.write_file(tmp_path, "train_lines", [(n, name, made_up.START, line) for n, (name, line) in enumerate(landed)])
+    rows = [(line_id, name, made_up.START, line) for line_id, (name, line) in enumerate(landed)]
+    made_up.write_file(tmp_path, "train_lines", rows)
     for form, path in {"from text": text, "from table": f"{tmp_path}/train_lines.parquet"}.items():
         ingest.ingest_files(spark, path, path, f"{tmp_path}/{form}", LENIENT)
     assert ingested(spark, f"{tmp_path}/from text") == ingested(spark, f"{tmp_path}/from table")

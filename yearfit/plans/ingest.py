@@ -101,7 +101,8 @@ def _new_lines(folder: BatchFolder, path: str, side: str) -> DataFrame:
         lines = read_lines(spark, path, numbered=True).withColumn("checksum", _checksum())
         if folder.has(0):
             loaded, rejected = (folder.read_all(table, _LINE_KEY_SCHEMA) for table in (side, "quarantine"))
-            lines = lines.join(loaded.union(rejected).where(own_side), ["file_name", "line_id", "checksum"], "left_anti")
+            taken = loaded.union(rejected).where(own_side)
+            lines = lines.join(taken, ["file_name", "line_id", "checksum"], "left_anti")
         lines = lines.withColumns({"file_path": F.lit(None).cast("string"), "file_version": F.lit(None).cast("bigint")})
     else:
         lines = scan_text(spark, path)

@@ -113,8 +113,9 @@ def model_search(spark: SparkSession, data_dir: str, output: str | None = None,
     save_model(spark, model, output or work_dir(spark, "chosen-model"))
     test = held_out_songs(spark, data_dir)
     _, (test_mae,) = mean_absolute_errors(test, lambda features: model.predict(features)[:, None], 1)
+    n_train = stats[_NO_FOLD].n
     rows = [
-        (rank, *astuple(candidate), limited, error / stats[_NO_FOLD].n, rank == 1, test_mae if rank == 1 else None, None)
+        (rank, *astuple(candidate), limited, error / n_train, rank == 1, test_mae if rank == 1 else None, None)
         for rank, (error, candidate, limited) in enumerate(ranking, start=1)
     ]
     for (candidate, problem), limited in product(problems.items(), _LIMITS):

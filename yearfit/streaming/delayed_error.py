@@ -31,7 +31,8 @@ def start_delayed_error(
     """Count every pair of an event and a report once, in the micro-batch that brings the later of the two."""
 
     def update(rows: DataFrame, stored: BatchFolder, batch: PendingBatch) -> None:
-        new, arrivals = batch.hold(rows.drop("event_id", "report_id")), SlicedTable(stored, "arrivals", _ARRIVALS_SCHEMA)
+        new = batch.hold(rows.drop("event_id", "report_id"))
+        arrivals = SlicedTable(stored, "arrivals", _ARRIVALS_SCHEMA)
         periods = new.select(_period(), "is_event").distinct().collect()
         # An event's reports lie in its own period or the next, and a report's events in its own or the one before.
         reached = {period + step for period, is_event in periods for step in (0, 1 if is_event else -1)}
