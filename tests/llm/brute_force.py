@@ -88,6 +88,10 @@ def byte_bpe(name: str = BYTE_BPE_RANKS) -> tiktoken.Encoding:
     return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@cache
+def tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(vocabulary_path(name))
+
+
 def tokenized(texts: list, name: str = WORD_BPE_TOKENIZER) -> list[list[int]]:
-    tokenizer = Tokenizer.from_file(vocabulary_path(name))
-    return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for text in texts]
+    return [[*tokenizer(name).encode(text or "", add_special_tokens=False).ids, 1] for text in texts]

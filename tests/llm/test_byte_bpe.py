@@ -2,7 +2,6 @@
 
 from itertools import accumulate, pairwise
 
-import numpy as np
 import pyarrow as pa
 import pytest
 import regex
@@ -68,13 +67,13 @@ def test_unknown_ids_are_refused(codec, ids):
 @pytest.mark.parametrize("slot_bits", [1, 16])
 def test_the_cache_is_exact_and_asks_again_only_for_what_it_cannot_hold(slot_bits):
     def spell(pieces):
-        asked.append(pieces)
+        asked.append(pieces := pieces.to_pylist())
         return [byte for piece in pieces for byte in piece.strip()], [len(piece.strip()) for piece in pieces]
 
-    asked, cache = [], PieceCache(spell, 256, slot_bits)
+    asked, cache = [], PieceCache(256, slot_bits)
     held, too_long = [b"", b"\0", b"a", b"a\0", b"b" * 12, b" " * 22 + b"c"], [b"b" * 13, b" " * 23 + b"c", b" " * 23 + b"d"]
     for pieces in (held + too_long, too_long + held):
-        ids, offsets = cache.ids(pa.array(pieces), np.arange(18) % 9)
+        ids, offsets = cache.ids(pa.array(pieces * 2), spell)
         assert [ids[start:stop].tobytes() for start, stop in pairwise(offsets)] == [piece.strip() for piece in pieces] * 2
     assert asked[1] == too_long or slot_bits == 1
 

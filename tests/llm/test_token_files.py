@@ -1,7 +1,8 @@
 """Simple-8b against a word-by-word coder, and exact round trips through the files."""
 
 import zlib
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,18 @@ from tests.compare import assert_rows, rows_of
 from tests.llm import brute_force, made_up
 from yearfit.llm import queries, simple8b
 from yearfit.llm.tables import vocabulary_path
+from yearfit.llm.text_encoder import TextEncoder
 from yearfit.llm.token_files import Shard, read_token_files, write_token_files
 
 RUNS = st.integers(0, 64).flatmap(lambda bits: st.lists(st.integers(0, 2**bits - 1), max_size=40))
+EXTREME_RUNS = st.sampled_from([[0] * 250, [1, 0] * 70, [2**64 - 1]])
+FRAGMENTS = [*" \n\u00a0.,!'sIJÉßÿ×Σ7\u0307\u030c", "Word", "word", " ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+TRICKY = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join)
+
+
+@pytest.fixture(scope="module")
+def encoder():
+    return TextEncoder(Path(vocabulary_path(queries.WORD_BPE_TOKENIZER)).read_text(encoding="utf-8"))
 
 
 def greedy_words(values: list[int]) -> list[int]:
@@ -26,14 +36,15 @@ def greedy_words(values: list[int]) -> list[int]:
             values = values[1:]
             continue
         selectors = list(enumerate(zip(simple8b.COUNTS.tolist(), simple8b.WIDTHS.tolist())))[1:]
-        selector, (n, bits) = next(s for s in selectors if s[1][0] <= len(values) and max(values[: s[1][0]]) < 2 ** s[1][1])
+        fitting = ((s, n, bits) for s, (n, bits) in selectors if n <= len(values) and max(values[:n]) < 2**bits)
+        selector, n, bits = next(fitting)
         words.append(selector << 60 | sum(value << slot * bits for slot, value in enumerate(values[:n])))
         values = values[n:]
     return words
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(RUNS | st.sampled_from([[0] * 250, [1, 0] * 70, [2**64 - 1]]), max_size=6), st.sampled_from([1, 7, 130, 1024]))
+@given(st.lists(RUNS | EXTREME_RUNS, max_size=6), st.sampled_from([1, 7, 130, 1024]))
 def test_blocks_are_packed_greedily_and_decode_alone(runs, block):
     values = [value for run in runs for value in run]
     words, starts = simple8b.encode(np.array(values, np.uint64), block)
@@ -42,10 +53,27 @@ def test_blocks_are_packed_greedily_and_decode_alone(runs, block):
         assert own.tolist() == greedy_words(values[number * block :][:block])
 
 
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(TRICKY | st.text(), min_size=1, max_size=4))
+def test_cached_words_give_the_ids_of_whole_texts(encoder, texts):
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert encoder.goes_by_words
+    assert [[*ids[start:stop], 1] for start, stop in pairwise(offsets)] == brute_force.tokenized(texts)
+
+
+def test_ids_of_any_size_are_in_order_across_ranges(spark, tmp_path):
+    ids = [None, -(2**63), *range(-300, 0), *range(2**62, 2**62 + 300), 2**63 - 1]
+    docs, path = made_up.documents(spark, [""] * len(ids), ids), f"{tmp_path}/tokens"
+    assert write_token_files(docs, path, vocabulary_path(queries.WORD_BPE_TOKENIZER), end_id=1).count() == 4
+    assert_rows(read_token_files(spark, path).select("start", "doc_id"), list(enumerate(ids)))
+
+
 @pytest.mark.parametrize("tokenizer", [queries.WORD_BPE_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows_round_trip_in_order(spark, tmp_path, settings, tokenizer):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.execution.arrow.maxRecordsPerBatch": 4})
-    texts = ["no id", "a repeat", "a repeat", "same id", *made_up.ODD_TEXTS, *(made_up.prose(300, n) for n in range(30))]
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 4})
+    texts = ["no id", "a repeat", "a repeat", "same id", *made_up.ODD_TEXTS]
+    texts += [made_up.prose(300, seed) for seed in range(30)]
     ids, path = [None, -5, -5, -5, *range(len(texts) - 4)], f"{tmp_path}/my tokens"
     docs = made_up.documents(spark, texts, ids)
     manifest = write_token_files(docs, path, vocabulary_path(tokenizer), end_id=1, shard_tokens=2000)
@@ -61,7 +89,8 @@ def test_sample_documents_and_random_access(spark, sample_dir, tmp_path):
     rows = sorted(made_up.read_rows(sample_dir), key=lambda row: row["doc_id"])
     lists = brute_force.tokenized([row["text"] for row in rows])
     starts = accumulate(map(len, lists), initial=0)
-    expected = [(row["doc_id"], at, len(ids), zlib.crc32(np.array(ids, "<u4"))) for row, at, ids in zip(rows, starts, lists)]
+    checksums = (zlib.crc32(np.array(ids, "<u4")) for ids in lists)
+    expected = list(zip((row["doc_id"] for row in rows), starts, map(len, lists), checksums))
     assert_rows(queries.token_file_checksums(spark, sample_dir, f"{tmp_path}/out"), expected)
 
     files, everything = sorted((tmp_path / "out" / "shards").iterdir()), np.concatenate(lists)

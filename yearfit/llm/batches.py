@@ -98,6 +98,12 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def take_runs(values: np.ndarray, offsets: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs with the numbers in ``which``, end to end, and their offsets."""
+    data, bounds = raw_bytes(binary_array(values, offsets * values.itemsize).take(which))
+    return data.view(values.dtype), bounds // values.itemsize
+
+
 def list_parts(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The elements of a list column, end to end, and the offsets of its rows. A null list is empty."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()

@@ -38,22 +38,17 @@ class BytePairCodec:
 
     def new_cache(self) -> PieceCache:
         """A cache of merged pieces, for one task's calls of ``encode``."""
+        return PieceCache(len(self._tokens), slot_bits=20)
 
-        def merge_all(pieces: list[bytes]) -> tuple[list[int], list[int]]:
-            ids, counts = [], []
-            for merged in map(self.merge, pieces):
-                ids += merged
-                counts.append(len(merged))
-            return ids, counts
-
-        return PieceCache(merge_all, len(self._tokens), slot_bits=20)
+    def _merge_all(self, pieces: pa.Array) -> tuple[list[int], list[int]]:
+        merged = list(map(self.merge, pieces.to_pylist()))
+        return [number for ids in merged for number in ids], list(map(len, merged))
 
     def encode(self, texts: pa.Array, cache: PieceCache) -> pa.Array:
         """The list of ids of each text."""
         data, offsets = raw_bytes(texts)
         cuts = piece_offsets(data, offsets, self.classes)
-        pieces = binary_array(data, cuts).dictionary_encode()
-        ids, starts = cache.ids(pieces.dictionary, pieces.indices.to_numpy())
+        ids, starts = cache.ids(binary_array(data, cuts), self._merge_all)
         return list_array(ids.astype(np.int32), starts[np.searchsorted(cuts, offsets)])
 
     def decode(self, id_lists: pa.Array) -> tuple[pa.Array, pa.Array]:

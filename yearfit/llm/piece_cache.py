@@ -1,11 +1,13 @@
 """Tokenising a text by its pieces, each distinct piece once."""
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from yearfit.llm.batches import binary_array, offsets_of, raw_bytes
+from yearfit.llm.batches import offsets_of, raw_bytes, take_runs
 
 # A slot holds a piece of fewer bytes than this, with its length in the last byte, and at most this many ids.
 _KEY_BYTES = 24
@@ -13,45 +15,46 @@ _MAX_IDS = 12
 
 # For each length, the 64-bit words that keep that many bytes of a key.
 _KEY_MASKS = (255 * np.tri(_KEY_BYTES, k=-1, dtype=np.uint8)).view("<u8")
+_ID_MASKS = np.tri(_MAX_IDS + 1, _MAX_IDS, k=-1, dtype=bool)
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
 class PieceCache:
-    """A hash table of fixed size from pieces to their ids, in arrays. A new piece evicts the one in its slot.
+    """A hash table of fixed size from pieces to their ids, in arrays. A new piece evicts the one in its slot."""
 
-    ``encode`` turns a list of unknown pieces into their ids, end to end, and the number of ids of each.
-    """
-
-    def __init__(self, encode: Callable[[list[bytes]], tuple], n_ids: int, slot_bits: int = 21):
-        self._encode, self._slot_bits = encode, slot_bits
+    def __init__(self, n_ids: int, slot_bits: int):
+        self._slot_bits = slot_bits
         self._keys = np.zeros((2**slot_bits, _KEY_BYTES // 8), np.uint64)
         self._ids = np.zeros((2**slot_bits, _MAX_IDS), np.min_scalar_type(n_ids - 1))
         self._counts = np.zeros(2**slot_bits, np.uint8)
 
-    def ids(self, distinct: pa.Array, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of ``distinct[sequence]`` end to end, and the offsets of those pieces among the ids."""
-        keys, fits = _keys_of(distinct)
+    def ids(self, pieces: pa.Array, encode: Callable[[pa.Array], tuple]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces end to end, and each piece's offset among them.
+
+        ``encode`` turns the distinct unknown pieces into their ids, end to end, and the number of ids of each.
+        """
+        encoded = pieces.dictionary_encode()
+        keys, fits = _keys_of(encoded.dictionary)
         slots = ((keys ^ keys >> 29) @ _MULTIPLIERS >> 64 - self._slot_bits).astype(np.intp)
-        is_known = fits & (self._keys[slots] == keys).all(axis=1)
+        is_known = reduce(np.logical_and, (self._keys.take(slots, axis=0) == keys).T, fits)
         known, unknown = np.flatnonzero(is_known), np.flatnonzero(~is_known)
         old_counts = self._counts[slots[known]]
-        old_ids = self._ids[slots[known]][np.arange(_MAX_IDS) < old_counts[:, None]]
-        new_ids, new_counts = self._encode(distinct.take(unknown).cast(pa.large_binary()).to_numpy(False).tolist())
+        old_ids = self._ids.take(slots[known], axis=0)[_ID_MASKS.take(old_counts, axis=0)]
+        new_ids, new_counts = encode(encoded.dictionary.take(unknown))
         new_ids, new_counts = np.asarray(new_ids, self._ids.dtype), np.asarray(new_counts, np.int64)
         self._remember(slots[unknown], keys[unknown], fits[unknown], new_ids, new_counts)
 
-        places = np.empty(len(distinct), np.int32)
-        places[np.append(known, unknown)] = np.arange(len(distinct))
-        bounds = offsets_of(np.append(old_counts, new_counts)) * self._ids.itemsize
-        data, offsets = raw_bytes(binary_array(np.append(old_ids, new_ids), bounds).take(places[sequence]))
-        return data.view(self._ids.dtype), offsets // self._ids.itemsize
+        places = np.empty(len(keys), np.int32)
+        places[np.append(known, unknown)] = np.arange(len(keys))
+        offsets = offsets_of(np.append(old_counts, new_counts))
+        return take_runs(np.append(old_ids, new_ids), offsets, places.take(encoded.indices.to_numpy()))
 
     def _remember(self, slots: np.ndarray, keys: np.ndarray, fits: np.ndarray, ids: np.ndarray, counts: np.ndarray):
         chosen = np.flatnonzero(fits & (counts <= _MAX_IDS))
         slots, firsts = np.unique(slots[chosen], return_index=True)
         chosen = chosen[firsts]
         self._keys[slots], self._counts[slots] = keys[chosen], counts[chosen]
-        self._ids[slots] = np.pad(ids, (0, _MAX_IDS))[offsets_of(counts)[chosen, None] + np.arange(_MAX_IDS)]
+        self._ids[slots] = sliding_window_view(np.pad(ids, (0, _MAX_IDS)), _MAX_IDS)[offsets_of(counts)[chosen]]
 
 
 def _keys_of(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -12,13 +12,11 @@ so the files of a lost attempt are never read. A shard is a sequence of little-e
     footer          the numbers of words, blocks, documents and leading documents without an id, then MAGIC
 """
 
-import json
-import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
 from typing import Self
@@ -29,8 +27,8 @@ from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from yearfit.functions.bisection import count_up_to
 from yearfit.llm import simple8b
 from yearfit.llm.batches import (
     Batches,
@@ -39,11 +37,10 @@ from yearfit.llm.batches import (
     list_array,
     map_batches,
     offsets_of,
-    split_words,
     text_chunks,
     text_or_empty,
 )
-from yearfit.llm.piece_cache import PieceCache
+from yearfit.llm.text_encoder import TextEncoder
 from yearfit.operators.ordering import running_totals
 from yearfit.session import checkpoint, full_uri, scratch_space, write_table
 
@@ -53,13 +50,9 @@ MAGIC = int.from_bytes(b"S8BIDS01", "little")
 SHARD_TOKENS = 2**26
 
 _TOKENS_PER_READ = 2**19
-_WORDS_PER_CALL = 128
-_SEPARATOR = "^"
+_SAMPLES_PER_RANGE = 100
 _MANIFEST = "file string, start bigint, n_docs bigint, n_tokens bigint"
 
-# Encoding these words one by one gives the same ids only if the tokenizer discards the white space between them.
-_SPACING_PROBE = " Two  words\tand\nmore,\x0b\x0cthen 42\r\n'tis ! "
-
 
 def write_token_files(
     docs: DataFrame,
@@ -79,10 +72,10 @@ def write_token_files(
     in the order of their texts, and other columns are ignored. An empty table gives a dataset without shards.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    encoder = spark.sparkContext.broadcast(TextEncoder(Path(tokenizer_path).read_text(encoding="utf-8")))
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), text_or_empty(text_column).alias("text"))
-    ordered = texts.repartitionByRange("id").sortWithinPartitions("id", "text")
-    write = partial(_write_partition, full_uri(spark, f"{path}/shards"), definition, end_id, shard_tokens)
+    ordered = _in_id_ranges(texts).sortWithinPartitions("id", "text")
+    write = partial(_write_partition, full_uri(spark, f"{path}/shards"), encoder, end_id, shard_tokens)
     with scratch_space(spark):
         shards = checkpoint(map_batches(ordered, write, "part int, file string, n_docs bigint, n_tokens bigint"))
         totals = running_totals(shards, {"stop": "n_tokens"}, F.expr("part div 1024"), ["part", "file"])
@@ -134,65 +127,25 @@ class Shard:
         return ids[start - self.block_tokens[first] : stop - self.block_tokens[first]]
 
 
-class _TextEncoder:
-    """A tokenizer that encodes each distinct word once, if white space only separates words for it."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache = PieceCache(self._encode_words, max(self._tokenizer.get_vocab().values()) + 1)
-        self._separator = self._encode_text(_SEPARATOR)
-        spaced_tokens = any(len(token["content"].split()) != 1 for token in json.loads(definition)["added_tokens"])
-        by_words = self._encode_each(_SPACING_PROBE.split())[0].tolist()
-        self._ignores_spacing = not spaced_tokens and by_words == self._encode_text(_SPACING_PROBE)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts end to end, and each text's offsets."""
-        if self._ignores_spacing:
-            words, tokens, offsets = split_words(texts)
-            ids, starts = self._cache.ids(words, tokens)
-            return ids, starts[offsets]
-        ids, counts = self._encode_each(texts.to_pylist())
-        return ids, offsets_of(counts)
-
-    def _encode_text(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = list(map(self._encode_text, texts))
-        return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64)
-
-    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        calls = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words) or 1, _WORDS_PER_CALL))
-        return tuple(map(np.concatenate, zip(*map(self._encode_together, calls))))
-
-    def _encode_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode the words as one text with separators, unless the separator's id would be ambiguous."""
-        ids = np.array(self._encode_text(f" {_SEPARATOR} ".encode().join(words).decode()), np.uint32)
-        cuts = np.flatnonzero(ids == self._separator) if len(self._separator) == 1 else []
-        if not 0 < len(cuts) == len(words) - 1:
-            return self._encode_each([word.decode() for word in words])
-        return np.delete(ids, cuts), np.diff(cuts, prepend=-1, append=len(ids)) - 1
-
-
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> _TextEncoder:
-    """One encoder per Python worker, so that its cache serves all of the worker's tasks."""
-    # Spark already runs a task per core, so the library's own threads would only compete with them.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _TextEncoder(definition)
+def _in_id_ranges(texts: DataFrame) -> DataFrame:
+    """Like ``repartitionByRange("id")``, which would read all the texts once more only to sample their ids."""
+    n_rows = max(texts.count(), _SAMPLES_PER_RANGE)
+    ranges = min(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_rows // _SAMPLES_PER_RANGE)
+    sample = texts.select("id").dropna().sample(ranges * _SAMPLES_PER_RANGE / n_rows, seed=0).toArrow()["id"]
+    firsts = [ids[0].item() for ids in np.array_split(np.sort(sample.to_numpy()), ranges)[1:] if len(ids)]
+    cuts = F.from_json(F.lit(str(firsts)), "array<bigint>")
+    return texts.withColumn("range", count_up_to(cuts, ranges, F.col("id"))).repartitionById(ranges, "range")
 
 
 def _write_partition(
-    uri: str, definition: Broadcast, end_id: int, shard_tokens: int, batches: Batches
+    uri: str, encoder: Broadcast, end_id: int, shard_tokens: int, batches: Batches
 ) -> Iterator[Columns]:
     part = TaskContext.get().partitionId()
     files, folder = FileSystem.from_uri(uri)
 
     def encoded_chunks() -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         for chunk in text_chunks(batches):
-            ids, offsets = _worker_encoder(definition.value).encode(chunk["text"])
+            ids, offsets = encoder.value.encode(chunk["text"])
             yield chunk["id"], np.insert(ids.astype(np.uint32), offsets[1:], end_id), np.diff(offsets) + 1
 
     remaining = encoded_chunks()
