@@ -26,7 +26,13 @@ ODD_TEXTS = [
 ]
 
 COLUMNS = {
-    "documents": {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()},
+    "documents": {
+        "doc_id": pa.int64(),
+        "text": pa.string(),
+        "lang": pa.string(),
+        "source": pa.string(),
+        "n_chars": pa.int64(),
+    },
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
     "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()},
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},

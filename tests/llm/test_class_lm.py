@@ -68,7 +68,8 @@ def test_scores_equal_the_model_spelled_out(spark, head_words):
         total = counts.total() + 0.5 * (len(counts) + 1)
         base = sum(math.log10((counts[word] + 0.5) / total) for word in words)
         steps = zip(words, pairwise([0, *classes]))
-        score = sum(math.log10((pairs[a, b] + 0.5) / followers[a] * (counts[w] + 0.5) / emitted[b]) for w, (a, b) in steps)
+        chances = ((pairs[a, b] + 0.5) / followers[a] * (counts[w] + 0.5) / emitted[b] for w, (a, b) in steps)
+        score = sum(map(math.log10, chances))
         return doc_id, len(words), sum(word in counts for word in words), base, score, 10 ** (-score / len(words))
 
     assert_rows(score_documents(made_up.documents(spark, scored, ids), model), list(map(expected, ids, scored)))

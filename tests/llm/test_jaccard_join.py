@@ -25,7 +25,8 @@ def hard_texts() -> list:
 
 
 @pytest.mark.parametrize(
-    ("percent", "width", "members", "broadcast"), [(80, 5, 1024, 10**5), (80, 5, 3, 10**5), (50, 2, 16, 0), (100, 5, 16, 0)]
+    ("percent", "width", "members", "broadcast"),
+    [(80, 5, 1024, 10**5), (80, 5, 3, 10**5), (50, 2, 16, 0), (100, 5, 16, 0)],
 )
 def test_equals_all_pairs(spark, monkeypatch, percent, width, members, broadcast):
     monkeypatch.setattr(links, "MAX_BROADCAST_NODES", broadcast)
@@ -57,7 +58,8 @@ def test_one_row_of_each_group_stays(spark):
 def test_boilerplate_comes_last_and_unique_texts_carry_no_tokens(spark):
     footer, article = made_up.prose(14, 0), made_up.prose(50, 1)
     texts = [f"{article} {footer}"] * 2 + [f"{made_up.prose(50, seed)} {footer}" for seed in range(2, 40)]
-    rows = sorted(rows_of(shared_shingles(made_up.documents(spark, [*texts, footer]).toDF("id", "text"), 5, Fraction(4, 5))))
+    docs = made_up.documents(spark, [*texts, footer]).toDF("id", "text")
+    rows = sorted(rows_of(shared_shingles(docs, 5, Fraction(4, 5))))
     assert [len(shared) for _, _, shared in rows] == [60, 60, *[0] * 38, 10]
     assert rows[0][2][-10:] == rows[-1][2]
 

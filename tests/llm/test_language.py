@@ -68,7 +68,8 @@ def test_held_out_accuracy(spark, sample_dir):
 def test_odd_texts_and_the_end_of_a_long_one(spark, model):
     texts = [None, "", "12 !? 😀", "the mat", "the cat " * 500 + "die Straße " * 200_000, "日本語のテキスト"]
     docs = made_up.documents(spark, texts)
-    found = language.identify_language(docs, model).where("doc_id < 5").select("doc_id", "language.lang", "language.score")
+    guesses = language.identify_language(docs, model)
+    found = guesses.where("doc_id < 5").select("doc_id", "language.lang", "language.score")
     assert_rows(found, [(0, "und", 0.0), (1, "und", 0.0), (2, "und", 0.0), (3, "en", 1.0), (4, "de", 1.0)], rtol=1e-4)
     assert_rows(language.keep_identified(docs, model).select("doc_id"), [(3,), (4,)])
 

@@ -68,7 +68,7 @@ def test_a_crowd_of_near_and_exact_copies_is_counted_exactly(spark, monkeypatch,
 
 
 def test_odd_vectors(spark):
-    loners = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [1.0, None], [nan, 1.0], [nan, 1.0], [inf, 1.0], [-1.0, -2.0]]
+    loners = [None, [], [0.0, 0.0], [0.0, -0.0], *[[1.0, None], [nan, 1.0]] * 2, [inf, 1.0], [-1.0, -2.0]]
     alike = [[1.0, 2.0], [1e300, 2e300], [1e-320, 2e-320], [3.0], [4.0], [1.0, 2.0, 0.0]]
     ids = [*range(16), 15, None]
     found = embedding_classes(embeddings(spark, [*loners, *alike, alike[-1], alike[0]], ids))

@@ -13,7 +13,8 @@ from tests.llm import brute_force, made_up
 from yearfit.llm import queries, secret_scan
 from yearfit.llm.tables import read_corpus_table
 
-FRAGMENTS = [*"\"' =:.é😀x", "Token", "API_KEY=", "passwd: ", "toKen=", "ſecret=", "AKIA", "ABC1234", "deadbeef", "0123456"]
+FRAGMENTS = [*"\"' =:.é😀x", "Token", "API_KEY=", "passwd: ", "toKen=", "ſecret="]
+FRAGMENTS += ["AKIA", "ABC1234", "deadbeef", "0123456"]
 IDENTIFIERS = [
     "getElementsByClassName",
     "NullPointerException",

@@ -136,7 +136,9 @@ def train_class_model(
     return ClassModel(vocabulary, int(bigrams.sum()), int(class_words.sum()), lexicon, classes, steps)
 
 
-def score_documents(docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: ClassModel, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """One row per input row: its integer id, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of a smoothed unigram
@@ -156,10 +158,10 @@ def score_documents(docs: DataFrame, model: ClassModel, id_column: str = "doc_id
         corrections = (
             parts.select("word", "row", "holders")
             .join(model.vocabulary, "word")
-            .select("row", F.log10(F.col("n") / SMOOTHING + 1).alias("log_counts"), F.explode("holders").alias("holder"))
-            .select((F.col("row") + F.col("holder")).alias("row"), F.lit(1).alias("n_known"), "log_counts")
+            .select("row", F.log10(F.col("n") / SMOOTHING + 1).alias("gain"), F.explode("holders").alias("holder"))
+            .withColumn("row", F.col("row") + F.col("holder"))
         )
-        sums = corrections.groupBy("row").agg(F.sum("n_known").alias("more_known"), F.sum("log_counts").alias("more"))
+        sums = corrections.groupBy("row").agg(F.count("*").alias("more_known"), F.sum("gain").alias("more"))
         n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts") + F.coalesce("more", F.lit(0))
         unigram_total = np.log10(model.n_tokens + SMOOTHING * (model.n_words + 1)).item()
         score = log_counts + F.col("log_classes")
@@ -220,5 +222,6 @@ def _score_head(lexicon: Broadcast, classes: np.ndarray, steps: np.ndarray, batc
 
         rare, spots = np.flatnonzero(places < 0), np.flatnonzero((places < 0)[tokens])
         spots = spots[np.argsort(tokens[spots])]
-        holders = list_array(owners_of(offsets)[spots], offsets_of(np.bincount(tokens[spots], minlength=len(words))[rare]))
+        uses = np.bincount(tokens[spots], minlength=len(words))[rare]
+        holders = list_array(owners_of(offsets)[spots], offsets_of(uses))
         yield np.full(len(rare), chunk["row"][0].as_py()), *[pa.nulls(len(rare))] * 5, words.take(rare), holders

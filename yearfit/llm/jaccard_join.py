@@ -71,7 +71,8 @@ def jaccard_classes(
         groups = checkpoint(_groups(nodes, share))
         tallies = checkpoint(map_groups(_visits(groups), "host", partial(_open, share), TALLY_SCHEMA, ["is_guest"]))
         classes = classes_of(sets.drop("shared"), nodes.select("profile", "node", "own_links"), tallies)
-        return write_table(classes.select(F.col("id").alias(id_column), "n_shingles", "component_id", "n_links"), result)
+        report = classes.select(F.col("id").alias(id_column), "n_shingles", "component_id", "n_links")
+        return write_table(report, result)
 
 
 def drop_near_duplicates(

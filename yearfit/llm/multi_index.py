@@ -11,7 +11,7 @@ pairs; the few within the error of the threshold are verified on the full vector
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -120,12 +120,12 @@ def embedding_classes(
     with scratch_space(spark) as result:
         nodes = checkpoint(distinct.withColumns({"own_links": F.col("copies") - 1, "width": F.size(vector)}))
         widths = collect_checked(nodes.groupBy("width").count().where("count > 1"), _MAX_WIDTHS, "widths of vectors")
-        tallies = [table_from_rows(spark, TALLY_SCHEMA, [])]
+        tallies = table_from_rows(spark, TALLY_SCHEMA, [])
         for width, n_nodes in zip(*widths.to_pydict().values()):
             alike = nodes.where(F.col("width") == width).select("node", "copies", "vector")
             index = build_index(alike, n_nodes, threshold, target_recall, sample_size)
-            tallies.append(_link(alike, index, threshold))
-        classes = classes_of(members.drop("vector"), nodes.select("profile", "node", "own_links"), reduce(_union, tallies))
+            tallies = tallies.unionByName(_link(alike, index, threshold))
+        classes = classes_of(members.drop("vector"), nodes.select("profile", "node", "own_links"), tallies)
         is_kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
         return write_table(classes.select(F.col("id").alias(id_column), "n_links", "component_id", is_kept), result)
 
@@ -151,7 +151,9 @@ def build_index(nodes: DataFrame, n_nodes: int, threshold: float, target_recall:
     return index
 
 
-def measure_recall(nodes: DataFrame, index: MultiIndex, ids: np.ndarray, queries: np.ndarray, threshold: float) -> float:
+def measure_recall(
+    nodes: DataFrame, index: MultiIndex, ids: np.ndarray, queries: np.ndarray, threshold: float
+) -> float:
     """The mean share of a query's true links, among all ``nodes``, that the index finds; 1 if none has any."""
     query_cells = index.nearest_cells(queries, index.probes)
 
@@ -170,10 +172,6 @@ def measure_recall(nodes: DataFrame, index: MultiIndex, ids: np.ndarray, queries
     return float((found[true > 0] / true[true > 0]).mean()) if true.any() else 1.0
 
 
-def _union(one: DataFrame, other: DataFrame) -> DataFrame:
-    return one.unionByName(other)
-
-
 def _is_sound(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
 
@@ -235,13 +233,15 @@ def _encode(index: MultiIndex, batches: Batches) -> Iterator[Columns]:
             errors = np.linalg.norm(_unit(codes) - units, axis=1) + 1e-12
             packed = binary_array(codes.astype(np.int8).ravel(), rows * units.shape[1])
             cells = index.nearest_cells(units, index.probes)
-            yield some["node"], some["copies"], packed, errors, cells[:, 0], list_array(cells.ravel(), rows * index.probes)
+            visited = list_array(cells.ravel(), rows * index.probes)
+            yield some["node"], some["copies"], packed, errors, cells[:, 0], visited
 
 
 def _tiles(coded: DataFrame) -> DataFrame:
     """Each cell's residents and visitors, dealt into tiles so that each pair of them meets in exactly one."""
     residents = coded.withColumns({"cell": F.col("home"), "is_visitor": F.lit(False)})
-    visitors = coded.withColumn("cell", F.explode("cells")).withColumns({"cells": F.lit(None), "is_visitor": F.lit(True)})
+    visitors = coded.withColumn("cell", F.explode("cells"))
+    visitors = visitors.withColumns({"cells": F.lit(None), "is_visitor": F.lit(True)})
     everyone, is_visitor = residents.unionByName(visitors), F.col("is_visitor")
     splits = everyone.groupBy("cell").agg(
         F.ceil(F.count_if(~is_visitor) / TILE_RESIDENTS).alias("rows"),

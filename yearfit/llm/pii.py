@@ -23,6 +23,8 @@ from yearfit.llm.spans import SPANS_TYPE, Span, redact
 # Candidates whose features are held at once.
 _CANDIDATES_PER_CALL = 20_000
 
+_PLACE = ("kind", "start", "end")
+
 
 @dataclass(frozen=True)
 class PiiDetector:
@@ -72,11 +74,12 @@ def train_pii_detector(examples: DataFrame, max_candidates: int = 200_000, recal
     proposed = texts.withColumn("candidates", propose("text")).select(
         "spans", F.xxhash64("text").alias("source"), F.inline("candidates")
     )
-    is_true = F.exists("spans", lambda s: (s.kind == F.col("kind")) & (s.start == F.col("start")) & (s.end == F.col("end")))
+    candidate = F.struct(*_PLACE)
+    is_true = F.exists("spans", lambda span: F.struct(*(span[name].alias(name) for name in _PLACE)) == candidate)
     sample = (
         proposed.withColumn("label", F.coalesce(is_true, F.lit(False)))
         .drop("spans")
-        .orderBy(F.xxhash64("source", "kind", "start", "end"))
+        .orderBy(F.xxhash64("source", *_PLACE))
         .limit(max_candidates)
         .toArrow()
     )
