@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
 from tests.llm import brute_force, made_up
-from yearfit.llm import queries
+from yearfit.llm import pair_merging, queries
 from yearfit.llm.batches import raw_bytes
 from yearfit.llm.byte_bpe import BytePairCodec, decode_ids, encode_texts
 from yearfit.llm.piece_cache import PieceCache
@@ -30,23 +30,30 @@ def codec():
 @given(st.lists(TRICKY, max_size=5))
 def test_pieces_are_the_matches_of_the_pattern(texts):
     data, offsets = raw_bytes(pa.array(texts, pa.string()))
-    pieces = [data[start:stop].tobytes().decode() for start, stop in pairwise(piece_offsets(data, offsets, class_table()))]
+    cuts = piece_offsets(data, offsets, class_table())
+    pieces = [data[start:stop].tobytes().decode() for start, stop in pairwise(cuts)]
     assert pieces == [piece for text in texts for piece in regex.findall(brute_force.SPLIT_PATTERN, text)]
 
 
 @settings(max_examples=200, deadline=None)
 @given(texts=st.lists(st.text() | TRICKY, min_size=1, max_size=5))
 def test_any_text_encodes_like_tiktoken_and_decodes(codec, texts):
-    ids = codec.encode(pa.array(texts, pa.string()), codec.new_cache())
+    ids = codec.encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == list(map(brute_force.byte_bpe().encode_ordinary, texts))
     assert codec.decode(ids)[0].to_pylist() == [text.encode() for text in texts]
 
 
+def test_pieces_on_both_sides_of_the_widest_row(codec):
+    letters, lengths = made_up.prose(30, 0).replace(" ", ""), range(1, 2 * pair_merging.WIDEST_ROW)
+    texts = [source[:length] for source in (letters, "a" * 99, "-=" * 50, "é" * 99) for length in lengths]
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(brute_force.byte_bpe().encode_ordinary, texts))
+
+
 def test_another_vocabulary():
     name, texts = "byte_bpe_multi_50k.tiktoken", made_up.ODD_TEXTS[1:]
     codec = BytePairCodec.load(vocabulary_path(name))
     expected = list(map(brute_force.byte_bpe(name).encode_ordinary, texts))
-    assert codec.encode(pa.array(texts), codec.new_cache()).to_pylist() == expected
+    assert codec.encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_columns_round_trip_with_offsets(spark, codec):
@@ -71,10 +78,12 @@ def test_the_cache_is_exact_and_asks_again_only_for_what_it_cannot_hold(slot_bit
         return [byte for piece in pieces for byte in piece.strip()], [len(piece.strip()) for piece in pieces]
 
     asked, cache = [], PieceCache(256, slot_bits)
-    held, too_long = [b"", b"\0", b"a", b"a\0", b"b" * 12, b" " * 22 + b"c"], [b"b" * 13, b" " * 23 + b"c", b" " * 23 + b"d"]
+    held = [b"", b"\0", b"a", b"a\0", b"b" * 12, b" " * 22 + b"c"]
+    too_long = [b"b" * 13, b" " * 23 + b"c", b" " * 23 + b"d"]
     for pieces in (held + too_long, too_long + held):
         ids, offsets = cache.ids(pa.array(pieces * 2), spell)
-        assert [ids[start:stop].tobytes() for start, stop in pairwise(offsets)] == [piece.strip() for piece in pieces] * 2
+        spelled = [ids[start:stop].tobytes() for start, stop in pairwise(offsets)]
+        assert spelled == [piece.strip() for piece in pieces] * 2
     assert asked[1] == too_long or slot_bits == 1
 
 

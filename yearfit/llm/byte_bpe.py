@@ -2,7 +2,6 @@
 
 import base64
 import hashlib
-import heapq
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -16,13 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearfit.llm.batches import binary_array, chunk_udf, list_array, list_parts, raw_bytes, text_or_empty
+from yearfit.llm.pair_merging import PairMerger
 from yearfit.llm.piece_cache import PieceCache
 from yearfit.llm.pretokenize import class_table, piece_offsets
 
 
 @dataclass(frozen=True)
 class BytePairCodec:
-    """A vocabulary whose ids are also its merge ranks. There are no special tokens."""
+    """A vocabulary whose ids are also its merge ranks. There are no special tokens.
+
+    Each process that encodes keeps a cache of merged pieces, so a broadcast codec's serves all tasks of a worker.
+    """
 
     ranks: dict[bytes, int]
     classes: np.ndarray
@@ -36,61 +39,32 @@ class BytePairCodec:
             raise ValueError(f"{path} lacks a token for some single bytes")
         return cls(ranks, class_table())
 
-    def new_cache(self) -> PieceCache:
-        """A cache of merged pieces, for one task's calls of ``encode``."""
-        return PieceCache(len(self._tokens), slot_bits=20)
-
-    def _merge_all(self, pieces: pa.Array) -> tuple[list[int], list[int]]:
-        merged = list(map(self.merge, pieces.to_pylist()))
-        return [number for ids in merged for number in ids], list(map(len, merged))
-
-    def encode(self, texts: pa.Array, cache: PieceCache) -> pa.Array:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         data, offsets = raw_bytes(texts)
         cuts = piece_offsets(data, offsets, self.classes)
-        ids, starts = cache.ids(binary_array(data, cuts), self._merge_all)
+        ids, starts = self._cache.ids(binary_array(data, cuts), self._merger.merge)
         return list_array(ids.astype(np.int32), starts[np.searchsorted(cuts, offsets)])
 
     def decode(self, id_lists: pa.Array) -> tuple[pa.Array, pa.Array]:
         """The bytes of each list of ids, and where in them each token starts."""
         ids, offsets = list_parts(id_lists)
-        if ids.dtype.kind != "i" or len(ids) and not 0 <= ids.min() <= ids.max() < len(self._tokens):
+        if ids.dtype.kind != "i" or len(ids) and not 0 <= ids.min() <= ids.max() < len(self._merger.tokens):
             raise ValueError("an id is null or outside the vocabulary")
-        tokens = self._tokens.take(ids)
+        tokens = self._merger.tokens.take(ids)
         if tokens.null_count:
             raise ValueError("an id is missing from the vocabulary")
         data, starts = raw_bytes(tokens)
         within_text = starts[:-1] - np.repeat(starts[offsets[:-1]], np.diff(offsets))
         return binary_array(data, starts[offsets]), list_array(within_text, offsets)
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Join the adjacent parts of the lowest rank, leftmost first, until none is in the vocabulary.
-
-        A heap of pairs over a linked list of parts keeps this near linear for a piece of any length.
-        """
-        rank_of, size = self.ranks.get, len(piece)
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
-        # Where the part that starts at a byte ends, or 0 if none starts there; where the part before it starts.
-        ends, before = list(range(1, size + 2)), list(range(-1, size))
-        pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-        heapq.heapify(pairs)
-        while pairs:
-            _, start, stop = heapq.heappop(pairs)
-            middle = ends[start]
-            if not middle or ends[middle] != stop:
-                continue
-            ends[start], ends[middle], before[stop] = stop, 0, start
-            if start and (rank := rank_of(piece[before[start] : stop])) is not None:
-                heapq.heappush(pairs, (rank, before[start], stop))
-            if stop < size and (rank := rank_of(piece[start : ends[stop]])) is not None:
-                heapq.heappush(pairs, (rank, start, ends[stop]))
-        return [rank_of(piece[start:stop]) for start, stop in zip(range(size), ends) if stop]
+    @cached_property
+    def _merger(self) -> PairMerger:
+        return PairMerger(self.ranks)
 
     @cached_property
-    def _tokens(self) -> pa.Array:
-        by_id = {rank: token for token, rank in self.ranks.items()}
-        return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.large_binary())
+    def _cache(self) -> PieceCache:
+        return PieceCache(len(self._merger.tokens), slot_bits=20)
 
 
 def encode_texts(docs: DataFrame, codec: BytePairCodec, text_column: str = "text", output: str = "tokens") -> DataFrame:
@@ -105,7 +79,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, text_column: str = "text
 
 def decode_ids(docs: DataFrame, codec: BytePairCodec, ids_column: str = "ids", output: str = "decoded") -> DataFrame:
     """Add or replace the binary column ``output``. A null list decodes to no bytes; an unknown id fails the job."""
-    decode = _codec_udf(docs, codec, lambda own, _, id_lists: own.decode(id_lists)[0], "binary")
+    decode = _codec_udf(docs, codec, lambda own, id_lists: own.decode(id_lists)[0], "binary")
     return docs.withColumn(output, decode(F.col(ids_column)))
 
 
@@ -121,17 +95,18 @@ def encode_and_decode(
 
 
 def _codec_udf(docs: DataFrame, codec: BytePairCodec, function: Callable, return_type: str) -> Callable[..., Column]:
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
-    return chunk_udf(lambda: partial(function, shared.value, shared.value.new_cache()), return_type)
+    """A fresh copy is broadcast, so that a cache which the codec has filled in this process stays behind."""
+    shared = docs.sparkSession.sparkContext.broadcast(BytePairCodec(codec.ranks, codec.classes))
+    return chunk_udf(lambda: partial(function, shared.value), return_type)
 
 
-def _with_offsets(codec: BytePairCodec, cache: PieceCache, texts: pa.Array) -> pa.Array:
-    ids = codec.encode(texts, cache)
+def _with_offsets(codec: BytePairCodec, texts: pa.Array) -> pa.Array:
+    ids = codec.encode(texts)
     return pa.StructArray.from_arrays([ids, codec.decode(ids)[1]], ["ids", "offsets"])
 
 
-def _with_decoded_digest(codec: BytePairCodec, cache: PieceCache, texts: pa.Array) -> pa.Array:
-    ids = codec.encode(texts, cache)
+def _with_decoded_digest(codec: BytePairCodec, texts: pa.Array) -> pa.Array:
+    ids = codec.encode(texts)
     data, offsets = raw_bytes(codec.decode(ids)[0])
     digests = [hashlib.sha256(data[start:stop]).hexdigest() for start, stop in pairwise(offsets.tolist())]
     return pa.StructArray.from_arrays([ids, pa.array(digests, pa.string())], ["ids", "decoded_sha256"])
