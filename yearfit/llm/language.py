@@ -8,10 +8,11 @@ once. The language that codes a whole text in the fewest bits wins.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -30,6 +31,9 @@ _PADDING = 0xFF
 # Grams held at once; a longer text is worked off in several slabs.
 _SLAB = 2**20
 
+# The costs of the most frequent grams are looked up in a table of about this many entries, not worked out each time.
+_TABLE_ENTRIES = 2**21
+
 _GUESS = "struct<lang: string, score: double, bits_per_byte: double>"
 
 
@@ -94,13 +98,15 @@ class LanguageModel:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each language needs for each whole text, as texts by languages."""
-        lengths = np.zeros((len(texts), len(self.trees)))
+        lengths, (frequent, costs) = np.zeros((len(texts), len(self.trees))), self._cost_table
         for grams, rows, starts in _gram_slabs(texts, self.order):
             encoded = pa.array(grams).dictionary_encode()
             distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
-            order, bits = np.argsort(distinct), np.empty(len(distinct))
+            entries = frequent.get_indexer(distinct)
+            rare = np.flatnonzero(entries < 0)
             for column, tree in enumerate(self.trees):
-                bits[order] = tree.bits(distinct[order])
+                bits = costs[column].take(entries)
+                bits[rare] = tree.bits(distinct[rare])
                 lengths[rows, column] += np.add.reduceat(bits.take(which), starts)
         return lengths
 
@@ -119,6 +125,13 @@ class LanguageModel:
         columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(rates, from_pandas=True)]
         return pa.StructArray.from_arrays(columns, ["lang", "score", "bits_per_byte"])
 
+    @cached_property
+    def _cost_table(self) -> tuple[pd.Index, list[np.ndarray]]:
+        """The most frequent grams of each language, and what they cost under every tree."""
+        share, leaves = 1 + _TABLE_ENTRIES // len(self.trees) ** 2, [tree.levels[-1] for tree in self.trees]
+        grams = np.unique(np.concatenate([leaf.grams[np.argsort(-leaf.counts)[:share]] for leaf in leaves]))
+        return pd.Index(grams), [tree.bits(grams) for tree in self.trees]
+
 
 def train_language_model(
     labelled: DataFrame,
