@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_of
 from tests.llm import made_up
 from yearfit.llm import decontamination, queries
-from yearfit.llm.decontamination import find_leaks, simhash
+from yearfit.llm.decontamination import find_leaks, with_simhash
 
 
 def shingles_of(text):
@@ -47,8 +47,10 @@ def planted():
     for seed in range(240):
         item = draw.choice(items)
         shortened = " ".join(item.split()[draw.randrange(8) :])
-        passage = draw.choice([item, item.upper().replace(" ", ",\n"), made_up.edited(item, 1 + seed % 3, seed), shortened])
-        texts.append(" ".join([made_up.prose(draw.choice([0, 2, 90]), 1000 + seed), passage, made_up.prose(seed % 3 * 20, 2000 + seed)]))
+        restyled = item.upper().replace(" ", ",\n")
+        passage = draw.choice([item, restyled, made_up.edited(item, 1 + seed % 3, seed), shortened])
+        before = made_up.prose(draw.choice([0, 2, 90]), 1000 + seed)
+        texts.append(" ".join([before, passage, made_up.prose(seed % 3 * 20, 2000 + seed)]))
     return [*texts, f"{items[2]} {items[3]} {items[2]}", *made_up.ODD_TEXTS], [*items, items[3], None, "", "too short"]
 
 
@@ -79,12 +81,22 @@ def test_long_texts_and_long_items(spark):
     assert_rows(run(spark, texts, [short, " ".join(long)]), [(0, 0, 1.0, 0, 50_000, 20), (1, 1, 1.0, 0, 47, 253)])
 
 
+def test_a_repeated_passage_is_searched_once_and_placed_in_each_text(spark, monkeypatch):
+    item, searched, windows = made_up.prose(14, 1), [], decontamination._windows
+    monkeypatch.setattr(decontamination, "_windows", lambda *call: searched.append(call[0].count()) or windows(*call))
+    passage = f"{made_up.prose(30, 2)} {item} {made_up.prose(30, 3)}"
+    texts = [f"{made_up.prose(10 * (n % 5), 100 + n)} {passage}" for n in range(200)]
+    assert_rows(run(spark, texts, [item]), [(n, 0, 1.0, 0, 30 + 10 * (n % 5), 14) for n in range(200)])
+    assert searched == [1]
+
+
 def test_packed_counters_give_the_plain_simhash_in_the_jvm(spark):
     draw = random.Random(1)
     lists = [[draw.getrandbits(63) | 1 for _ in range(n)] for n in (1, 2, 3, 50)] + [[127] * 256, [127, 255]]
-    codes = spark.createDataFrame([(values,) for values in lists], "codes array<bigint>")
-    result = codes.select("codes", F.transform("codes", lambda code: F.xxhash64(code)), simhash(F.col("codes")))
+    codes = spark.createDataFrame([(values,) for values in lists], "shingles array<bigint>")
+    result = with_simhash(codes).select("shingles", F.transform("shingles", lambda c: F.xxhash64(c)), "fingerprint")
     for values, hashes, fingerprint in result.collect():
-        votes = [sum((code & 127) * (1 if h >> bit & 1 else -1) for code, h in zip(values, hashes)) for bit in range(64)]
+        weights = [code & 127 for code in values]
+        votes = [sum(w if h >> bit & 1 else -w for w, h in zip(weights, hashes)) for bit in range(64)]
         assert fingerprint % 2**64 == sum(2**bit for bit, vote in enumerate(votes) if vote > 0)
     assert not re.search("EvalPython|InArrow|InPandas", result._jdf.queryExecution().executedPlan().toString())

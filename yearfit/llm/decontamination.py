@@ -9,9 +9,10 @@ of the shingles then decides. A shingle weighs its length, so a run of short fun
 Fingerprinting every window of every size would cost hundreds of times the scan. But a window that reaches the
 threshold must hold one of the item's *anchors*, a set of shingles that outweighs what the window may lack. So only
 windows with an anchor are cut, which loses none. The texts are scanned once and never shuffled, as long as the
-anchors are few enough to broadcast.
+anchors are few enough to broadcast. A stretch of text that many documents repeat is searched only once.
 """
 
+from functools import reduce
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -65,22 +66,18 @@ def find_leaks(
     with scratch_space(docs.sparkSession) as result:
         passages = checkpoint(_passages(benchmark, width))
         index = broadcast_if_small(checkpoint(_block_index(passages, radius // BLOCKS)), MAX_BROADCAST_VALUES // 4)
-        regions = _regions(texts, checkpoint(_anchors(passages, threshold)), width)
-        candidates = _within_radius(_windows(regions, width), index, radius)
-        items = passages.select("passage", "item_id", F.col("shingles").alias("item_shingles"))
-        verified = (
-            candidates.join(broadcast_if_small(items, MAX_BROADCAST_VALUES // PASSAGE_SHINGLES), "passage")
-            .withColumn("similarity", weighted_jaccard(F.col("shingles"), F.col("item_shingles")))
-            .where(F.col("similarity") >= threshold)
-        )
-        window = F.struct((-F.col("similarity")).alias("rank"), "first_word", "hamming", "size")
-        leaks = verified.groupBy("id", "item_id").agg(F.min(window).alias("best"))
+        regions = checkpoint(_regions(texts, checkpoint(_anchors(passages, threshold)), width))
+        candidates = _within_radius(_windows(regions.drop("id", "offset").distinct(), width), index, radius)
+        matches = checkpoint(_best_windows(candidates, passages, threshold))
+        placed = regions.join(broadcast_if_small(matches, MAX_BROADCAST_VALUES // 8), "region")
+        window = F.col("best").withField("start", F.col("offset") + F.col("best.start"))
+        leaks = placed.groupBy("id", "item_id").agg(F.min(window).alias("best"))
         report = leaks.select(
             F.col("id").alias(id_column),
             "item_id",
             (-F.col("best.rank")).alias("similarity"),
             "best.hamming",
-            "best.first_word",
+            F.col("best.start").alias("first_word"),
             (F.col("best.size") + width - 1).alias("n_words"),
         )
         return write_table(report, result)
@@ -96,29 +93,28 @@ def weighted_jaccard(shingles: Column, others: Column) -> Column:
     return _total_weight(F.array_intersect(shingles, others)) / _total_weight(F.array_union(shingles, others))
 
 
-def simhash(shingles: Column) -> Column:
-    """Each bit is set if the shingles whose hash has that bit weigh more than those that lack it."""
-
-    def four_bits(lowest: Column, total: Column) -> Column:
-        """Count the votes for four bits at once; the bias makes a majority carry into a counter's top bit."""
-
-        def vote(counters: Column, code: Column) -> Column:
-            bits = F.call_function("shiftrightunsigned", F.xxhash64(code), lowest).bitwiseAND(_COUNTER_ONES)
-            return counters + bits * _weight(code)
+def with_simhash(rows: DataFrame) -> DataFrame:
+    """Add to distinct rows the ``fingerprint`` of their ``shingles``.
 
-        # The top counter's top bit is the long's sign. Starting with it flipped keeps the sum from overflowing.
-        sign = -(2**63)
-        bias = (2 ** (_COUNTER_BITS - 1) - 1 - F.shiftright(total, 1)) * _COUNTER_ONES
-        counters = F.aggregate(shingles, bias.bitwiseXOR(sign), vote).bitwiseXOR(sign)
-        majorities = F.shiftrightunsigned(counters, _COUNTER_BITS - 1).bitwiseAND(_COUNTER_ONES)
-        return F.call_function("shiftleft", majorities, lowest)
+    A bit is set if the shingles whose hash has that bit weigh more than those that lack it. The votes are summed by
+    an aggregate, which is compiled, and not by higher-order functions, which are interpreted.
+    """
+    hashed, weight, sign = F.col("hash"), F.col("weight"), -(2**63)
+    # The bias makes a majority carry into a counter's top bit. The top counter's is the long's sign, so starting
+    # with that bit flipped keeps the sum from overflowing.
+    bias = ((2 ** (_COUNTER_BITS - 1) - 1 - F.shiftright(F.sum(weight), 1)) * _COUNTER_ONES).bitwiseXOR(sign)
 
-    def all_bits(total: Column) -> Column:
-        lanes = F.sequence(F.lit(0), F.lit(_COUNTER_BITS - 1))
-        return F.aggregate(lanes, zero, lambda bits, lowest: bits.bitwiseOR(four_bits(lowest, total)))
+    def four_bits(lowest: int) -> Column:
+        votes = F.sum(F.shiftrightunsigned(hashed, lowest).bitwiseAND(_COUNTER_ONES) * weight)
+        majorities = F.shiftrightunsigned((bias + votes).bitwiseXOR(sign), _COUNTER_BITS - 1)
+        return F.shiftleft(majorities.bitwiseAND(_COUNTER_ONES), lowest)
 
-    zero = F.lit(0).cast("bigint")
-    return F.coalesce(F.aggregate(shingles, zero, lambda total, code: total + _weight(code), all_bits), zero)
+    return (
+        rows.withColumn("code", F.explode("shingles"))
+        .withColumns({"hash": F.xxhash64("code"), "weight": _weight(F.col("code"))})
+        .groupBy(rows.columns)
+        .agg(reduce(lambda bits, more: bits.bitwiseOR(more), map(four_bits, range(_COUNTER_BITS))).alias("fingerprint"))
+    )
 
 
 def _words(text: str) -> Column:
@@ -165,7 +161,7 @@ def _passages(benchmark: DataFrame, width: int) -> DataFrame:
         (stop - start).alias("size"),
         F.array_distinct(F.slice("codes", start + 1, stop - start)).alias("shingles"),
     )
-    return cut.withColumns({"passage": F.monotonically_increasing_id(), "fingerprint": simhash(F.col("shingles"))})
+    return with_simhash(cut.distinct()).withColumn("passage", F.monotonically_increasing_id())
 
 
 def _anchors(passages: DataFrame, threshold: float) -> DataFrame:
@@ -181,9 +177,10 @@ def _anchors(passages: DataFrame, threshold: float) -> DataFrame:
 
 
 def _regions(texts: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
-    """The words around each stretch of anchors, from ``offset`` on, and the ``first`` and ``last`` anchor's place.
+    """The words around each stretch of anchors, from ``offset`` on, and the ``first`` and ``last`` anchor among them.
 
-    If the anchors cannot be broadcast, only hashes and places go through the join, and fetch their words after.
+    Equal stretches have the same ``region``. If the anchors cannot be broadcast, only hashes and places go
+    through the join, and fetch their words after.
     """
     place, size = F.col("place"), F.col("size")
     keyed = texts.withColumn("row", F.xxhash64("id", "words"))
@@ -194,24 +191,21 @@ def _regions(texts: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
         hits = hashed.join(anchors, "hash").select("row", "place", "size").distinct().join(keyed, "row")
     offset = F.greatest(place - place % size - size + 1, F.lit(0))
     around = F.array_join(F.slice("words", offset + 1, 3 * size + width - 3), " ")
-    return hits.groupBy("id", "size", offset.alias("offset"), around.alias("around")).agg(
-        F.min("place").alias("first"), F.max("place").alias("last")
+    regions = hits.groupBy("id", "size", offset.alias("offset"), around.alias("around")).agg(
+        F.min(place - offset).alias("first"), F.max(place - offset).alias("last")
     )
+    return regions.withColumn("region", F.unhex(F.md5(F.concat_ws(" ", "size", "first", "last", "around"))))
 
 
 def _windows(regions: DataFrame, width: int) -> DataFrame:
     """Every whole window that holds an anchor of its size. A text shorter than the item is one window."""
-    size, offset, start = F.col("size"), F.col("offset"), F.col("start")
+    size, start = F.col("size"), F.col("start")
     coded = regions.withColumn("words", F.split("around", " ")).withColumn("codes", _codes(width))
-    latest = F.greatest(F.least(F.col("last") - offset, F.size("codes") - size), F.lit(0))
-    earliest = F.least(F.greatest(F.col("first") - offset - size + 1, F.lit(0)), latest)
-    windows = coded.withColumn("start", F.explode(F.sequence(earliest, latest))).select(
-        "id",
-        "size",
-        (offset + start).alias("first_word"),
-        F.array_distinct(F.slice("codes", start + 1, size)).alias("shingles"),
-    )
-    return windows.withColumn("fingerprint", simhash(F.col("shingles")))
+    latest = F.greatest(F.least("last", F.size("codes") - size), F.lit(0))
+    earliest = F.least(F.greatest(F.col("first") - size + 1, F.lit(0)), latest)
+    shingles = F.array_distinct(F.slice("codes", start + 1, size)).alias("shingles")
+    windows = coded.withColumn("start", F.explode(F.sequence(earliest, latest)))
+    return with_simhash(windows.select("region", "size", "start", shingles))
 
 
 def _blocks(fingerprint: Column) -> list[Column]:
@@ -246,3 +240,16 @@ def _within_radius(windows: DataFrame, index: DataFrame, radius: int) -> DataFra
         .withColumn("hamming", F.bit_count(difference))
         .where((F.col("hamming") <= radius) & (F.array_position(is_near, True) == F.col("block") + 1))
     )
+
+
+def _best_windows(candidates: DataFrame, passages: DataFrame, threshold: float) -> DataFrame:
+    """For each region and item, the first of the most similar windows, if it reaches the threshold."""
+    items = passages.select("passage", "item_id", F.col("shingles").alias("item_shingles"))
+    window = F.struct((-F.col("similarity")).alias("rank"), "start", "hamming", "size")
+    return (
+        candidates.join(broadcast_if_small(items, MAX_BROADCAST_VALUES // PASSAGE_SHINGLES), "passage")
+        .withColumn("similarity", weighted_jaccard(F.col("shingles"), F.col("item_shingles")))
+        .where(F.col("similarity") >= threshold)
+        .groupBy("region", "item_id")
+        .agg(F.min(window).alias("best"))
+    )
