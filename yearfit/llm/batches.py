@@ -140,8 +140,9 @@ def chunk_udf(start: Callable[[], Callable[[pa.Array], pa.Array | list]], return
     def compute_all(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start()
         for column in columns:
-            for rows in chunks(column):
+            for rows in chunks(column, CHUNK_BYTES // 2):
                 yield _typed(compute(column[rows]), kind)
+        _release_memory()
 
     ship_package(SparkSession.active())
     return F.arrow_udf(compute_all, return_type).asNondeterministic()
@@ -156,7 +157,8 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Iterable[Columns]],
 
     def run(batches: Batches) -> Batches:
         results = (as_batch(columns) for columns in function(batches) if len(columns[0]))
-        return map(pa.concat_batches, gathered(results, _RESULT_BYTES))
+        yield from map(pa.concat_batches, gathered(results, _RESULT_BYTES))
+        _release_memory()
 
     ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
@@ -180,5 +182,11 @@ def map_groups(
     return map_batches(df.repartition(key).sortWithinPartitions(key, *order), run, schema)
 
 
+def _release_memory() -> None:
+    """Hand back what Arrow and NumPy have freed. An executor's idle workers would otherwise each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _typed(values: np.ndarray | pa.Array | list, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)

@@ -64,7 +64,7 @@ class BytePairCodec:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(len(self._merger.tokens), slot_bits=20)
+        return PieceCache(len(self._merger.tokens), slot_bits=19)
 
 
 def encode_texts(docs: DataFrame, codec: BytePairCodec, text_column: str = "text", output: str = "tokens") -> DataFrame:
