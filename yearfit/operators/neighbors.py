@@ -2,7 +2,7 @@
 
 The stored rows are divided into cells around sampled centres, and each query visits its few nearest cells. How few
 is measured on trial queries, for a target recall, rather than assumed: a few percent of the pairs are compared
-where the rows form clusters, and up to half where they are spread evenly over many dimensions. A cell that is too
+where the rows form clusters, and over half where they are spread evenly over many dimensions. A cell that is too
 large for one task is divided again in the same way, and in the end dealt at random, so no task's work is unbounded.
 
 A query travels to its cells as a half-precision code. Full vectors are joined only to rank its final shortlist.
