@@ -10,7 +10,7 @@ from yearfit.functions.vectors import is_complete
 from yearfit.functions.years import clamp
 from yearfit.models.linear import LinearModel, predict
 from yearfit.operators.intervals import pair_errors
-from yearfit.session import work_dir
+from yearfit.session import checkpoint, work_dir
 from yearfit.sources.batches import BatchFolder, PendingBatch
 from yearfit.sources.model_store import deployed_model
 from yearfit.sources.slices import SlicedTable
@@ -93,5 +93,6 @@ def _new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
     is_event = F.col("is_event")
     # ``event_is_new`` is part of the key, so a new report is entered under both of its values.
     of_new = F.explode(F.when(is_event, F.lit([True])).otherwise(F.lit([True, False])))
-    keyed = new.withColumn("event_is_new", of_new).unionByName(earlier.withColumn("event_is_new", ~is_event))
+    new, earlier = new.withColumn("event_is_new", of_new), earlier.withColumn("event_is_new", ~is_event)
+    keyed = checkpoint(new.unionByName(earlier))
     return pair_errors(keyed.where(is_event), keyed.where(~is_event), ["song_id", "event_is_new"], F.lit(HORIZON))
