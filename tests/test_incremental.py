@@ -196,10 +196,11 @@ def test_a_running_query_retrains_when_songs_change_and_recovers(spark, tmp_path
     catalogue, policy = read_table(spark, folder, "train_songs"), retraining.RetrainPolicy(tolerance=1.4)
     query = retraining.start_retraining(feed, reports, catalogue, None, output, policy, interval="0 seconds")
     try:
-        for wave, (count, years_later) in enumerate([(200, 0), (1500, 25), (200, 25)], start=1):
+        # The songs grow older, because served predictions are limited and could not follow years beyond 2010.
+        for wave, (count, years_older) in enumerate([(200, 0), (1500, 25), (200, 25)], start=1):
             songs, at = made_up.songs(count, 10 + wave, first_id=10_000 * wave), made_up.START + timedelta(days=wave)
             made_up.write_file(folder, "song_feed", [(i, i, at, at, features) for i, _, _, features in songs], wave)
-            made_up.write_file(folder, "year_reports", [(i, i, y + years_later, at, at) for i, _, y, _ in songs], wave)
+            made_up.write_file(folder, "year_reports", [(i, i, y - years_older, at, at) for i, _, y, _ in songs], wave)
             catch_up(query)
     finally:
         query.stop()

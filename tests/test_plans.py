@@ -2,12 +2,16 @@
 
 import re
 from datetime import timedelta
+from functools import partial
 
+import numpy as np
 import pytest
 
 from tests import made_up
 from yearfit.cli import JOBS
 from yearfit.operators import blocks
+from yearfit.sources.batches import BatchFolder
+from yearfit.sources.tables import stream_table
 
 
 def final_plan(df) -> str:
@@ -92,15 +96,20 @@ def test_one_late_report_does_not_scan_the_catalogue(spark, settings, tmp_path,
 
 
 @pytest.mark.parametrize("name", ["stream_year_counts", "stream_delayed_error"])
-def test_a_late_small_batch_reads_no_more_than_an_early_one(spark, settings, tmp_path, name):
-    settings({"parquet.hadoop.vectored.io.enabled": False})
-    folder, read = made_up.write_tables(tmp_path / "in", saved_models=[(1, made_up.START, [0.0] * 91)]), []
-    for week in range(1, 8):
+def test_a_late_small_batch_reads_no_more_than_an_early_one(spark, settings, monkeypatch, tmp_path, name):
+    # With one partition, how a batch's few rows hash cannot change the number of its files.
+    settings({"parquet.hadoop.vectored.io.enabled": False, "spark.sql.shuffle.partitions": 1})
+    folder = made_up.write_tables(tmp_path, saved_models=[(1, made_up.START, [0.0] * 91)])
+    for week in range(1, 9):
         at, ids = made_up.START + timedelta(weeks=week), range(5 * week, 5 * week + 5)
         made_up.write_file(folder, "song_feed", [(i, i, at, at, [1.0] * 90) for i in ids], week)
         made_up.write_file(folder, "year_reports", [(i, i, 1990, at, at) for i in ids], week)
-        read.append(bytes_of(spark, name, folder, f"{tmp_path}/out"))
-    assert read[-1] < 1.15 * read[2]
+    totals, new_batch = [], BatchFolder.new_batch
+    monkeypatch.setattr(BatchFolder, "new_batch", lambda own: totals.append(bytes_read(spark)) or new_batch(own))
+    monkeypatch.setattr(f"{JOBS[name].__module__}.stream_table", partial(stream_table, files_per_batch=1))
+    JOBS[name](spark, folder)
+    by_week = np.diff(totals)
+    assert 0 < by_week[7] < 1.15 * by_week[3]
 
 
 @pytest.mark.parametrize("name", ["profile_training_file", "year_histogram", "pair_predictions", "normal_equations"])
