@@ -90,6 +90,22 @@ def test_a_repeated_passage_is_searched_once_and_placed_in_each_text(spark, monk
     assert searched == [1]
 
 
+def test_windows_are_spread_over_tasks_and_never_shuffled(spark, monkeypatch):
+    item, plans, best_windows = made_up.prose(14, 1), [], decontamination._best_windows
+
+    def record_plan(*call):
+        best = best_windows(*call)
+        plans.append(best._jdf.queryExecution().executedPlan().toString())
+        return best
+
+    monkeypatch.setattr(decontamination, "_best_windows", record_plan)
+    monkeypatch.setattr(decontamination, "TASK_SHINGLES", 500)
+    texts = [f"{made_up.prose(n, 100 + n)} {item}" for n in range(20)]
+    assert_rows(run(spark, texts, [item]), [(n, 0, 1.0, 0, n, 14) for n in range(20)])
+    [(key, n_tasks)] = re.findall(r"Exchange hashpartitioning\((\w+)#.*?(\d+)\)", plans[0])
+    assert key == "region" and int(n_tasks) > 4
+
+
 def test_packed_counters_give_the_plain_simhash_in_the_jvm(spark):
     draw = random.Random(1)
     lists = [[draw.getrandbits(63) | 1 for _ in range(n)] for n in (1, 2, 3, 50)] + [[127] * 256, [127, 255]]

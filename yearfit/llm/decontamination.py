@@ -9,7 +9,8 @@ of the shingles then decides. A shingle weighs its length, so a run of short fun
 Fingerprinting every window of every size would cost hundreds of times the scan. But a window that reaches the
 threshold must hold one of the item's *anchors*, a set of shingles that outweighs what the window may lack. So only
 windows with an anchor are cut, which loses none. The texts are scanned once and never shuffled, as long as the
-anchors are few enough to broadcast. A stretch of text that many documents repeat is searched only once.
+anchors are few enough to broadcast. A stretch of text that many documents repeat is searched only once, and its
+windows are fingerprinted and verified in the task that cuts them.
 """
 
 from functools import reduce
@@ -31,6 +32,9 @@ PASSAGE_SHINGLES = 256
 # Tables of the benchmark are broadcast up to this many 8-byte values, and joined by a shuffle beyond.
 MAX_BROADCAST_VALUES = 4_000_000
 
+# The windows that one task cuts hold about this many shingles together.
+TASK_SHINGLES = 2**21
+
 # A shingle's code is its hash with its weight in the low bits. With the passage length, this cap keeps the sum
 # of a window's weights within one of the four 16-bit counters that share a long.
 _MAX_WEIGHT = 127
@@ -67,7 +71,7 @@ def find_leaks(
         passages = checkpoint(_passages(benchmark, width))
         index = broadcast_if_small(checkpoint(_block_index(passages, radius // BLOCKS)), MAX_BROADCAST_VALUES // 4)
         regions = checkpoint(_regions(texts, checkpoint(_anchors(passages, threshold)), width))
-        candidates = _within_radius(_windows(regions.drop("id", "offset").distinct(), width), index, radius)
+        candidates = _within_radius(_windows(_distinct_regions(regions), width), index, radius)
         matches = checkpoint(_best_windows(candidates, passages, threshold))
         placed = regions.join(broadcast_if_small(matches, MAX_BROADCAST_VALUES // 8), "region")
         window = F.col("best").withField("start", F.col("offset") + F.col("best.start"))
@@ -197,6 +201,16 @@ def _regions(texts: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
     return regions.withColumn("region", F.unhex(F.md5(F.concat_ws(" ", "size", "first", "last", "around"))))
 
 
+def _distinct_regions(regions: DataFrame) -> DataFrame:
+    """Each region once, partitioned by ``region`` so that grouping its windows needs no shuffle.
+
+    Windows outweigh their region many times, so they, and not the regions' bytes, set the number of tasks.
+    """
+    distinct, size = checkpoint(regions.drop("id", "offset").distinct()), F.col("size")
+    n_shingles = distinct.agg(F.sum(size * (size + F.col("last") - F.col("first")))).first()[0] or 0
+    return distinct.repartition(1 + n_shingles // TASK_SHINGLES, "region")
+
+
 def _windows(regions: DataFrame, width: int) -> DataFrame:
     """Every whole window that holds an anchor of its size. A text shorter than the item is one window."""
     size, start = F.col("size"), F.col("start")
