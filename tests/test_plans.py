@@ -11,7 +11,8 @@ from tests import made_up
 from yearfit.cli import JOBS
 from yearfit.operators import blocks
 from yearfit.sources.batches import BatchFolder
-from yearfit.sources.tables import stream_table
+from yearfit.sources.tables import read_table, stream_table
+from yearfit.streaming.feed_scoring import start_scoring
 
 
 def final_plan(df) -> str:
@@ -124,6 +125,15 @@ def test_a_song_is_scored_once_and_in_the_jvm(spark, sample_dir, name):
     assert not re.search("Python|InArrow", plan)
 
 
+def test_only_the_ids_of_a_scored_feed_are_deduplicated(spark, sample_dir, tmp_path):
+    read_models = partial(read_table, spark, sample_dir, "saved_models")
+    query = start_scoring(stream_table(spark, sample_dir, "song_feed"), read_models, str(tmp_path))
+    query.awaitTermination()
+    _, deduplicated = query._jsq.explainInternal(False).split("StreamingDeduplicate")
+    assert "ReadSchema: struct<event_id:bigint>" in deduplicated
+    assert "features" not in deduplicated
+
+
 def test_unused_columns_are_not_read(spark, sample_dir):
     assert "ReadSchema: struct<raw_line:string>" in final_plan(JOBS["profile_training_file"](spark, sample_dir))
     plan = final_plan(JOBS["gram_matrix"](spark, sample_dir))

@@ -23,7 +23,7 @@ _PREDICTIONS_SCHEMA = "event_id bigint, song_id bigint, model_id bigint, predict
 
 
 def score_as_of(events: DataFrame, saved_models: DataFrame) -> DataFrame:
-    """``event_id, song_id, model_id, prediction`` for feed events.
+    """Add ``model_id`` and ``prediction`` to feed events.
 
     An event's time is when it was sent or, failing that, when it arrived. Its prediction is limited to
     plausible years, and is null without a model or a complete vector.
@@ -40,19 +40,30 @@ def score_as_of(events: DataFrame, saved_models: DataFrame) -> DataFrame:
         events.withColumn("active_from", latest_start)
         .join(F.broadcast(timeline), "active_from", "left")
         .withColumn("raw", F.when(is_complete(features, WIDTH), dot(add_intercept(features), F.col("weights"))))
-        .select("event_id", "song_id", "model_id", clamp(F.col("raw")).alias("prediction"))
+        .select(*events.columns, "model_id", clamp(F.col("raw")).alias("prediction"))
     )
 
 
 def start_scoring(
     feed: DataFrame, read_models: Callable[[], DataFrame], output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each event's prediction once. Each micro-batch reads the models anew, so a deployment needs no restart."""
+    """Append each event's prediction once. Each micro-batch reads the models anew, so a deployment needs no restart.
 
-    def update(events: DataFrame, _: BatchFolder, batch: PendingBatch) -> None:
-        batch.write("predictions", score_as_of(events, read_models()))
+    Only the ids pass through the stream's state. Deliveries are scored where they are read and meet the new ids
+    afterwards, so no feature vector is shuffled.
+    """
+
+    def update(rows: DataFrame, _: BatchFolder, batch: PendingBatch) -> None:
+        outcome = F.when(F.col("is_new").isNull(), F.struct("song_id", "model_id", "prediction"))
+        events = (
+            score_as_of(rows, read_models())
+            .groupBy("event_id")
+            .agg(F.max(outcome).alias("outcome"), F.bool_or("is_new").alias("is_new"))
+        )
+        batch.write("predictions", events.where("is_new").select("event_id", "outcome.*"))
 
-    return start_publishing(first_deliveries(event_id=feed), output, update, interval)
+    new_ids = first_deliveries(event_id=feed.select("event_id")).withColumn("is_new", F.lit(True))
+    return start_publishing(feed.unionByName(new_ids, allowMissingColumns=True), output, update, interval)
 
 
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:
