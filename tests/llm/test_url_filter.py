@@ -1,7 +1,10 @@
 """Segmentation against all divisions, rules against SQL, and the classifier on unseen names. The URLs are made up."""
 
 import math
+import re
+from collections import Counter
 from itertools import combinations, pairwise
+from urllib.parse import unquote
 
 import numpy as np
 import pytest
@@ -10,6 +13,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from yearfit.llm import queries, queries_sql, url_filter
+from yearfit.operators.small import table_from_columns
 
 
 @pytest.fixture(scope="module")
@@ -20,14 +24,43 @@ def classifier(spark):
 
 @given(st.text("abz", max_size=9))
 def test_viterbi_finds_the_cheapest_division(letters):
-    segmenter = url_filter.Segmenter({"a": 3.0, "ab": 4.0, "ba": 2.5, "bab": 5.0, "abab": 9.0, "b": 11.0})
+    costs = {"a": 3.0, "ab": 4.0, "ba": 2.5, "bab": 5.0, "abab": 9.0, "b": 11.0}
 
     def cost(words):
-        return sum(min(segmenter.costs.get(word, math.inf), math.log(1000 * 26 ** len(word))) for word in words)
+        return sum(min(costs.get(word, math.inf), math.log(1000 * 26 ** len(word))) for word in words)
 
     cuts = ([0, *inner, len(letters)] for n in range(len(letters)) for inner in combinations(range(1, len(letters)), n))
     cheapest = min((cost(letters[a:b] for a, b in pairwise(places)) for places in cuts), default=0)
-    assert "".join(words := segmenter.split(letters)) == letters and cost(words) == pytest.approx(cheapest)
+    words = url_filter.split_name(letters, costs)
+    assert "".join(words) == letters and cost(words) == pytest.approx(cheapest)
+
+
+@pytest.mark.parametrize("broadcast", [url_filter.MAX_BROADCAST_ROWS, 0])
+def test_scores_equal_plain_naive_bayes_over_every_word(spark, monkeypatch, settings, broadcast):
+    monkeypatch.setattr(url_filter, "MAX_BROADCAST_ROWS", broadcast)
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    labelled = url_filter.starter_urls(spark, 120)
+    examples = rows_of(labelled)
+    urls = [url.replace("-", "").replace(".", "") for url, _ in examples] * 2
+    urls += ["x://%70oker%/poker%zz+%C3%A9Poker%ff%4", "x://7/8", "x://qqq"]
+
+    def names(url):
+        return re.findall("[a-z]+", unquote(url.partition("://")[2]).lower())
+
+    def words(url):
+        return [word for name in names(url) for word in url_filter.split_name(name, costs)]
+
+    seen = Counter(word for url, _ in examples for word in re.findall("[a-z]+", url))
+    costs = {word: math.log(seen.total() / n) for word, n in seen.items()}
+    good, bad = (Counter(w for url, blocked in examples if blocked == side for w in words(url)) for side in (0, 1))
+    good, bad = (counts + Counter(set(good | bad)) for counts in (good, bad))
+    evidence = {word: math.log(bad[word] / bad.total() * good.total() / good[word]) for word in bad}
+    expected = {url: math.log(31 / 91) + sum(evidence.get(word, 0) for word in words(url)) for url in urls}
+
+    classifier = url_filter.train_url_classifier(labelled, url_filter.train_segmenter(labelled, "url"))
+    judged = url_filter.judge_urls(table_from_columns(spark, "url string", urls), classifier)
+    found = rows_of(judged.select("url", "judgement.log_odds"))
+    assert len(found) == len(urls) and dict(found) == pytest.approx(expected, abs=1e-6)
 
 
 def test_rules_come_first_and_words_decide_the_rest(spark, classifier):

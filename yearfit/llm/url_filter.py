@@ -2,35 +2,36 @@
 
 Names such as ``bestcasinobonus`` are split into their likeliest words under a unigram model, by the Viterbi
 algorithm. Multinomial naive Bayes then adds up what each word says for blocking.
+
+Both vocabularies grow with the data, so they stay tables and keep every word, however rare. Each distinct name
+fetches the words that it holds by a join and is split once, whatever the number of URLs that repeat it.
 """
 
 import json
 import math
 import random
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
 from typing import NamedTuple
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearfit.llm.batches import ascii_lower, chunk_udf, text_or_empty
-from yearfit.operators.small import table_from_rows
-from yearfit.session import checkpoint, scratch_space
+from yearfit.llm.batches import ascii_lower, text_or_empty
+from yearfit.operators.small import broadcast_if_small, table_from_rows
+from yearfit.session import checkpoint, scratch_space, ship_package, write_table
 
-# The segmenter and the classifier each keep this many of their most frequent words, which bounds the broadcast.
-MAX_WORDS = 200_000
+# A table of words or digests is broadcast up to this many rows, about 30 MB, and joined by a shuffle beyond.
+MAX_BROADCAST_ROWS = 500_000
 MAX_WORD_LENGTH = 24
 
 # The cost in nats of each letter of a word that the segmenter does not know, and of starting such a word.
 _UNKNOWN_LETTER = math.log(26)
 _UNKNOWN_WORD = math.log(1000)
 
-_LETTERS = re.compile("[a-z]+")
+# Evidence is rounded to multiples of this, so that its sums are exact and the same in any order.
+_EVIDENCE_STEP = 2**-24
 
 # Starter words of unwanted sites (adult, advertising, gambling, pharmacy, piracy and scams), and of ordinary ones.
 _UNWANTED_WORDS = (
@@ -57,74 +58,73 @@ class UrlRule(NamedTuple):
     path: str
 
 
-@dataclass(frozen=True)
-class Segmenter:
-    """A unigram model: the negative log probability of each known word."""
-
-    costs: dict[str, float]
-
-    def split(self, letters: str) -> list[str]:
-        """The cheapest division into known words and unknown stretches, in time linear in the length."""
-        best, came_from = [0.0], [0]
-        unknown = (math.inf, 0)
-        for end in range(1, len(letters) + 1):
-            cost, start = min(unknown, (best[end - 1] + _UNKNOWN_WORD, end - 1))
-            choice = unknown = (cost + _UNKNOWN_LETTER, start)
-            for start in range(max(end - MAX_WORD_LENGTH, 0), end):
-                if (cost := self.costs.get(letters[start:end])) is not None:
-                    choice = min(choice, (best[start] + cost, start))
-            best.append(choice[0])
-            came_from.append(choice[1])
-        words, end = [], len(letters)
-        while end:
-            words.append(letters[came_from[end] : end])
-            end = came_from[end]
-        return words[::-1]
-
-    def new_tokenizer(self) -> Callable[[pa.Array], list[list[str]]]:
-        """A function from hosts or paths to their words, which remembers the names that it met last."""
-        split = lru_cache(maxsize=2**16)(self.split)
-
-        def words_of(text: str) -> list[str]:
-            return [word for letters in _LETTERS.findall(unquote(text).lower()) for word in split(letters)]
-
-        return lambda texts: list(map(words_of, texts.to_pylist()))
-
-
 @dataclass(frozen=True)
 class UrlClassifier:
-    """The log odds of blocking before any word is seen, and what each known word adds to them."""
+    """The log odds of blocking before any word is seen, and the stored ``word, log_odds`` that each word adds."""
 
-    segmenter: Segmenter
+    segmenter: DataFrame
     prior: float
-    evidence: dict[str, float]
-
-    def log_odds(self, tokenize: Callable, texts: pa.Array) -> list[float]:
-        """The log odds of blocking each ``host path`` text. Words that no example had say nothing."""
-        return [self.prior + sum(self.evidence.get(word, 0.0) for word in words) for words in tokenize(texts)]
-
-
-def train_segmenter(texts: DataFrame, text_column: str = "text", max_words: int = MAX_WORDS) -> Segmenter:
-    """Count the runs of A-Z in all texts, and keep the ``max_words`` most frequent that are not too long."""
-    runs = F.regexp_extract_all(ascii_lower(text_or_empty(text_column)), F.lit(_LETTERS.pattern), 0)
-    words = texts.select(F.explode(runs).alias("word")).where(F.length("word") <= MAX_WORD_LENGTH)
-    with scratch_space(texts.sparkSession):
-        counts = checkpoint(words.groupBy("word").count())
-        total = counts.agg(F.sum("count")).first()[0]
-        frequent = counts.orderBy(F.desc("count"), "word").limit(max_words).toArrow().to_pydict()
-    return Segmenter({word: math.log(total / n) for word, n in zip(frequent["word"], frequent["count"])})
-
-
-def train_url_classifier(labelled: DataFrame, segmenter: Segmenter, max_words: int = MAX_WORDS) -> UrlClassifier:
+    evidence: DataFrame
+
+
+def split_name(letters: str, costs: Mapping[str, float]) -> list[str]:
+    """The cheapest division into words with known ``costs`` and unknown stretches, in time linear in the length."""
+    best, came_from = [0.0], [0]
+    unknown = (math.inf, 0)
+    for end in range(1, len(letters) + 1):
+        cost, start = min(unknown, (best[end - 1] + _UNKNOWN_WORD, end - 1))
+        choice = unknown = (cost + _UNKNOWN_LETTER, start)
+        for start in range(max(end - MAX_WORD_LENGTH, 0), end):
+            if (cost := costs.get(letters[start:end])) is not None:
+                choice = min(choice, (best[start] + cost, start))
+        best.append(choice[0])
+        came_from.append(choice[1])
+    words, end = [], len(letters)
+    while end:
+        words.append(letters[came_from[end] : end])
+        end = came_from[end]
+    return words[::-1]
+
+
+def train_segmenter(texts: DataFrame, text_column: str = "text") -> DataFrame:
+    """A unigram model of all texts, stored as ``word, cost``: the negative log probability of each run of A-Z.
+
+    A run of more than ``MAX_WORD_LENGTH`` letters is no word.
+    """
+    runs = texts.select(F.explode(_letter_runs(text_or_empty(text_column))).alias("word"))
+    counts = checkpoint(runs.where(F.length("word") <= MAX_WORD_LENGTH).groupBy("word").count())
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return counts.select("word", F.log(total / F.col("count")).alias("cost"))
+
+
+def segment_names(names: DataFrame, segmenter: DataFrame) -> DataFrame:
+    """Add the likeliest ``words`` to rows that each have a different ``name`` of the letters a-z."""
+    ship_package(names.sparkSession)
+    split = F.arrow_udf(_split_names, "array<string>").asNondeterministic()
+    keyed = names.withColumn("digest", _digest("name"))
+    stretches = F.regexp_extract_all("name", F.lit(f"(?=(.{{1,{MAX_WORD_LENGTH}}}))"), 1)
+    held = (
+        keyed.select("digest", F.explode(F.array_distinct(stretches)).alias("stretch"))
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.length("stretch"))))
+        .select("digest", F.left("stretch", "size").alias("word"))
+        .join(broadcast_if_small(segmenter, MAX_BROADCAST_ROWS), "word")
+        .groupBy("digest")
+        .agg(F.map_from_entries(F.collect_set(F.struct("word", "cost"))).alias("costs"))
+    )
+    return keyed.join(held, "digest", "left").select(*names.columns, split("name", "costs").alias("words"))
+
+
+def train_url_classifier(labelled: DataFrame, segmenter: DataFrame) -> UrlClassifier:
     """Count the words of all ``url, blocked`` rows, with add-one smoothing. Rows without a label are ignored."""
-    rows = labelled.where(F.col("blocked").isNotNull()).select("blocked", _judged_text(F.col("url")).alias("text"))
+    rows = labelled.where(F.col("blocked").isNotNull())
     tallies = [F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")]
     bad_urls, good_urls = rows.agg(*tallies).first()
-    tokenized = rows.withColumn("words", chunk_udf(segmenter.new_tokenizer, "array<string>")("text"))
-    counts = tokenized.select("blocked", F.explode("words").alias("word")).groupBy("word").agg(*tallies)
-    words = counts.orderBy((F.col("bad") + F.col("good")).desc(), "word").limit(max_words).collect()
-    bad_total, good_total = (sum(row[side] + 1 for row in words) for side in ("bad", "good"))
-    evidence = {word: math.log((bad + 1) / bad_total * good_total / (good + 1)) for word, bad, good in words}
+    names = rows.select("blocked", F.explode(_names(F.col("url"))).alias("name")).groupBy("name").agg(*tallies)
+    words = segment_names(names, segmenter).withColumn("word", F.explode("words"))
+    counts = checkpoint(words.groupBy("word").agg(*[(F.sum(side) + 1).alias(side) for side in ("bad", "good")]))
+    balance = counts.agg(F.sum("good") / F.sum("bad")).first()[0] or 1.0
+    log_odds = F.rint(F.log(balance * F.col("bad") / F.col("good")) / _EVIDENCE_STEP) * _EVIDENCE_STEP
+    evidence = counts.select("word", log_odds.alias("log_odds"))
     return UrlClassifier(segmenter, math.log((bad_urls + 1) / (good_urls + 1)), evidence)
 
 
@@ -156,16 +156,23 @@ def judge_urls(
     URLs count whole, each row is judged alone whether or not it is repeated, other columns pass through, and an
     empty table stays empty.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(classifier)
-    score = chunk_udf(lambda: partial(shared.value.log_odds, shared.value.segmenter.new_tokenizer()), "double")
-    host, path = host_and_path(F.col(url_column))
-    parts = F.struct(host.alias("host"), path.alias("path"), score(_judged_text(F.col(url_column))).alias("log_odds"))
-    host, path, log_odds = (F.col(output)[name].alias(name) for name in ("host", "path", "log_odds"))
-    rule = _longest_rule(rules, host, path)
-    verdict = F.coalesce(rule["verdict"], F.when(log_odds > 0, "block").otherwise("allow"))
-    name = F.concat(rule["host"], rule["path"])
-    judgement = F.struct(host, path, name.alias("rule"), verdict.alias("verdict"), log_odds)
-    return pages.withColumn(output, parts).withColumn(output, judgement)
+    own = [name + "_" * max(map(len, [output, *pages.columns])) for name in ("host", "path", "spelling", "evidence")]
+    url, (host, path, spelling, evidence) = F.col(url_column), map(F.col, own)
+    scores = _evidence_by_spelling(pages.select(_names(url).alias("names")), classifier).toDF(*own[2:])
+    log_odds, rule = classifier.prior + F.coalesce(evidence, F.lit(0.0)), _longest_rule(rules, host, path)
+    judgement = F.struct(
+        host.alias("host"),
+        path.alias("path"),
+        F.concat(rule["host"], rule["path"]).alias("rule"),
+        F.coalesce(rule["verdict"], F.when(log_odds > 0, "block").otherwise("allow")).alias("verdict"),
+        log_odds.alias("log_odds"),
+    )
+    return (
+        pages.join(broadcast_if_small(scores, MAX_BROADCAST_ROWS), _spelling(_names(url)) == spelling, "left")
+        .withColumns(dict(zip(own, host_and_path(url))))
+        .withColumn(output, judgement)
+        .drop(*own)
+    )
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -174,8 +181,44 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return ascii_lower(host), path
 
 
-def _judged_text(url: Column) -> Column:
-    return F.concat_ws(" ", *host_and_path(url))
+def _letter_runs(text: Column) -> Column:
+    return F.regexp_extract_all(ascii_lower(text), F.lit("[a-z]+"), 0)
+
+
+def _names(url: Column) -> Column:
+    """The runs of letters in the host and the path, with percent escapes decoded. A stray ``%`` separates."""
+    text = F.regexp_replace(F.concat_ws(" ", *host_and_path(url)), "%(?![0-9A-Fa-f]{2})", " ")
+    return _letter_runs(F.url_decode(text))
+
+
+def _digest(text: Column | str) -> Column:
+    """A key of fixed size for a text of any length."""
+    return F.unhex(F.md5(text))
+
+
+def _spelling(names: Column | str) -> Column:
+    """URLs that differ only in digits and punctuation have the same spelling, and so the same score."""
+    return _digest(F.array_join(names, " "))
+
+
+def _split_names(names: pa.Array, costs: pa.Array) -> pa.Array:
+    words = [split_name(name.as_py(), dict(held.as_py() or ())) for name, held in zip(names, costs)]
+    return pa.array(words, pa.list_(pa.string()))
+
+
+def _evidence_by_spelling(urls: DataFrame, classifier: UrlClassifier) -> DataFrame:
+    """Store ``spelling, log_odds`` for those of the ``urls`` whose ``names`` hold a word that the classifier knows."""
+
+    def summed(rows: DataFrame, whole: str, part: str, evidence: DataFrame) -> DataFrame:
+        joined = rows.join(broadcast_if_small(evidence, MAX_BROADCAST_ROWS), part)
+        return joined.groupBy(whole).agg(F.sum("log_odds").alias("log_odds"))
+
+    with scratch_space(urls.sparkSession) as result:
+        spellings = checkpoint(urls.distinct().withColumn("spelling", _spelling("names")))
+        uses = spellings.select("spelling", F.explode("names").alias("name"))
+        names = segment_names(uses.select("name").distinct(), classifier.segmenter).withColumn("name", _digest("name"))
+        by_name = checkpoint(summed(names.withColumn("word", F.explode("words")), "name", "word", classifier.evidence))
+        return write_table(summed(uses.withColumn("name", _digest("name")), "spelling", "name", by_name), result)
 
 
 def _longest_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> Column:
