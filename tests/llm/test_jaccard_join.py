@@ -37,6 +37,28 @@ def test_equals_all_pairs(spark, monkeypatch, percent, width, members, broadcast
     assert_rows(found, brute_force.jaccard_classes(ids, texts, percent, width))
 
 
+def test_crowded_families_have_the_same_components_without_link_counts(spark, monkeypatch, settings):
+    monkeypatch.setattr(jaccard_join, "CROWDED_FAMILY", 0)
+    monkeypatch.setattr(jaccard_join, "GROUP_MEMBERS", 3)
+    monkeypatch.setattr(jaccard_join, "_HOSTS_PER_SHARD", 2)
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    texts = hard_texts()
+    ids = random.Random(0).sample(range(-500, 2**40), len(texts))
+    found = jaccard_join.jaccard_classes(made_up.documents(spark, texts, ids), count_links=False)
+    assert_rows(found, [row[:3] for row in brute_force.jaccard_classes(ids, texts)])
+
+
+def test_the_groups_of_a_crowded_family_do_not_all_meet(spark, monkeypatch):
+    meetings, tally = [], jaccard_join._tally
+    monkeypatch.setattr(jaccard_join, "_tally", lambda *call: meetings.append(call[1].count()) or tally(*call))
+    monkeypatch.setattr(jaccard_join, "CROWDED_FAMILY", 1000)
+    monkeypatch.setattr(jaccard_join, "GROUP_MEMBERS", 8)
+    base, n_groups = made_up.prose(300, 1), 500
+    docs = made_up.documents(spark, [made_up.edited(base, 3, seed) for seed in range(8 * n_groups)])
+    assert rows_of(jaccard_join.drop_near_duplicates(docs).select("doc_id")) == [(0,)]
+    assert sum(meetings) < 4 * n_groups
+
+
 def test_sample_documents_match_sql(spark, sample_dir):
     assert_matches_sql(queries.text_duplicates(spark, sample_dir), queries_sql.TEXT_DUPLICATES, sample_dir)
 

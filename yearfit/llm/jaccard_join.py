@@ -7,6 +7,9 @@ the cost and never the result.
 
 The matrix of tokens by groups is sparse and is never multiplied out. Two groups meet only if they share one of
 their members' rarest tokens (prefix filtering, Xiao and others, 2008), so boilerplate brings none together.
+
+Counting links means opening every two groups of a family of near copies. Components need less: in a crowded
+family each group first meets a single other, and groups that this connects into one *clan* never meet again.
 """
 
 from collections.abc import Iterator
@@ -32,30 +35,44 @@ from yearfit.llm.batches import (
     owners_of,
     text_or_empty,
 )
-from yearfit.llm.links import TALLY_SCHEMA, Tally, classes_of
+from yearfit.llm.links import MAX_BROADCAST_NODES, TALLY_SCHEMA, Tally, classes_of, connected_components
 from yearfit.llm.shingles import shared_shingles
 from yearfit.llm.tables import without_ids
+from yearfit.operators.skew import split_heavy_keys
+from yearfit.operators.small import broadcast_if_small
 from yearfit.session import checkpoint, scratch_space, write_table
 
 # A group ends at this many members, or cells of members by tokens. A larger family becomes several groups.
 GROUP_MEMBERS = 1024
 GROUP_CELLS = 2**21
 
+# A family of more different texts than this is crowded, and worth the extra pass that finds clans.
+CROWDED_FAMILY = 16_384
+
+# A group that visits many others is copied to about this many of them by one task.
+_HOSTS_PER_SHARD = 256
+
 _CONTENT = ("nodes", "sizes", "copies", "tokens", "cells")
 _GROUPS = (
-    "group bigint, nodes array<bigint>, sizes array<bigint>, copies array<bigint>, tokens array<bigint>, "
-    "cells array<tinyint>, long_prefix array<bigint>, short_prefix array<bigint>"
+    "group bigint, clan bigint, nodes array<bigint>, sizes array<bigint>, copies array<bigint>, "
+    "tokens array<bigint>, cells array<tinyint>, long_prefix array<bigint>, short_prefix array<bigint>"
 )
 
 
 def jaccard_classes(
-    docs: DataFrame, threshold: float = 0.8, width: int = 5, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per document: its integer id, ``n_shingles``, ``component_id`` and ``n_links``.
 
     A document's set is its distinct runs of ``width`` words, split at ASCII white space with A-Z lower-cased; a
     shorter text is one shingle. Two documents link if their Jaccard similarity is at least ``threshold``.
-    ``component_id`` is the smallest id reachable by links, and ``n_links`` counts the direct ones.
+    ``component_id`` is the smallest id reachable by links, and ``n_links`` counts the direct ones. Without
+    ``count_links`` that column is left out; the components are the same, and far cheaper for a huge family.
 
     A null, empty or blank text has no shingles and links with nothing; nor does a row with a null id. Texts count
     whole, however long. Repeated rows are copies of each other. Rows that repeat an id with another text are all
@@ -69,17 +86,20 @@ def jaccard_classes(
         sets = checkpoint(shared_shingles(texts, width, share).withColumn("profile", _profile()))
         nodes = checkpoint(_nodes(sets, share))
         groups = checkpoint(_groups(nodes, share))
-        tallies = checkpoint(map_groups(_visits(groups), "host", partial(_open, share), TALLY_SCHEMA, ["is_guest"]))
+        if count_links or nodes.groupBy("family").count().where(F.col("count") > CROWDED_FAMILY).isEmpty():
+            tallies = _all_links(groups, share)
+        else:
+            tallies = _spanning_links(nodes, groups, share)
         classes = classes_of(sets.drop("shared"), nodes.select("profile", "node", "own_links"), tallies)
         report = classes.select(F.col("id").alias(id_column), "n_shingles", "component_id", "n_links")
-        return write_table(report, result)
+        return write_table(report if count_links else report.drop("n_links"), result)
 
 
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """``docs`` with only the smallest id of each component of ``jaccard_classes``, and one row of a repeated id."""
-    classes = jaccard_classes(docs, threshold, width, id_column, text_column)
+    classes = jaccard_classes(docs, threshold, width, id_column, text_column, count_links=False)
     kept = without_ids(docs, classes.where(F.col(id_column) != F.col("component_id")), id_column)
     rows_per_id = classes.groupBy(id_column).agg(F.count(id_column).alias("n_rows"))
     repeated = checkpoint(rows_per_id.where(F.col("n_rows") > 1).select(id_column))
@@ -142,6 +162,7 @@ def _nodes(sets: DataFrame, share: Fraction) -> DataFrame:
         .withColumns(
             {
                 "own_links": F.when(links_with_itself, copies - 1).otherwise(0),
+                "clan": F.lit(None).cast("bigint"),
                 "family": F.array_min(F.transform("shared", lambda token: F.xxhash64(token))),
                 "branch": F.array_min(F.transform("shared", lambda token: F.hash(token))),
             }
@@ -162,8 +183,9 @@ def _pack(share: Fraction, most: int, batches: Batches) -> Iterator[Columns]:
         nodes, sizes, copies = (batch[name].to_numpy() for name in ("node", "n_shingles", "copies"))
         tokens, offsets = list_parts(batch["shared"])
         sets = np.split(tokens, offsets[1:-1])
+        families = list(zip(batch["clan"].to_pylist(), batch["family"].to_pylist()))
         names, rows = [], []
-        for members in _cut_families(batch["family"].to_pylist(), sets, most):
+        for members in _cut_families(families, sets, most):
             bounds = offsets[members.start : members.stop + 1]
             union, places = np.unique(tokens[bounds[0] : bounds[-1]], return_inverse=True)
             holds = np.zeros((len(bounds) - 1, len(union)), bool)
@@ -172,10 +194,10 @@ def _pack(share: Fraction, most: int, batches: Batches) -> Iterator[Columns]:
             cells = np.packbits(holds).view(np.int8)
             names.append(members.start)
             rows.append([nodes[members], sizes[members], copies[members], union, cells, *prefixes])
-        yield batch["row"].take(names), *map(_as_lists, zip(*rows))
+        yield batch["row"].take(names), batch["clan"].take(names), *map(_as_lists, zip(*rows))
 
 
-def _cut_families(families: list[int], sets: list[np.ndarray], most: int) -> Iterator[slice]:
+def _cut_families(families: list[tuple], sets: list[np.ndarray], most: int) -> Iterator[slice]:
     start, union = 0, set()
     for row, tokens in enumerate(sets):
         members = row - start + 1
@@ -197,22 +219,76 @@ def _as_lists(arrays: tuple[np.ndarray, ...]) -> pa.Array:
     return list_array(np.concatenate(arrays), offsets_of([len(array) for array in arrays]))
 
 
-def _visits(groups: DataFrame) -> DataFrame:
-    """Every group as a host, and as a guest of each heavier group that may hold a partner of one of its members.
+def _all_links(groups: DataFrame, share: Fraction) -> DataFrame:
+    """The stored tallies of every link, each counted once."""
+    smaller, larger = _prefix_tokens(groups)
+    return _tally(groups, _meetings(smaller.join(larger, "token")).join(groups, "group"), share)
+
+
+def _spanning_links(nodes: DataFrame, groups: DataFrame, share: Fraction) -> DataFrame:
+    """Stored tallies that connect whatever all links do. They leave out only links between members of one clan."""
+
+    def tally(groups: DataFrame, meetings: DataFrame) -> DataFrame:
+        visits, guests = split_heavy_keys(checkpoint(meetings), groups, "group", F.xxhash64("host"), _HOSTS_PER_SHARD)
+        return _tally(groups, visits.join(guests, ["group", "shard"]), share)
+
+    first = tally(groups, _meetings_with_hubs(groups))
+    regrouped = checkpoint(_groups(checkpoint(_with_clans(nodes, first)), share))
+    return first.union(tally(regrouped, _meetings_across_clans(regrouped)))
+
+
+def _with_clans(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Make each component of ``tallies`` that can fill a group a clan, and a family of its own."""
+    roots = checkpoint(connected_components(tallies))
+    large = checkpoint(roots.groupBy("root").count().where(F.col("count") >= GROUP_MEMBERS))
+    members = roots.join(broadcast_if_small(large, MAX_BROADCAST_NODES), "root", "left_semi")
+    changes = {"clan": F.col("root"), "family": F.coalesce("root", "family")}
+    return nodes.join(members, "node", "left").withColumns(changes).drop("root")
+
+
+def _prefix_tokens(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``token`` of ``one`` group's short prefix, and each of an ``other`` group's long prefix.
 
     Of two linked sets, the smaller one's short prefix always meets the other's long prefix.
     """
     end = F.struct(F.size("nodes").alias("weight"), "group")
-    smaller = groups.select(F.explode("short_prefix").alias("token"), end.alias("one"))
-    larger = groups.select(F.explode("long_prefix").alias("token"), end.alias("other"))
-    meetings = (
-        smaller.join(larger, "token")
-        .where(F.col("one.group") != F.col("other.group"))
+    return (
+        groups.select(F.explode("short_prefix").alias("token"), end.alias("one"), F.col("clan").alias("own_clan")),
+        groups.select(F.explode("long_prefix").alias("token"), end.alias("other"), "clan"),
+    )
+
+
+def _meetings(matches: DataFrame) -> DataFrame:
+    """Each pair of groups whose prefixes match, once: the lighter ``group`` visits the heavier ``host``."""
+    return (
+        matches.where(F.col("one.group") != F.col("other.group"))
         .select(F.greatest("one", "other")["group"].alias("host"), F.least("one", "other")["group"].alias("group"))
         .distinct()
     )
-    guests = meetings.join(groups, "group").select("host", F.lit(True).alias("is_guest"), *_CONTENT)
-    return guests.union(groups.select("group", F.lit(False), *_CONTENT))
+
+
+def _meetings_with_hubs(groups: DataFrame) -> DataFrame:
+    """At most one guest for each group: the heaviest of those that share the commonest token of its prefix."""
+    smaller, larger = _prefix_tokens(groups)
+    hubs = checkpoint(larger.groupBy("token").agg(F.count("*").alias("n"), F.max("other").alias("hub")).where("n > 1"))
+    guest = F.max(F.struct("n", "hub"))["hub"]["group"].alias("group")
+    return smaller.join(hubs, "token").groupBy(F.col("one.group").alias("host")).agg(guest).where("host != group")
+
+
+def _meetings_across_clans(groups: DataFrame) -> DataFrame:
+    """``_meetings`` but for those within a clan. A token finds clans before groups, so such pairs are never made."""
+    smaller, larger = _prefix_tokens(groups)
+    holders = larger.select(F.struct("token", "clan").alias("holding"), "other")
+    found = smaller.join(checkpoint(holders.select("holding").distinct()), F.col("token") == F.col("holding.token"))
+    is_kin = F.coalesce(F.col("own_clan") == F.col("holding.clan"), F.lit(False))
+    return _meetings(found.where(~is_kin).join(holders, "holding"))
+
+
+def _tally(groups: DataFrame, guests: DataFrame, share: Fraction) -> DataFrame:
+    """Open every group for its own members and for the ``guests`` that name it as their ``host``."""
+    visits = guests.select("host", F.lit(True).alias("is_guest"), *_CONTENT)
+    everyone = visits.union(groups.select("group", F.lit(False), *_CONTENT))
+    return checkpoint(map_groups(everyone, "host", partial(_open, share), TALLY_SCHEMA, ["is_guest"]))
 
 
 def _open(share: Fraction, batches: Batches) -> Iterator[Columns]:
