@@ -59,6 +59,14 @@ def test_the_groups_of_a_crowded_family_do_not_all_meet(spark, monkeypatch):
     assert sum(meetings) < 4 * n_groups
 
 
+def test_edits_that_a_few_copies_share_do_not_splinter_a_family(spark):
+    base, share = made_up.words(200, 1), Fraction(4, 5)
+    edits = [[*base[:place], word, *base[place + 1 :]] for place in range(200) for word in made_up.words(20, 2)]
+    docs = made_up.documents(spark, [" ".join(words) for words in edits] * 2).toDF("id", "text")
+    nodes = jaccard_join._nodes(shared_shingles(docs, 5, share).withColumn("profile", jaccard_join._profile()), share)
+    assert nodes.select("family").distinct().count() <= 5
+
+
 def test_sample_documents_match_sql(spark, sample_dir):
     assert_matches_sql(queries.text_duplicates(spark, sample_dir), queries_sql.TEXT_DUPLICATES, sample_dir)
 

@@ -152,9 +152,14 @@ def _profile() -> Column:
 
 
 def _nodes(sets: DataFrame, share: Fraction) -> DataFrame:
-    """One row per profile, with two min-hashes; similar sets tend to agree in them."""
+    """One row per profile, with two min-hashes; similar sets tend to agree in them.
+
+    The ``family`` ignores the rarest tokens, where near copies differ, so that edits do not splinter it.
+    """
     size, copies = F.col("n_shingles"), F.col("copies")
     links_with_itself = _similar(F.size("shared").cast("bigint"), size, size, share)
+    n_common = F.least(F.ceil(size * float(share)).cast("int"), F.size("shared"))
+    common = F.slice("shared", -n_common, n_common)
     return (
         sets.where(F.col("profile").isNotNull())
         .groupBy("profile", "n_shingles")
@@ -163,7 +168,7 @@ def _nodes(sets: DataFrame, share: Fraction) -> DataFrame:
             {
                 "own_links": F.when(links_with_itself, copies - 1).otherwise(0),
                 "clan": F.lit(None).cast("bigint"),
-                "family": F.array_min(F.transform("shared", lambda token: F.xxhash64(token))),
+                "family": F.array_min(F.transform(common, lambda token: F.xxhash64(token))),
                 "branch": F.array_min(F.transform("shared", lambda token: F.hash(token))),
             }
         )
