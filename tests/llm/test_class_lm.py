@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm import brute_force, made_up
 from yearfit.llm import exchange, queries, queries_sql
-from yearfit.llm.class_lm import score_documents, train_class_model
+from yearfit.llm.class_lm import MIN_OWN_COUNT, score_documents, train_class_model
 
 ROLES = [["a", "the", "some"], ["cat", "dog", "bird", "fish"], ["sees", "eats", "likes"]]
 
@@ -22,8 +23,32 @@ def sentences(count: int) -> list[str]:
     return [" ".join(draw.choice(ROLES[place % 3]) for place in range(draw.choice([5, 8, 11]))) for _ in range(count)]
 
 
+def units_of(model, words) -> list[int]:
+    tail = tail_units(model.tail)
+    by_head = model.lexicon.look_up(pa.array(words, pa.string()))[1].tolist()
+    return [tail.get(word, unit) for word, unit in zip(words, by_head)]
+
+
+@cache
+def tail_units(tail) -> dict[str, int]:
+    return dict(tail.select("word", "unit").collect())
+
+
 def classes_of(model, words) -> list[int]:
-    return model.classes[model.lexicon.look_up(pa.array(words, pa.string()))[1]].tolist()
+    return model.classes[units_of(model, words)].tolist()
+
+
+@pytest.mark.parametrize("head_words", [100, 2**18])
+def test_every_frequent_word_is_clustered_by_its_own_neighbours(spark, head_words):
+    words = [f"{n}ing" for n in range(7000)] + ["x" * 100 + "ing"]
+    draw = random.Random(0)
+    frames = [draw.choice(["the {} is", "we {} it"]) for _ in words]
+    texts = [" ".join([frame.format(word)] * MIN_OWN_COUNT) for frame, word in zip(frames, words)]
+    docs = made_up.documents(spark, [*texts, "seldoming " * (MIN_OWN_COUNT - 1)])
+    model = train_class_model(docs, n_classes=16, head_words=head_words)
+    *units, rare, unseen = units_of(model, [*words, "seldoming", "nevering"])
+    assert len({*units, rare}) == len(words) + 1 and rare == unseen
+    assert len(set(zip(classes_of(model, words), frames))) == len(set(classes_of(model, words)))
 
 
 def test_exchange_finds_the_parts_of_speech(spark):
@@ -49,7 +74,7 @@ def test_scores_equal_the_model_spelled_out(spark, head_words):
     training = [*sentences(60), *made_up.ODD_TEXTS, made_up.prose(500, 1), made_up.prose(40, 1)]
     scored = [*training, "the unseen cat sees", made_up.prose(30_000, 1), "the dog", "the dog", "no id"]
     ids = [*range(len(scored) - 2), len(scored) - 3, None]
-    model = train_class_model(made_up.documents(spark, training), 6, 1, 8, 16, head_words)
+    model = train_class_model(made_up.documents(spark, training), 6, 1, 16, head_words)
 
     def tokens(text):
         words = [word.decode() for word in brute_force.words_of(text)] + [""]

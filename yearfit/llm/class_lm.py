@@ -2,15 +2,17 @@
 
     P(word | previous word) = P(class of word | class of previous word) * P(word | its class)
 
-Exchange clustering gives every word a class. A frequent word is clustered on its own. Rarer words have too few
-neighbours for that, so those with the same ending move together, which also gives unseen words a class.
+Exchange clustering gives every word a class. Every frequent word is clustered on its own, however many there are.
+Rarer words have too few neighbours for that, so those with the same ending move together, which also gives unseen
+words a class.
 
 Every word is emitted by its own exact count, however rare. The vocabulary grows with the corpus, so it stays a
-table: a bounded head of frequent words is broadcast, and the other words of each chunk are looked up by a join.
-That way no frequent word is ever a key of the join.
+table: a bounded head of frequent words is broadcast, and the other words of each chunk fetch their counts and units
+by a join. That way the most frequent words are never keys of the join.
 """
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearfit.llm.batches import (
@@ -26,16 +28,15 @@ from yearfit.llm.batches import (
     Batches,
     Columns,
     gathered,
-    list_array,
     map_batches,
-    offsets_of,
-    owners_of,
+    map_groups,
     raw_bytes,
     split_words,
     text_chunks,
     text_or_empty,
 )
-from yearfit.llm.exchange import cluster_units, count_neighbours
+from yearfit.llm.exchange import PACKED_COUNTS, Layout, cluster_units, count_bigrams, sum_neighbours
+from yearfit.operators.small import table_from_columns
 from yearfit.session import checkpoint, scratch_space, write_table
 
 # The token that ends every text. No word is empty.
@@ -51,20 +52,28 @@ _ENDING_BYTES = 3
 _LONGEST_HEAD_WORD = 64
 _CHUNK_BYTES = 3 * CHUNK_BYTES
 
-# Scoring writes two kinds of rows: a document with its sums so far, and a word outside the head with the documents
-# that hold it, as distances from ``row``.
-_PARTS = (
-    "row bigint, id bigint, n_tokens bigint, n_known bigint, log_counts double, log_classes double, "
-    "word string, holders array<int>"
-)
+# A chunk is written as its packed ``tokens``, and a row for each of its words outside the head.
+_PARTS = "chunk bigint, tokens binary, word string, slot int"
+
+# The packed tokens are cut into rows of this size, because Spark reads thousands of rows at a time.
+_PIECE_BYTES = 2**12
+
+_SUMS = "id bigint, n_tokens bigint, n_known bigint, log_counts double, log_classes double"
+
+# ``monotonically_increasing_id`` keeps a row's place within its partition in this many bits.
+_PLACE_BITS = 33
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The head of the vocabulary, ``END`` and then by falling count, and how words map to units of clustering."""
+    """The head of the vocabulary, ``END`` and then by falling count, and how words map to units of clustering.
+
+    The frequent words take the first ``own_units``, and ``head_units`` of them are in the head. The pools follow.
+    """
 
     words: pa.Array
     counts: np.ndarray
+    head_units: int
     own_units: int
     ending_units: int
 
@@ -73,7 +82,7 @@ class Lexicon:
         return self.own_units + self.ending_units
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place in the head, or -1, and its unit."""
+        """Each word's place in the head, or -1, and its unit; for a word outside the head, that of its pool."""
         places = pc.index_in(words, self.words).fill_null(-1).to_numpy()
         data, offsets = raw_bytes(words)
         endings = np.zeros(len(words), np.uint32)
@@ -81,13 +90,14 @@ class Lexicon:
             long_enough = np.flatnonzero(np.diff(offsets) >= back)
             endings[long_enough] = endings[long_enough] << 8 | data[offsets[long_enough + 1] - back]
         pooled = self.own_units + (endings * np.uint32(0x9E3779B1) >> 12) % self.ending_units
-        return places, np.where((places >= 0) & (places < self.own_units), places, pooled).astype(np.int32)
+        return places, np.where((places >= 0) & (places < self.head_units), places, pooled).astype(np.int32)
 
 
 @dataclass(frozen=True)
 class ClassModel:
     """``vocabulary`` is the stored table ``word, n``, which has ``n_words`` rows and sums to ``n_tokens``.
 
+    ``tail`` has ``word, n, unit`` for the frequent words outside the head, and ``classes`` the class of every unit.
     ``steps[a, b]`` is log10 of P(class b | class a) over the smoothed token count of class b. Adding log10 of a
     word's smoothed count gives its log probability.
     """
@@ -96,15 +106,26 @@ class ClassModel:
     n_tokens: int
     n_words: int
     lexicon: Lexicon
+    tail: DataFrame
     classes: np.ndarray
     steps: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Chunk:
+    """Texts as ``tokens``, which index the ``counts`` and ``units`` of the chunk's distinct words."""
+
+    ids: list[int | None]
+    offsets: np.ndarray
+    tokens: np.ndarray
+    counts: np.ndarray
+    units: np.ndarray
+
+
 def train_class_model(
     docs: DataFrame,
     n_classes: int = 64,
     passes: int = 5,
-    own_units: int = 6144,
     ending_units: int = 2048,
     head_words: int = 2**18,
     text_column: str = "text",
@@ -112,20 +133,24 @@ def train_class_model(
     """Count every token and bigram of all texts, and cluster the words.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one ``END`` per row; a null text is
-    empty. The ``own_units`` most frequent words are clustered singly, the others in ``ending_units`` pools.
-    ``head_words`` bounds the broadcast and changes no result. With no rows, every token is unknown.
+    empty. Each word seen ``MIN_OWN_COUNT`` times is clustered singly, the rarer ones in ``ending_units`` pools.
+    ``head_words`` bounds the broadcast and changes no count and no word's unit. With no rows, every token is unknown.
     """
-    if n_classes < 2 or not 1 <= own_units <= head_words or ending_units < 1:
-        raise ValueError("it takes two classes, a unit of each kind, and a head that holds the singly clustered words")
+    if n_classes < 2 or head_words < 1 or ending_units < 1:
+        raise ValueError("it takes two classes, a pool, and a head of one word")
     spark, texts = docs.sparkSession, docs.select(text_or_empty(text_column).alias("text"))
-    with scratch_space(spark) as result:
-        counted = map_batches(texts, _count_words, "word string, n bigint")
-        vocabulary = write_table(counted.groupBy("word").agg(F.sum("n").alias("n")), result)
-        lexicon = _head_of(vocabulary, head_words, own_units, ending_units)
-        shared = spark.sparkContext.broadcast(lexicon)
-        neighbours = count_neighbours(texts, partial(_unit_sequences, shared), lexicon.n_units)
-        classes, bigrams = cluster_units(neighbours, lexicon.n_units, n_classes, passes)
-    members = map_batches(vocabulary.select("word"), partial(_count_members, shared, classes), "class int, n bigint")
+    counted = map_batches(texts, _count_words, "word string, n bigint")
+    vocabulary = checkpoint(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    frequent, own_units = _frequent_words(vocabulary)
+    lexicon = _head_of(vocabulary, head_words, own_units, ending_units)
+    tail, shared = frequent.where(F.col("unit") >= lexicon.head_units), spark.sparkContext.broadcast(lexicon)
+    layout = Layout(lexicon.n_units, vocabulary.agg(F.sum("n")).first()[0] or 0)
+    with scratch_space(spark):
+        nameless, count = texts.withColumn("id", F.lit(None).cast("bigint")), partial(_count_units, layout)
+        packed = _map_chunks(nameless, shared, tail if own_units > lexicon.head_units else None, count, PACKED_COUNTS)
+        classes, bigrams = cluster_units(sum_neighbours(packed, layout), layout, n_classes, passes)
+    words = _with_rare_words(frequent, vocabulary)
+    members = map_batches(words, partial(_count_members, shared, classes), "class int, n bigint")
     class_words = np.zeros(n_classes, np.int64)
     for number, n in members.groupBy("class").sum("n").collect():
         class_words[number] = n
@@ -133,7 +158,7 @@ def train_class_model(
     # Each class but that of END also emits the unknown word.
     emitted = bigrams.sum(axis=0) + SMOOTHING * np.append(1, class_words[1:] + 1)
     steps = np.log10(transitions / emitted)
-    return ClassModel(vocabulary, int(bigrams.sum()), int(class_words.sum()), lexicon, classes, steps)
+    return ClassModel(vocabulary, int(bigrams.sum()), int(class_words.sum()), lexicon, tail, classes, steps)
 
 
 def score_documents(
@@ -146,29 +171,16 @@ def score_documents(
     their own, other columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
-    texts = docs.select(
-        F.col(id_column).cast("bigint").alias("id"),
-        text_or_empty(text_column).alias("text"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    score_head = partial(_score_head, spark.sparkContext.broadcast(model.lexicon), model.classes, model.steps)
+    texts = docs.select(F.col(id_column).cast("bigint").alias("id"), text_or_empty(text_column).alias("text"))
+    shared, others = spark.sparkContext.broadcast(model.lexicon), _with_rare_words(model.tail, model.vocabulary)
+    n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts")
+    unigram_total = np.log10(model.n_tokens + SMOOTHING * (model.n_words + 1)).item()
+    score = log_counts + F.col("log_classes")
     with scratch_space(spark) as result:
-        parts = checkpoint(map_batches(texts, score_head, _PARTS))
-        # The first pass took every word outside the head for unknown, so the join adds only the differences.
-        corrections = (
-            parts.select("word", "row", "holders")
-            .join(model.vocabulary, "word")
-            .select("row", F.log10(F.col("n") / SMOOTHING + 1).alias("gain"), F.explode("holders").alias("holder"))
-            .withColumn("row", F.col("row") + F.col("holder"))
-        )
-        sums = corrections.groupBy("row").agg(F.count("*").alias("more_known"), F.sum("gain").alias("more"))
-        n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts") + F.coalesce("more", F.lit(0))
-        unigram_total = np.log10(model.n_tokens + SMOOTHING * (model.n_words + 1)).item()
-        score = log_counts + F.col("log_classes")
-        scored = parts.where(n_tokens.isNotNull()).join(sums, "row", "left").select(
+        scored = _map_chunks(texts, shared, others, partial(_score, model.classes, model.steps), _SUMS).select(
             F.col("id").alias(id_column),
             n_tokens,
-            (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+            "n_known",
             (log_counts - n_tokens * unigram_total).alias("base_score"),
             score.alias("score"),
             F.pow(10, -score / n_tokens).alias("perplexity"),
@@ -188,40 +200,107 @@ def _count_words(batches: Batches) -> Iterator[Columns]:
     return ((words, np.bincount(tokens)) for _, words, tokens, _ in _tokenized(batches))
 
 
+def _ranking() -> list[Column]:
+    """The order of both the head and the units, so that a frequent word's place in the head is its unit."""
+    return [F.col("word") != END, F.octet_length("word") > _LONGEST_HEAD_WORD, F.desc("n"), F.col("word")]
+
+
+def _frequent_words(vocabulary: DataFrame) -> tuple[DataFrame, int]:
+    """``word, n, unit`` for ``END`` and every word that is clustered singly, and how many units they take."""
+    frequent = vocabulary.where((F.col("n") >= MIN_OWN_COUNT) | (F.col("word") == END))
+    ranked = checkpoint(frequent.orderBy(_ranking()).withColumn("row", F.monotonically_increasing_id()))
+    ranked = ranked.withColumn("part", F.shiftright("row", _PLACE_BITS))
+    parts, sizes = (column.to_numpy() for column in ranked.groupBy("part").count().toArrow().sort_by("part").columns)
+    firsts = table_from_columns(vocabulary.sparkSession, "part bigint, first bigint", parts, sizes.cumsum() - sizes)
+    unit = (F.col("first") + F.col("row") % 2**_PLACE_BITS).cast("int").alias("unit")
+    return ranked.join(F.broadcast(firsts), "part").select("word", "n", unit), max(int(sizes.sum()), 1)
+
+
+def _with_rare_words(frequent: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add the pooled words to ``word, n, unit`` rows, with a unit of -1."""
+    rare = vocabulary.where((F.col("n") < MIN_OWN_COUNT) & (F.col("word") != END))
+    return frequent.unionByName(rare.withColumn("unit", F.lit(-1)))
+
+
 def _head_of(vocabulary: DataFrame, size: int, own_units: int, ending_units: int) -> Lexicon:
     short = vocabulary.where(F.octet_length("word") <= _LONGEST_HEAD_WORD)
-    head = short.orderBy(F.col("word") != END, F.desc("n"), "word").limit(size).toArrow()
+    head = short.orderBy(_ranking()).limit(size).toArrow()
     if not head.num_rows:
         head = pa.table({"word": [END], "n": [0]})
     counts = head["n"].to_numpy()
-    frequent = 1 + np.count_nonzero(counts[1:own_units] >= MIN_OWN_COUNT)
-    return Lexicon(head["word"].combine_chunks(), counts, int(frequent), ending_units)
+    head_units = 1 + np.count_nonzero(counts[1:] >= MIN_OWN_COUNT)
+    return Lexicon(head["word"].combine_chunks(), counts, int(head_units), own_units, ending_units)
 
 
-def _unit_sequences(lexicon: Broadcast, batches: Batches) -> Iterator[np.ndarray]:
-    return (lexicon.value.look_up(words)[1][tokens] for _, words, tokens, _ in _tokenized(batches))
+def _map_chunks(
+    texts: DataFrame,
+    lexicon: Broadcast,
+    others: DataFrame | None,
+    function: Callable[[Iterable[_Chunk]], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Apply ``function`` to the chunks of ``id, text`` rows. Words outside the head are looked up in ``others``."""
+    if others is None:
+        return map_batches(texts, lambda batches: function(_by_head(lexicon, batches)), schema)
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    parts = checkpoint(map_batches(numbered, partial(_take_apart, lexicon), _PARTS))
+    answers = parts.select("chunk", "slot", "word").join(others.hint("merge"), "word").drop("word")
+    rows = parts.where(F.col("tokens").isNotNull()).drop("word").unionByName(answers, allowMissingColumns=True)
+    return map_groups(rows, "chunk", lambda batches: function([_put_together(lexicon, batches)]), schema)
 
 
-def _count_members(lexicon: Broadcast, classes: np.ndarray, batches: Batches) -> Iterator[Columns]:
-    for words in gathered((batch["word"] for batch in batches), _CHUNK_BYTES):
-        yield np.unique(classes[lexicon.value.look_up(pa.concat_arrays(words))[1]], return_counts=True)
+def _head_counts(lexicon: Broadcast, places: np.ndarray) -> np.ndarray:
+    return np.where(places >= 0, lexicon.value.counts[places], 0)
 
 
-def _score_head(lexicon: Broadcast, classes: np.ndarray, steps: np.ndarray, batches: Batches) -> Iterator[Columns]:
+def _by_head(lexicon: Broadcast, batches: Batches) -> Iterator[_Chunk]:
     for chunk, words, tokens, offsets in _tokenized(batches):
         places, units = lexicon.value.look_up(words)
-        counts = np.where(places >= 0, lexicon.value.counts[places], 0)
-        sequence = classes[units][tokens]
+        yield _Chunk(chunk["id"].to_pylist(), offsets, tokens, _head_counts(lexicon, places), units)
+
+
+def _take_apart(lexicon: Broadcast, batches: Batches) -> Iterator[Columns]:
+    for chunk, words, tokens, offsets in _tokenized(batches):
+        name, (places, units) = chunk["row"][0].as_py(), lexicon.value.look_up(words)
+        # Byte planes compress well, the more so as most units equal their places.
+        planes = np.concatenate([places, units - places, tokens]).astype("<i4").view(np.uint8).reshape(-1, 4).T
+        planes = [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes]
+        packed = pickle.dumps((chunk["id"].to_pylist(), offsets, len(words), planes))
+        pieces = [packed[start : start + _PIECE_BYTES] for start in range(0, len(packed), _PIECE_BYTES)]
+        yield np.full(len(pieces), name), pieces, pa.nulls(len(pieces)), np.arange(len(pieces))
+        slots = np.flatnonzero(places < 0)
+        yield np.full(len(slots), name), pa.nulls(len(slots)), words.take(slots), slots
+
+
+def _put_together(lexicon: Broadcast, batches: Batches) -> _Chunk:
+    rows = pa.concat_batches(list(batches))
+    pieces, answers = rows.filter(rows["tokens"].is_valid()).sort_by("slot"), rows.filter(rows["tokens"].is_null())
+    ids, offsets, n_words, planes = pickle.loads(b"".join(pieces["tokens"].to_pylist()))
+    size = 2 * n_words + int(offsets[-1])
+    numbers = np.column_stack([np.frombuffer(pa.decompress(plane, size, "zstd"), np.uint8) for plane in planes])
+    places, distances, tokens = np.split(numbers.view("<i4").ravel(), [n_words, 2 * n_words])
+    counts, units = _head_counts(lexicon, places), places + distances
+    slots, found = answers["slot"].to_numpy(), answers["unit"].to_numpy()
+    counts[slots], units[slots] = answers["n"].to_numpy(), np.where(found >= 0, found, units[slots])
+    return _Chunk(ids, offsets, tokens, counts, units)
+
+
+def _count_units(layout: Layout, chunks: Iterable[_Chunk]) -> Iterator[Columns]:
+    return count_bigrams((chunk.units[chunk.tokens] for chunk in chunks), layout)
+
+
+def _count_members(lexicon: Broadcast, classes: np.ndarray, batches: Batches) -> Iterator[Columns]:
+    for rows in map(pa.concat_batches, gathered(batches, _CHUNK_BYTES)):
+        own = rows["unit"].to_numpy()
+        yield np.unique(classes[np.where(own >= 0, own, lexicon.value.look_up(rows["word"])[1])], return_counts=True)
+
+
+def _score(classes: np.ndarray, steps: np.ndarray, chunks: Iterable[_Chunk]) -> Iterator[Columns]:
+    for chunk in chunks:
+        sequence = classes[chunk.units][chunk.tokens]
         per_token = (
-            (counts > 0).astype(np.int64)[tokens],
-            np.log10(counts + SMOOTHING)[tokens],
+            (chunk.counts > 0).astype(np.int64)[chunk.tokens],
+            np.log10(chunk.counts + SMOOTHING)[chunk.tokens],
             steps[np.roll(sequence, 1), sequence],
         )
-        sums = [np.add.reduceat(values, offsets[:-1]) for values in per_token]
-        yield chunk["row"], chunk["id"], np.diff(offsets), *sums, *[pa.nulls(len(chunk))] * 2
-
-        rare, spots = np.flatnonzero(places < 0), np.flatnonzero((places < 0)[tokens])
-        spots = spots[np.argsort(tokens[spots])]
-        uses = np.bincount(tokens[spots], minlength=len(words))[rare]
-        holders = list_array(owners_of(offsets)[spots], offsets_of(uses))
-        yield np.full(len(rare), chunk["row"][0].as_py()), *[pa.nulls(len(rare))] * 5, words.take(rare), holders
+        yield chunk.ids, np.diff(chunk.offsets), *[np.add.reduceat(values, chunk.offsets[:-1]) for values in per_token]

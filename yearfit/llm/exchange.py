@@ -1,53 +1,94 @@
 """Exchange clustering for class bigram models (Kneser and Ney, 1993), distributed as by Uszkoreit and Brants (2008).
 
 The things to cluster are *units*, numbered from 0; unit 0 marks the edge of a text and keeps class 0 to itself.
-Their bigram counts are stored with one row per unit. In each pass every task takes its units in turn and moves each
-to the class that raises the likelihood most. Only the classes and their bigram matrix travel between passes.
+Their bigram counts are a sparse table, each row of which holds some units whole. In each pass every task takes its
+units in turn and moves each to the class that raises the likelihood most. Only the classes, one small integer for
+each unit, and their bigram matrix travel between passes.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from yearfit.llm.batches import Batches, Columns, gathered, map_batches, map_groups, run_offsets
-from yearfit.operators.blocks import sum_blocks
+from yearfit.llm.batches import Batches, Columns, cut_runs, gathered, map_batches, map_groups, owners_of, run_offsets
 from yearfit.session import checkpoint
 
-# Units are dealt into this many shards, whose counts are added up side by side.
-_SHARDS = 256
+PACKED_COUNTS = "shard int, cells binary"
+
+# Units are dealt into shards, whose counts are added up side by side. There is one for about this many tokens.
+_SHARD_TOKENS = 2**20
+_MIN_SHARDS = 256
 
 # A task sends off its counts whenever it has gathered this many bytes of units.
 _FLUSH_BYTES = 2**23
 
+# A stored row has at most this many cells, unless it is one unit with more.
+_ROW_CELLS = 2**12
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How cells are numbered. In its shard, a unit has one for every successor, then one for every predecessor."""
+
+    n_units: int
+    n_tokens: int
+
+    @property
+    def n_shards(self) -> int:
+        return max(_MIN_SHARDS, min(self.n_tokens // _SHARD_TOKENS, self.n_units))
+
+    @property
+    def shard_cells(self) -> int:
+        return -(-self.n_units // self.n_shards) * 2 * self.n_units
+
+    def first_cells(self, units: np.ndarray) -> np.ndarray:
+        places, shards = np.divmod(units, self.n_shards)
+        return shards * np.int64(self.shard_cells) + places * np.int64(2 * self.n_units)
+
 
-def count_neighbours(df: DataFrame, sequences: Callable[[Batches], Iterable[np.ndarray]], n_units: int) -> DataFrame:
-    """Store ``unit, neighbours``: how often each unit follows it, and how often each precedes it.
+def count_bigrams(sequences: Iterable[np.ndarray], layout: Layout) -> Iterator[Columns]:
+    """One task's ``PACKED_COUNTS`` for arrays of units, each of which ends at the edge of a text.
 
-    ``sequences`` turns a partition of ``df`` into arrays of units, each of which ends at the edge of a text.
-    Counts are summed and compressed before the shuffle, so the most frequent unit costs no more than ``n_units``.
+    Counts are summed and compressed before the shuffle, so a frequent unit costs only its distinct neighbours.
     """
-    packed = map_batches(df, lambda batches: _count(sequences(batches), n_units), "shard int, cells binary")
-    return checkpoint(map_groups(packed, "shard", partial(_add_up, n_units), "unit int, neighbours binary"))
+    for parts in gathered(sequences, _FLUSH_BYTES):
+        units = np.concatenate(parts)
+        cells = np.tile(layout.first_cells(units), 2)
+        cells[: len(units)] += np.roll(units, -1)
+        cells[len(units) :] += np.roll(units, 1) + np.int64(layout.n_units)
+        cells.sort()
+        cuts = np.searchsorted(cells, np.arange(layout.n_shards + 1) * layout.shard_cells)
+        shards, packed = np.flatnonzero(np.diff(cuts)), []
+        for shard in shards:
+            own = cells[cuts[shard] : cuts[shard + 1]]
+            runs = run_offsets(own)
+            packed.append(_pack(own[runs[:-1]] - shard * layout.shard_cells, np.diff(runs)))
+        yield shards, packed
 
 
-def cluster_units(neighbours: DataFrame, n_units: int, n_classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
+def sum_neighbours(packed: DataFrame, layout: Layout) -> DataFrame:
+    """Store the sums of all tasks' counts: how often each unit follows another, and how often it precedes it."""
+    return checkpoint(map_groups(packed, "shard", partial(_add_up, layout), PACKED_COUNTS))
+
+
+def cluster_units(neighbours: DataFrame, layout: Layout, n_classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
     """The class of every unit, and the classes' bigram counts, after ``passes`` passes or when nothing moves.
 
     Tasks cannot see each other's moves. If the moves together lower the likelihood, half of them are tried instead.
     """
-    classes = np.append(0, 1 + np.arange(n_units - 1) % (n_classes - 1))
-    bigrams = _class_bigrams(neighbours, classes, n_classes)
+    classes = np.append(0, 1 + np.arange(layout.n_units - 1) % (n_classes - 1)).astype(np.min_scalar_type(n_classes))
+    bigrams = _class_bigrams(neighbours, layout, classes, n_classes)
     for _ in range(passes):
-        moves = map_batches(neighbours, partial(_exchange, classes, bigrams), "unit int, target int").toArrow()
+        moves = map_batches(neighbours, partial(_exchange, layout, classes, bigrams), "unit int, target int").toArrow()
         units, targets = (column.to_numpy() for column in moves.sort_by("unit").columns)
         while len(units):
             trial = classes.copy()
             trial[units] = targets
-            trial_bigrams = _class_bigrams(neighbours, trial, n_classes)
+            trial_bigrams = _class_bigrams(neighbours, layout, trial, n_classes)
             if log_likelihood(trial_bigrams) > log_likelihood(bigrams):
                 classes, bigrams = trial, trial_bigrams
                 break
@@ -80,85 +121,87 @@ def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(numbers[: size // 2]), numbers[size // 2 :]
 
 
-def _shard_cells(n_units: int) -> int:
-    """A shard has a row for each of its units, and each row a cell for every successor, then every predecessor."""
-    return -(-n_units // _SHARDS) * 2 * n_units
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    cells, counts = map(np.concatenate, zip(*parts))
+    order = np.argsort(cells, kind="stable")
+    starts = run_offsets(cells[order])[:-1]
+    return cells[order[starts]], np.add.reduceat(counts[order], starts)
 
 
-def _count(sequences: Iterable[np.ndarray], n_units: int) -> Iterator[Columns]:
-    size, units = _shard_cells(n_units), np.arange(n_units)
-    row_starts = (units % _SHARDS * size + units // _SHARDS * 2 * n_units).astype(np.min_scalar_type(_SHARDS * size))
-    for parts in gathered(sequences, _FLUSH_BYTES):
-        second = np.concatenate(parts).astype(row_starts.dtype)
-        first = np.roll(second, 1)
-        cells = np.concatenate([row_starts[first] + second, row_starts[second] + n_units + first])
-        cells.sort()
-        cuts = np.searchsorted(cells, (np.arange(_SHARDS + 1) * size).astype(cells.dtype))
-        shards, packed = np.flatnonzero(np.diff(cuts)), []
-        for shard in shards:
-            own = cells[cuts[shard] : cuts[shard + 1]]
-            runs = run_offsets(own)
-            packed.append(_pack(own[runs[:-1]].astype(np.int64) % size, np.diff(runs)))
-        yield shards, packed
-
-
-def _add_up(n_units: int, batches: Batches) -> Iterator[Columns]:
-    totals = np.zeros(_shard_cells(n_units), np.int64)
+def _add_up(layout: Layout, batches: Batches) -> Iterator[Columns]:
+    parts, waiting = [], 0
     for batch in batches:
         shard = batch["shard"][0].as_py()
-        for cells, counts in map(_unpack, batch["cells"].to_pylist()):
-            totals[cells] += counts
-    rows = totals.reshape(-1, 2 * n_units)
-    seen = np.flatnonzero(rows.any(axis=1))
-    yield seen * _SHARDS + shard, [_pack(np.flatnonzero(row), row[row > 0]) for row in rows[seen]]
-
-
-def _profiles(cells: np.ndarray, counts: np.ndarray, classes: np.ndarray, n_classes: int) -> list[np.ndarray]:
-    """How often each class follows a unit, and how often each precedes it."""
-    sides = pairwise([0, np.searchsorted(cells, len(classes)), len(cells)])
-    return [np.bincount(classes.take(cells[a:b], mode="wrap"), counts[a:b], n_classes) for a, b in sides]
+        for packed in batch["cells"]:
+            parts.append(_unpack(packed.as_py()))
+            waiting += parts[-1][0].nbytes
+            if waiting > max(_FLUSH_BYTES, parts[0][0].nbytes):
+                parts, waiting = [_merged(parts)], 0
+    cells, counts = _merged(parts)
+    offsets = run_offsets(cells // (2 * layout.n_units))
+    rows = [slice(offsets[units.start], offsets[units.stop]) for units in cut_runs(offsets, _ROW_CELLS)]
+    yield [shard] * len(rows), [_pack(cells[row], counts[row]) for row in rows]
+
+
+def _stored_rows(layout: Layout, batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:
+    """Each row's units and their offsets among its cells; each cell's neighbour, whether that precedes, and count."""
+    for batch in batches:
+        for shard, packed in zip(batch["shard"].to_pylist(), batch["cells"]):
+            cells, counts = _unpack(packed.as_py())
+            halves = cells // layout.n_units
+            offsets = run_offsets(halves >> 1)
+            units = (halves[offsets[:-1]] >> 1) * layout.n_shards + shard
+            yield units, offsets, cells - halves * layout.n_units, halves & 1, counts
 
 
-def _class_bigrams(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def summarize(units: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        bigrams = np.zeros((n_classes, n_classes))
-        for unit, packed in zip(units, rows):
-            bigrams[classes[unit]] += _profiles(*_unpack(packed), classes, n_classes)[0]
-        return bigrams
+def _class_bigrams(neighbours: DataFrame, layout: Layout, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    def summarize(batches: Batches) -> Iterator[Columns]:
+        sums = np.zeros(n_classes**2)
+        for units, offsets, others, precedes, counts in _stored_rows(layout, batches):
+            pairs = (classes[units] * np.int64(n_classes))[owners_of(offsets)] + classes[others]
+            sums += np.bincount(pairs, counts * (1 - precedes), len(sums))
+        yield np.flatnonzero(sums), sums[sums > 0]
 
-    total = sum_blocks(neighbours, summarize)
-    return np.zeros((n_classes, n_classes)) if total is None else total
+    totals = map_batches(neighbours, summarize, "pair bigint, n double").groupBy("pair").sum("n").toArrow()
+    bigrams = np.zeros((n_classes, n_classes))
+    bigrams.put(*(column.to_numpy() for column in totals.columns))
+    return bigrams
 
 
-def _exchange(classes: np.ndarray, bigrams: np.ndarray, batches: Batches) -> Iterator[Columns]:
+def _exchange(layout: Layout, classes: np.ndarray, bigrams: np.ndarray, batches: Batches) -> Iterator[Columns]:
     """One task's moves. It keeps its own copy of the counts up to date with them."""
-    current, bigrams = classes.copy(), bigrams.copy()
+    current, bigrams, n_classes = classes.copy(), bigrams.copy(), len(bigrams)
 
     def shift(target: int, after: np.ndarray, before: np.ndarray, repeats: float) -> None:
         bigrams[target] += after
         bigrams[:, target] += before
         bigrams[target, target] += repeats
 
-    for batch in batches:
-        for unit, packed in zip(batch["unit"].to_pylist(), batch["neighbours"].to_pylist()):
+    for units, offsets, others, precedes, counts in _stored_rows(layout, batches):
+        is_repeat = others == units[owners_of(offsets)]
+        # A unit that follows itself is counted on both of its sides.
+        all_repeats = np.add.reduceat(counts * is_repeat, offsets[:-1]) / 2
+        sides, weights = precedes * n_classes, np.where(is_repeat, 0.0, counts)
+        for unit, own, repeats in zip(units.tolist(), map(slice, offsets, offsets[1:]), all_repeats.tolist()):
             if unit:
-                cells, counts = _unpack(packed)
-                after, before = _profiles(cells, counts, current, len(bigrams))
-                repeats = counts[cells == unit].sum()
-                after[current[unit]] -= repeats
-                before[current[unit]] -= repeats
-                shift(current[unit], -after, -before, -repeats)
-                current[unit] = _best_class(bigrams, after, before, repeats, current[unit])
-                shift(current[unit], after, before, repeats)
+                profile = np.bincount(sides[own] + current[others[own]], weights[own], 2 * n_classes)
+                after, before, source = profile[:n_classes], profile[n_classes:], int(current[unit])
+                shift(source, -after, -before, -repeats)
+                current[unit] = target = _best_class(bigrams, after, before, repeats, source)
+                shift(target, after, before, repeats)
     moved = np.flatnonzero(current != classes)
     yield moved, current[moved]
 
 
 def _best_class(bigrams: np.ndarray, after: np.ndarray, before: np.ndarray, repeats: float, own: int) -> int:
     """Where a unit that has been taken out of ``bigrams`` adds most to the likelihood; its ``own`` class on a tie."""
-    diagonal, sizes, now = np.diag(bigrams), bigrams.sum(axis=1) + before, _x_log_x(bigrams)
-    changes = _x_log_x(bigrams + after) - now + (_x_log_x(bigrams + before[:, None]) - now).T
-    np.fill_diagonal(changes, _x_log_x(diagonal + after + before + repeats) - np.diag(now))
-    gains = changes.sum(axis=1) - 2 * (_x_log_x(sizes + after.sum() + repeats) - _x_log_x(sizes))
+    followers, leaders, diagonal = after.nonzero()[0], before.nonzero()[0], bigrams.diagonal()
+    # For each choice of class, only these counts change: those shared with the unit's neighbours, its own, its size.
+    now = np.concatenate([bigrams.T[followers], bigrams[leaders], [diagonal, bigrams.sum(axis=1) + before]])
+    then = now + np.concatenate([after[followers], before[leaders], [repeats, after.sum() + repeats]])[:, None]
+    then[-2] += after + before
+    changes = _x_log_x(then) - _x_log_x(now)
+    changes[np.arange(len(now) - 2), np.concatenate([followers, leaders])] = 0
+    gains = changes[:-1].sum(axis=0) - 2 * changes[-1]
     best = 1 + gains[1:].argmax()
     return best if gains[best] > gains[own] else own
