@@ -12,6 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.llm import made_up
 from yearfit.llm import queries, queries_sql, url_filter
 from yearfit.operators.small import table_from_columns
 
@@ -89,6 +90,19 @@ def test_held_out_accuracy_with_the_separators_removed(spark, classifier):
     assert np.mean([blocked == (verdict == "block") for blocked, verdict in rows]) >= 0.96
 
 
+def test_a_word_known_only_from_a_body_is_not_split(spark, tmp_path):
+    html = "<title>Hearth</title><p>On <b>pokerwork</b>.</p>"
+    pages = [(1, "http://pokerwork.example/", html), (2, "http://pokerqq.example/", '<p class="pokerqq">')]
+    result = queries.url_verdicts(spark, made_up.write_tables(tmp_path, pages=pages))
+    assert_rows(result.select("page_id", "verdict"), [(1, "allow"), (2, "block")])
+
+
+def test_page_text_keeps_all_but_markup(spark):
+    html = "<title>a</title><STYLE>p {}</style><!-- <b>x</b> -->b&amp;c < d<br/>e<script>\nif (x<y) z"
+    [(text,)] = rows_of(table_from_columns(spark, "html string", [html]).select(url_filter.page_text("html")))
+    assert text.split() == ["a", "b", "c", "<", "d", "e"]
+
+
 def test_sample_pages(spark, sample_dir):
     result = queries.url_verdicts(spark, sample_dir)
     assert_matches_sql(result.drop("verdict", "log_odds"), queries_sql.URL_RULE_MATCHES, sample_dir)

@@ -18,7 +18,7 @@ from yearfit.llm.pii_examples import starter_examples
 from yearfit.llm.spans import span_summary
 from yearfit.llm.tables import in_fold, read_corpus_table, vocabulary_path
 from yearfit.llm.token_files import checksum_token_files, write_token_files
-from yearfit.llm.url_filter import UrlRule, judge_urls, starter_urls, train_segmenter, train_url_classifier
+from yearfit.llm.url_filter import UrlRule, judge_urls, page_text, starter_urls, train_segmenter, train_url_classifier
 from yearfit.session import work_dir
 
 BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
@@ -111,8 +111,8 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed. Names are split into the words of all titles and of the labelled URLs."""
+    """Whether each page's URL is allowed. Names are split into the words of all page texts and the labelled URLs."""
     pages, labelled = read_corpus_table(spark, data_dir, "pages"), starter_urls(spark)
-    titles = pages.select(F.regexp_extract("html", r"(?i)<title[^<>]*>([^<]*)", 1).alias("text"))
-    classifier = train_url_classifier(labelled, train_segmenter(titles.union(labelled.select("url"))))
+    texts = pages.select(page_text("html").alias("text"))
+    classifier = train_url_classifier(labelled, train_segmenter(texts.union(labelled.select("url"))))
     return judge_urls(pages, classifier, URL_RULES).select("page_id", "judgement.*")

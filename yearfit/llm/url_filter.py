@@ -33,6 +33,9 @@ _UNKNOWN_WORD = math.log(1000)
 # Evidence is rounded to multiples of this, so that its sums are exact and the same in any order.
 _EVIDENCE_STEP = 2**-24
 
+# Comments, scripts and styles, which run to the end of the page if they are not closed; tags; character references.
+_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s>]).*?(?:</\1\s*>|\z)|<[a-z/!?][^<>]*+>|&#?\w++;"
+
 # Starter words of unwanted sites (adult, advertising, gambling, pharmacy, piracy and scams), and of ordinary ones.
 _UNWANTED_WORDS = (
     "ads adserver adult affiliate banner bet bets betting blackjack bonus cams cash casino cheap cialis click crack "
@@ -86,6 +89,11 @@ def split_name(letters: str, costs: Mapping[str, float]) -> list[str]:
     return words[::-1]
 
 
+def page_text(html: Column | str) -> Column:
+    """The whole text of a page, title and body, with a space in place of each piece of markup."""
+    return F.regexp_replace(text_or_empty(html), _MARKUP, " ")
+
+
 def train_segmenter(texts: DataFrame, text_column: str = "text") -> DataFrame:
     """A unigram model of all texts, stored as ``word, cost``: the negative log probability of each run of A-Z.
 
