@@ -2,6 +2,7 @@
 
 import base64
 import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -30,7 +31,7 @@ IDENTIFIERS = [
 
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
-    return secret_scan.train_secret_model(secret_scan.starter_samples(read_corpus_table(spark, sample_dir), 300))
+    return secret_scan.train_secret_model(secret_scan.starter_samples(read_corpus_table(spark, sample_dir)))
 
 
 @settings(max_examples=500, deadline=None)
@@ -48,6 +49,24 @@ def test_unseen_keys_are_found(model, spell):
     assert sum([span[:3] for span in spans] == [("random", 2, 2 + len(key))] for key, spans in zip(keys, found)) >= 294
 
 
+def test_a_path_does_not_hide_a_key(model):
+    # The keys are made up for the test.
+    draw, path = random.Random(5), "é com/services/notification/channel/"
+    keys = ["".join(draw.choices(string.ascii_lowercase + string.digits, k=20)) for _ in range(300)]
+    alone, behind = (model.spans(pa.array([before + key for key in keys])) for before in ("", path))
+    found = [spans for spans, wanted in zip(behind, alone) if wanted]
+    assert len(found) >= 270
+    assert all(len(spans) == 1 and spans[0].start in (2, len(path)) for spans in found)
+    assert {spans[0].end for spans in found} == {len(path) + 20}
+
+
+def test_the_plain_words_of_every_document_are_ordinary(spark):
+    words = {f"word{ending}" for ending in made_up.words(3000, 0)}
+    samples = secret_scan.starter_samples(made_up.documents(spark, sorted(words)), size=10)
+    assert {(word, False) for word in words} <= set(rows_of(samples.where("weight > 0").drop("weight")))
+    assert 25 <= sum(weight for token, _, weight in rows_of(samples) if token in words) <= 50
+
+
 def test_unseen_identifiers_are_left_alone(model):
     assert model.spans(pa.array(IDENTIFIERS)) == [[]] * len(IDENTIFIERS)
 

@@ -2,7 +2,8 @@
 
 Rules find assignments, access key ids and long hex strings, and what they find always stands. Any other long run
 of key characters is judged by two character Markov models, one of random strings and one of ordinary identifiers.
-It is a secret of the kind ``random`` if their log-likelihood ratio is clearly in favour of the first.
+It is a secret of the kind ``random`` if their log-likelihood ratio is clearly in favour of the first. If it is not,
+the run's long parts between slashes are judged alone, so that a path does not hide a key.
 """
 
 import random
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from yearfit.llm.batches import binary_array, chunk_udf, offsets_of, owners_of, raw_bytes, text_or_empty
 from yearfit.llm.spans import SPANS_TYPE, Span
 from yearfit.operators.blocks import sum_blocks
-from yearfit.operators.sampling import uniform_draw
 from yearfit.operators.small import table_from_rows
+from yearfit.session import checkpoint
 
 RULE_KINDS = ("assign", "access", "hex")
 KINDS = (*RULE_KINDS, "random")
@@ -32,11 +33,16 @@ MIN_LENGTH = 16
 
 # Symbol 0 is any other character, and the context before a token's start.
 _SYMBOLS = np.array([ALPHABET.find(chr(value)) + 1 for value in range(256)], np.uint8)
+_PART_SYMBOLS = _SYMBOLS * (np.arange(256) != ord("/"))
 _SIZE = len(ALPHABET) + 1
 
 # How many observations a shorter context's prediction is worth when it smooths a longer one's.
 _PRIOR_WEIGHT = 30
 
+# A corpus's words together weigh at most this many for each starter identifier. A large vocabulary would otherwise
+# drown the identifiers out, and names in code would look random.
+_WORDS_PER_IDENTIFIER = 5
+
 _ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
 )
@@ -94,45 +100,56 @@ class SecretModel:
             for run in pc.indices_nonzero(pc.match_substring_regex(runs, rule.pattern)).to_pylist():
                 matches, start = rule.finditer(runs[run].as_py()), int(starts[run])
                 found[rows[run]] += [Span(kind, start + match.start(), start + match.end()) for match in matches]
-        ratios, lengths = self.log_ratios(runs), pc.binary_length(runs).to_numpy()
-        for run in np.flatnonzero(ratios >= np.maximum(self.min_bits, self.min_bits_per_char * lengths)):
-            start = int(starts[run])
-            found[rows[run]].append(Span("random", start, start + int(lengths[run]), float(ratios[run]), False))
+        parts, owners, shifts = _candidate_runs(runs, _PART_SYMBOLS)
+        for candidates in (runs, rows, starts), (parts, rows[owners], starts[owners] + shifts):
+            for row, span in self._random_spans(*candidates):
+                found[row].append(span)
         return [sorted(_unless_covered(spans), key=lambda s: (s.start, KINDS.index(s.kind))) for spans in found]
 
+    def _random_spans(self, tokens: pa.Array, rows: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, Span]]:
+        ratios, lengths = self.log_ratios(tokens), pc.binary_length(tokens).to_numpy()
+        for token in np.flatnonzero(ratios >= np.maximum(self.min_bits, self.min_bits_per_char * lengths)):
+            start = int(starts[token])
+            yield rows[token], Span("random", start, start + int(lengths[token]), float(ratios[token]), False)
+
 
 def train_secret_model(samples: DataFrame) -> SecretModel:
-    """Count both second-order models over all ``token, is_secret`` rows. Rows with a null are ignored."""
+    """Count both second-order models over all ``token, is_secret`` rows, each by its ``weight`` if they have one.
+
+    Rows with a null are ignored.
+    """
 
-    def count(tokens: np.ndarray, is_secret: np.ndarray) -> np.ndarray:
+    def count(tokens: np.ndarray, is_secret: np.ndarray, weights: np.ndarray) -> np.ndarray:
         trigrams, owners = _trigrams(pa.array(tokens, pa.string()))
-        return np.bincount(trigrams + is_secret[owners] * _SIZE**3, minlength=2 * _SIZE**3).reshape(2, -1)
+        return np.bincount(trigrams + is_secret[owners] * _SIZE**3, weights[owners], 2 * _SIZE**3).reshape(2, -1)
 
-    counts = sum_blocks(samples.select("token", "is_secret").dropna(), count)
+    weight = F.col("weight") if "weight" in samples.columns else F.lit(1)
+    counts = sum_blocks(samples.select("token", "is_secret", weight.cast("double").alias("weight")).dropna(), count)
     if counts is None or not counts.any(axis=1).all():
         raise ValueError("the samples must include secrets and ordinary tokens")
     ordinary, secret = (_smoothed(side.reshape(_SIZE, _SIZE, _SIZE)) for side in counts)
     return SecretModel(np.log2(secret / ordinary).ravel().astype(np.float32))
 
 
-def starter_samples(
-    docs: DataFrame, sample_docs: int = 1000, size: int = 12_000, seed: int = 0, text_column: str = "text"
-) -> DataFrame:
+def starter_samples(docs: DataFrame, *, size: int = 12_000, seed: int = 0, text_column: str = "text") -> DataFrame:
     """Labelled samples for a corpus that has none: ``size`` made-up keys and as many made-up identifiers.
 
-    The plain words of about ``sample_docs`` random documents are added as ordinary, in three spellings, so that
-    the long words of the corpus's own languages raise no alarm. So are runs of one character.
+    The distinct plain words of all documents are added as ordinary, in three spellings, so that
+    the long words of the corpus's own languages raise no alarm. So are runs of one character. The words all have the
+    same ``weight``, which falls as the vocabulary grows.
     """
     draw = random.Random(seed)
     keys = ["".join(draw.choices(draw.choice(_KEY_ALPHABETS), k=draw.randint(16, 64))) for _ in range(size)]
     rows = [(key, True) for key in keys] + [(_identifier(draw), False) for _ in range(size)]
     rows += [(placeholder * 256, False) for placeholder in ALPHABET]
-    text = text_or_empty(text_column)
-    chosen = docs.select(text.alias("text")).where(uniform_draw(seed, "text") < sample_docs / max(docs.count(), 1))
+    texts = docs.select(text_or_empty(text_column).alias("text"))
     plain_words = F.regexp_extract_all("text", F.lit(r"(?<![\w+/-])[A-Za-z][a-z]{3,14}(?![\w+/-])"), 0)
-    words = chosen.select(F.explode(plain_words).alias("word")).distinct()
-    spellings = words.select(F.explode(F.array(F.lower("word"), F.upper("word"), F.initcap("word"))), F.lit(False))
-    return table_from_rows(docs.sparkSession, "token string, is_secret boolean", rows).coalesce(1).union(spellings)
+    words = checkpoint(texts.select(F.explode(plain_words).alias("word")).distinct())
+    # A power of two keeps the sums exact, and so the same in any order.
+    weight = 0.5 ** (words.count() // max(_WORDS_PER_IDENTIFIER * size, 1)).bit_length()
+    spellings = F.explode(F.array(F.lower("word"), F.upper("word"), F.initcap("word")))
+    starters = table_from_rows(docs.sparkSession, "token string, is_secret boolean", rows).coalesce(1)
+    return starters.withColumn("weight", F.lit(1.0)).union(words.select(spellings, F.lit(False), F.lit(weight)))
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, text_column: str = "text", output: str = "secrets") -> DataFrame:
@@ -172,11 +189,11 @@ def _smoothed(counts: np.ndarray) -> np.ndarray:
     return (counts + _PRIOR_WEIGHT * shorter) / (counts.sum(axis=-1, keepdims=True) + _PRIOR_WEIGHT)
 
 
-def _candidate_runs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _candidate_runs(texts: pa.Array, symbols: np.ndarray = _SYMBOLS) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The candidates of all texts: their bytes, their rows, and their starts in code points."""
     data, offsets = raw_bytes(texts)
     data, offsets = np.insert(data, offsets, ord(" ")), offsets + np.arange(1, len(offsets) + 1)
-    gaps = np.flatnonzero(_SYMBOLS.take(data) == 0)
+    gaps = np.flatnonzero(symbols.take(data) == 0)
     long = np.flatnonzero(np.diff(gaps) > MIN_LENGTH)
     starts, ends = gaps[long] + 1, gaps[long + 1]
     rows = np.searchsorted(offsets, starts, side="right") - 1
