@@ -81,6 +81,19 @@ def test_long_texts_and_long_items(spark):
     assert_rows(run(spark, texts, [short, " ".join(long)]), [(0, 0, 1.0, 0, 50_000, 20), (1, 1, 1.0, 0, 47, 253)])
 
 
+def test_a_short_item_is_one_shingle(spark):
+    texts = ["It is the Treaty of Ghent, I think.", "the treaty signed in ghent", "of treaty", "?"]
+    expected = [(0, 0, 1.0, 0, 2, 4), (0, 1, 1.0, 0, 5, 1), (1, 1, 1.0, 0, 4, 1), (1, 2, 1.0, 0, 0, 5)]
+    assert_rows(run(spark, texts, ["the treaty of Ghent", "Ghent", texts[1], "?"]), expected)
+
+
+def test_scripts_without_spaces_are_split_into_characters(spark):
+    # The items are made up for the test.
+    items = ["下列哪座城市最大", "コーヒーは何色ですか", "แมวกินอะไร"]
+    texts = [f"请问{items[0]}呢", f"q1この{items[1]}と", f"ถาม{items[2]}นะ", "哪座城市下雨"]
+    assert_rows(run(spark, texts, items), [(0, 0, 1.0, 0, 2, 8), (1, 1, 1.0, 0, 3, 10), (2, 2, 1.0, 0, 3, 9)])
+
+
 def test_a_repeated_passage_is_searched_once_and_placed_in_each_text(spark, monkeypatch):
     item, searched, windows = made_up.prose(14, 1), [], decontamination._windows
     monkeypatch.setattr(decontamination, "_windows", lambda *call: searched.append(call[0].count()) or windows(*call))

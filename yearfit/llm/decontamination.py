@@ -8,9 +8,9 @@ of the shingles then decides. A shingle weighs its length, so a run of short fun
 
 Fingerprinting every window of every size would cost hundreds of times the scan. But a window that reaches the
 threshold must hold one of the item's *anchors*, a set of shingles that outweighs what the window may lack. So only
-windows with an anchor are cut, which loses none. The texts are scanned once and never shuffled, as long as the
-anchors are few enough to broadcast. A stretch of text that many documents repeat is searched only once, and its
-windows are fingerprinted and verified in the task that cuts them.
+windows with an anchor are cut, which loses none. The texts are scanned once for each width of shingle and never
+shuffled, as long as the anchors are few enough to broadcast. A stretch of text that many documents repeat is
+searched only once, and its windows are fingerprinted and verified in the task that cuts them.
 """
 
 from functools import reduce
@@ -41,6 +41,13 @@ _MAX_WEIGHT = 127
 _COUNTER_BITS = 16
 _COUNTER_ONES = 0x0001_0001_0001_0001
 
+# A character of a script without spaces, with its marks. The signs that both kinds of kana use belong to no script.
+# All of these lie above U+0DFF, and testing that first spares other texts the slow lookup of scripts.
+_UNSPACED_SCRIPTS = "Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Tham New_Tai_Lue Javanese Balinese"
+_UNSPACED = r"([[^\x00-෿]&&[%sーｰﾞﾟ]]\p{M}*)" % "".join(
+    rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS.split()
+)
+
 _BLOCK_BOUNDS = list(pairwise(64 * block // BLOCKS for block in range(BLOCKS + 1)))
 
 
@@ -57,32 +64,33 @@ def find_leaks(
 
     The columns are the document's id, ``item_id``, and of the most similar window, the first if several tie, its
     ``similarity``, ``hamming`` distance, ``first_word`` and ``n_words``. Words are runs of letters and digits, in
-    lower case, and a shingle has ``width`` of them. The default ``radius`` covers 99% of the windows that just
-    reach the default ``threshold``, and a verbatim item is always found.
+    lower case, or single characters in scripts without spaces, and a shingle has ``width`` of them. The default
+    ``radius`` covers 99% of the windows that just reach the default ``threshold``, and a verbatim item is always found.
+
+    An item with fewer than ``width`` words is one shingle, so it matches wherever its words stand in a row, however
+    common they are. Each such length among the items takes a scan of its own.
 
-    Texts count whole, however long. A null or empty text, or one with fewer than ``width`` words, is no evidence on
-    either side and matches nothing. Rows that share an id, null included, are reported as one. Other columns are
-    ignored, and an empty table on either side gives no rows.
+    Texts count whole, however long. A null text, or one without words, is no evidence on either side and matches
+    nothing. Rows that share an id, null included, are reported as one. Other columns are ignored, and an empty table
+    on either side gives no rows.
     """
     if not 0 < threshold <= 1 or width < 1 or radius < 0:
         raise ValueError("the threshold must be above 0 and at most 1, the width positive and the radius at least 0")
     texts = docs.select(F.col(id_column).alias("id"), _words(text_column).alias("words"))
+    items = benchmark.select("item_id", _words("text").alias("words"))
+    item_width = F.least(F.size("words"), F.lit(width))
+    widths = sorted(own for (own,) in items.select(item_width).distinct().collect() if own) or [width]
     with scratch_space(docs.sparkSession) as result:
-        passages = checkpoint(_passages(benchmark, width))
-        index = broadcast_if_small(checkpoint(_block_index(passages, radius // BLOCKS)), MAX_BROADCAST_VALUES // 4)
-        regions = checkpoint(_regions(texts, checkpoint(_anchors(passages, threshold)), width))
-        candidates = _within_radius(_windows(_distinct_regions(regions), width), index, radius)
-        matches = checkpoint(_best_windows(candidates, passages, threshold))
-        placed = regions.join(broadcast_if_small(matches, MAX_BROADCAST_VALUES // 8), "region")
-        window = F.col("best").withField("start", F.col("offset") + F.col("best.start"))
-        leaks = placed.groupBy("id", "item_id").agg(F.min(window).alias("best"))
+        found = [_search(texts, items.where(item_width == own), threshold, own, radius) for own in widths]
+        windows = reduce(lambda rows, more: rows.union(more), found)
+        leaks = windows.groupBy("id", "item_id").agg(F.min("window").alias("best"))
         report = leaks.select(
             F.col("id").alias(id_column),
             "item_id",
             (-F.col("best.rank")).alias("similarity"),
             "best.hamming",
             F.col("best.start").alias("first_word"),
-            (F.col("best.size") + width - 1).alias("n_words"),
+            "best.n_words",
         )
         return write_table(report, result)
 
@@ -121,8 +129,21 @@ def with_simhash(rows: DataFrame) -> DataFrame:
     )
 
 
+def _search(texts: DataFrame, items: DataFrame, threshold: float, width: int, radius: int) -> DataFrame:
+    """``id, item_id, window`` for each region of a text that holds an item, by shingles of ``width`` words."""
+    passages = checkpoint(_passages(items, width))
+    index = broadcast_if_small(checkpoint(_block_index(passages, radius // BLOCKS)), MAX_BROADCAST_VALUES // 4)
+    regions = checkpoint(_regions(texts, checkpoint(_anchors(passages, threshold)), width))
+    candidates = _within_radius(_windows(_distinct_regions(regions), width), index, radius)
+    matches = checkpoint(_best_windows(candidates, passages, threshold))
+    placed = regions.join(broadcast_if_small(matches, MAX_BROADCAST_VALUES // 8), "region")
+    window = F.col("best").withField("start", F.col("offset") + F.col("best.start"))
+    return placed.select("id", "item_id", window.withField("n_words", F.col("best.size") + width - 1).alias("window"))
+
+
 def _words(text: str) -> Column:
-    return F.array_remove(F.split(F.lower(text_or_empty(text)), r"[^\p{L}\p{M}\p{N}]+"), "")
+    spaced = F.regexp_replace(F.lower(text_or_empty(text)), _UNSPACED, " $1 ")
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
 def _shingle_words(start: Column, width: int) -> list[Column]:
@@ -154,13 +175,13 @@ def _total_weight(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0).cast("bigint"), lambda total, code: total + _weight(code))
 
 
-def _passages(benchmark: DataFrame, width: int) -> DataFrame:
+def _passages(items: DataFrame, width: int) -> DataFrame:
     """The items, long ones cut evenly, as ``passage, item_id, size, shingles, fingerprint``."""
-    items = benchmark.select("item_id", _words("text").alias("words")).select("item_id", _codes(width).alias("codes"))
+    coded = items.select("item_id", _codes(width).alias("codes"))
     n, piece = F.size("codes").cast("bigint"), F.col("piece")
     pieces = F.ceil(n / PASSAGE_SHINGLES)
     start, stop = (F.floor(n * number / pieces).cast("int") for number in (piece, piece + 1))
-    cut = items.select("*", F.explode(F.when(n > 0, F.sequence(F.lit(0), pieces - 1))).alias("piece")).select(
+    cut = coded.select("*", F.explode(F.when(n > 0, F.sequence(F.lit(0), pieces - 1))).alias("piece")).select(
         "item_id",
         (stop - start).alias("size"),
         F.array_distinct(F.slice("codes", start + 1, stop - start)).alias("shingles"),
