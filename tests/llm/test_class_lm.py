@@ -3,16 +3,16 @@
 import math
 import random
 from collections import Counter
-from functools import cache
+from functools import cache, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.llm import brute_force, made_up
-from yearfit.llm import exchange, queries, queries_sql
+from yearfit.llm import class_lm, exchange, queries, queries_sql
 from yearfit.llm.class_lm import MIN_OWN_COUNT, score_documents, train_class_model
 
 ROLES = [["a", "the", "some"], ["cat", "dog", "bird", "fish"], ["sees", "eats", "likes"]]
@@ -38,6 +38,15 @@ def classes_of(model, words) -> list[int]:
     return model.classes[units_of(model, words)].tolist()
 
 
+def bytes_stored(spark, work) -> int:
+    def written() -> int:
+        return sum(files.getBytesWritten() for files in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = written()
+    work()
+    return written() - before
+
+
 @pytest.mark.parametrize("head_words", [100, 2**18])
 def test_every_frequent_word_is_clustered_by_its_own_neighbours(spark, head_words):
     words = [f"{n}ing" for n in range(7000)] + ["x" * 100 + "ing"]
@@ -114,3 +123,36 @@ def test_a_model_of_no_rows_knows_no_token(spark):
     model = train_class_model(made_up.documents(spark, []))
     scores = score_documents(made_up.documents(spark, ["a b", None]), model).drop("score", "perplexity")
     assert_rows(scores, [(0, 3, 0, 0.0), (1, 1, 0, 0.0)])
+
+
+@pytest.mark.parametrize("step", ["training", "scoring"])
+def test_tokens_that_the_head_settles_are_not_stored(spark, step):
+    draw, common = random.Random(0), [f"w{n}" for n in range(16)]
+    texts = [" ".join([*draw.choices(common, k=20_000), "outsider"]) for _ in range(MIN_OWN_COUNT)]
+    docs = made_up.documents(spark, texts)
+    train = partial(train_class_model, docs, n_classes=4, passes=0, head_words=1 + len(common))
+    work = train if step == "training" else partial(score_documents, docs, train())
+    # However they are packed, the tokens take half a byte each.
+    assert 0 < bytes_stored(spark, work) < 0.1 * 20_000 * len(texts)
+
+
+def test_one_frequent_word_outside_the_head_does_not_draw_the_rare_ones_into_a_join(spark):
+    docs = made_up.documents(spark, [f"#1 #1 #2 {made_up.prose(4000, seed)}" for seed in range(50)])
+    train = partial(train_class_model, docs, n_classes=4, passes=0, ending_units=4)
+    frequent = train().lexicon.own_units
+    fitting, one_short = (bytes_stored(spark, partial(train, head_words=size)) for size in (frequent, frequent - 1))
+    assert one_short < 1.1 * fitting
+
+
+@pytest.mark.parametrize(("head_words", "sieve_cells"), [(1, 2**20), (12, 2**20), (12, 1)])
+def test_head_and_sieve_change_no_count_and_no_score(spark, monkeypatch, head_words, sieve_cells):
+    draw, words = random.Random(0), [f"{n}é語" for n in range(400)]
+    weights = [1 / rank for rank in range(1, len(words) + 1)]
+    texts = [*(" ".join(draw.choices(words, weights, k=n % 40)) for n in range(400)), *made_up.ODD_TEXTS]
+    training, scored = made_up.documents(spark, texts[50:]), made_up.documents(spark, [*texts, "new 0é語 new new"])
+    whole = train_class_model(training, n_classes=32, passes=0)
+    monkeypatch.setattr(class_lm, "_MAX_SIEVE_CELLS", sieve_cells)
+    joined = train_class_model(training, n_classes=32, passes=0, head_words=head_words)
+    assert joined.tail.count() > 30 and not whole.tail.count()
+    assert joined.n_tokens == whole.n_tokens and np.array_equal(joined.steps, whole.steps)
+    assert_rows(score_documents(scored, joined), rows_of(score_documents(scored, whole)))

@@ -8,10 +8,12 @@ words a class.
 
 Every word is emitted by its own exact count, however rare. The vocabulary grows with the corpus, so it stays a
 table: a bounded head of frequent words is broadcast, and the other words of each chunk fetch their counts and units
-by a join. That way the most frequent words are never keys of the join.
+by a join. That way the most frequent words are never keys of the join. Whatever the head settles is counted or scored
+by the task that reads the text. Only the remaining tokens, the *gaps*, are stored and shuffled, with their neighbours.
 """
 
 import pickle
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -52,12 +54,15 @@ _ENDING_BYTES = 3
 _LONGEST_HEAD_WORD = 64
 _CHUNK_BYTES = 3 * CHUNK_BYTES
 
-# A chunk is written as its packed ``tokens``, and a row for each of its words outside the head.
-_PARTS = "chunk bigint, tokens binary, word string, slot int"
+# A chunk is written as its packed ``gaps``, and a row for each distinct word among them.
+_PARTS = "chunk bigint, gaps binary, word string, slot int"
 
-# The packed tokens are cut into rows of this size, because Spark reads thousands of rows at a time.
+# The packed gaps are cut into rows of this size, because Spark reads thousands of rows at a time.
 _PIECE_BYTES = 2**12
 
+# A sieve has at most this many cells of 64 bits. A crowded one only lets more words through to the join.
+_MAX_SIEVE_CELLS = 2**20
+
 _SUMS = "id bigint, n_tokens bigint, n_known bigint, log_counts double, log_classes double"
 
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many bits.
@@ -113,13 +118,38 @@ class ClassModel:
 
 @dataclass(frozen=True)
 class _Chunk:
-    """Texts as ``tokens``, which index the ``counts`` and ``units`` of the chunk's distinct words."""
+    """The texts of ``rows`` as ``tokens``, which index the distinct ``words`` and what the head says of each.
 
-    ids: list[int | None]
-    offsets: np.ndarray
+    A word outside the head has a count of 0 and the unit of its pool. Where ``is_open``, a join may correct both.
+    """
+
+    rows: pa.RecordBatch
+    words: pa.Array
     tokens: np.ndarray
+    offsets: np.ndarray
     counts: np.ndarray
     units: np.ndarray
+    is_open: np.ndarray
+
+    def is_settled(self) -> np.ndarray:
+        """For each token, whether neither it nor the one before it is a gap."""
+        is_gap = self.is_open[self.tokens]
+        return ~(is_gap | np.roll(is_gap, 1))
+
+
+@dataclass(frozen=True)
+class _Gaps:
+    """A chunk's gaps after the join: each one's text, count and unit, and the units ``before`` and ``after`` it.
+
+    ``after`` is -1 where another gap follows, so no bigram is there twice. ``summary`` stands for the other tokens.
+    """
+
+    summary: Columns
+    texts: np.ndarray
+    counts: np.ndarray
+    units: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
 
 
 def train_class_model(
@@ -146,8 +176,7 @@ def train_class_model(
     tail, shared = frequent.where(F.col("unit") >= lexicon.head_units), spark.sparkContext.broadcast(lexicon)
     layout = Layout(lexicon.n_units, vocabulary.agg(F.sum("n")).first()[0] or 0)
     with scratch_space(spark):
-        nameless, count = texts.withColumn("id", F.lit(None).cast("bigint")), partial(_count_units, layout)
-        packed = _map_chunks(nameless, shared, tail if own_units > lexicon.head_units else None, count, PACKED_COUNTS)
+        packed = _count_units(texts, shared, tail, layout)
         classes, bigrams = cluster_units(sum_neighbours(packed, layout), layout, n_classes, passes)
     words = _with_rare_words(frequent, vocabulary)
     members = map_batches(words, partial(_count_members, shared, classes), "class int, n bigint")
@@ -176,8 +205,9 @@ def score_documents(
     n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts")
     unigram_total = np.log10(model.n_tokens + SMOOTHING * (model.n_words + 1)).item()
     score = log_counts + F.col("log_classes")
+    begin, finish = (partial(step, model.classes, model.steps) for step in (_score_settled, _score_gaps))
     with scratch_space(spark) as result:
-        scored = _map_chunks(texts, shared, others, partial(_score, model.classes, model.steps), _SUMS).select(
+        scored = _map_gaps(texts, partial(_by_head, shared, None), others, finish, _SUMS, begin).select(
             F.col("id").alias(id_column),
             n_tokens,
             "n_known",
@@ -232,61 +262,110 @@ def _head_of(vocabulary: DataFrame, size: int, own_units: int, ending_units: int
     return Lexicon(head["word"].combine_chunks(), counts, int(head_units), own_units, ending_units)
 
 
-def _map_chunks(
+def _sieve_of(words: DataFrame, n_words: int) -> np.ndarray:
+    """A bit set with the CRC-32 of each ``word``. It rules out most other words, and never one of these."""
+    sieve = np.zeros(min(n_words, _MAX_SIEVE_CELLS), np.int64)
+    if n_words:
+        bits = words.select((F.crc32(F.col("word").cast("binary")) % (64 * len(sieve))).cast("int").alias("bit"))
+        filled = bits.groupBy(F.shiftright("bit", 6)).agg(F.bit_or(F.expr("shiftleft(1L, bit % 64)"))).toArrow()
+        sieve.put(*(column.to_numpy() for column in filled.columns))
+    return sieve
+
+
+def _passes(sieve: np.ndarray, words: pa.Array) -> np.ndarray:
+    if not len(sieve):
+        return np.zeros(len(words), bool)
+    encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    cells, bits = np.divmod(np.fromiter(map(zlib.crc32, encoded), np.int64, len(words)) % (64 * len(sieve)), 64)
+    return (sieve[cells] >> bits & 1).astype(bool)
+
+
+def _by_head(lexicon: Broadcast, sieve: Broadcast | None, batches: Batches) -> Iterator[_Chunk]:
+    """The words outside the head stay open; given a ``sieve``, only those that pass it."""
+    for rows, words, tokens, offsets in _tokenized(batches):
+        places, units = lexicon.value.look_up(words)
+        is_open, counts = places < 0, np.where(places >= 0, lexicon.value.counts[places], 0)
+        if sieve is not None:
+            is_open[places < 0] = _passes(sieve.value, words.filter(places < 0))
+        yield _Chunk(rows, words, tokens, offsets, counts, units, is_open)
+
+
+def _map_gaps(
     texts: DataFrame,
-    lexicon: Broadcast,
-    others: DataFrame | None,
-    function: Callable[[Iterable[_Chunk]], Iterable[Columns]],
+    read: Callable[[Batches], Iterable[_Chunk]],
+    others: DataFrame,
+    function: Callable[[_Gaps], Iterable[Columns]],
     schema: str,
+    summarize: Callable[[_Chunk], Columns] = lambda chunk: (),
 ) -> DataFrame:
-    """Apply ``function`` to the chunks of ``id, text`` rows. Words outside the head are looked up in ``others``."""
-    if others is None:
-        return map_batches(texts, lambda batches: function(_by_head(lexicon, batches)), schema)
-    numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    parts = checkpoint(map_batches(numbered, partial(_take_apart, lexicon), _PARTS))
+    """Apply ``function`` to the gaps of each chunk that ``read`` finds, with their words looked up in ``others``."""
+
+    def take_apart(batches: Batches) -> Iterator[Columns]:
+        for chunk in read(batches):
+            yield from _take_apart(chunk, summarize(chunk))
+
+    parts = checkpoint(map_batches(texts.withColumn("row", F.monotonically_increasing_id()), take_apart, _PARTS))
     answers = parts.select("chunk", "slot", "word").join(others.hint("merge"), "word").drop("word")
-    rows = parts.where(F.col("tokens").isNotNull()).drop("word").unionByName(answers, allowMissingColumns=True)
-    return map_groups(rows, "chunk", lambda batches: function([_put_together(lexicon, batches)]), schema)
+    rows = parts.where(F.col("gaps").isNotNull()).drop("word").unionByName(answers, allowMissingColumns=True)
+    return map_groups(rows, "chunk", lambda batches: function(_put_together(batches)), schema)
 
 
-def _head_counts(lexicon: Broadcast, places: np.ndarray) -> np.ndarray:
-    return np.where(places >= 0, lexicon.value.counts[places], 0)
+def _take_apart(chunk: _Chunk, summary: Columns) -> Iterator[Columns]:
+    name, words = chunk.rows["row"][0].as_py(), chunk.words.filter(chunk.is_open)
+    gaps, units = np.flatnonzero(chunk.is_open[chunk.tokens]), np.where(chunk.is_open, -1, chunk.units)
+    texts = np.searchsorted(chunk.offsets, gaps, side="right") - 1
+    slots = (np.cumsum(chunk.is_open) - 1)[chunk.tokens[gaps]]
+    # A chunk's last token is END. That is never a gap, and also serves as the token before the first.
+    columns = texts, slots, units[chunk.tokens[gaps - 1]], units[chunk.tokens[gaps + 1]], chunk.units[chunk.is_open]
+    packed = pickle.dumps((summary, [_compress(column) for column in columns]))
+    pieces = [packed[start : start + _PIECE_BYTES] for start in range(0, len(packed), _PIECE_BYTES)]
+    yield np.full(len(pieces), name), pieces, pa.nulls(len(pieces)), np.arange(len(pieces))
+    yield np.full(len(words), name), pa.nulls(len(words)), words, np.arange(len(words))
 
 
-def _by_head(lexicon: Broadcast, batches: Batches) -> Iterator[_Chunk]:
-    for chunk, words, tokens, offsets in _tokenized(batches):
-        places, units = lexicon.value.look_up(words)
-        yield _Chunk(chunk["id"].to_pylist(), offsets, tokens, _head_counts(lexicon, places), units)
+def _put_together(batches: Batches) -> _Gaps:
+    rows = pa.concat_batches(list(batches))
+    pieces, answers = rows.filter(rows["gaps"].is_valid()).sort_by("slot"), rows.filter(rows["gaps"].is_null())
+    summary, columns = pickle.loads(b"".join(pieces["gaps"].to_pylist()))
+    texts, slots, before, after, units = (_decompress(*column) for column in columns)
+    counts, known, found = np.zeros(len(units), np.int64), answers["slot"].to_numpy(), answers["unit"].to_numpy()
+    counts[known], units[known] = answers["n"].to_numpy(), np.where(found >= 0, found, units[known])
+    before = np.where(before >= 0, before, np.roll(units[slots], 1))
+    return _Gaps(summary, texts, counts[slots], units[slots], before, after)
 
 
-def _take_apart(lexicon: Broadcast, batches: Batches) -> Iterator[Columns]:
-    for chunk, words, tokens, offsets in _tokenized(batches):
-        name, (places, units) = chunk["row"][0].as_py(), lexicon.value.look_up(words)
-        # Byte planes compress well, the more so as most units equal their places.
-        planes = np.concatenate([places, units - places, tokens]).astype("<i4").view(np.uint8).reshape(-1, 4).T
-        planes = [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes]
-        packed = pickle.dumps((chunk["id"].to_pylist(), offsets, len(words), planes))
-        pieces = [packed[start : start + _PIECE_BYTES] for start in range(0, len(packed), _PIECE_BYTES)]
-        yield np.full(len(pieces), name), pieces, pa.nulls(len(pieces)), np.arange(len(pieces))
-        slots = np.flatnonzero(places < 0)
-        yield np.full(len(slots), name), pa.nulls(len(slots)), words.take(slots), slots
+def _compress(numbers: np.ndarray) -> tuple[int, list[bytes]]:
+    """How many numbers there are, and their byte planes, which compress well one by one."""
+    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T
+    return len(numbers), [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes]
 
 
-def _put_together(lexicon: Broadcast, batches: Batches) -> _Chunk:
-    rows = pa.concat_batches(list(batches))
-    pieces, answers = rows.filter(rows["tokens"].is_valid()).sort_by("slot"), rows.filter(rows["tokens"].is_null())
-    ids, offsets, n_words, planes = pickle.loads(b"".join(pieces["tokens"].to_pylist()))
-    size = 2 * n_words + int(offsets[-1])
-    numbers = np.column_stack([np.frombuffer(pa.decompress(plane, size, "zstd"), np.uint8) for plane in planes])
-    places, distances, tokens = np.split(numbers.view("<i4").ravel(), [n_words, 2 * n_words])
-    counts, units = _head_counts(lexicon, places), places + distances
-    slots, found = answers["slot"].to_numpy(), answers["unit"].to_numpy()
-    counts[slots], units[slots] = answers["n"].to_numpy(), np.where(found >= 0, found, units[slots])
-    return _Chunk(ids, offsets, tokens, counts, units)
+def _decompress(size: int, planes: list[bytes]) -> np.ndarray:
+    columns = [np.frombuffer(pa.decompress(plane, size, "zstd"), np.uint8) for plane in planes]
+    return np.column_stack(columns).ravel().view("<i4")
+
+
+def _count_units(texts: DataFrame, lexicon: Broadcast, tail: DataFrame, layout: Layout) -> DataFrame:
+    """The ``PACKED_COUNTS`` of all bigrams. Only the words that may be in ``tail`` wait for a join.
+
+    Their gaps are cut by a scan of their own, so that the counts of all other bigrams go to the shuffle unstored.
+    """
+    n_tail = lexicon.value.own_units - lexicon.value.head_units
+    read = partial(_by_head, lexicon, texts.sparkSession.sparkContext.broadcast(_sieve_of(tail, n_tail)))
+    packed = map_batches(texts, lambda rows: count_bigrams(map(_settled_pairs, read(rows)), layout), PACKED_COUNTS)
+    if not n_tail:
+        return packed
+    return packed.union(_map_gaps(texts, read, tail, partial(_count_gaps, layout), PACKED_COUNTS))
+
 
+def _settled_pairs(chunk: _Chunk) -> np.ndarray:
+    units, settled = chunk.units[chunk.tokens], chunk.is_settled()
+    return np.stack([np.roll(units, 1)[settled], units[settled]])
 
-def _count_units(layout: Layout, chunks: Iterable[_Chunk]) -> Iterator[Columns]:
-    return count_bigrams((chunk.units[chunk.tokens] for chunk in chunks), layout)
+
+def _count_gaps(layout: Layout, gaps: _Gaps) -> Iterator[Columns]:
+    entering, leaving = np.stack([gaps.before, gaps.units]), np.stack([gaps.units, gaps.after])
+    return count_bigrams([entering, leaving[:, gaps.after >= 0]], layout)
 
 
 def _count_members(lexicon: Broadcast, classes: np.ndarray, batches: Batches) -> Iterator[Columns]:
@@ -295,12 +374,24 @@ def _count_members(lexicon: Broadcast, classes: np.ndarray, batches: Batches) ->
         yield np.unique(classes[np.where(own >= 0, own, lexicon.value.look_up(rows["word"])[1])], return_counts=True)
 
 
-def _score(classes: np.ndarray, steps: np.ndarray, chunks: Iterable[_Chunk]) -> Iterator[Columns]:
-    for chunk in chunks:
-        sequence = classes[chunk.units][chunk.tokens]
-        per_token = (
-            (chunk.counts > 0).astype(np.int64)[chunk.tokens],
-            np.log10(chunk.counts + SMOOTHING)[chunk.tokens],
-            steps[np.roll(sequence, 1), sequence],
-        )
-        yield chunk.ids, np.diff(chunk.offsets), *[np.add.reduceat(values, chunk.offsets[:-1]) for values in per_token]
+def _score_settled(classes: np.ndarray, steps: np.ndarray, chunk: _Chunk) -> Columns:
+    """Each text's ``_SUMS``, short of the counts of its gaps and the steps into and out of them."""
+    sequence = classes[chunk.units][chunk.tokens]
+    per_token = (
+        (chunk.counts > 0).astype(np.int64)[chunk.tokens],
+        np.where(chunk.is_open, 0, np.log10(chunk.counts + SMOOTHING))[chunk.tokens],
+        np.where(chunk.is_settled(), steps[np.roll(sequence, 1), sequence], 0),
+    )
+    sums = [np.add.reduceat(values, chunk.offsets[:-1]) for values in per_token]
+    return chunk.rows["id"].to_pylist(), np.diff(chunk.offsets), *sums
+
+
+def _score_gaps(classes: np.ndarray, steps: np.ndarray, gaps: _Gaps) -> Iterator[Columns]:
+    (ids, n_tokens, *sums), own = gaps.summary, classes[gaps.units]
+    per_gap = (
+        gaps.counts > 0,
+        np.log10(gaps.counts + SMOOTHING),
+        steps[classes[gaps.before], own] + np.where(gaps.after >= 0, steps[own, classes[gaps.after]], 0),
+    )
+    rests = (np.bincount(gaps.texts, values, len(ids)) for values in per_gap)
+    yield ids, n_tokens, *[settled + rest.astype(settled.dtype) for settled, rest in zip(sums, rests)]

@@ -23,7 +23,7 @@ PACKED_COUNTS = "shard int, cells binary"
 _SHARD_TOKENS = 2**20
 _MIN_SHARDS = 256
 
-# A task sends off its counts whenever it has gathered this many bytes of units.
+# A task sends off its counts whenever it has gathered this many bytes of units, and as many of their successors.
 _FLUSH_BYTES = 2**23
 
 # A stored row has at most this many cells, unless it is one unit with more.
@@ -50,16 +50,16 @@ class Layout:
         return shards * np.int64(self.shard_cells) + places * np.int64(2 * self.n_units)
 
 
-def count_bigrams(sequences: Iterable[np.ndarray], layout: Layout) -> Iterator[Columns]:
-    """One task's ``PACKED_COUNTS`` for arrays of units, each of which ends at the edge of a text.
+def count_bigrams(pairs: Iterable[np.ndarray], layout: Layout) -> Iterator[Columns]:
+    """One task's ``PACKED_COUNTS`` for arrays of two rows: some units, and the units that follow them.
 
     Counts are summed and compressed before the shuffle, so a frequent unit costs only its distinct neighbours.
     """
-    for parts in gathered(sequences, _FLUSH_BYTES):
-        units = np.concatenate(parts)
-        cells = np.tile(layout.first_cells(units), 2)
-        cells[: len(units)] += np.roll(units, -1)
-        cells[len(units) :] += np.roll(units, 1) + np.int64(layout.n_units)
+    for parts in gathered(pairs, 2 * _FLUSH_BYTES):
+        firsts, seconds = np.concatenate(parts, axis=1)
+        cells = np.empty(2 * len(firsts), np.int64)
+        cells[: len(firsts)] = layout.first_cells(firsts) + seconds
+        cells[len(firsts) :] = layout.first_cells(seconds) + firsts + layout.n_units
         cells.sort()
         cuts = np.searchsorted(cells, np.arange(layout.n_shards + 1) * layout.shard_cells)
         shards, packed = np.flatnonzero(np.diff(cuts)), []
